@@ -37,13 +37,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+    """Add costly columns so that each is computed once per row, in code that the JVM will compile.
 
-    Catalyst copies a projected expression into every filter that it pushes past the projection.
-    Filters cannot pass the generator used here, so a JSON parse is not repeated for each of them.
+    A plain ``withColumns`` has two traps. Every later filter on a column gets its own copy of the
+    expression, so a body would be parsed several times; filters cannot pass the generator used
+    here. And whole-stage code generation puts all columns into one method, which runs several times
+    slower once it exceeds 8 KB; the otherwise idle lambda makes Spark split this projection up instead.
     """
     members = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*members))))
+    pinned = rows.select("*", F.struct(*members, F.expr("exists(array(true), yes -> yes) AS _split")).alias("_pinned"))
+    return pinned.selectExpr("* EXCEPT (_pinned)", "inline(array(_pinned))").drop("_split")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None:

@@ -54,9 +54,10 @@ def storage_key(pattern: KeyPattern) -> Column:
     return F.concat(*[F.lit(part) if isinstance(part, str) else part.text() for part in pattern])
 
 
-def literal_prefix(pattern: KeyPattern) -> str:
-    """The text that every key of a pattern starts with."""
-    return "".join(takewhile(lambda part: isinstance(part, str), pattern))
+def split_prefix(pattern: KeyPattern) -> tuple[str, KeyPattern]:
+    """The text that every key of a pattern starts with, and the pattern of the rest."""
+    literals = list(takewhile(lambda part: isinstance(part, str), pattern))
+    return "".join(literals), pattern[len(literals) :]
 
 
 def document_id(columns: Sequence[str]) -> Column:

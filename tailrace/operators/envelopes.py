@@ -2,17 +2,19 @@
 
 An envelope lists its fields and then any number of tuples of text cells. Every tuple is read by
 the field list of its own message, so added and reordered fields need no coordination. The stages
-are :func:`open_envelopes`, :func:`unpack_tuples`, :func:`check_tuples` and a cast; all of them
-work row by row.
+are :func:`open_envelopes`, :func:`unpack_tuples`, and then a cast or :func:`check_tuples`; all of
+them work row by row. A stream needs the same expressions in every batch, so the long ones are
+built only once.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tailrace.functions.cells import WIRE_TYPES, clean_cell, parse_cell
+from tailrace.functions.cells import WIRE_TYPES, clean_cell, parse_cell, wire_type
 from tailrace.functions.columns import any_of, quoted, with_pinned
 from tailrace.functions.json_text import read_object, shape_of
 from tailrace.functions.namespaces import carries_plain_json, is_complete
@@ -33,29 +35,26 @@ MAX_FIELDS = 10_000
 # Output types such as "decimal(18,4)", by logical table and field. A cell must fit its output.
 DecimalTypes = Mapping[str, Mapping[str, str]]
 
-_TEXT = T.StringType()
-_ENVELOPE = shape_of(
-    {
-        ("schema", "fields"): T.ArrayType(shape_of({("name",): _TEXT, ("type",): _TEXT, ("nullable",): _TEXT})),
-        ("payload",): T.ArrayType(shape_of({("tuple",): T.ArrayType(_TEXT)})),
-    }
-)
+
+@cache
+def _envelope(*field_members: str) -> Column:
+    text = T.StringType()
+    fields = T.ArrayType(shape_of({(name,): text for name in field_members}))
+    payload = T.ArrayType(shape_of({("tuple",): T.ArrayType(text)}))
+    return read_object(F.col(BODY), shape_of({("schema", "fields"): fields, ("payload",): payload}))
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
-    """Parse each body once, adding ``readable``, ``fields``, ``tuples`` and the lower-cased
-    ``field_names`` and ``field_types``. The arrays are empty where the body has none."""
-    parsed = with_pinned(spread(messages, BODY), _envelope=read_object(F.col(BODY), _ENVELOPE))
-    opened = parsed.selectExpr(
+    """Parse each body once, adding ``readable``, ``tuples``, ``field_names`` and ``field_types``.
+
+    Names and types are lower-cased. The arrays are empty where the body has none.
+    """
+    return with_pinned(spread(messages, BODY), _envelope=_envelope("name", "type")).selectExpr(
         "* EXCEPT (_envelope)",
         "_envelope IS NOT NULL AS readable",
-        "coalesce(_envelope.schema.fields, array()) AS fields",
         "coalesce(_envelope.payload.tuple, array()) AS tuples",
-    )
-    return opened.selectExpr(
-        "*",
-        "transform(fields, field -> lower(field.name)) AS field_names",
-        "transform(fields, field -> lower(field.type)) AS field_types",
+        "coalesce(transform(_envelope.schema.fields, field -> lower(field.name)), array()) AS field_names",
+        "coalesce(transform(_envelope.schema.fields, field -> lower(field.type)), array()) AS field_types",
     )
 
 
@@ -85,14 +84,15 @@ def unreadable() -> Column:
     return F.when(~F.col("readable"), "unreadable")
 
 
-def field_number(name: str) -> Column:
-    """The place of a field in its message's list, from 1; 0 if the message lacks it."""
-    return F.array_position("field_names", name.lower()).cast("int")
+@cache
+def _place(name: str) -> Column:
+    """The index of a field in its message's list; -1 if the message lacks it."""
+    return F.array_position("field_names", name.lower()).cast("int") - 1
 
 
-def cell(name: str, cells: Column | str = "cells") -> Column:
+def cell(name: str) -> Column:
     """A tuple's text for a field; null if the field or the cell is missing."""
-    return F.get(cells, field_number(name) - 1)
+    return F.get("cells", _place(name))
 
 
 def check_tuples(tuples: DataFrame, decimals: DecimalTypes | None = None) -> DataFrame:
@@ -103,39 +103,45 @@ def check_tuples(tuples: DataFrame, decimals: DecimalTypes | None = None) -> Dat
     ``short_tuple``, ``bad_cell`` and ``no_system_value``; ``bad_field`` is the first declared field
     that is at fault in any of these ways.
     """
-    invalid = F.transform("field_types", lambda kind, index: _is_invalid(kind, index, decimals or {}))
-    checked = with_pinned(tuples, _first_invalid=F.array_position(invalid, True).cast("int"))
+    outputs = [(table, *output) for table, by_name in (decimals or {}).items() for output in by_name.items()]
+    return _with_verdict(with_pinned(tuples, _first_invalid=_first_invalid(*outputs)))
+
+
+@cache
+def _first_invalid(*decimals: tuple[str | None, str, str]) -> Column:
+    """The place, from 1, of the first invalid cell, or 0. A decimal output without a table holds for all."""
+
+    def is_invalid(kind: Column, index: Column) -> Column:
+        text = F.get("cells", index)
+        verdict = F.when((kind == "string") | text.isNull(), False)
+        for table, name, output in decimals:
+            applies = (kind == "decimal") & (F.get("field_names", index) == name)
+            applies = applies & (F.col("logical_table") == table) if table else applies
+            verdict = verdict.when(applies, F.isnull(parse_cell(text, T.DataType.fromDDL(output))))
+        for wire_name, data_type in WIRE_TYPES.items():
+            verdict = verdict.when(kind == wire_name, F.isnull(parse_cell(text, data_type)))
+        return verdict.otherwise(True)
+
+    return F.array_position(F.transform("field_types", is_invalid), True).cast("int")
 
-    first_invalid = F.col("_first_invalid")
-    short = F.size("cells") < F.size("field_names")
+
+def _with_verdict(tuples: DataFrame) -> DataFrame:
+    return with_pinned(tuples, _verdict=_verdict()).selectExpr("* EXCEPT (_first_invalid, _verdict)", "_verdict.*")
+
+
+@cache
+def _verdict() -> Column:
+    short, invalid = F.size("cells") < F.size("field_names"), F.col("_first_invalid") > 0
     blank = {name: cell(name).isNull() for name in CHANGE_COLUMNS}
-    reason = (
-        F.when(short, "short_tuple")
-        .when(first_invalid > 0, "bad_cell")
-        .when(any_of(blank.values()), "no_system_value")
-    )
+    reason = F.when(short, "short_tuple").when(invalid, "bad_cell").otherwise("no_system_value")
     first_fault = F.least(
-        F.when(short, F.size("cells") + 1),
-        F.nullifzero(first_invalid),
-        *[F.when(is_blank, F.nullifzero(field_number(name))) for name, is_blank in blank.items()],
+        F.when(short, F.size("cells")),
+        F.when(invalid, F.col("_first_invalid") - 1),
+        *[F.when(is_blank & (_place(name) >= 0), _place(name)) for name, is_blank in blank.items()],
     )
-    verdict = {
-        "reason": F.coalesce("message_fault", reason),
-        "bad_field": F.when(F.isnull("message_fault"), F.get("field_names", first_fault - 1)),
-    }
-    return checked.withColumns(verdict).drop("_first_invalid")
-
-
-def _is_invalid(kind: Column, index: Column, decimals: DecimalTypes) -> Column:
-    text = F.get("cells", index)
-    verdict = F.when((kind == "string") | text.isNull(), False)
-    for table, outputs in decimals.items():
-        for name, output in outputs.items():
-            applies = (kind == "decimal") & (F.get("field_names", index) == name) & (F.col("logical_table") == table)
-            verdict = verdict.when(applies, F.isnull(parse_cell(text, T.DataType.fromDDL(output))))
-    for wire_name, data_type in WIRE_TYPES.items():
-        verdict = verdict.when(kind == wire_name, F.isnull(parse_cell(text, data_type)))
-    return verdict.otherwise(True)
+    of_tuple = F.struct(reason.alias("reason"), F.get("field_names", first_fault).alias("bad_field"))
+    of_message = F.expr("named_struct('reason', message_fault, 'bad_field', string(NULL))")
+    return F.when(F.isnotnull("message_fault"), of_message).when(any_of([short, invalid, *blank.values()]), of_tuple)
 
 
 def raw_content() -> Column:
@@ -148,24 +154,38 @@ def sound_tuples(messages: DataFrame, decimals: DecimalTypes | None = None) -> D
     return check_tuples(unpack_tuples(open_envelopes(messages)), decimals).where(F.isnull("reason"))
 
 
-def cast_strict(checked: DataFrame, schema: T.StructType, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """The ``keep`` columns and the typed fields of checked tuples; all null for an unsound one."""
-    sound = F.when(F.isnull("reason"), F.col("cells"))
-    texts = {field.name: cell(field.name, "_sound_cells") for field in schema}
-    return _parse_columns(checked.withColumn("_sound_cells", sound), texts, schema, keep)
+def cast_strict(tuples: DataFrame, schema: T.StructType, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """The ``keep`` columns and the typed fields of each tuple; all fields are null for an unsound one.
+
+    ``keep`` may use ``reason`` and ``bad_field`` as :func:`check_tuples` defines them. A decimal
+    must fit its column of the schema.
+    """
+    values, first_invalid = _strict_columns(*[(field.name, field.dataType) for field in schema])
+    checked = _with_verdict(with_pinned(tuples, _values=values, _first_invalid=first_invalid))
+    return checked.withColumn("_values", F.expr("if(reason IS NULL, _values, NULL)")).select(*keep, "_values.*")
+
+
+@lru_cache(maxsize=256)
+def _strict_columns(*fields: tuple[str, T.DataType]) -> tuple[Column, Column]:
+    """Casting a cell to its declared type also proves it valid, so most tuples need no second look."""
+    values = {name: parse_cell(cell(name), data_type) for name, data_type in fields}
+    proven = [
+        F.get("field_types", _place(name)).eqNullSafe(wire_type(data_type))
+        & (F.isnull(cell(name)) | F.isnotnull(values[name]))
+        for name, data_type in fields
+        if wire_type(data_type) != "string"
+    ]
+    all_proven = F.size(F.array_remove(F.array(*proven), False)) == F.size(F.array_remove("field_types", "string"))
+    decimals = [(None, name.lower(), kind.simpleString()) for name, kind in fields if isinstance(kind, T.DecimalType)]
+    named = F.struct(*[value.alias(name) for name, value in values.items()])
+    return named, F.when(all_proven, 0).otherwise(_first_invalid(*decimals))
 
 
 def cast_lenient(tuples: DataFrame, schema: T.StructType, keep: Sequence[str | Column] = ()) -> DataFrame:
     """The ``keep`` columns and the typed fields of all tuples; only a bad cell itself becomes null."""
-    texts = {field.name: clean_cell(cell(field.name), field.dataType) for field in schema}
-    return _parse_columns(tuples, texts, schema, keep)
-
-
-def _parse_columns(
-    tuples: DataFrame, texts: Mapping[str, Column], schema: T.StructType, keep: Sequence[str | Column]
-) -> DataFrame:
-    picked = tuples.select(*keep, *[text.alias(name) for name, text in texts.items()])
-    return picked.withColumns({f.name: parse_cell(F.col(quoted(f.name)), f.dataType) for f in schema})
+    texts = F.array(*[clean_cell(cell(field.name), field.dataType) for field in schema])
+    values = [parse_cell(F.get("_texts", n), field.dataType).alias(field.name) for n, field in enumerate(schema)]
+    return with_pinned(with_pinned(tuples, _texts=texts), _values=F.struct(*values)).select(*keep, "_values.*")
 
 
 def explode_cells(tuples: DataFrame) -> DataFrame:
@@ -180,16 +200,17 @@ def explode_cells(tuples: DataFrame) -> DataFrame:
     )
 
 
-def discover_schemas(envelopes: DataFrame) -> DataFrame:
+def discover_schemas(tagged: DataFrame) -> DataFrame:
     """Every field list that occurs per protocol and namespace, with how much and when it was used."""
+    parsed = with_pinned(spread(tagged, BODY), _envelope=_envelope("name", "type", "nullable"))
     spelled = "concat_ws(':', nvl(f.name, ''), nvl(f.type, ''), nvl(f.nullable, 'false'))"
-    signature = F.expr(f"lower(array_join(transform(fields, f -> {spelled}), ','))")
+    signature = F.expr(f"lower(array_join(transform(_envelope.schema.fields, f -> {spelled}), ','))")
     return (
-        envelopes.where(F.size("fields") > 0)
+        parsed.where("array_size(_envelope.schema.fields) > 0")
         .groupBy("protocol", "namespace", signature.alias("signature"))
         .agg(
             F.count("*").alias("messages"),
-            F.sum(F.size("tuples")).alias("tuples"),
+            F.sum(F.zeroifnull(F.array_size("_envelope.payload"))).alias("tuples"),
             F.min(ARRIVAL).alias("first_seen"),
             F.max(ARRIVAL).alias("last_seen"),
         )

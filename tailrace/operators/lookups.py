@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tailrace.functions.cells import parse_cell
 from tailrace.functions.columns import as_column, quoted, with_pinned
 from tailrace.functions.json_text import read_leaves, shape_of
-from tailrace.functions.keys import KeyPattern, literal_prefix, storage_key
+from tailrace.functions.keys import KeyPattern, split_prefix, storage_key
 from tailrace.functions.schemas import as_struct, conform
 from tailrace.model import INSERT, OP
 from tailrace.operators.scaling import first_per_key, skew_safe_join
@@ -148,7 +148,10 @@ def lookup_key_value(
     JSON value to outputs. Values are parsed before the join, once per entry, and only the entries
     that start like the key pattern are read.
     """
-    entries = entries.toDF("_key", "_value").where(F.col("_key").startswith(literal_prefix(key)))
+    prefix, rest = split_prefix(key)
+    entries = entries.toDF("_key", "_value").where(F.col("_key").startswith(prefix))
+    # Without their common start, keys are shorter to shuffle and quicker to sort.
+    entries = entries.withColumn("_key", F.substr("_key", F.lit(len(prefix) + 1)))
     if isinstance(columns, str):
         texts = [(as_struct(columns)[0], F.col("_value"))]
     else:
@@ -156,7 +159,7 @@ def lookup_key_value(
         entries = with_pinned(entries, _members=read_leaves(F.col("_value"), shape))
         texts = [(as_struct(column)[0], F.col("_members")[name]) for name, column in columns.items()]
     typed = [parse_cell(text, out.dataType).alias(out.name) for out, text in texts]
-    return lookup(rows, entries, {"_key": storage_key(key)}, typed, probe=probe)
+    return lookup(rows, entries, {"_key": storage_key(rest)}, typed, probe=probe)
 
 
 def lookup_union(rows: DataFrame, table: DataFrame, on: JoinKeys, zero_numbers: bool = True) -> DataFrame:

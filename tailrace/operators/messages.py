@@ -1,6 +1,7 @@
 """Labelling, selecting and dating raw messages. Selection goes by key, before any body is parsed."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,18 +37,22 @@ def tag_messages(messages: DataFrame) -> DataFrame:
     They come from the key, ``protocol.namespace[...salt]``. Only when the key is blank is the body
     parsed for them.
     """
+    tagged = with_pinned(messages, _tag=_tag())
+    table = logical_table(F.col("_tag.namespace")).alias("logical_table")
+    return tagged.select(*messages.columns, "_tag.protocol", "_tag.namespace", table)
+
 
-    def tag(protocol: Column, namespace: Column) -> Column:
+@cache
+def _tag() -> Column:
+    def lowered(protocol: Column, namespace: Column) -> Column:
         return F.struct(F.lower(protocol).alias("protocol"), F.lower(namespace).alias("namespace"))
 
-    from_key = tag(F.substring_index(KEY, ".", 1), F.regexp_extract(KEY, _NAMESPACE_IN_KEY, 1))
+    from_key = lowered(F.substring_index(KEY, ".", 1), F.regexp_extract(KEY, _NAMESPACE_IN_KEY, 1))
     from_body = let(
         read_object(F.col(BODY), _HEADER),
-        lambda header: tag(header["protocol"]["type"], header["schema"]["namespace"]),
+        lambda header: lowered(header["protocol"]["type"], header["schema"]["namespace"]),
     )
-    tagged = with_pinned(messages, _tag=F.when(F.trim(KEY) != "", from_key).otherwise(from_body))
-    table = logical_table(F.col("_tag.namespace")).alias("logical_table")
-    return tagged.select(*messages.columns, "_tag.protocol", "_tag.namespace", table)
+    return F.when(F.trim(KEY) != "", from_key).otherwise(from_body)
 
 
 def message_category(protocol: Column) -> Column:

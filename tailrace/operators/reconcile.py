@@ -35,31 +35,25 @@ def live_rows_in(rows: DataFrame, time_columns: Sequence[str], window: TimeRange
     return live.withColumn("changed_at", F.coalesce(*time_columns)).where(window.contains(F.col("changed_at")))
 
 
-def compare_tables(source: DataFrame, sink: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key of two keyed tables: both sides' comparable values, and the ``error_type``.
+def reconcile(source: DataFrame, sink: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Where two keyed tables differ: one row per key and ``side`` that has it, with comparable values.
 
-    That is ``missing`` (source only), ``unexpected`` (sink only), ``mismatch`` or null.
+    The ``error_type`` is ``missing`` (source only), ``unexpected`` (sink only) or ``mismatch``.
     """
     ours = source.select(*keys, _comparable_row(source, columns).alias("source"))
     theirs = sink.select(*keys, _comparable_row(sink, columns).alias("sink"))
-    error = (
-        F.when(F.isnull("sink"), "missing")
-        .when(F.isnull("source"), "unexpected")
-        .when(F.col("source") != F.col("sink"), "mismatch")
-    )
-    return ours.join(theirs, list(keys), "full").withColumn("error_type", error)
-
-
-def differing_rows(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per differing key and ``side`` that has it, with that side's values."""
-    sides = compared.where(F.isnotnull("error_type")).unpivot([*keys, "error_type"], ["source", "sink"], "side", "_row")
+    error = F.when(F.isnull("sink"), "missing").when(F.isnull("source"), "unexpected").otherwise("mismatch")
+    differing = ours.join(theirs, list(keys), "full").where("source IS DISTINCT FROM sink")
+    sides = differing.withColumn("error_type", error).unpivot([*keys, "error_type"], ["source", "sink"], "side", "_row")
     return sides.where(F.isnotnull("_row")).select(*keys, "side", "error_type", "_row.*")
 
 
-def comparison_counts(compared: DataFrame) -> DataFrame:
-    """One row that sums up :func:`compare_tables`: the rows on each side and the keys with each error."""
-    sides = [F.count(side).alias(f"{side}_rows") for side in ("source", "sink")]
-    return compared.agg(*sides, *[F.count_if(F.col("error_type") == kind).alias(kind) for kind in ERROR_TYPES])
+def summarize(source: DataFrame, sink: DataFrame, differences: DataFrame) -> DataFrame:
+    """One row that sums up :func:`reconcile`: the rows on each side and the keys with each error."""
+    keys = differences.where("side = 'source' OR error_type = 'unexpected'").selectExpr("error_type AS item")
+    items = keys.union(source.selectExpr("'source_rows'")).union(sink.selectExpr("'sink_rows'"))
+    counted = ("source_rows", "sink_rows", *ERROR_TYPES)
+    return items.agg(*[F.count_if(F.col("item") == name).alias(name) for name in counted])
 
 
 def audit_target(changes: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -44,12 +44,11 @@ def search_documents(documents: DataFrame, id_column: str, column: str, terms: S
     token is ever shuffled.
     """
     terms = list(dict.fromkeys(term.lower() for term in terms))
-    counted = with_pinned(documents.select(id_column, column), _tokens=F.split(token_line(F.col(column)), " "))
-    frequencies = {
-        f"_f{number}": F.size("_tokens") - F.size(F.array_remove("_tokens", term)) for number, term in enumerate(terms)
-    }
-    # The spaces at both ends of a token line split off two empty strings.
-    counted = counted.withColumns({"_length": F.size("_tokens") - 2, **frequencies}).where("_length > 0")
+    line = F.col("_line")
+    frequencies = {f"_f{number}": _occurrences(line, term) for number, term in enumerate(terms)}
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    lines = with_pinned(documents.select(id_column, column), _line=token_line(F.col(column)))
+    counted = with_pinned(lines, _length=spaces - 1, **frequencies).where("_length > 0")
 
     containing = [F.count_if(F.col(name) > 0).alias(name) for name in frequencies]
     corpus = counted.agg(F.struct(F.count("*").alias("size"), F.avg("_length").alias("length"), *containing))
@@ -61,6 +60,11 @@ def search_documents(documents: DataFrame, id_column: str, column: str, terms: S
     return best.select(id_column, "rank", "score", highlight(F.col(column), terms).alias("fragment"))
 
 
+def _occurrences(line: Column, term: str) -> Column:
+    present = line.contains(f" {term} ")
+    return F.when(present, F.regexp_count(line, F.lit(f" {regex_literal(term)}(?= )"))).otherwise(0)
+
+
 def _term_score(name: str) -> Column:
     frequency, corpus = F.col(name), F.col("_corpus")
     rarity = F.log(1 + (corpus["size"] - corpus[name] + 0.5) / (corpus[name] + 0.5))

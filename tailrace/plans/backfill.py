@@ -18,11 +18,12 @@ from tailrace.operators.projection import project_output
 from tailrace.operators.scaling import collect_bounded
 from tailrace.plans.rules import MAX_RULES, Rule
 from tailrace.plans.steps import Step, apply_steps
-from tailrace.session import Keep, caching, concurrently, uncached
+from tailrace.session import concurrently
 from tailrace.sinks.base import Delivery, Sink
 from tailrace.sources.feeds import EnvelopeFeed, JsonFeed, accepted, rejected, with_namespace
 from tailrace.storage.archive import Archive
 from tailrace.storage.folders import saved
+from tailrace.storage.staging import Staging
 from tailrace.storage.tables import AppendTable
 
 
@@ -38,7 +39,7 @@ class Replay:
         if not self.protocols or not set(self.protocols) <= set(CHANGE_PROTOCOLS):
             raise ValueError(f"a replay selects one or both of the protocols {CHANGE_PROTOCOLS}, not {self.protocols}")
 
-    def decode(self, spark: SparkSession, window: TimeRange, keep: Keep = uncached) -> DataFrame:
+    def decode(self, spark: SparkSession, window: TimeRange, staging: Staging | None = None) -> DataFrame:
         """The decoded rows, rejects included, of the messages that touch a range.
 
         Files outside the range are not opened, and messages outside it are not parsed.
@@ -46,10 +47,10 @@ class Replay:
         archive = Archive(spark, self.archive)
         messages = archive.read(archive.files_to_replay(self.feed.namespace, self.protocols, window))
         touching = messages.where(window.overlaps(F.col("min_ts"), F.col("max_ts")))
-        return self.feed.decode(touching, self.protocols, keep)
+        return self.feed.decode(touching, self.protocols, staging)
 
-    def load(self, spark: SparkSession, window: TimeRange, home: str, keep: Keep) -> DataFrame:
-        decoded = keep(self.decode(spark, window, keep))
+    def load(self, spark: SparkSession, window: TimeRange, home: str, staging: Staging) -> DataFrame:
+        decoded = staging.keep(self.decode(spark, window, staging))
         AppendTable(spark, f"{home}/quarantine").append(rejected(decoded))
         return time_slice(accepted(decoded), window)
 
@@ -61,7 +62,7 @@ class CustomSource:
     read: Callable[[SparkSession, TimeRange, Mapping[str, Any]], DataFrame]
     settings: Mapping[str, Any] = field(default_factory=dict)
 
-    def load(self, spark: SparkSession, window: TimeRange, home: str, keep: Keep) -> DataFrame:
+    def load(self, spark: SparkSession, window: TimeRange, home: str, staging: Staging) -> DataFrame:
         rows = self.read(spark, window, self.settings)
         require_columns(rows, CHANGE_COLUMNS, "a job's source")
         return rows
@@ -84,8 +85,8 @@ def run_backfill(spark: SparkSession, job: Backfill, home: str, tables: Mapping[
 
     A keyed target takes only versions higher than its own, so it may be live and a job may be repeated.
     """
-    with caching() as keep:
-        loaded = job.source.load(spark, job.window, home, keep)
+    with Staging(spark, home) as staging:
+        loaded = job.source.load(spark, job.window, home, staging)
         rows = snapshot(loaded, job.snapshot_keys) if job.snapshot_keys else loaded
         rows = apply_steps(rows, job.steps, tables, entry=loaded)
         Delivery(spark, job.sink, home)(project_output(rows, job.output, keep_uid=not job.sink.keys))
@@ -120,8 +121,8 @@ def replay_ranges(
         replay = Replay(archive, feed, sorted({protocol for rule in rules for protocol in rule.protocols}))
         hull = TimeRange(min(ranges[rule].start for rule in rules), max(ranges[rule].end for rule in rules))
         written = {}
-        with caching() as keep:
-            decoded = keep(replay.decode(spark, hull, keep))
+        with Staging(spark, output) as staging:
+            decoded = staging.keep(replay.decode(spark, hull, staging))
             for rule in rules:
                 rows = time_slice(with_namespace(decoded, rule.protocols), ranges[rule])
                 written[rule.flow_id] = saved(rows, f"{output}/{rule.flow_id}")

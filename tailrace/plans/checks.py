@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from tailrace.functions.times import TimeRange
 from tailrace.model import EVENT_TIME
-from tailrace.operators.reconcile import compare_tables, comparison_counts, differing_rows, live_rows_in
-from tailrace.session import caching
+from tailrace.operators.reconcile import live_rows_in, reconcile, summarize
 from tailrace.storage.folders import saved
 
 
@@ -28,13 +27,7 @@ class DataCheck:
 
 def run_data_check(source: DataFrame, sink: DataFrame, check: DataCheck, output: str) -> tuple[DataFrame, DataFrame]:
     """Write ``differences`` and ``summary`` under ``output`` from one join of the tables; returns both."""
-    compared = compare_tables(
-        live_rows_in(source, check.source_times, check.window),
-        live_rows_in(sink, check.sink_times, check.window),
-        check.keys,
-        [*check.columns, "changed_at"],
-    )
-    with caching() as keep:
-        compared = keep(compared)
-        differences = saved(differing_rows(compared, check.keys), f"{output}/differences")
-        return differences, saved(comparison_counts(compared), f"{output}/summary")
+    source = live_rows_in(source, check.source_times, check.window)
+    sink = live_rows_in(sink, check.sink_times, check.window)
+    differences = saved(reconcile(source, sink, check.keys, [*check.columns, "changed_at"]), f"{output}/differences")
+    return differences, saved(summarize(source, sink, differences), f"{output}/summary")

@@ -16,9 +16,10 @@ from tailrace.sinks.tables import TableAppend
 from tailrace.sources.feeds import RowFeed
 from tailrace.sources.tables import merge_streams
 from tailrace.storage.tables import AppendTable
-from tailrace.streaming.flows import FlowState, run_flows
+from tailrace.streaming.flows import run_flows
 from tailrace.streaming.progress import track_control, track_watermarks
 from tailrace.streaming.runner import Stream
+from tailrace.streaming.running_flow import FlowState
 
 HOUR, DAY = 3_600, 86_400
 

@@ -7,12 +7,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tailrace.functions.keys import KeyPart, KeyPattern
+from tailrace.functions.keys import KeyPart, KeyPattern, storage_key
 from tailrace.functions.schemas import as_struct, conform
 from tailrace.model import ACTIVE, BEFORE, BODY, CHANGE_COLUMNS, EVENT_TIME, KEY, POSITION, VERSION
 from tailrace.operators.changes import has_op, mark_active
-from tailrace.operators.lookups import lookup_key_value
+from tailrace.operators.lookups import lookup
 from tailrace.operators.projection import union_sources
 from tailrace.queries.lender import (
     ACCOUNT_COLUMNS,
@@ -29,7 +30,7 @@ from tailrace.sinks import stores
 from tailrace.sinks.base import Delivery
 from tailrace.sinks.chunk_files import write_chunk_file
 from tailrace.sinks.custom import ChunkWriter, CustomSink
-from tailrace.sinks.encoding import key_stem, to_flat_json, to_nested_json
+from tailrace.sinks.encoding import key_stem, nest_rows, to_flat_json, to_nested_json
 from tailrace.storage.folders import Folder, read_files, saved
 
 JSON_FEED = "kafka.relay.account_json.account.*.*.*"
@@ -64,7 +65,11 @@ def flat_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_json_messages(spark: SparkSession, data_dir: str, schema: str = ACCOUNT_MESSAGE) -> DataFrame:
     """Write each change as a nested JSON document, with its limits taken from JSON text in the cache."""
     changes = read(spark, data_dir, "account_changes").where(~has_op(BEFORE))
-    rows = lookup_key_value(mark_active(changes), read(spark, data_dir, "cache_entries"), LIMITS_KEY, "limits string")
+    # The JSON text is read before the join, once per cache entry and not once per change.
+    entries = read(spark, data_dir, "cache_entries").where(F.col("cache_key").startswith(LIMITS_KEY[0]))
+    limits = T.StructType([field for field in as_struct(schema) if field.name == "limits"])
+    parsed = nest_rows(entries.withColumnRenamed("cache_value", "limits"), limits, ["cache_key"])
+    rows = lookup(mark_active(changes), parsed, {"cache_key": storage_key(LIMITS_KEY)})
     path = work_folder(spark, "nested_json")
     to_nested_json(rows, JSON_FEED, schema).select(BODY).write.text(path)
     written = spark.read.text(path).select(F.col("value").alias("doc"), F.inline(F.array(F.from_json("value", schema))))

@@ -162,7 +162,7 @@ def stream_flow_to_topic(
     opened = envelopes.open_envelopes(topics.table(spark).read(RECORD_SCHEMA))
     described = opened.withColumns({"key_stem": key_stem(F.col(KEY)), "msg_tuples": F.size("tuples")})
     return envelopes.cast_strict(
-        envelopes.check_tuples(envelopes.unpack_tuples(described)),
+        envelopes.unpack_tuples(described),
         as_struct(f"{CHANGE_FIELDS}, {ACCOUNT_FIELDS}"),
         [F.col("topic").alias("out_topic"), "key_stem", KEY, "msg_tuples"],
     )

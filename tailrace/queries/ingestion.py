@@ -80,9 +80,9 @@ def decode_envelope_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the payments. One bad cell rejects a row, which then goes to a rejects table with its raw cells."""
     home, schema = work_folder(spark, "cast_strict"), as_struct(f"{CHANGE_FIELDS}, {PAYMENT_FIELDS}")
-    checked = envelopes.check_tuples(_payment_tuples(spark, data_dir))
+    tuples = _payment_tuples(spark, data_dir)
     raw = F.when(F.isnotnull("reason"), F.struct(KEY, "field_names", "cells")).alias("raw")
-    typed = saved(envelopes.cast_strict(checked, schema, [*TUPLE_ID, "reason", "bad_field", raw]), f"{home}/typed")
+    typed = saved(envelopes.cast_strict(tuples, schema, [*TUPLE_ID, "reason", "bad_field", raw]), f"{home}/typed")
     write_files(typed.where("reason IS NOT NULL").select(*TUPLE_ID, "reason", "bad_field", "raw.*"), f"{home}/rejects")
     return typed.select(*TUPLE_ID, F.isnull("reason").alias("accepted"), "bad_field", *schema.names)
 
@@ -101,8 +101,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the field lists in use per protocol and namespace, to show drift within and between versions."""
-    named = _data_envelopes(spark, data_dir).where(is_complete(F.col("namespace")))
-    return envelopes.discover_schemas(envelopes.open_envelopes(named))
+    return envelopes.discover_schemas(_data_envelopes(spark, data_dir).where(is_complete(F.col("namespace"))))
 
 
 def infer_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,18 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Join by hashing and not by sorting when every partition of one side turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream runs the same few hundred generated classes in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -23,8 +23,6 @@ DEFAULT_SETTINGS = {
 }
 MAX_CONCURRENT_JOBS = 16
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on any of them."""
@@ -62,30 +60,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     return [future.result() for future in futures]
 
 
-def uncached(rows: DataFrame) -> DataFrame:
-    """A ``keep`` for rows that are used only once."""
-    return rows
-
-
-@contextmanager
-def caching() -> Iterator[Keep]:
-    """Yield ``keep(rows)``, which caches a DataFrame until the block ends.
-
-    Lineage is kept, so blocks that go down with an executor are computed again.
-    """
-    kept: list[DataFrame] = []
-
-    def keep(rows: DataFrame) -> DataFrame:
-        kept.append(rows.persist())
-        return rows
-
-    try:
-        yield keep
-    finally:
-        for rows in reversed(kept):
-            rows.unpersist()
-
-
 def portable(function: Callable) -> Callable:
     """Ship a function's code with its tasks, so that executors need not have its module installed."""
     module = sys.modules.get(getattr(function, "__module__", None))

@@ -12,10 +12,10 @@ from tailrace.functions.schemas import conform
 from tailrace.model import ACTIVE, DELETE, EVENT_TIME, OP, UID, VERSION
 from tailrace.operators.changes import fresh_changes, has_op, mark_active
 from tailrace.operators.documents import delete_where, update_where
-from tailrace.session import caching
 from tailrace.sinks.base import Writer
 from tailrace.storage.commits import Batch
 from tailrace.storage.folders import Folder, write_files
+from tailrace.storage.staging import Staging
 from tailrace.storage.tables import AppendTable, KeyedTable, PlainTable
 
 log = logging.getLogger(__name__)
@@ -92,8 +92,8 @@ class SplitTableUpsert:
             if ledger.has(batch):
                 return
             tracked = [name for name in (VERSION, EVENT_TIME, UID) if name in newest.columns]
-            with caching() as keep:
-                fresh = keep(fresh_changes(newest, ledger.read(), self.keys) if ledger.exists() else newest)
+            with Staging(spark, self.path) as staging:
+                fresh = staging.keep(fresh_changes(newest, ledger.read(), self.keys) if ledger.exists() else newest)
                 rows = fresh.withColumn("_deleted", has_op(DELETE)).drop(*tracked, OP, "_is_new")
                 data.put(rows, batch, removed="_deleted")
                 ledger.merge(mark_active(fresh).select(*self.keys, *tracked, ACTIVE), batch)

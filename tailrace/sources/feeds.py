@@ -1,7 +1,7 @@
 """Feeds: how a flow or a job finds its table in a batch and turns it into typed change rows.
 
-Every feed adds the same bookkeeping to its rows: their log position, their protocol and
-namespace, and the rejection of those that cannot be used.
+Every feed adds the same bookkeeping to its rows: their log position, their protocol,
+namespace and day of arrival, and the rejection of those that cannot be used.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,22 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tailrace.functions.namespaces import table_of
 from tailrace.functions.schemas import as_struct
-from tailrace.model import ARRIVAL, EVENT_TIME, INCREMENT, KEY_CELLS, OP, POSITION, REJECT, SOURCE, UID, VERSION
+from tailrace.functions.times import utc_day
+from tailrace.model import ARRIVAL, BODY, EVENT_TIME, INCREMENT, KEY_CELLS, OP, POSITION, REJECT, SOURCE, UID, VERSION
 from tailrace.operators import envelopes
 from tailrace.operators.changes import in_log_order
 from tailrace.operators.messages import log_position, rejection, select_protocols, select_table
 from tailrace.operators.plain_json import JsonSchema, decode_json
-from tailrace.session import Keep, uncached
+from tailrace.storage.staging import Staging
 
 _CHANGE_FIELDS = {VERSION: T.LongType(), EVENT_TIME: T.TimestampType(), OP: T.StringType()}
 _NO_REJECT = f"CAST(NULL AS struct<reason: string, bad_field: string, msg_key: string, content: string>) AS {REJECT}"
 
 
 def _source(protocol: Column, namespace: Column, lacks: Column | None = None) -> Column:
-    lacks = F.expr("CAST(array() AS array<string>)") if lacks is None else lacks
-    return F.struct(protocol.alias("protocol"), namespace.alias("namespace"), lacks.alias("lacks")).alias(SOURCE)
+    members = {
+        "protocol": protocol,
+        "namespace": namespace,
+        "day": F.unix_date(utc_day(ARRIVAL)),
+        "lacks": F.lit(None).cast("array<string>") if lacks is None else lacks,
+    }
+    return F.struct(*[value.alias(name) for name, value in members.items()]).alias(SOURCE)
 
 
 @dataclass(frozen=True)
@@ -44,14 +49,11 @@ class EnvelopeFeed:
     key_fields: Sequence[str] = ()
     reads_messages = True
 
-    def decode(self, tagged: DataFrame, protocols: Sequence[str], keep: Keep = uncached) -> DataFrame:
+    def decode(self, tagged: DataFrame, protocols: Sequence[str], staging: Staging | None = None) -> DataFrame:
         opened = envelopes.open_envelopes(select_table(select_protocols(tagged, protocols), self.namespace))
-        if self.schema is None:
-            opened = keep(opened.drop("fields"))
+        if self.schema is None and staging:
+            opened = staging.keep(opened.withColumn(BODY, F.expr(f"if(readable, NULL, {BODY})")))
         schema = self._output(envelopes.declared_schema(opened) if self.schema is None else as_struct(self.schema))
-        decimals = {f.name.lower(): f.dataType.simpleString() for f in schema if isinstance(f.dataType, T.DecimalType)}
-        tuples = envelopes.unpack_tuples(opened, envelopes.unreadable())
-        checked = envelopes.check_tuples(tuples, {table_of(self.namespace): decimals})
 
         keys = list(self.key_fields)
         lacks = F.array_except(F.lit(keys), "field_names") if keys else None
@@ -62,7 +64,7 @@ class EnvelopeFeed:
         ]
         if keys:
             bookkeeping.append(F.struct(*[envelopes.cell(name).alias(name) for name in keys]).alias(KEY_CELLS))
-        return envelopes.cast_strict(checked, schema, bookkeeping)
+        return envelopes.cast_strict(envelopes.unpack_tuples(opened, envelopes.unreadable()), schema, bookkeeping)
 
     def _output(self, declared: T.StructType) -> T.StructType:
         types = {f.name: f.dataType for f in declared} | _CHANGE_FIELDS
@@ -80,7 +82,7 @@ class JsonFeed:
     schema: JsonSchema
     reads_messages = True
 
-    def decode(self, tagged: DataFrame, protocols: Sequence[str], keep: Keep = uncached) -> DataFrame:
+    def decode(self, tagged: DataFrame, protocols: Sequence[str], staging: Staging | None = None) -> DataFrame:
         messages = select_table(select_protocols(tagged, {INCREMENT} & set(protocols)), self.namespace)
         return decode_json(messages, self.schema, [_source(F.col("protocol"), F.col("namespace"))])
 
@@ -99,10 +101,10 @@ class RowFeed:
     where: str = "true"
     reads_messages = False
 
-    def decode(self, records: DataFrame, protocols: Sequence[str], keep: Keep = uncached) -> DataFrame:
+    def decode(self, records: DataFrame, protocols: Sequence[str], staging: Staging | None = None) -> DataFrame:
         rows = records.where(F.isnotnull(self.stream)).select(f"{self.stream}.*") if self.stream else records
-        ordered = in_log_order(rows.where(self.where), self.order).drop(ARRIVAL)
-        return ordered.select("*", _source(F.lit(INCREMENT), F.lit(self.namespace)), F.expr(_NO_REJECT))
+        ordered = in_log_order(rows.where(self.where), self.order)
+        return ordered.select("*", _source(F.lit(INCREMENT), F.lit(self.namespace)), F.expr(_NO_REJECT)).drop(ARRIVAL)
 
 
 Feed = EnvelopeFeed | JsonFeed | RowFeed
@@ -111,7 +113,7 @@ Feed = EnvelopeFeed | JsonFeed | RowFeed
 def accepted(decoded: DataFrame, protocols: Sequence[str] | None = None) -> DataFrame:
     """The usable rows of a decoded feed, optionally of some protocols only."""
     rows = decoded if protocols is None else decoded.where(F.col(f"{SOURCE}.protocol").isin(list(protocols)))
-    return rows.where(F.isnull(REJECT)).drop(SOURCE, REJECT)
+    return rows.where(F.isnull(f"{REJECT}.reason")).drop(SOURCE, REJECT)
 
 
 def with_namespace(decoded: DataFrame, protocols: Sequence[str] | None = None) -> DataFrame:
@@ -121,5 +123,5 @@ def with_namespace(decoded: DataFrame, protocols: Sequence[str] | None = None) -
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """What a quarantine keeps of a decoded message feed: where each reject stood, why, and its content."""
-    rejects = decoded.where(F.isnotnull(REJECT))
+    rejects = decoded.where(F.isnotnull(f"{REJECT}.reason"))
     return rejects.select(f"{POSITION}.*", f"{SOURCE}.protocol", f"{SOURCE}.namespace", f"{REJECT}.*")

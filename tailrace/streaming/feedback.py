@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.columns import literal_rows
-from tailrace.model import ERROR_REPORT, EVENT_TIME, OFFSET_REPORT, REJECT, SOURCE, STATS_REPORT
+from tailrace.model import ERROR_REPORT, EVENT_TIME, OFFSET_REPORT, STATS_REPORT
 from tailrace.operators.changes import stack_layers
 from tailrace.operators.monitoring import STAGE_TIMES
 from tailrace.operators.scaling import collect_bounded
@@ -59,19 +59,11 @@ class Outcome:
     error: str | None = None
 
 
-def source_totals(decoded: DataFrame) -> DataFrame:
-    """Per protocol and namespace of a decoded feed: usable rows, event-time range and lacking key fields."""
-    usable = decoded.where(f"{REJECT} IS NULL").select(f"{SOURCE}.*", EVENT_TIME)
-    return usable.groupBy("protocol", "namespace").agg(
-        F.expr("count(*) AS rdd_count"),
-        F.expr(f"min({EVENT_TIME}) AS min_ts"),
-        F.expr(f"max({EVENT_TIME}) AS max_ts"),
-        F.expr("flatten(collect_set(lacks)) AS lacks"),
-    )
-
-
 def flow_reports(totals: DataFrame, outcomes: Sequence[Outcome]) -> DataFrame:
-    """A report per row of :func:`source_totals` and flow that took it: statistics, or an error."""
+    """A report, of statistics or of an error, for each total and each flow that takes its protocol.
+
+    ``totals`` has ``protocol, namespace, rdd_count, min_ts, max_ts`` and the key fields that it ``lacks``.
+    """
     listed = F.from_json(F.lit(json.dumps([asdict(outcome) for outcome in outcomes])), _OUTCOMES)
     lacking = "nullif(array_join(array_intersect(required_fields, lacks), ', '), '')"
     judged = (

@@ -1,42 +1,32 @@
 """Hosting flows in a stream.
 
-Each batch is read once. Every distinct feed is decoded once, the flows run side by side, rejects
-go to the quarantine, and the batch ends with its reports. Under the stream's home lie::
+Each micro-batch is read once, and every distinct feed is decoded once. The flows then run side by
+side, rejects go to the quarantine, and each batch ends with its reports. Under the stream's home lie::
 
     checkpoint/  feedback/  quarantine/
-    flows/<flow_id>/held/  alerts/  null_keys/  retained/<side>/
+    flows/<flow_id>/null_keys/  judged/  held/  alerts/  retained/<side>/
 """
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tailrace.functions.columns import require_columns
-from tailrace.functions.schemas import union_widened
-from tailrace.functions.times import from_micros, utc
-from tailrace.model import CHANGE_PROTOCOLS, EVENT_TIME, POSITION, REJECT, SOURCE
-from tailrace.operators.lookups import fetch_matching
-from tailrace.operators.messages import tag_messages
-from tailrace.operators.projection import project_output, union_sources
-from tailrace.operators.validity import ALERT, HOLD, SEND
+from tailrace.functions.times import EPOCH
+from tailrace.model import CHANGE_PROTOCOLS
+from tailrace.operators.projection import union_sources
 from tailrace.plans.flow import Flow
-from tailrace.plans.steps import apply_steps
-from tailrace.session import Keep, caching, concurrently
-from tailrace.sinks.base import Delivery
-from tailrace.sinks.tables import TableAppend
-from tailrace.sources.feeds import Feed, accepted, rejected
+from tailrace.session import concurrently
+from tailrace.sources.feeds import Feed, rejected
 from tailrace.storage.commits import Batch
-from tailrace.storage.tables import AppendTable, StateTable
-from tailrace.streaming.feedback import Feedback, Outcome, flow_reports, now_millis, partitions_read, source_totals
-from tailrace.streaming.runner import Stream, day_by_day, run_stream
-
-log = logging.getLogger(__name__)
+from tailrace.storage.staging import Staging
+from tailrace.storage.tables import AppendTable
+from tailrace.streaming.feedback import Feedback, Outcome, PartitionRead, flow_reports, now_millis, partitions_read
+from tailrace.streaming.inputs import Input, input_of, read_input, share_out
+from tailrace.streaming.runner import Stream, finished_days, run_stream
+from tailrace.streaming.running_flow import RunningFlow
 
 # Lookup tables by name. One given as a function is read anew for every batch.
 Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
@@ -56,149 +46,34 @@ def run_flows(
 ) -> StreamingQuery:
     """Run flows over a stream of raw messages or typed rows.
 
-    With ``daily``, a batch is one UTC day of arrival. A failing flow is reported and never holds up
-    the others; the stream then stops, so that a restart can try the batch again, unless
-    ``continue_on_error`` leaves the reported range to a backfill. To edit flows, stop the stream
-    and run the new ones with the same home.
+    With ``daily``, every finished UTC day of arrival is a batch of its own, taken in order. A
+    failing flow is reported and never holds up the others; the stream then stops, so that a restart
+    can try the batch again, unless ``continue_on_error`` leaves the reported range to a backfill.
+    To edit flows, stop the stream and run the new ones with the same home.
     """
     spark = records.sparkSession
-    host = FlowHost(spark, flows, stream, tables or {}, continue_on_error)
-    return run_stream(records, day_by_day(spark, host, stream) if daily else host, stream)
-
-
-class FlowState:
-    """The stored tables of one flow, apart from its target."""
-
-    def __init__(self, spark: SparkSession, flow: Flow, stream: Stream) -> None:
-        self.home = f"{stream.home}/flows/{flow.flow_id}"
-        self.held = StateTable(spark, f"{self.home}/held")
-        self.alerts = TableAppend(f"{self.home}/alerts")
-        self.retained = {name: StateTable(spark, f"{self.home}/retained/{name}") for name in flow.sides}
-
-
-@dataclass(frozen=True)
-class _Decoded:
-    """A feed's rows in one batch, with a summary of a few rows: one per protocol and kind of row."""
-
-    feed: Feed
-    rows: DataFrame
-    summary: list[Row]
-
-    def _usable(self, protocols: Sequence[str]) -> list[Row]:
-        return [entry for entry in self.summary if entry.protocol in protocols and not entry.rejected]
-
-    def earliest_event(self, protocols: Sequence[str]) -> datetime | None:
-        return from_micros(min((entry.earliest for entry in self._usable(protocols)), default=None))
-
-    def lacking_fields(self, protocols: Sequence[str]) -> set[str]:
-        return {name for entry in self._usable(protocols) for name in entry.lacks}
-
-    def has_rejects(self) -> bool:
-        return any(entry.rejected for entry in self.summary)
-
-
-def _of_feed(inputs: Sequence[_Decoded], feed: Feed) -> _Decoded:
-    return next(decoded for decoded in inputs if decoded.feed == feed)
-
-
-class _RunningFlow:
-    def __init__(self, spark: SparkSession, flow: Flow, stream: Stream) -> None:
-        self.flow = flow
-        self._spark = spark
-        self._state = FlowState(spark, flow, stream)
-        self._deliver = Delivery(spark, flow.sink, self._state.home)
-        self._alert = self._state.alerts.open(spark)
-
-    def attempt(self, inputs: Sequence[_Decoded], tables: Mapping[str, DataFrame], batch: Batch, start: int) -> Outcome:
-        """Process a batch. A failure is recorded in the outcome and not raised."""
-        flow = self.flow
-        outcome = Outcome(flow.flow_id, flow.sink_namespace, flow.protocols, flow.required_fields, start, now_millis())
-        try:
-            self._process(inputs, tables, batch, outcome)
-        except Exception as error:
-            log.exception("flow %s failed in batch %s", flow.flow_id, batch)
-            outcome.error = f"{type(error).__name__}: {error}"
-        outcome.done_ts = max(now_millis(), start)
-        return outcome
-
-    def _process(
-        self, inputs: Sequence[_Decoded], tables: Mapping[str, DataFrame], batch: Batch, outcome: Outcome
-    ) -> None:
-        """Add the batch's side rows, run the main rows if there are any, and forget old side rows."""
-        main = _of_feed(inputs, self.flow.feed)
-        earliest = main.earliest_event(self.flow.protocols)
-        visible, actions = dict(tables), []
-        for name, side in self.flow.sides.items():
-            earlier, notes = self._state.retained[name].before(batch)
-            arrived = accepted(_of_feed(inputs, side.feed).rows, CHANGE_PROTOCOLS).drop(POSITION)
-            visible[name] = union_widened(arrived, earlier)
-            actions.append(partial(self._retain, name, visible[name], notes.get("clock"), earliest, batch))
-        if earliest is not None:
-            rows = accepted(main.rows, self.flow.protocols)
-            actions.append(partial(self._run, rows, earliest, visible, batch, outcome))
-        concurrently(self._spark, actions)
-
-    def _retain(self, name: str, rows: DataFrame, clock: str | None, earliest: datetime | None, batch: Batch) -> None:
-        if earliest is not None:
-            moved = max(earliest, utc(clock)) if clock else earliest
-            horizon = moved - timedelta(seconds=self.flow.sides[name].retention_seconds)
-            rows, clock = rows.where(F.col(EVENT_TIME) >= horizon), moved.isoformat()
-        self._state.retained[name].replace(rows, batch, clock=clock)
-
-    def _run(
-        self, rows: DataFrame, earliest: datetime, tables: Mapping[str, DataFrame], batch: Batch, outcome: Outcome
-    ) -> None:
-        flow = self.flow
-        if flow.validity:
-            rows = union_widened(rows, self._state.held.before(batch)[0])
-        transform = partial(apply_steps, steps=flow.steps, tables=tables, preview_rows=flow.preview_rows, entry=rows)
-
-        def output(results: DataFrame) -> DataFrame:
-            outcome.sink_start_ts = now_millis()
-            return project_output(results, flow.output, flow.keep_uid)
-
-        if flow.compact_first:
-            self._deliver(rows, batch, lambda newest: output(transform(newest)))
-        elif flow.validity:
-            self._send_or_hold(rows, transform(rows), earliest, batch, output)
-        else:
-            self._deliver(output(transform(rows)), batch)
-
-    def _send_or_hold(
-        self,
-        rows: DataFrame,
-        results: DataFrame,
-        earliest: datetime,
-        batch: Batch,
-        output: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        require_columns(results, (POSITION, EVENT_TIME), "holding rows for a later batch")
-        with caching() as keep:
-            judged = keep(results.withColumn("_disposition", self.flow.validity.disposition(earliest)))
-
-            def to(disposition: str) -> DataFrame:
-                return judged.where(F.col("_disposition") == disposition).drop("_disposition")
-
-            self._deliver(output(to(SEND)), batch)
-            # Rows are held as they were before the steps, which therefore see fresh lookups next time.
-            afterwards = [lambda: self._state.held.replace(fetch_matching(rows, to(HOLD), [POSITION]), batch)]
-            if self.flow.validity.on_timeout == ALERT:
-                afterwards.append(lambda: self._alert(to(ALERT).drop(POSITION), batch))
-            concurrently(self._spark, afterwards)
+    host = FlowHost(spark, flows, stream, tables or {}, daily, continue_on_error)
+    return run_stream(records, finished_days(spark, host, stream) if daily else host, stream)
 
 
 class FlowHost:
     """The batch handler behind :func:`run_flows`."""
 
     def __init__(
-        self, spark: SparkSession, flows: Sequence[Flow], stream: Stream, tables: Tables, continue_on_error: bool
+        self,
+        spark: SparkSession,
+        flows: Sequence[Flow],
+        stream: Stream,
+        tables: Tables,
+        daily: bool,
+        continue_on_error: bool,
     ) -> None:
         if len({flow.flow_id for flow in flows}) < len(flows):
             raise ValueError("the flows of a stream need distinct ids")
+        self._spark, self._home = spark, stream.home
+        self._tables, self._daily, self._continue_on_error = tables, daily, continue_on_error
         self._flows = list(flows)
-        self._running = [_RunningFlow(spark, flow, stream) for flow in flows]
-        self._tables = tables
-        self._continue_on_error = continue_on_error
+        self._running = [RunningFlow(spark, flow, stream) for flow in flows]
         self._feedback = Feedback(spark, stream)
         self._quarantine = AppendTable(spark, f"{stream.home}/quarantine")
         self._uses = [(flow.feed, flow.protocols) for flow in flows]
@@ -207,51 +82,53 @@ class FlowHost:
         self._feeds = [feed for number, feed in enumerate(used) if feed not in used[:number]]
 
     def __call__(self, records: DataFrame, batch: Batch) -> None:
+        if not self._daily and self._feedback.is_done(batch):
+            return
+        start = now_millis()
+        with Staging(self._spark, self._home) as staging:
+            readers = [
+                partial(read_input, feed, share, self._protocols(feed), staging, self._daily)
+                for feed, share in zip(self._feeds, share_out(records, self._feeds, staging))
+            ]
+            reads, *inputs = concurrently(self._spark, [partial(partitions_read, records), *readers])
+            if rejects := [rejected(some.rows) for some in inputs if some.has_rejects()]:
+                self._quarantine.append(union_sources(rejects), batch)
+            if not self._daily:
+                self._run_batch(inputs, reads, batch, start)
+                return
+            days = sorted({day for some in inputs for day in some.days.numbers})
+            for day in days:
+                # The offsets have been worked off only when the last day has.
+                part, done = batch.part(day, EPOCH.date() + timedelta(days=day)), reads if day == days[-1] else []
+                self._run_batch([some.of_day(day) for some in inputs], done, part, now_millis())
+
+    def _protocols(self, feed: Feed) -> list[str]:
+        return sorted({protocol for used, wanted in self._uses if used == feed for protocol in wanted})
+
+    def _run_batch(self, inputs: Sequence[Input], reads: Sequence[PartitionRead], batch: Batch, start: int) -> None:
         if self._feedback.is_done(batch):
             return
-        spark, start = records.sparkSession, now_millis()
         tables = {name: table() if callable(table) else table for name, table in self._tables.items()}
-        with caching() as keep:
-            message_feeds = sum(feed.reads_messages for feed in self._feeds)
-            if message_feeds:
-                records = keep(tag_messages(records)) if message_feeds > 1 else tag_messages(records)
-            decoders = [partial(self._decode, feed, records, keep) for feed in self._feeds]
-            reads, *inputs = concurrently(spark, [partial(partitions_read, records), *decoders])
-            attempts = [partial(running.attempt, inputs, tables, batch, start) for running in self._running]
-            _, *outcomes = concurrently(spark, [partial(self._set_rejects_aside, inputs, batch), *attempts])
-
-            reports, failures = self._reports(inputs, outcomes), self._failures(inputs, outcomes)
-            if failures and not self._continue_on_error:
-                self._feedback.fail(batch, reports)
-                raise FlowError(f"flows failed in batch {batch}: {failures}")
-            self._feedback.finish(batch, reads, reports)
-
-    def _decode(self, feed: Feed, records: DataFrame, keep: Keep) -> _Decoded:
-        protocols = sorted({protocol for used, wanted in self._uses if used == feed for protocol in wanted})
-        rows = feed.decode(records, protocols, keep)
-        require_columns(rows, [EVENT_TIME], "a feed")
-        if feed.reads_messages:
-            rows = keep(rows)
-        elif all(flow.feed != feed for flow in self._flows):
-            return _Decoded(feed, rows, [])
-        kinds = rows.groupBy(f"{SOURCE}.protocol", f"{SOURCE}.lacks", F.isnotnull(REJECT).alias("rejected"))
-        return _Decoded(feed, rows, kinds.agg(F.expr(f"nvl(unix_micros(min({EVENT_TIME})), 0) AS earliest")).collect())
+        attempts = [partial(running.attempt, inputs, tables, batch, start) for running in self._running]
+        outcomes = concurrently(self._spark, attempts)
 
-    def _set_rejects_aside(self, inputs: Sequence[_Decoded], batch: Batch) -> None:
-        if rejects := [rejected(decoded.rows) for decoded in inputs if decoded.has_rejects()]:
-            self._quarantine.append(union_sources(rejects), batch)
+        reports, failures = self._reports(inputs, outcomes), self._failures(inputs, outcomes)
+        if failures and not self._continue_on_error:
+            self._feedback.fail(batch, reports)
+            raise FlowError(f"flows failed in batch {batch}: {failures}")
+        self._feedback.finish(batch, reads, reports)
 
-    def _reports(self, inputs: Sequence[_Decoded], outcomes: Sequence[Outcome]) -> list[DataFrame]:
+    def _reports(self, inputs: Sequence[Input], outcomes: Sequence[Outcome]) -> list[DataFrame]:
         reports = []
-        for decoded in inputs:
-            if own := [outcome for flow, outcome in zip(self._flows, outcomes) if flow.feed == decoded.feed]:
-                reports.append(flow_reports(source_totals(decoded.rows), own))
+        for some in inputs:
+            if own := [outcome for flow, outcome in zip(self._flows, outcomes) if flow.feed == some.feed]:
+                reports.append(flow_reports(some.totals.where("NOT rejected").drop("day", "rejected"), own))
         return reports
 
-    def _failures(self, inputs: Sequence[_Decoded], outcomes: Sequence[Outcome]) -> dict[int, str]:
+    def _failures(self, inputs: Sequence[Input], outcomes: Sequence[Outcome]) -> dict[int, str]:
         failures = {}
         for flow, outcome in zip(self._flows, outcomes):
-            lacking = _of_feed(inputs, flow.feed).lacking_fields(flow.protocols) & set(flow.required_fields)
+            lacking = input_of(inputs, flow.feed).lacking_fields(flow.protocols) & set(flow.required_fields)
             if outcome.error or lacking:
                 failures[flow.flow_id] = outcome.error or f"messages lack the key fields {sorted(lacking)}"
         return failures

@@ -11,8 +11,9 @@ from tailrace.operators.envelopes import DecimalTypes, cell, sound_tuples
 from tailrace.operators.lookups import lookup, unmatched
 from tailrace.operators.messages import select_envelopes, select_protocols, tag_messages, with_event_span
 from tailrace.operators.monitoring import flow_metrics, split_statistics
-from tailrace.session import caching, concurrently
+from tailrace.session import concurrently
 from tailrace.storage.commits import Batch
+from tailrace.storage.staging import Staging
 from tailrace.storage.tables import AppendTable
 from tailrace.streaming.runner import Stream, finished_days, run_stream
 
@@ -69,10 +70,9 @@ def track_control(
     """Append :func:`control_reports` to a table as days finish."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with caching() as keep:
-            watermarks = keep(daily_watermarks(rows, decimals).select("batch_day", "namespace"))
-            # Once it is computed Spark knows how small it is, and the heartbeats need no shuffle.
-            watermarks.count()
+        with Staging(rows.sparkSession, stream.home) as staging:
+            # Written out, the watermarks are seen to be few, and the heartbeats need no shuffle.
+            watermarks = staging.keep(daily_watermarks(rows, decimals).select("batch_day", "namespace"))
             table.append(control_reports(rows, watermarks, flows), batch)
 
     return run_stream(messages, finished_days(messages.sparkSession, handle, stream), stream)

@@ -17,8 +17,9 @@ from tailrace.sources.topics import Offsets, from_offsets, offsets_table
 from tailrace.storage.archive import Archive, archivable
 from tailrace.storage.commits import Batch
 from tailrace.storage.folders import Folder
+from tailrace.storage.staging import Staging
 from tailrace.streaming.feedback import MAX_PARTITIONS, Feedback, Outcome, flow_reports, now_millis, partitions_read
-from tailrace.streaming.runner import Handler, Stream, in_parts, run_stream
+from tailrace.streaming.runner import Handler, Stream, run_stream
 
 MAX_MESSAGES_PER_PARTITION = 1_000_000
 
@@ -111,7 +112,9 @@ def run_consumer(
         for read in reads:
             firsts.setdefault(read.topic, {})[read.partition_no] = read.first_offset
         numbered = rows.join(offsets_table(spark, firsts, "_first"), ["topic", "partition_no"])
-        part = F.expr(f"(msg_offset - _first) DIV {cap}")
-        in_parts(numbered, part, stream.home, lambda some, number: reporting(some.drop("_first"), batch.part(number)))
+        with Staging(spark, stream.home) as staging:
+            ranges = staging.split(numbered, F.expr(f"(msg_offset - _first) DIV {cap}"))
+            for number in ranges.numbers:
+                reporting(ranges.part(number).drop("_first"), batch.part(number))
 
     return run_stream(from_offsets(messages, topics, first_start), handle, stream)

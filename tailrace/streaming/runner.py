@@ -1,27 +1,24 @@
-"""Running a handler over a stream's batches, and choosing what a batch is.
+"""Running a handler over a stream's batches.
 
 A handler is a function of the rows and the :class:`~tailrace.storage.commits.Batch`. Spark offers
 a batch again, with the same rows, until the handler has returned from it once; stored tables skip
 the batches that they have. Together that makes every write happen exactly once.
-
-A micro-batch is whatever happened to be waiting, which after a stop can be days of data. The
-wrappers here cut it into batches that do not depend on when the stream was running.
 """
 
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.functions.schemas import union_widened
-from tailrace.functions.times import EPOCH, utc, utc_day
+from tailrace.functions.times import utc
 from tailrace.model import ARRIVAL
 from tailrace.storage.commits import Batch
-from tailrace.storage.folders import Folder, read_files
+from tailrace.storage.folders import Folder
 from tailrace.storage.tables import StateTable
 
 Handler = Callable[[DataFrame, Batch], None]
@@ -65,22 +62,6 @@ def run_stream(records: DataFrame, handler: Handler, stream: Stream) -> Streamin
     return query
 
 
-def in_parts(rows: DataFrame, part: Column, home: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Call ``handle(rows, number)`` for each value of a whole-number column, in ascending order.
-
-    The rows are sorted into folders in one pass, so each part reads only itself.
-    """
-    spark = rows.sparkSession
-    staging = Folder(spark, f"{home}/staging")
-    staged = Folder(spark, f"{staging.path}/{staging.new_subfolder()}")
-    try:
-        rows.withColumn("_part", part).write.partitionBy("_part").parquet(staged.path)
-        for number in sorted(int(name.removeprefix("_part=")) for name in staged.names() if "=" in name):
-            handle(read_files(spark, rows.schema, f"{staged.path}/_part={number}"), number)
-    finally:
-        staging.remove_own_subfolders()
-
-
 def finished_days(spark: SparkSession, handler: Handler, stream: Stream) -> Handler:
     """Pass on only rows whose UTC day of arrival is over; the others wait in a stored table.
 
@@ -97,15 +78,3 @@ def finished_days(spark: SparkSession, handler: Handler, stream: Stream) -> Hand
         handler(rows.where(F.col(ARRIVAL) < utc(waiting.notes()["today"])), batch)
 
     return handle
-
-
-def day_by_day(spark: SparkSession, handler: Handler, stream: Stream) -> Handler:
-    """Make every finished UTC day of arrival a batch of its own, taken in order."""
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        def handle_day(day_rows: DataFrame, number: int) -> None:
-            handler(day_rows, batch.part(number, EPOCH.date() + timedelta(days=number)))
-
-        in_parts(rows, F.unix_date(utc_day(ARRIVAL)), stream.home, handle_day)
-
-    return finished_days(spark, handle, stream)
