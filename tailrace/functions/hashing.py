@@ -1,0 +1,50 @@
+"""The string hash that JVM applications get from Scala's standard library, as a column expression.
+
+Row keys that were salted with it can only be found again with it. For new keys Spark's own
+``hash`` is much faster.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tailrace.functions.columns import let
+
+# The constants of 32-bit MurmurHash3, and the seed that Scala uses for strings.
+_BLOCK_FACTORS = (0xCC9E2D51, 0x1B873593)
+_STATE_INCREMENT = 0xE6546B64
+_FINAL_FACTORS = (0x85EBCA6B, 0xC2B2AE35)
+_STRING_SEED = 0xF7CA7FD2
+
+_WORD = 0xFFFFFFFF
+
+
+def string_hash(text: Column) -> Column:
+    """MurmurHash3 over the UTF-16 code units of a text, two to a block, as a signed 32-bit number."""
+
+    def of_units(digits: Column) -> Column:
+        def absorb(state: Column, block: Column) -> Column:
+            scaled = _times(F.conv(block, 16, 10).cast("long"), _BLOCK_FACTORS[0])
+            mixed = state.bitwiseXOR(_times(_rotated(scaled, 15), _BLOCK_FACTORS[1]))
+            advanced = (_rotated(mixed, 13) * 5 + _STATE_INCREMENT).bitwiseAND(_WORD)
+            return F.when(F.length(block) == 8, advanced).otherwise(mixed)
+
+        state = F.aggregate(F.regexp_extract_all(digits, F.lit(".{4,8}"), 0), F.lit(_STRING_SEED), absorb)
+        state = state.bitwiseXOR(F.shiftright(F.length(digits), 2))
+        for factor, shift in zip(_FINAL_FACTORS, (16, 13)):
+            state = _times(_folded(state, shift), factor)
+        return F.shiftright(F.shiftleft(_folded(state, 16), 32), 32)
+
+    return let(F.hex(F.encode(text, "UTF-16BE")), of_units)
+
+
+def _times(word: Column, factor: int) -> Column:
+    """Taking the factor as signed keeps the product within a long."""
+    return (word * (factor - 2**32 if factor >= 2**31 else factor)).bitwiseAND(_WORD)
+
+
+def _rotated(word: Column, bits: int) -> Column:
+    return let(word, lambda w: F.shiftleft(w, bits).bitwiseOR(F.shiftright(w, 32 - bits)).bitwiseAND(_WORD))
+
+
+def _folded(word: Column, bits: int) -> Column:
+    return let(word, lambda w: w.bitwiseXOR(F.shiftright(w, bits)))

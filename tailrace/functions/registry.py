@@ -1,6 +1,7 @@
 """User functions for SQL steps. Registering a name again replaces the function, of whatever kind."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +10,51 @@ from tailrace.functions.columns import quoted
 from tailrace.session import portable
 
 
-def register_sql_function(spark: SparkSession, name: str, parameters: str, returns: str, body: str) -> None:
-    """Register a SQL expression. Spark inlines it, so this is the fastest kind."""
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}({parameters}) RETURNS {returns} RETURN {body}"
-    )
+@dataclass(frozen=True)
+class SqlFunction:
+    """A SQL expression over ``parameters`` such as ``amount decimal(18,4)``. Spark inlines it, so it is fastest."""
 
+    name: str
+    parameters: str
+    returns: str
+    body: str
 
-def register_python_function(
-    spark: SparkSession, name: str, function: Callable, returns: str, vectorized: bool = False
-) -> None:
-    """Register a Python function with its return type. Values travel in Arrow batches.
+    def register(self, spark: SparkSession) -> None:
+        signature = f"{quoted(self.name)}({self.parameters}) RETURNS {self.returns}"
+        # OR REPLACE would refuse to replace a function of another kind.
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {quoted(self.name)}")
+        spark.sql(f"CREATE TEMPORARY FUNCTION {signature} RETURN {self.body}")
+
+
+@dataclass(frozen=True)
+class PythonFunction:
+    """A Python function. Values travel in Arrow batches.
 
     A vectorized function takes and returns ``pyarrow.Array`` and is called once per batch; any
     other is called once per row.
     """
-    code = portable(function)
-    udf = F.arrow_udf(code, returns) if vectorized else F.udf(code, returns, useArrow=True)
-    spark.udf.register(name, udf)
+
+    name: str
+    function: Callable
+    returns: str
+    vectorized: bool = False
+
+    def register(self, spark: SparkSession) -> None:
+        code = portable(self.function)
+        udf = F.arrow_udf(code, self.returns) if self.vectorized else F.udf(code, self.returns, useArrow=True)
+        spark.udf.register(self.name, udf)
+
+
+@dataclass(frozen=True)
+class JavaFunction:
+    """A class on the session's class path that implements one of Spark's UDF interfaces."""
+
+    name: str
+    class_name: str
+    returns: str
+
+    def register(self, spark: SparkSession) -> None:
+        spark.udf.registerJavaFunction(self.name, self.class_name, self.returns)
 
 
-def register_java_function(spark: SparkSession, name: str, class_name: str, returns: str) -> None:
-    """Register a class on the session's class path that implements one of Spark's UDF interfaces."""
-    spark.udf.registerJavaFunction(name, class_name, returns)
+UserFunction = SqlFunction | PythonFunction | JavaFunction

@@ -155,7 +155,7 @@ def pair_before_after(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     images = first_per_key(images, ["_version"], order).drop(*order)
     rows = changes.where(has_op(INSERT, UPDATE, DELETE))
-    paired = skew_safe_join(rows, images, [F.col(VERSION)], ["_version"], "left")
+    paired = skew_safe_join(rows, images, [F.col(VERSION)], ["_version"], "left", unique=True)
     is_update = has_op(UPDATE)
     old = {BEFORE_PREFIX + name: F.when(is_update, F.col("_before")[name]) for name in columns}
     return paired.where(~is_update | F.isnotnull("_before")).withColumns(old).drop("_before")

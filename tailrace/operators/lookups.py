@@ -1,8 +1,8 @@
 """Enriching rows from tables, wide-column stores and key-value stores.
 
 Every lookup is a typed equi-join in which null keys match nothing. ``on`` lists columns that both
-sides share, or maps each table column to an expression over the rows. ``probe`` is explained at
-:func:`tailrace.operators.scaling.skew_safe_join`, which all of them use.
+sides share, or maps each table column to an expression over the rows. ``probe`` and ``unique`` are
+explained at :func:`tailrace.operators.scaling.skew_safe_join`, which all of them use.
 """
 
 from collections.abc import Mapping, Sequence
@@ -40,6 +40,7 @@ def lookup(
     select: Sequence[str | Column] | None = None,
     how: str = "left",
     probe: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add the ``select`` expressions of each matching table row; by default all but its keys.
 
@@ -57,7 +58,7 @@ def lookup(
     if clashes:
         raise ValueError(f"rename the looked-up columns {sorted(clashes)}; the rows already have them")
 
-    joined = skew_safe_join(rows, side, list(keys.values()), names, "inner" if how == "right" else how, probe)
+    joined = skew_safe_join(rows, side, list(keys.values()), names, "inner" if how == "right" else how, probe, unique)
     if how != "right":
         return joined
     return joined.unionByName(unmatched(table, rows, on).select(*map(as_column, select)), allowMissingColumns=True)
@@ -76,7 +77,7 @@ def unmatched(table: DataFrame, rows: DataFrame, on: JoinKeys) -> DataFrame:
 def _by_presence(table: DataFrame, rows: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
     names = _private_names(keys)
     present = rows.select(*keys.values()).toDF(*names).distinct()
-    return skew_safe_join(table, present, [F.col(key) for key in keys], names, how)
+    return skew_safe_join(table, present, [F.col(key) for key in keys], names, how, unique=True)
 
 
 def lookup_aggregate(
@@ -89,7 +90,7 @@ def lookup_aggregate(
 ) -> DataFrame:
     """Add aggregates of the matching table rows. The table is grouped before it is joined."""
     totals = table.groupBy(*_key_pairs(on)).agg(*map(as_column, measures))
-    return lookup(rows, totals, on, how=how, probe=probe)
+    return lookup(rows, totals, on, how=how, probe=probe, unique=True)
 
 
 def lookup_one(
@@ -107,7 +108,7 @@ def lookup_one(
     keys = list(_key_pairs(on))
     values = F.struct(*map(as_column, select)).alias("_values")
     chosen = first_per_key(table.select(*keys, *prefer, values), keys, prefer, descending=True)
-    return lookup(rows, chosen, on, ["_values.*"], probe=probe)
+    return lookup(rows, chosen, on, ["_values.*"], probe=probe, unique=True)
 
 
 def lookup_cells(
@@ -132,7 +133,7 @@ def lookup_cells(
         .agg(*[F.max(F.when(qualifier == name, version)).alias(out.name) for name, out in outputs.items()])
     )
     typed = [parse_cell(F.col(out.name)["cell_value"], out.dataType).alias(out.name) for out in outputs.values()]
-    return lookup(rows, newest, {"row_key": storage_key(key)}, typed, probe=probe)
+    return lookup(rows, newest, {"row_key": storage_key(key)}, typed, probe=probe, unique=True)
 
 
 def lookup_key_value(
@@ -159,7 +160,7 @@ def lookup_key_value(
         entries = with_pinned(entries, _members=read_leaves(F.col("_value"), shape))
         texts = [(as_struct(column)[0], F.col("_members")[name]) for name, column in columns.items()]
     typed = [parse_cell(text, out.dataType).alias(out.name) for out, text in texts]
-    return lookup(rows, entries, {"_key": storage_key(rest)}, typed, probe=probe)
+    return lookup(rows, entries, {"_key": storage_key(rest)}, typed, probe=probe, unique=True)
 
 
 def lookup_union(rows: DataFrame, table: DataFrame, on: JoinKeys, zero_numbers: bool = True) -> DataFrame:

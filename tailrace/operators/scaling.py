@@ -83,37 +83,53 @@ def skew_safe_join(
     table_keys: Sequence[str],
     how: str,
     probe: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task gets all rows of a hot key.
 
     * A small table is left to Spark, which broadcasts it.
     * For few rows, a large table is first cut down to their keys, so it is never shuffled whole.
-    * Otherwise the rows of hot keys are salted, and the table's rows for those keys are copied
-      once per salt.
+    * Where a key is hot on one side, that side's rows for it are salted, and the other side's are
+      copied once per salt.
 
     Hot keys are sampled from ``probe``, by default the rows themselves. Pass a cheaper DataFrame
-    with similar keys when the rows are costly to compute; the result never depends on it. The
-    ``table_keys`` must not be columns of ``rows``, and are left out of the result.
+    with similar keys when the rows are costly to compute; the result never depends on it. The table
+    is sampled too, unless its keys are known to be ``unique``, as they must be for semi and anti
+    joins. The ``table_keys`` must not be columns of ``rows``, and are left out of the result.
     """
     matched = all_of(key == F.col(name) for key, name in zip(row_keys, table_keys))
     if is_small(table):
         return rows.join(table, matched, how).drop(*table_keys)
 
-    wanted = rows.select(*row_keys).toDF(*table_keys)
-    if is_small(rows):
-        return rows.join(table.join(wanted, list(table_keys), "left_semi"), matched, how).drop(*table_keys)
-
     # Equal keys hash alike only when both sides have the same types.
+    wanted = rows.select(*row_keys).toDF(*table_keys)
     common = wanted.union(table.select(*table_keys)).schema
     left = [key.cast(field.dataType) for key, field in zip(row_keys, common)]
     right = [F.col(field.name).cast(field.dataType) for field in common]
-    hot = hot_key_hashes(rows if probe is None else probe, left)
-    if hot:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Salting by input partition is repeatable when a task is retried, and spreads exact copies.
-        salt = F.when(F.xxhash64(*left).isin(hot), F.spark_partition_id() % salts).otherwise(0)
-        last_salt = F.when(F.xxhash64(*right).isin(hot), salts - 1).otherwise(0)
-        rows = rows.withColumn("_row_salt", salt)
-        table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        matched &= F.col("_row_salt") == F.col("_table_salt")
-    return rows.join(table, matched, how).drop(*table_keys, "_row_salt", "_table_salt")
+
+    hot_in_table = set() if unique else set(hot_key_hashes(table.dropna(subset=list(table_keys)), right))
+    if is_small(rows):
+        table, hot_in_rows = table.join(wanted, list(table_keys), "left_semi"), set()
+    else:
+        hot_in_rows = set(hot_key_hashes(rows if probe is None else probe, left)) - hot_in_table
+    if not hot_in_rows and not hot_in_table:
+        return rows.join(table, matched, how).drop(*table_keys)
+
+    rows = _salted(rows, F.xxhash64(*left), hot_in_rows, hot_in_table, "_row_salt")
+    table = _salted(table, F.xxhash64(*right), hot_in_table, hot_in_rows, "_table_salt")
+    joined = rows.join(table, matched & (F.col("_row_salt") == F.col("_table_salt")), how)
+    if hot_in_table and how == "left":
+        # A copied row has partners under some salts, so its copies without one are not unmatched.
+        joined = joined.where(F.isnotnull("_table_salt") | ~F.xxhash64(*left).isin(*hot_in_table))
+    return joined.drop(*table_keys, "_row_salt", "_table_salt")
+
+
+def _salted(side: DataFrame, key_hash: Column, dealt: set[int], copied: set[int], name: str) -> DataFrame:
+    """Deal the rows of some keys out over the salts and copy those of others to every salt; the rest get 0."""
+    salts = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Dealing by input partition is repeatable when a task is retried, and spreads even exact copies.
+    salt = F.when(key_hash.isin(*dealt), F.spark_partition_id() % salts).otherwise(0) if dealt else F.lit(0)
+    if not copied:
+        return side.withColumn(name, salt)
+    every_salt = F.when(key_hash.isin(*copied), F.sequence(F.lit(0), F.lit(salts - 1)))
+    return side.withColumn(name, salt).withColumn(name, F.explode(every_salt.otherwise(F.array(name))))

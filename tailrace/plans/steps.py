@@ -82,6 +82,7 @@ class Lookup:
     """Join a table, a retained side stream, or a query over several of them.
 
     With ``prefer``, only the match with the highest such columns is taken and no row is lost.
+    ``unique`` promises that the table has no key twice, which saves looking for hot keys in it.
     """
 
     table: str
@@ -89,11 +90,12 @@ class Lookup:
     select: Sequence[str] | None = None
     how: str = "left"
     prefer: Sequence[str] | None = None
+    unique: bool = False
 
     def apply(self, rows: DataFrame, context: StepContext) -> DataFrame:
         table, probe = context.table(self.table), context.probe(_row_columns(self.on))
         if self.prefer is None:
-            return lookups.lookup(rows, table, self.on, self.select, self.how, probe)
+            return lookups.lookup(rows, table, self.on, self.select, self.how, probe, self.unique)
         select = self.select or [name for name in table.columns if name not in self.on]
         return lookups.lookup_one(rows, table, self.on, select, self.prefer, probe)
 

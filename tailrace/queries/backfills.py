@@ -59,7 +59,7 @@ def _into_account_store(spark: SparkSession, data_dir: str, source: Replay | Cus
     target = TableUpsert(f"{home}/accounts", ACCOUNT_KEY)
     target.table(spark).merge(read(spark, data_dir, "account_store"))
     run_backfill(spark, Backfill(source, target, window), home)
-    return target.table(spark).read(STORED_ACCOUNT)
+    return target.read(spark, STORED_ACCOUNT)
 
 
 def replay_archive(

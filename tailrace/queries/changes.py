@@ -53,7 +53,7 @@ def apply_changes_fixed_partition(spark: SparkSession, data_dir: str) -> DataFra
     target = TableUpsert(f"{home}/accounts", ACCOUNT_KEY, partition_by=["branch"])
     target.table(spark).merge(read(spark, data_dir, "account_store"))
     Delivery(spark, target, home)(_log_of(spark, data_dir, *ACCOUNT_COLUMNS))
-    return target.table(spark).read(STORED_ACCOUNT)
+    return target.read(spark, STORED_ACCOUNT)
 
 
 def pair_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def current_state_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every account that still exists, with its holder's name and city."""
     log = _log_of(spark, data_dir, "holder_id", "status", "balance")
     current = changes.snapshot(log, ACCOUNT_KEY).select("account_id", VERSION, "holder_id", "status", "balance")
-    return lookup(current, read(spark, data_dir, "holders"), ["holder_id"], ["name AS holder_name", "city"], probe=log)
+    holders = read(spark, data_dir, "holders")
+    return lookup(current, holders, ["holder_id"], ["name AS holder_name", "city"], probe=log, unique=True)
 
 
 def balance_movements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def stream_join_hold_retry(
     _run_with_reviews(spark, data_dir, flow, home, "account_id")
 
     columns = "ums_uid_ string, account_id bigint, outcome string, batch_day date, review_uid string, verdict string"
-    sent, held = flow.sink.table(spark).read(columns), FlowState(spark, flow, Stream(home)).held.read(columns)
+    sent, held = flow.sink.read(spark, columns), FlowState(spark, flow, Stream(home)).held.read(columns)
     sent = sent.withColumn("outcome", F.expr("nvl2(review_uid, 'joined', 'timed_out')"))
     return sent.union(held.withColumn("outcome", F.lit("held")))
 
@@ -91,7 +91,8 @@ def stream_lookup_right_join(spark: SparkSession, data_dir: str, home: str | Non
         output="review_uid,blocked_id:account_id,score,ums_uid_,balance",
     )
     _run_with_reviews(spark, data_dir, flow, home, "account_id", "balance")
-    return flow.sink.table(spark).read(
+    return flow.sink.read(
+        spark,
         "batch_day date, review_uid string, account_id bigint, score int, ums_uid_ string, balance decimal(18,4)"
     )
 
@@ -103,12 +104,13 @@ def stream_lookup_two_feeds(spark: SparkSession, data_dir: str, home: str | None
         1,
         _CHANGES,
         TableAppend(f"{home}/scored"),
-        steps=[Lookup(SCORES_IN_BOTH_FEEDS, ACCOUNT_KEY, how="inner")],
+        steps=[Lookup(SCORES_IN_BOTH_FEEDS, ACCOUNT_KEY, how="inner", unique=True)],
         sides={feed: _reviews(DAY, f"feed = '{feed}'") for feed in ("fraud", "credit")},
         keep_uid=True,
     )
     _run_with_reviews(spark, data_dir, flow, home, "account_id")
-    return flow.sink.table(spark).read(
+    return flow.sink.read(
+        spark,
         "batch_day date, ums_uid_ string, account_id bigint, fraud_score int, credit_score int"
     )
 
@@ -121,7 +123,7 @@ def stream_expire_invalid_rows(
 ) -> DataFrame:
     """Send changes whose holder can be contacted. The others wait, and raise an alert when they time out."""
     settings = Stream(home or work_folder(spark, "contactable_changes"))
-    steps = [Lookup("holders", ["holder_id"], ["phone", "city"])]
+    steps = [Lookup("holders", ["holder_id"], ["phone", "city"], unique=True)]
     flow = Flow(1, RowFeed(ACCOUNTS), TableAppend(f"{settings.home}/sent"), steps, validity=validity, keep_uid=True)
     tables = {"holders": read(spark, data_dir, "holders")}
     run_flows(stream(spark, data_dir, "account_changes"), [flow], settings, tables, daily=True)
@@ -138,7 +140,8 @@ def stream_batch_window_totals(spark: SparkSession, data_dir: str, home: str | N
     flow = Flow(1, RowFeed(ACCOUNTS), TableAppend(f"{home}/totals"), [Query(HOURLY_TOTALS_STEP, "account")])
     changes = stream(spark, data_dir, "account_changes").drop("holder_id", "status", "note")
     run_flows(changes, [flow], Stream(home), daily=True)
-    return flow.sink.table(spark).read(
+    return flow.sink.read(
+        spark,
         "batch_day date, window_start timestamp, branch string, changes bigint, accounts bigint, "
         "max_balance decimal(18,4)"
     )

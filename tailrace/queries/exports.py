@@ -69,7 +69,7 @@ def nested_json_messages(spark: SparkSession, data_dir: str, schema: str = ACCOU
     entries = read(spark, data_dir, "cache_entries").where(F.col("cache_key").startswith(LIMITS_KEY[0]))
     limits = T.StructType([field for field in as_struct(schema) if field.name == "limits"])
     parsed = nest_rows(entries.withColumnRenamed("cache_value", "limits"), limits, ["cache_key"])
-    rows = lookup(mark_active(changes), parsed, {"cache_key": storage_key(LIMITS_KEY)})
+    rows = lookup(mark_active(changes), parsed, {"cache_key": storage_key(LIMITS_KEY)}, unique=True)
     path = work_folder(spark, "nested_json")
     to_nested_json(rows, JSON_FEED, schema).select(BODY).write.text(path)
     written = spark.read.text(path).select(F.col("value").alias("doc"), F.inline(F.array(F.from_json("value", schema))))

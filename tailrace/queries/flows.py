@@ -66,12 +66,12 @@ def stream_flow_upsert(spark: SparkSession, data_dir: str, home: str | None = No
         1,
         EnvelopeFeed(ACCOUNTS, ACCOUNT_FIELDS),
         target,
-        steps=[Lookup("holders", ["holder_id"], ["name AS holder_name"])],
+        steps=[Lookup("holders", ["holder_id"], ["name AS holder_name"], unique=True)],
         compact_first=True,
     )
     tables = {"holders": read(spark, data_dir, "holders")}
     run_flows(stream(spark, data_dir, "topic_messages"), [flow], Stream(home), tables)
-    return target.table(spark).read(f"{ACCOUNT_FIELDS}, holder_name string, {STORED_FIELDS}")
+    return target.read(spark, f"{ACCOUNT_FIELDS}, holder_name string, {STORED_FIELDS}")
 
 
 def stream_json_flow_append(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -81,7 +81,8 @@ def stream_json_flow_append(spark: SparkSession, data_dir: str, home: str | None
     steps = [Lookup("cards", {"holder_id": "id"}, ["card_no", "bank"]), Select(KNOWN_VISITORS_STEP, "visitor")]
     flow, tables = Flow(1, JsonFeed(VISITORS, VISITOR), target, steps), {"cards": read(spark, data_dir, "holder_cards")}
     run_flows(stream(spark, data_dir, "topic_messages"), [flow], Stream(home), tables)
-    return target.table(spark).read(
+    return target.read(
+        spark,
         f"{MESSAGE_ID_FIELDS}, id bigint, name string, phone string, ums_ts_ timestamp, card_no string, bank string"
     )
 
@@ -92,7 +93,8 @@ def stream_json_flow_upsert(spark: SparkSession, data_dir: str, home: str | None
     target = TableUpsert(f"{home}/instalments", ["loan_id", "plan_no"])
     flow = Flow(1, JsonFeed(LOANS, LOAN_INSTALMENTS), target)
     run_flows(stream(spark, data_dir, "topic_messages"), [flow], Stream(home))
-    return target.table(spark).read(
+    return target.read(
+        spark,
         "loan_id bigint, plan_no int, city string, due date, principal decimal(18,2), slot_period string, "
         f"slot_desk string, {STORED_FIELDS}"
     )
@@ -189,13 +191,14 @@ def stream_flow_renewal(spark: SparkSession, data_dir: str, edited_at: str = "20
     home, changes = work_folder(spark, "renewed_flow"), read(spark, data_dir, "account_changes")
     target = TableUpsert(f"{home}/accounts", ACCOUNT_KEY)
     first = Flow(1, RowFeed(ACCOUNTS), target, [Select("SELECT *, 1 AS step_version FROM increment")], compact_first=True)
-    edit = [Lookup("holders", ["holder_id"], ["city"]), Select("SELECT *, 2 AS step_version FROM increment")]
+    edit = [Lookup("holders", ["holder_id"], ["city"], unique=True), Select("SELECT *, 2 AS step_version FROM increment")]
     tables = {"holders": read(spark, data_dir, "holders")}
 
     before_edit = F.col(ARRIVAL) < utc(edited_at)
     for flow, arrivals in ((first, before_edit), (replace(first, steps=edit), ~before_edit)):
         changes.where(arrivals).write.mode("append").parquet(f"{home}/inbox")
         run_flows(stream_files(spark, f"{home}/inbox", changes.schema), [flow], Stream(home), tables)
-    return target.table(spark).read(
+    return target.read(
+        spark,
         f"account_id bigint, holder_id bigint, balance decimal(18,4), city string, step_version int, {STORED_FIELDS}"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.keys import KeyPart, KeyPattern, document_id, storage_key
-from tailrace.functions.registry import register_python_function, register_sql_function
+from tailrace.functions.registry import PythonFunction, SqlFunction
 from tailrace.model import ARRIVAL, CHANGE_COLUMNS, INSERT, OP, UID, UPDATE, VERSION
 from tailrace.operators import projection
 from tailrace.operators.changes import has_op
@@ -53,7 +53,7 @@ def flag_balance_jumps(changes: DataFrame, settings: Mapping[str, Any]) -> DataF
 
 PRIORITY_CUSTOMER_STEPS = (
     Select("SELECT account_id, holder_id FROM account WHERE ums_op_ NOT IN ('b', 'B')", "account"),
-    Lookup("holders", ["holder_id"], ["city", "age"], how="inner"),
+    Lookup("holders", ["holder_id"], ["city", "age"], how="inner", unique=True),
     KeyValueLookup("cache_entries", TIER_KEY, "tier string"),
     Custom(add_age_band, {"years": 10}),
     Select("SELECT * EXCEPT (age) FROM account WHERE tier = 'gold' OR age_band >= 60", "account"),
@@ -114,15 +114,16 @@ def check_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which enriched changes are complete enough to send, under either rule."""
     checked = ["status", "phone", "city"]
     changes = read(spark, data_dir, "account_changes").select(UID, "account_id", "status", "holder_id")
-    enriched = lookup(changes, read(spark, data_dir, "holders"), ["holder_id"], ["phone", "city"]).drop("holder_id")
-    return enriched.withColumns({f"valid_{rule}": Validity(checked, rule).holds() for rule in ("all", "any")})
+    enriched = lookup(changes, read(spark, data_dir, "holders"), ["holder_id"], ["phone", "city"], unique=True)
+    verdicts = {f"valid_{rule}": Validity(checked, rule).holds() for rule in ("all", "any")}
+    return enriched.drop("holder_id").withColumns(verdicts)
 
 
 def udf_sql_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask notes and convert balances to cents with registered functions; the later ``mask_text`` counts."""
-    register_python_function(spark, "mask_text", show_text, "string", vectorized=True)
-    register_python_function(spark, "mask_text", mask_text, "string", vectorized=True)
-    register_sql_function(spark, "to_cents", "amount decimal(18,4)", "bigint", "bigint(round(amount * 100))")
+    PythonFunction("mask_text", show_text, "string", vectorized=True).register(spark)
+    PythonFunction("mask_text", mask_text, "string", vectorized=True).register(spark)
+    SqlFunction("to_cents", "amount decimal(18,4)", "bigint", "bigint(round(amount * 100))").register(spark)
     sql = "SELECT ums_uid_, account_id, mask_text(note, 4) AS masked_note, to_cents(balance) AS cents FROM account"
     return projection.sql_step(read(spark, data_dir, "account_changes"), sql, "account").drop(*CHANGE_COLUMNS)
 

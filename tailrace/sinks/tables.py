@@ -23,13 +23,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A new, plain Parquet folder: the output of one job."""
+    """A plain Parquet folder for the output of one job. It must be new, or empty as a failed run leaves it."""
 
     path: str
     keys = ()
 
     def open(self, spark: SparkSession) -> Writer:
-        return lambda rows, batch: rows.write.parquet(self.path)
+        folder = Folder(spark, self.path)
+        return lambda rows, batch: rows.write.parquet(self.path, "error" if folder.names() else "append")
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,9 @@ class TableAppend:
     def table(self, spark: SparkSession) -> AppendTable:
         return AppendTable(spark, self.path, self.partition_by)
 
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        return self.table(spark).read(schema)
+
     def open(self, spark: SparkSession) -> Writer:
         table = self.table(spark)
 
@@ -63,6 +67,9 @@ class TableUpsert:
     def table(self, spark: SparkSession) -> KeyedTable:
         return KeyedTable(spark, self.path, self.keys, self.partition_by)
 
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        return self.table(spark).read(schema)
+
     def open(self, spark: SparkSession) -> Writer:
         table = self.table(spark)
         return lambda newest, batch: table.merge(mark_active(newest), batch)

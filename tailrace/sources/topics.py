@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,31 @@ from tailrace.model import ARRIVAL, BODY, KEY
 Offsets = Mapping[str, Mapping[int, int]]
 
 
-def kafka_options(
-    servers: str, topics: Sequence[str], start: Offsets | None = None, max_messages_per_batch: int | None = None
-) -> dict[str, str]:
-    """Options for Spark's Kafka source. It wants ``start`` to list every partition, or none."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(topics),
-        "startingOffsets": json.dumps(start) if start else "earliest",
-    }
-    return options | ({"maxOffsetsPerTrigger": str(max_messages_per_batch)} if max_messages_per_batch else {})
+@dataclass(frozen=True)
+class KafkaSource:
+    """Raw messages from Kafka, through Spark's connector, which must be on the class path.
+
+    ``start`` counts for a stream's first run only, and must list every partition of the topics.
+    """
+
+    servers: str
+    topics: Sequence[str]
+    start: Offsets | None = None
+    max_messages_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def reader_options(self) -> dict[str, str]:
+        cap = {"maxOffsetsPerTrigger": str(self.max_messages_per_batch)} if self.max_messages_per_batch else {}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(self.topics),
+            "startingOffsets": json.dumps(self.start) if self.start else "earliest",
+            **cap,
+            **self.options,
+        }
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -37,11 +53,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """Raw messages from Kafka. Spark's Kafka connector must be on the class path."""
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
-
-
 def offsets_table(spark: SparkSession, offsets: Offsets, column: str) -> DataFrame:
     """One row per topic and partition, with its offset in ``column``."""
     rows = [(topic, int(number), offset) for topic, listed in offsets.items() for number, offset in listed.items()]

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.functions.namespaces import database_of, logical_table, segment, segment_of, table_of
+from tailrace.functions.namespaces import carries_plain_json, database_of, logical_table, segment, segment_of, table_of
 from tailrace.functions.schemas import as_struct, conform
 from tailrace.functions.times import TimeRange, utc_day
 from tailrace.model import ARRIVAL, CHANGE_PROTOCOLS, MESSAGE_ID, MESSAGE_SCHEMA
@@ -109,14 +109,16 @@ class Archive:
     def files_to_replay(self, namespace: str, protocols: Sequence[str], window: TimeRange) -> DataFrame:
         """The manifest rows that can hold dated messages of a table version within a range.
 
-        The version ``*`` means the numerically highest one; ``*`` for a shard means all of them.
+        The version ``*`` means the numerically highest one, or everything for a plain JSON source
+        that has no numbered versions. ``*`` for a shard means all of them.
         """
         stored = F.col("namespace")
         files = self.manifest().where((logical_table(stored) == table_of(namespace)) & (F.col("verdict") == "right"))
         wanted = {name: segment_of(namespace.lower(), name) or "*" for name in _VARIANTS}
         if wanted["version"] == "*":
             digits = F.regexp_extract(segment(stored, "version"), r"^0*([0-9]+)\z", 1)
-            files = files.where(digits != "").withColumn("_number", F.struct(F.length(digits), digits))
+            files = files.where((digits != "") | carries_plain_json(stored))
+            files = files.withColumn("_number", F.struct(F.length(digits), digits))
             files = files.where(F.col("_number") == files.agg(F.max("_number")).scalar()).drop("_number")
         for name, value in wanted.items():
             if value != "*":
@@ -152,7 +154,7 @@ class Archive:
         folder = {name: levels.get(name, F.col(name)) for name in _FOLDER}
         piece = F.pmod(F.xxhash64(*MESSAGE_ID), F.col("_pieces"))
         tasks = old.agg(F.sum("bytes")).first()[0] // target_bytes + self.spark.sparkContext.defaultParallelism
-        merged = lookup(rows, folders, folder, ["_pieces"]).repartition(tasks, *folder.values(), piece)
+        merged = lookup(rows, folders, folder, ["_pieces"], unique=True).repartition(tasks, *folder.values(), piece)
         new = self._write(merged.drop("_pieces"))
         self._manifest.append(new.unionByName(old.withColumn("retired", F.lit(True))))
         return len(paths)

@@ -19,6 +19,9 @@ from tailrace.storage.commits import Batch, Commit, CommitLog
 FOLD_SHARE = 0.5
 MAX_PENDING_BATCHES = 32
 
+# The note on a commit that replaces all commits up to a number.
+_FOLDS = "folds_through"
+
 
 class Table:
     """A Parquet table at a path, optionally laid out in folders by ``partition_by``."""
@@ -37,8 +40,7 @@ class Table:
 
     def notes(self) -> dict[str, Any]:
         """The small values that were committed together with the last write."""
-        latest = self._log.latest()
-        return latest.notes if latest else {}
+        return next((commit.notes for commit in self._log.newest_first() if _FOLDS not in commit.notes), {})
 
     def read(self, schema: T.StructType | str | None = None) -> DataFrame:
         """The committed rows. Given a schema, just those columns, and no rows if the table is unwritten."""
@@ -48,6 +50,17 @@ class Table:
         rows = self._combine(commits) if commits else self._log.spark.range(0).select()
         return rows if schema is None else conform(rows, as_struct(schema))
 
+    def fold(self) -> None:
+        """Rewrite the table as a single folder, which any Parquet reader can use as it is.
+
+        Batches that are committed meanwhile are kept.
+        """
+        live = self._live()
+        if len(live) > 1:
+            self._log.add(self._combine(live), None, self._folders(), **{_FOLDS: live[-1].number})
+            # What was just folded stays for one more generation, for readers that are still on it.
+            self._log.discard_all_but([*live, *self._live()])
+
     def unused_folders(self) -> list[str]:
         """Folders that no read needs any more. They can be removed while nothing writes the table."""
         return self._log.unused_folders(self._needed())
@@ -56,7 +69,17 @@ class Table:
         return {name: F.col(name) for name in self.partition_by}
 
     def _live(self) -> list[Commit]:
-        return list(self._log.newest_first())[::-1]
+        """The last fold, if there is one, and the writes that it does not cover, oldest first."""
+        base: Commit | None = None
+        pending = []
+        for commit in self._log.newest_first():
+            if base and commit.number <= base.notes[_FOLDS]:
+                break
+            if _FOLDS not in commit.notes:
+                pending.append(commit)
+            elif base is None:
+                base = commit
+        return ([base] if base else []) + pending[::-1]
 
     def _needed(self) -> list[Commit]:
         return self._live()
@@ -107,32 +130,12 @@ class _LayeredTable(Table):
         super().__init__(spark, path, partition_by)
         self.keys = tuple(keys)
 
-    def fold(self) -> None:
-        """Rewrite the table as a single folder, which any Parquet reader can then use as it is."""
-        live = self._live()
-        if len(live) > 1:
-            self._log.add(self._combine(live), None, self._folders(), folds_through=live[-1].number)
-            # The layers just folded stay for one more generation, for readers that are still on them.
-            self._log.discard_all_but([*live, *self._live()])
-
     def _add_layer(self, rows: DataFrame, batch: Batch | None) -> None:
         self._log.add(rows, batch, self._folders())
         base, *pending = self._live()
         if len(pending) > MAX_PENDING_BATCHES or sum(layer.size for layer in pending) > FOLD_SHARE * base.size:
             self.fold()
 
-    def _live(self) -> list[Commit]:
-        base: Commit | None = None
-        pending = []
-        for commit in self._log.newest_first():
-            if base and commit.number <= base.notes["folds_through"]:
-                break
-            if "folds_through" not in commit.notes:
-                pending.append(commit)
-            elif base is None:
-                base = commit
-        return ([base] if base else []) + pending[::-1]
-
 
 class KeyedTable(_LayeredTable):
     """A target with system columns: the highest version of each key, deletes as tombstones.
