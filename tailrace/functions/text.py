@@ -1,5 +1,7 @@
 """Trimming, null markers and tokens."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,4 +38,4 @@ def token_line(text: Column) -> Column:
 
 def regex_literal(text: str) -> str:
     """A Java regular expression that matches exactly this text."""
-    return "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in text)
+    return "".join(f"\\{char}" if char in string.punctuation else char for char in text)

@@ -51,9 +51,14 @@ def format_time(moment: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(moment), origin).cast("string")
 
 
+def day_number(moment: Column | str) -> Column:
+    """The UTC day of a timestamp, counted from the epoch."""
+    return F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int")
+
+
 def utc_day(moment: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(day_number(moment))
 
 
 def whole_seconds(moment: Column | str) -> Column:

@@ -44,7 +44,8 @@ MESSAGE_SCHEMA = (
 )
 
 # Bookkeeping that travels beside the business columns and never reaches a target.
-POSITION = "_position"  # struct that sorts in log order; it settles ties between equal versions
-SOURCE = "_source"  # struct of protocol, namespace, day of arrival and the key fields that the message lacks
-REJECT = "_reject"  # struct of reason, field, message key and raw content; null on usable rows
-KEY_CELLS = "_key_cells"  # struct of the key fields as they were written
+POSITION = "ums_position_"  # struct that sorts in log order; it settles ties between equal versions
+SOURCE = "ums_source_"  # struct of protocol, namespace, day of arrival and the key fields that the message lacks
+REJECT = "ums_reject_"  # struct of reason, field, message key and raw content; null on usable rows
+KEY_CELLS = "ums_key_cells_"  # struct of the key fields as they were written
+BOOKKEEPING = (POSITION, SOURCE, REJECT, KEY_CELLS)

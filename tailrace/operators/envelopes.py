@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailrace.functions.cells import WIRE_TYPES, clean_cell, parse_cell, wire_type
-from tailrace.functions.columns import any_of, quoted, with_pinned
+from tailrace.functions.columns import any_of, with_pinned
 from tailrace.functions.json_text import read_object, shape_of
 from tailrace.functions.namespaces import carries_plain_json, is_complete
 from tailrace.functions.schemas import merge_fields
 from tailrace.model import (
     ARRIVAL,
     BODY,
+    BOOKKEEPING,
     CHANGE_COLUMNS,
     CONTROL_PROTOCOLS,
     DATA_PROTOCOLS,
@@ -221,7 +222,7 @@ def declared_schema(envelopes: DataFrame) -> T.StructType:
     """One schema that holds every field the envelopes declare, in name order."""
     lists = envelopes.select("field_names", "field_types")
     pairs = lists.selectExpr("inline(arrays_zip(field_names, field_types)) AS (name, kind)")
-    known = pairs.where((F.col("name") != "") & F.col("kind").isin(*WIRE_TYPES)).distinct()
+    known = pairs.where(~F.col("name").isin("", *BOOKKEEPING) & F.col("kind").isin(*WIRE_TYPES)).distinct()
     declared = sorted(collect_bounded(known, MAX_FIELDS, "fields in one table"))
     return merge_fields(T.StructField(name, WIRE_TYPES[kind]) for name, kind in declared)
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tailrace.functions.columns import any_of, let, with_pinned
 from tailrace.functions.json_text import read_object, shape_of
 from tailrace.functions.namespaces import (
+    SEGMENTS,
     carries_plain_json,
     is_complete,
     logical_table,
@@ -28,7 +29,6 @@ _TIMES = shape_of(
         ("payload",): T.ArrayType(shape_of({("tuple",): T.ArrayType(T.StringType())})),
     }
 )
-_NAMESPACE_IN_KEY = r"^[^.]*+\.((?:[^.]*+\.){6}[^.]*+)"
 
 
 def tag_messages(messages: DataFrame) -> DataFrame:
@@ -47,7 +47,10 @@ def _tag() -> Column:
     def lowered(protocol: Column, namespace: Column) -> Column:
         return F.struct(F.lower(protocol).alias("protocol"), F.lower(namespace).alias("namespace"))
 
-    from_key = lowered(F.substring_index(KEY, ".", 1), F.regexp_extract(KEY, _NAMESPACE_IN_KEY, 1))
+    unsalted = F.substring_index(KEY, ".", 1 + len(SEGMENTS))
+    too_short = F.substring_index(KEY, ".", len(SEGMENTS)) == F.col(KEY)
+    in_key = F.when(too_short, "").otherwise(F.substr(unsalted, F.instr(KEY, ".") + 1))
+    from_key = lowered(F.substring_index(KEY, ".", 1), in_key)
     from_body = let(
         read_object(F.col(BODY), _HEADER),
         lambda header: lowered(header["protocol"]["type"], header["schema"]["namespace"]),

@@ -45,9 +45,8 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     A large input already has a task per core and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _MIN_SPREAD_BYTES < estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES // 2:
-        return rows
-    return rows.repartition(cores, by)
+    too_small = not rows.isStreaming and _MIN_SPREAD_BYTES < estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES // 2
+    return rows.repartition(cores, by) if too_small and len(rows.inputFiles()) < cores else rows
 
 
 def first_per_key(

@@ -181,6 +181,13 @@ class KeysAsWritten:
         return rows.withColumns({column: F.col(KEY_CELLS)[name] for column, name in zip(self.columns, self.fields)})
 
 
+def only_adds_columns(step: Step) -> bool:
+    """Whether a step is sure to give each row at most once, with its own columns unchanged."""
+    if isinstance(step, Lookup):
+        return step.prefer is not None or (step.unique and step.how != "right")
+    return isinstance(step, (KeyValueLookup, CellLookup))
+
+
 def apply_steps(
     rows: DataFrame,
     steps: Sequence[Step],

@@ -54,7 +54,9 @@ def _archive_of(spark: SparkSession, data_dir: str, table: str) -> str:
     return _archived(_dated_messages(spark, data_dir, [f"{table}.*"])).root
 
 
-def _into_account_store(spark: SparkSession, data_dir: str, source: Replay | CustomSource, window: TimeRange) -> DataFrame:
+def _into_account_store(
+    spark: SparkSession, data_dir: str, source: Replay | CustomSource, window: TimeRange
+) -> DataFrame:
     home = work_folder(spark, "backfill")
     target = TableUpsert(f"{home}/accounts", ACCOUNT_KEY)
     target.table(spark).merge(read(spark, data_dir, "account_store"))
@@ -166,5 +168,7 @@ def replay_failed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = _archived(select_envelopes(_dated_messages(spark, data_dir)))
     ranges = failed_ranges(read(spark, data_dir, "flow_rules"), read(spark, data_dir, "feedback_reports"))
     replayed = replay_ranges(spark, archive.root, ranges, work_folder(spark, "replayed"), DECIMALS)
-    listed = [rows.selectExpr(f"{flow_id}L AS flow_id", "namespace", *CHANGE_COLUMNS) for flow_id, rows in replayed.items()]
+    listed = [
+        rows.selectExpr(f"{flow_id}L AS flow_id", "namespace", *CHANGE_COLUMNS) for flow_id, rows in replayed.items()
+    ]
     return union_sources(listed or [literal_rows(spark, f"flow_id bigint, namespace string, {CHANGE_FIELDS}", [])])

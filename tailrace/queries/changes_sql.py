@@ -78,7 +78,8 @@ FROM judged GROUP BY ALL"""
 
 DATA_CHECK_JOB = f"""
 WITH sides AS (
-    SELECT account_id, 'source' AS side, struct_pack({_comparable("d")}) AS row, coalesce(update_ts, create_ts) AS moment
+    SELECT account_id, 'source' AS side, struct_pack({_comparable("d")}) AS row,
+           coalesce(update_ts, create_ts) AS moment
     FROM account_dump d
     UNION ALL
     SELECT account_id, 'sink', struct_pack({_comparable("s")}), ums_ts_ FROM account_store s WHERE ums_active_ <> 0),

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.columns import literal_rows
@@ -41,8 +41,13 @@ def filter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans with a repayment that is both late and above 300, and how many such they have."""
+
+    def large_and_late(repayment: Column) -> Column:
+        return (repayment["state"] == "late") & (repayment["amount"] > 300)
+
+    # Naming the two leaves lets the scan skip the rest of each repayment.
     loans = _loans(spark, data_dir).withColumn("due", F.arrays_zip("repayments.state", "repayments.amount"))
-    late = documents.filter_nested(loans, "due", lambda one: (one["state"] == "late") & (one["amount"] > 300), "matches")
+    late = documents.filter_nested(loans, "due", large_and_late, count_as="matches")
     return late.select("doc_id", "holder_id", "product", "matches")
 
 
@@ -157,4 +162,5 @@ def delete_documents_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the old, small loans from a copy of the documents."""
     loans, path = _loans(spark, data_dir), work_folder(spark, "remaining_loans")
     write_without(loans, (F.col("opened_at") < utc("2025-01-15")) & (F.col("amount") < 8000), path)
-    return read_files(spark, loans.schema, path).selectExpr("doc_id", "opened_at", "amount", "product", _REPAYMENT_COUNT)
+    remaining = read_files(spark, loans.schema, path)
+    return remaining.selectExpr("doc_id", "opened_at", "amount", "product", _REPAYMENT_COUNT)

@@ -32,12 +32,14 @@ WHERE a.token = 'late' AND b.token = 'payment'"""
 
 SEARCH_DOCUMENTS = f"""
 WITH {_TOKENS},
-lengths AS (SELECT doc_id, count(*) AS size, count(*) OVER () AS docs, avg(count(*)) OVER () AS mean FROM tokens GROUP BY 1),
+lengths AS (
+    SELECT doc_id, count(*) AS size, count(*) OVER () AS docs, avg(count(*)) OVER () AS mean FROM tokens GROUP BY 1),
 hits AS (
     SELECT doc_id, count(*) AS f, count(*) OVER (PARTITION BY token) AS n
     FROM tokens WHERE token IN ('overdue', 'collateral', 'guarantor') GROUP BY doc_id, token),
 scores AS (
-    SELECT doc_id, sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * size / mean))) AS score
+    SELECT doc_id,
+           sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * size / mean))) AS score
     FROM hits JOIN lengths USING (doc_id) GROUP BY doc_id)
 SELECT doc_id, (row_number() OVER (ORDER BY round(score, 9) DESC, doc_id))::INTEGER AS rank, score
 FROM scores QUALIFY rank <= 20"""
@@ -45,7 +47,8 @@ FROM scores QUALIFY rank <= 20"""
 LATERAL_VIEW_DOCUMENTS = """
 WITH repaid AS (
     SELECT *, repayments[repayment_no] AS repayment
-    FROM (SELECT *, unnest(if(len(repayments) > 0, range(1, len(repayments) + 1), [0])) AS repayment_no FROM loan_docs)),
+    FROM (SELECT *, unnest(if(len(repayments) > 0, range(1, len(repayments) + 1), [0])) AS repayment_no
+          FROM loan_docs)),
 charged AS (
     SELECT *, repayment.fees[fee_no] AS fee
     FROM (SELECT *, unnest(if(len(repayment.fees) > 0, range(1, len(repayment.fees) + 1), [0])) AS fee_no FROM repaid))

@@ -124,7 +124,9 @@ def keyed_store_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     def write(name: str, profile: stores.StoreProfile) -> DataFrame:
         records = saved(stores.keyed_store_rows(newest, stored, ACCOUNT_KEY, profile), f"{home}/{name}")
         records = records.toDF(*map(str.lower, records.columns)).withColumn("profile", F.lit(name))
-        return conform(records.withColumnRenamed(EVENT_TIME, "ums_ts_ms") if profile.times_as_millis else records, listing)
+        if profile.times_as_millis:
+            records = records.withColumnRenamed(EVENT_TIME, "ums_ts_ms")
+        return conform(records, listing)
 
     written = union_sources(concurrently(spark, [partial(write, *entry) for entry in stores.STORE_PROFILES.items()]))
     return written.selectExpr("profile", "account_id", "* EXCEPT (profile, account_id)")

@@ -41,8 +41,9 @@ FROM (SELECT * REPLACE ({_UNMARKED}) FROM fresh)"""
 
 DOCUMENT_STORE_UPSERTS = f"""
 WITH {NEWEST}
-SELECT account_id::VARCHAR AS doc_id, if(is_new, 'insert', 'replace') AS action, struct_pack(holder_id, branch) AS owner,
-       struct_pack(status, balance, note) AS state, ums_id_, ums_ts_, {ACTIVE} AS ums_active_
+SELECT account_id::VARCHAR AS doc_id, if(is_new, 'insert', 'replace') AS action,
+       struct_pack(holder_id, branch) AS owner, struct_pack(status, balance, note) AS state,
+       ums_id_, ums_ts_, {ACTIVE} AS ums_active_
 FROM fresh"""
 
 WIDE_COLUMN_CELLS = f"""

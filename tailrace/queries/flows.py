@@ -30,7 +30,6 @@ from tailrace.queries.lender import (
     DECIMALS,
     LOANS,
     MESSAGE_ID_FIELDS,
-    STORED_ACCOUNT,
     STORED_FIELDS,
     VISITORS,
     read,
@@ -48,13 +47,23 @@ from tailrace.streaming.flows import run_flows
 from tailrace.streaming.runner import Stream
 
 VISITOR = JsonSchema(
-    [Leaf("id", "id bigint"), Leaf("name", "name string"), Leaf("phone", "phone string"), Leaf("time", "ums_ts_ timestamp")]
+    [
+        Leaf("id", "id bigint"),
+        Leaf("name", "name string"),
+        Leaf("phone", "phone string"),
+        Leaf("time", "ums_ts_ timestamp"),
+    ]
 )
 KNOWN_VISITORS_STEP = """
-    SELECT _position.topic, _position.partition_no, _position.msg_offset, id, name, phone, card_no, bank
+    SELECT ums_position_.topic, ums_position_.partition_no, ums_position_.msg_offset, id, name, phone, card_no, bank
     FROM visitor
     WHERE id IS NOT NULL
 """
+ORIGINAL_STEPS = (Select("SELECT account_id, holder_id, balance, 1 AS step_version FROM increment"),)
+EDITED_STEPS = (
+    Select("SELECT account_id, holder_id, balance, 2 AS step_version FROM increment"),
+    Lookup("holders", ["holder_id"], ["city"], unique=True),
+)
 
 
 def stream_flow_upsert(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -188,14 +197,14 @@ def stream_split_table_upsert(spark: SparkSession, data_dir: str, home: str | No
 
 def stream_flow_renewal(spark: SparkSession, data_dir: str, edited_at: str = "2025-03-05") -> DataFrame:
     """Run a flow on what had arrived when it was edited, then restart it with a lookup added on the rest."""
-    home, changes = work_folder(spark, "renewed_flow"), read(spark, data_dir, "account_changes")
+    home = work_folder(spark, "renewed_flow")
+    changes = read(spark, data_dir, "account_changes").drop("branch", "status", "note")
     target = TableUpsert(f"{home}/accounts", ACCOUNT_KEY)
-    first = Flow(1, RowFeed(ACCOUNTS), target, [Select("SELECT *, 1 AS step_version FROM increment")], compact_first=True)
-    edit = [Lookup("holders", ["holder_id"], ["city"], unique=True), Select("SELECT *, 2 AS step_version FROM increment")]
+    first = Flow(1, RowFeed(ACCOUNTS), target, ORIGINAL_STEPS, compact_first=True)
     tables = {"holders": read(spark, data_dir, "holders")}
 
     before_edit = F.col(ARRIVAL) < utc(edited_at)
-    for flow, arrivals in ((first, before_edit), (replace(first, steps=edit), ~before_edit)):
+    for flow, arrivals in ((first, before_edit), (replace(first, steps=EDITED_STEPS), ~before_edit)):
         changes.where(arrivals).write.mode("append").parquet(f"{home}/inbox")
         run_flows(stream_files(spark, f"{home}/inbox", changes.schema), [flow], Stream(home), tables)
     return target.read(

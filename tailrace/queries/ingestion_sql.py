@@ -29,7 +29,8 @@ _PAYMENT = {
     "receipt": "BLOB",
     "memo": "VARCHAR",
 }
-_LOANS = f"SELECT * FROM messages WHERE {IS_INCREMENT} AND logical_table = 'kafka.hub.lending.loan' AND body IS NOT NULL"
+_LOANS = f"""
+    SELECT * FROM messages WHERE {IS_INCREMENT} AND logical_table = 'kafka.hub.lending.loan' AND body IS NOT NULL"""
 
 
 def leaf(path: str, kind: str = "VARCHAR", of: str = "body") -> str:

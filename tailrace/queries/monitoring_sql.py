@@ -19,7 +19,8 @@ WITH complete AS (
     SELECT *, data_generated_ts AS g, rdd_generated_ts AS r, data_process_start_ts AS p, transform_start_ts AS t,
            sink_start_ts AS s, done_ts AS d, if(sink_namespace = '', source_namespace, sink_namespace) AS sink
     FROM feedback_reports
-    WHERE protocol = 'feedback_flow_stats' AND COLUMNS('_namespace$|^rdd_|_start_ts$|generated_ts$|^done_ts') IS NOT NULL)
+    WHERE protocol = 'feedback_flow_stats'
+      AND COLUMNS('_namespace$|^rdd_|_start_ts$|generated_ts$|^done_ts') IS NOT NULL)
 SELECT report_id, stream_id, {_flow_end("source_namespace")} || '_' || {_flow_end("sink")} AS flow_name, rdd_count,
        (p - g) // 1000 AS event_to_process, (r - p) // 1000 AS process_to_batch,
        (t - p) // 1000 AS process_to_transform, (s - p) // 1000 AS process_to_sink, (d - p) // 1000 AS process_to_done,
@@ -37,7 +38,8 @@ WITH {BELONGING},
 watermarks AS (
     SELECT flow_id, {_WATERMARK} AS watermark FROM belonging WHERE {_HAS_WATERMARK}
     QUALIFY row_number() OVER (PARTITION BY flow_id ORDER BY {_LATEST_FIRST}) = 1),
-rules AS (SELECT *, {table_of("source_namespace")} AS source_table FROM flow_rules LEFT JOIN watermarks USING (flow_id)),
+rules AS (
+    SELECT *, {table_of("source_namespace")} AS source_table FROM flow_rules LEFT JOIN watermarks USING (flow_id)),
 archives AS (
     SELECT * FROM rules WHERE stream_kind = 'archive'
     QUALIFY row_number() OVER (PARTITION BY source_table ORDER BY flow_id) = 1)

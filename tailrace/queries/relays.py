@@ -19,7 +19,13 @@ from tailrace.sinks.topics import RECORD_SCHEMA, FileTopics
 from tailrace.storage.archive import Archive, folder_columns
 from tailrace.storage.commits import Batch
 from tailrace.storage.tables import AppendTable
-from tailrace.streaming.relays import MAX_MESSAGES_PER_PARTITION, reported_offsets, run_archiver, run_consumer, run_router
+from tailrace.streaming.relays import (
+    MAX_MESSAGES_PER_PARTITION,
+    reported_offsets,
+    run_archiver,
+    run_consumer,
+    run_router,
+)
 from tailrace.streaming.runner import Stream
 
 

@@ -67,7 +67,8 @@ def sql_step_projection(
     output: str = "account_id:acct,balance:amount,side",
 ) -> DataFrame:
     """Run a SQL step that names no system column, then choose and rename its output fields."""
-    return projection.project_output(projection.sql_step(read(spark, data_dir, "account_changes"), sql, "account"), output)
+    selected = projection.sql_step(read(spark, data_dir, "account_changes"), sql, "account")
+    return projection.project_output(selected, output)
 
 
 def chained_flow_steps(

@@ -69,7 +69,9 @@ def wide_column_cells(
         return format_cell(value, column.dataType)
 
     rows = mark_active(newest)
-    cells = [F.struct(F.lit(column.name).alias("qualifier"), text(column).alias("cell_value")) for column in rows.schema]
+    cells = [
+        F.struct(F.lit(column.name).alias("qualifier"), text(column).alias("cell_value")) for column in rows.schema
+    ]
     keyed = with_pinned(fresh_changes(rows, stored, keys), _row_key=storage_key(row_key))
     return keyed.select(F.col("_row_key").alias("row_key"), F.lit(family).alias("family"), F.inline(F.array(*cells)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailrace.functions.schemas import as_struct
-from tailrace.functions.times import utc_day
+from tailrace.functions.times import day_number
 from tailrace.model import ARRIVAL, BODY, EVENT_TIME, INCREMENT, KEY_CELLS, OP, POSITION, REJECT, SOURCE, UID, VERSION
 from tailrace.operators import envelopes
 from tailrace.operators.changes import in_log_order
@@ -28,7 +28,7 @@ def _source(protocol: Column, namespace: Column, lacks: Column | None = None) ->
     members = {
         "protocol": protocol,
         "namespace": namespace,
-        "day": F.unix_date(utc_day(ARRIVAL)),
+        "day": day_number(ARRIVAL),
         "lacks": F.lit(None).cast("array<string>") if lacks is None else lacks,
     }
     return F.struct(*[value.alias(name) for name, value in members.items()]).alias(SOURCE)
@@ -101,10 +101,14 @@ class RowFeed:
     where: str = "true"
     reads_messages = False
 
-    def decode(self, records: DataFrame, protocols: Sequence[str], staging: Staging | None = None) -> DataFrame:
+    def select(self, records: DataFrame) -> DataFrame:
+        """This feed's rows among all that a stream delivers."""
         rows = records.where(F.isnotnull(self.stream)).select(f"{self.stream}.*") if self.stream else records
-        ordered = in_log_order(rows.where(self.where), self.order)
-        return ordered.select("*", _source(F.lit(INCREMENT), F.lit(self.namespace)), F.expr(_NO_REJECT)).drop(ARRIVAL)
+        return rows.where(self.where)
+
+    def decode(self, selected: DataFrame, protocols: Sequence[str], staging: Staging | None = None) -> DataFrame:
+        bookkeeping = [_source(F.lit(INCREMENT), F.lit(self.namespace)), F.expr(_NO_REJECT)]
+        return in_log_order(selected, self.order).select("*", *bookkeeping).drop(ARRIVAL)
 
 
 Feed = EnvelopeFeed | JsonFeed | RowFeed

@@ -96,7 +96,7 @@ class FlowHost:
             if not self._daily:
                 self._run_batch(inputs, reads, batch, start)
                 return
-            days = sorted({day for some in inputs for day in some.days.numbers})
+            days = sorted({day for some in inputs for day in some.days()})
             for day in days:
                 # The offsets have been worked off only when the last day has.
                 part, done = batch.part(day, EPOCH.date() + timedelta(days=day)), reads if day == days[-1] else []

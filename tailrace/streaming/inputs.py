@@ -1,7 +1,7 @@
 """A feed's share of a batch, decoded once for all the flows that use it."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.columns import require_columns
 from tailrace.functions.namespaces import table_of
-from tailrace.functions.times import from_micros
-from tailrace.model import EVENT_TIME, REJECT, SOURCE
+from tailrace.functions.times import day_number, from_micros
+from tailrace.model import ARRIVAL, EVENT_TIME, REJECT, SOURCE
 from tailrace.operators.messages import tag_messages
 from tailrace.sources.feeds import Feed
-from tailrace.storage.staging import Parts, Staging
+from tailrace.storage.staging import Staging
 
 
 @dataclass(frozen=True)
@@ -23,18 +23,21 @@ class Input:
     Attributes:
         totals: Count and event-time range by day, protocol, namespace, and whether rows are rejected.
         summary: The totals without namespaces, which leaves a few rows per day.
-        days: The rows by day of arrival, if the stream makes each day a batch.
+        rows_of_day: Reads the rows of one day of arrival, if the stream makes each day a batch.
     """
 
     feed: Feed
     rows: DataFrame
     totals: DataFrame
     summary: Sequence[Row]
-    days: Parts | None
+    rows_of_day: Callable[[int], DataFrame] | None = None
+
+    def days(self) -> set[int]:
+        return {entry.day for entry in self.summary}
 
     def of_day(self, day: int) -> "Input":
         summary = [entry for entry in self.summary if entry.day == day]
-        return replace(self, rows=self.days.part(day), totals=self.totals.where(f"day = {day}"), summary=summary)
+        return Input(self.feed, self.rows_of_day(day), self.totals.where(f"day = {day}"), summary)
 
     def _usable(self, protocols: Sequence[str]) -> list[Row]:
         return [entry for entry in self.summary if entry.protocol in protocols and not entry.rejected]
@@ -62,27 +65,23 @@ def share_out(records: DataFrame, feeds: Sequence[Feed], staging: Staging) -> li
     with the number of tables that have flows.
     """
     tables = sorted({table_of(feed.namespace) for feed in feeds if feed.reads_messages})
-    if len(tables) < 2:
-        return [tag_messages(records) if feed.reads_messages else records for feed in feeds]
-    wanted = tag_messages(records).where(F.col("logical_table").isin(tables))
-    by_table = staging.split(wanted, F.array_position(F.lit(tables), F.col("logical_table")) - 1)
-    return [by_table.part(tables.index(table_of(feed.namespace))) if feed.reads_messages else records for feed in feeds]
-
-
-def read_input(feed: Feed, records: DataFrame, protocols: Sequence[str], staging: Staging, daily: bool) -> Input:
-    """Decode a feed's records and take stock of them."""
-    rows, days = feed.decode(records, protocols, staging), None
+    if len(tables) > 1:
+        wanted = tag_messages(records).where(F.col("logical_table").isin(tables))
+        by_table = staging.split(wanted, F.array_position(F.lit(tables), F.col("logical_table")))
+        shares = {table: by_table.part(number) for number, table in enumerate(tables, 1)}
+    else:
+        shares = {table: tag_messages(records) for table in tables}
+    return [shares[table_of(feed.namespace)] if feed.reads_messages else feed.select(records) for feed in feeds]
+
+
+def read_input(feed: Feed, share: DataFrame, protocols: Sequence[str], staging: Staging, daily: bool) -> Input:
+    """Decode a feed's share of a micro-batch and take stock of it."""
+    rows, rows_of_day = _decode(feed, share, protocols, staging, daily)
     require_columns(rows, [EVENT_TIME], "a feed")
     day = F.col(f"{SOURCE}.day") if daily else F.lit(0).alias("day")
-    if daily:
-        days = staging.split(rows, day)
-        rows = days.whole()
-    elif feed.reads_messages:
-        rows = staging.keep(rows)
-
-    kinds = rows.groupBy(day, f"{SOURCE}.protocol", f"{SOURCE}.namespace", F.isnotnull(f"{REJECT}.reason").alias("rejected"))
+    is_rejected = F.isnotnull(f"{REJECT}.reason").alias("rejected")
     totals = staging.keep(
-        kinds.agg(
+        rows.groupBy(day, f"{SOURCE}.protocol", f"{SOURCE}.namespace", is_rejected).agg(
             F.expr("count(*) AS rdd_count"),
             F.expr(f"min({EVENT_TIME}) AS min_ts"),
             F.expr(f"max({EVENT_TIME}) AS max_ts"),
@@ -93,4 +92,18 @@ def read_input(feed: Feed, records: DataFrame, protocols: Sequence[str], staging
         F.expr("nvl(unix_micros(min(min_ts)), 0) AS earliest"),
         F.expr("array_distinct(flatten(collect_set(lacks))) AS lacks"),
     )
-    return Input(feed, rows, totals, summary.collect(), days)
+    return Input(feed, rows, totals, summary.collect(), rows_of_day)
+
+
+def _decode(
+    feed: Feed, share: DataFrame, protocols: Sequence[str], staging: Staging, daily: bool
+) -> tuple[DataFrame, Callable[[int], DataFrame] | None]:
+    """Messages are staged once they are decoded. Typed rows are staged only to cut them into days."""
+    if feed.reads_messages and daily:
+        days = staging.split(feed.decode(share, protocols, staging), F.col(f"{SOURCE}.day"))
+        return days.whole(), days.part
+    if daily:
+        days = staging.split(share, day_number(ARRIVAL))
+        return feed.decode(days.whole(), protocols), lambda day: feed.decode(days.part(day), protocols)
+    rows = feed.decode(share, protocols, staging)
+    return staging.keep(rows) if feed.reads_messages else rows, None

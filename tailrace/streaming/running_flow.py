@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.columns import require_columns
-from tailrace.functions.schemas import union_widened
+from tailrace.functions.schemas import conform, union_widened
 from tailrace.functions.times import utc
 from tailrace.model import CHANGE_PROTOCOLS, EVENT_TIME, POSITION
 from tailrace.operators.lookups import fetch_matching
 from tailrace.operators.projection import project_output
 from tailrace.operators.validity import ALERT, HOLD, SEND
 from tailrace.plans.flow import Flow
-from tailrace.plans.steps import apply_steps
+from tailrace.plans.steps import apply_steps, only_adds_columns
 from tailrace.session import concurrently
 from tailrace.sinks.base import Delivery
 from tailrace.sinks.tables import TableAppend
@@ -63,7 +63,9 @@ class RunningFlow:
         outcome.done_ts = max(now_millis(), start)
         return outcome
 
-    def _process(self, inputs: Sequence[Input], tables: Mapping[str, DataFrame], batch: Batch, outcome: Outcome) -> None:
+    def _process(
+        self, inputs: Sequence[Input], tables: Mapping[str, DataFrame], batch: Batch, outcome: Outcome
+    ) -> None:
         """Add the batch's side rows, run the main rows if there are any, and forget old side rows."""
         main = input_of(inputs, self.flow.feed)
         earliest = main.earliest_event(self.flow.protocols)
@@ -124,6 +126,11 @@ class RunningFlow:
         if self.flow.validity.on_timeout == ALERT:
             outgoing.append(lambda: self._alert(to(ALERT).drop(POSITION), batch))
         concurrently(self._spark, outgoing)
-        # Rows are held as they were before the steps, which therefore see fresh lookups next time.
-        position = {f"{POSITION}.{name}": f"{POSITION}.{name}" for name in rows.schema[POSITION].dataType.names}
-        self._state.held.replace(fetch_matching(rows, to(HOLD), position), batch)
+        self._state.held.replace(self._as_they_entered(to(HOLD), rows), batch)
+
+    def _as_they_entered(self, results: DataFrame, rows: DataFrame) -> DataFrame:
+        """The rows behind some results. Held like that, they pass all steps and fresh lookups next time."""
+        if all(map(only_adds_columns, self.flow.steps)):
+            return conform(results, rows.schema.toNullable())
+        position = [f"{POSITION}.{name}" for name in rows.schema[POSITION].dataType.names]
+        return fetch_matching(rows, results, dict(zip(position, position)))

@@ -29,6 +29,7 @@ _MAY_REPEAT = {"account_changes", "risk_reviews", "holder_cards"}
 
 _ACCOUNT = f"{SYSTEM_FIELDS},ums_uid_:string,account_id:long,balance:decimal,branch:string"
 _HEAD = ("99999999999999", "2025/03/04 10", "U", "uid")
+_LOAN_KEY = f"{INCREMENT}.{LOANS}.*.*.*"
 _LOAN = {"seq": 5, "time": 1741082400, "action": "open", "loan": {"id": "+7", "amount": 1.005}}
 _ODD_MESSAGES = [
     (f"{INCREMENT}.{ACCOUNTS}.10.0.0", envelope(_ACCOUNT, (*_HEAD, "007", "1.00005", ""), (*_HEAD, "7", "1e15", "x"))),
@@ -40,9 +41,9 @@ _ODD_MESSAGES = [
     (f"{INCREMENT}.{ACCOUNTS}.10.0.0", "[]"),
     (None, envelope(_ACCOUNT, (*_HEAD, "6", "1", "x"), namespace=ACCOUNTS.upper())),
     (f"{HEARTBEAT}.{ACCOUNTS}.12.0.0", envelope("UMS_TS_:datetime", ["20250302"], ["20250301"])),
-    (f"{INCREMENT}.{LOANS}.*.*.*", json.dumps({**_LOAN, "route": "a|b||", "tags": [None, "a", "a"], "plan": [{"no": 1}]})),
-    (f"{INCREMENT}.{LOANS}.*.*.*", json.dumps({**_LOAN, "route": "||c|d", "tags": {}, "plan": [{"no": 2, "slot": "a:"}]})),
-    (f"{INCREMENT}.{LOANS}.*.*.*", json.dumps({**_LOAN, "loan": "none", "plan": [{"no": "x"}, {"no": 3, "money": []}]})),
+    (_LOAN_KEY, json.dumps({**_LOAN, "route": "a|b||", "tags": [None, "a", "a"], "plan": [{"no": 1}]})),
+    (_LOAN_KEY, json.dumps({**_LOAN, "route": "||c|d", "tags": {}, "plan": [{"no": 2, "slot": "a:"}]})),
+    (_LOAN_KEY, json.dumps({**_LOAN, "loan": "none", "plan": [{"no": "x"}, {"no": 3, "money": []}]})),
 ]
 _ODD_RULES = [
     (101, 1, "flow", f"{ACCOUNTS.upper()}.*.*.*", "mysql.a.b.by_branch.*.*.*", "all", "iud", " Branch ,account_id"),

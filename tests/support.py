@@ -26,7 +26,9 @@ NOON = utc("2025-03-01 12:00")
 TABLE = "mysql.test.shop.item"
 NAMESPACE = f"{TABLE}.1.0.0"
 SYSTEM_FIELDS = "ums_id_:long,ums_ts_:datetime,ums_op_:string"
-CHANGE_SCHEMA = "ums_id_ bigint, ums_ts_ timestamp, ums_op_ string, ums_uid_ string, k int, v string, arrived_at timestamp"
+CHANGE_SCHEMA = (
+    "ums_id_ bigint, ums_ts_ timestamp, ums_op_ string, ums_uid_ string, k int, v string, arrived_at timestamp"
+)
 TARGET_SCHEMA = "k int, v string, ums_id_ bigint, ums_active_ int"
 
 

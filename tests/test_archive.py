@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tailrace.functions.times import TimeRange, utc
-from tailrace.model import CHANGE_PROTOCOLS, INCREMENT, INITIAL
+from tailrace.model import INCREMENT, INITIAL
 from tailrace.operators.plain_json import JsonSchema, Leaf
 from tailrace.plans.backfill import Backfill, CustomSource, Replay, run_backfill
 from tailrace.sinks.tables import ParquetFolder, TableUpsert

@@ -32,7 +32,8 @@ def test_before_images_never_win_and_ties_go_to_the_first_in_the_log(spark):
 
 
 def test_extreme_versions_and_unsortable_columns_compact(spark):
-    log = changes(spark, [(version, "u", 1, "x") for version in (0, *EXTREMES)]).withColumn("m", F.expr("map(1, ums_id_)"))
+    log = changes(spark, [(version, "u", 1, "x") for version in (0, *EXTREMES)])
+    log = log.withColumn("m", F.expr("map(1, ums_id_)"))
     assert listed(ops.compact_changes(log, KEY), "m[1]") == [(max(EXTREMES),)]
 
 

@@ -53,7 +53,8 @@ def test_strict_casts_reject_rows_and_lenient_ones_null_cells(spark):
         (None, None, None),
         *[("bad_cell", None, None)] * 3,
     ]
-    assert listed(envelopes.cast_lenient(tuples, schema)) == [(7, "7"), (None, None), (None, ""), (None, None), (8, " 8\t")]
+    lenient = envelopes.cast_lenient(tuples, schema)
+    assert listed(lenient) == [(7, "7"), (None, None), (None, ""), (None, None), (8, " 8\t")]
 
 
 def test_checking_alone_and_casting_agree_on_reason_and_first_bad_field(spark):
@@ -107,7 +108,9 @@ def test_each_message_is_read_by_its_own_field_list_whatever_the_fields_are_call
     )
     decoded = EnvelopeFeed(TABLE).decode(tagged, CHANGE_PROTOCOLS)
     assert listed(accepted(decoded), "topic", "`a.b`", "reason") == [(1, "x", None), (5_000_000_000, None, True)]
-    assert listed(rejected(decoded), "msg_offset", "row_no", "reason", "content") == [(2, 0, "unreadable", '{"schema":')]
+    assert listed(rejected(decoded), "msg_offset", "row_no", "reason", "content") == [
+        (2, 0, "unreadable", '{"schema":')
+    ]
 
 
 def test_rejects_keep_their_first_reason_and_raw_content(spark):
@@ -147,7 +150,7 @@ def test_a_missing_value_array_gives_one_row_and_an_empty_one_none(spark):
     schema = JsonSchema([Leaf("id", "id int")], ValueArray("o.n", "n int"))
     arrays = [[1, None, "x", "1"], [], None, "text"]
     decoded = decode_json(spark, schema, *[{"id": id_, "o": {"n": array}} for id_, array in enumerate(arrays)])
-    rows = listed(accepted(decoded), "id", "_position.row_no", "n")
+    rows = listed(accepted(decoded), "id", "ums_position_.row_no", "n")
     assert rows == [(0, 1, 1), (0, 2, None), (0, 4, 1), (2, 0, None), (3, 0, None)]
     assert listed(rejected(decoded), "row_no", "reason", "bad_field") == [(3, "bad_leaf", "n")]
 

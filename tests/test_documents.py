@@ -59,7 +59,8 @@ def test_patterns_match_whole_tokens(spark):
     texts = ["LATE,\n payment", "late payments", "Café-loan", "cafe l an loans", "", None]
     rows = literal_rows(spark, "id int, text string", enumerate(texts))
     hits = match_text(rows, "text", ["late payment", "café", "l_an", "pay%", "l.an%"])
-    assert bag(hits, "pattern", "id") == Counter([("late payment", 0), ("café", 2), ("l_an", 2), ("pay%", 0), ("pay%", 1)])
+    expected = [("late payment", 0), ("café", 2), ("l_an", 2), ("pay%", 0), ("pay%", 1)]
+    assert bag(hits, "pattern", "id") == Counter(expected)
 
 
 def test_search_reads_whole_texts_and_marks_whole_tokens(spark):

@@ -21,7 +21,8 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark):
-    return literal_rows(spark, "k bigint, name string, rank int", [(1, "a", None), (1, "b", 0), (3, "c", 1), (None, "d", 1)])
+    names = [(1, "a", None), (1, "b", 0), (3, "c", 1), (None, "d", 1)]
+    return literal_rows(spark, "k bigint, name string, rank int", names)
 
 
 @pytest.mark.parametrize(
@@ -40,7 +41,8 @@ def test_lookups_that_keep_the_number_of_rows(rows, table):
 
 
 def test_matching_rows_come_as_often_as_the_table_has_them(rows, table):
-    assert sorted(values(lookups.fetch_matching(table, rows.union(rows), {"k": "k * 2 - 1"}), "name")) == ["a", "b", "c"]
+    fetched = lookups.fetch_matching(table, rows.union(rows), {"k": "k * 2 - 1"})
+    assert sorted(values(fetched, "name")) == ["a", "b", "c"]
 
 
 def test_unusable_lookups_are_refused(rows, table):
@@ -56,7 +58,7 @@ def test_unusable_lookups_are_refused(rows, table):
 def test_a_union_fills_what_the_table_lacks(spark, table, zero_numbers, version):
     united = apply_steps(changes(spark, [(5, "u", 3, "x")]), [UnionLookup("t", ["k"], zero_numbers)], {"t": table})
     expected = [(5, NOON, "u", 3, "x"), (version, None, "i", 3, None)]
-    assert bag(united.drop("_position")) == Counter(expected)
+    assert bag(united.drop("ums_position_")) == Counter(expected)
 
 
 def test_only_the_newest_cell_of_the_family_counts(spark, rows):
@@ -85,7 +87,7 @@ def test_members_of_a_json_value_fail_one_by_one(spark, rows):
 def test_a_select_carries_system_columns_and_a_query_does_not(spark):
     log = changes(spark, [(1, "i", 1, "{a}"), (2, "u", 1, "b")])
     selected = sql_step(log, "select distinct upper(v) AS big, ums_op_ from t where v = '{a}' -- braces\n;", "t")
-    assert selected.columns == ["big", "ums_op_", "ums_id_", "ums_ts_", "_position"]
+    assert selected.columns == ["big", "ums_op_", "ums_id_", "ums_ts_", "ums_position_"]
     assert listed(selected, "big", "ums_id_") == [("{A}", 1)]
     assert listed(run_sql("WITH u AS (SELECT * FROM t) SELECT k, count(*) FROM u GROUP BY 1", {"t": log})) == [(1, 2)]
     with pytest.raises(ValueError, match="must select"):
@@ -93,7 +95,7 @@ def test_a_select_carries_system_columns_and_a_query_does_not(spark):
 
 
 def test_output_lists_rename_and_refuse_unknown_fields(spark):
-    log = changes(spark, []).drop("_position").withColumn("ums_uid_", F.lit("u"))
+    log = changes(spark, []).drop("ums_position_").withColumn("ums_uid_", F.lit("u"))
     assert project_output(log, " K : key,v").columns == ["key", "v", "ums_id_", "ums_ts_", "ums_op_"]
     assert "ums_uid_" not in project_output(log, None).columns
     assert "ums_uid_" in project_output(log, "k", keep_uid=True).columns
@@ -121,6 +123,7 @@ def test_invalid_rows_wait_until_their_whole_second_is_old_enough(spark):
     judged = literal_rows(spark, "ums_ts_ timestamp, s string, n int", given)
     earliest = utc("2025-03-01 10:01:00.500")
     verdicts = [Validity(["s", "n"], rule, 60, "alert").disposition(earliest).alias(rule) for rule in ("all", "any")]
-    assert listed(judged.select(*verdicts)) == [("alert", "send"), ("hold", "send"), ("send", "send"), ("alert", "alert")]
+    expected = [("alert", "send"), ("hold", "send"), ("send", "send"), ("alert", "alert")]
+    assert listed(judged.select(*verdicts)) == expected
     with pytest.raises(ValueError, match="timeout"):
         Validity(["s"], on_timeout="retry")

@@ -15,7 +15,8 @@ EARLIER = utc("2025-01-01")
 
 
 def reports(spark, protocol, *given):
-    defaults = {"protocol": protocol, "ums_ts_": NOON, "stream_id": 1, "source_namespace": NAMESPACE, "sink_namespace": SINK}
+    defaults = {"protocol": protocol, "ums_ts_": NOON, "stream_id": 1}
+    defaults |= {"source_namespace": NAMESPACE, "sink_namespace": SINK}
     rows = [{"report_id": number, **defaults, **report} for number, report in enumerate(given)]
     return literal_rows(spark, REPORT_SCHEMA, [list(map(row.get, as_struct(REPORT_SCHEMA).names)) for row in rows])
 

@@ -76,7 +76,8 @@ def test_query_matches_its_sql(run, name):
 
 def test_folders_of_finished_days_end_up_with_one_file_per_verdict(run):
     assert all(files >= 1 for files in values(run["archive_manifest"], "files"))
-    assert all(1 <= files <= (2 if closed else 4) for closed, files in listed(run["compact_archive"], "closed", "files"))
+    for closed, files in listed(run["compact_archive"], "closed", "files"):
+        assert 1 <= files <= (2 if closed else 4)
 
 
 def test_random_ids_are_distinct_uuids(run):

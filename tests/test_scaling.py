@@ -92,9 +92,12 @@ def test_collecting_more_than_expected_fails_and_never_truncates(spark):
         collect_bounded(spark.range(4), 3, "things")
 
 
-def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
+def test_work_goes_to_the_shared_folder_and_never_to_a_local_disk_of_a_cluster(spark):
     assert work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://cluster/tables"}, sparkContext=context)
+    assert shared_folder(cluster).startswith("hdfs://cluster/tables/")
+    cluster.conf["spark.sql.warehouse.dir"] = "file:/local/disk"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 

@@ -64,7 +64,7 @@ def test_a_split_table_follows_its_ledger_even_across_a_crash_between_the_writes
 
 def test_packed_envelopes_decode_to_the_same_rows_without_a_shuffle(spark):
     texts = [None, "", "_NULL_", 'quote " slash \\ break \n nul \x00', "😀 "] * 3
-    log = changes(spark, [(n, "u", n or None, text) for n, text in enumerate(texts)]).drop("_position").coalesce(1)
+    log = changes(spark, [(n, "u", n or None, text) for n, text in enumerate(texts)]).drop("ums_position_").coalesce(1)
     records = pack_envelopes(log, OUT, size=4)
     assert "Exchange" not in plan_of(records)
     assert [len(json.loads(body)["payload"]) for body in values(records, "msg_value")] == [4, 4, 4, 3]
@@ -86,7 +86,8 @@ def test_packed_envelopes_decode_to_the_same_rows_without_a_shuffle(spark):
 )
 def test_json_layouts(spark, home, options, expected):
     topics = FileTopics(f"{home}/topics")
-    Delivery(spark, Publish(topics, OUT, keys=KEY, **options), home)(changes(spark, [(1, "i", 1, "A"), (2, "u", 1, " _NULL_")]))
+    deliver = Delivery(spark, Publish(topics, OUT, keys=KEY, **options), home)
+    deliver(changes(spark, [(1, "i", 1, "A"), (2, "u", 1, " _NULL_")]))
     ((topic, body),) = listed(topics.table(spark).read(), "topic", "msg_value")
     assert (topic, json.loads(body)) == ("out", expected)
 
@@ -107,7 +108,10 @@ def test_json_text_columns_become_typed_objects_and_arrays(spark):
 def test_a_connector_writes_prepared_mutations(spark, home):
     stored = literal_rows(spark, TARGET_SCHEMA, [(1, "A", 9, 1)])
     sink = Connector(
-        "json", {"path": f"{home}/out"}, KEY, lambda newest: keyed_store_rows(newest, stored, KEY, STORE_PROFILES["unguarded"])
+        "json",
+        {"path": f"{home}/out"},
+        KEY,
+        lambda newest: keyed_store_rows(newest, stored, KEY, STORE_PROFILES["unguarded"]),
     )
     Delivery(spark, sink, home)(changes(spark, [(1, "i", 1, "A"), (2, "d", 1, " B ")]))
     written = spark.read.json(f"{home}/out").drop("UMS_TS_").first()
@@ -153,21 +157,25 @@ def test_the_database_takes_only_higher_versions_and_a_refused_batch_leaves_no_t
         deliver(changes(spark, [(9, "u", 1, "lost"), (9, "i", 100, "refused")]))
 
     assert stored_items(spark, database) == [(1, long_text, 5, 1), (2, None, 6, 1), (3, "A", 7, 0)]
-    assert values(database.read(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"), "tablename") == ["ITEMS"]
+    tables = database.read(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert values(tables, "tablename") == ["ITEMS"]
     assert values(database.read(spark, 'SELECT DISTINCT "ums_ts_" FROM items'), "ums_ts_") == [NOON]
 
 
 @pytest.mark.parametrize("table", ["items", "absent"])
 def test_a_refused_row_or_a_missing_table_fails_an_append(spark, database, home, table):
+    deliver = Delivery(spark, DatabaseAppend(database, table, {"ums_id_": "version"}), home)
     with pytest.raises(JVM_ERRORS):
-        Delivery(spark, DatabaseAppend(database, table, {"ums_id_": "version"}), home)(changes(spark, [(1, "i", None, "A")]))
+        deliver(changes(spark, [(1, "i", None, "A")]))
     assert stored_items(spark, database) == []
 
 
 def test_mysql_gets_a_guarded_update_and_an_insert():
     sink = DatabaseUpsert(Database("jdbc:mysql://host/db"), "items", KEY, fixed=["part"])
     _, update, insert = sink.statements("staged", ["k", "part", "ums_id_"])
-    assert update == "UPDATE items t JOIN staged s ON t.`k` = s.`k` SET t.`ums_id_` = s.`ums_id_` WHERE s.`ums_id_` > t.`ums_id_`"
+    assert update == (
+        "UPDATE items t JOIN staged s ON t.`k` = s.`k` SET t.`ums_id_` = s.`ums_id_` WHERE s.`ums_id_` > t.`ums_id_`"
+    )
     assert insert.endswith("FROM staged s WHERE NOT EXISTS (SELECT 1 FROM items t WHERE t.`k` = s.`k`)")
 
 
@@ -177,7 +185,8 @@ def test_a_fetch_is_exact_for_any_number_of_keys(spark, database, monkeypatch, k
     database.execute(
         spark,
         'CREATE TABLE names ("k" BIGINT, "code" VARCHAR(5), "n" INT)',
-        "INSERT INTO names VALUES (1, 'a', 1), (1, 'a', 1), (1, 'a ', 2), (2400, 'a', 3), (9000, 'a', 4), (NULL, 'a', 5)",
+        "INSERT INTO names VALUES (1, 'a', 1), (1, 'a', 1), (1, 'a ', 2)",
+        "INSERT INTO names VALUES (2400, 'a', 3), (9000, 'a', 4), (NULL, 'a', 5)",
     )
     rows = spark.range(key_count).select(F.col("id").alias("k"), F.lit("a").alias("code"))
     found = apply_steps(rows, [DatabaseLookup(database, "SELECT * FROM names", ["k", "code"], how="inner")])

@@ -28,7 +28,8 @@ def large_target(spark):
 
 def test_each_writer_s_batch_is_appended_once(spark, home):
     for number, writer in [(0, "a"), (1, "a"), (1, "a"), (0, "b"), (0, "a")]:
-        AppendTable(spark, home).append(literal_rows(spark, "v string", [(f"{writer}{number}",)]), batch(number, writer))
+        rows = literal_rows(spark, "v string", [(f"{writer}{number}",)])
+        AppendTable(spark, home).append(rows, batch(number, writer))
     table = AppendTable(spark, home)
     assert sorted(values(table.read(), "v")) == ["a0", "a1", "b0"]
     assert values(table.read_batch(batch(1, "a")), "v") == ["a1"]

@@ -138,7 +138,8 @@ def test_a_held_row_is_sent_once_its_lookup_is_there_and_no_crash_loses_it(spark
 def test_a_side_stream_may_be_another_table_of_the_same_topic(spark, inbox, stream, home):
     other = "mysql.test.shop.price"
     steps = [Lookup("prices", ["k"], ["v AS price"], how="inner")]
-    flow = Flow(1, ITEMS, TableAppend(f"{home}/out"), steps, sides={"prices": SideStream(replace(ITEMS, namespace=other), 60)})
+    sides = {"prices": SideStream(replace(ITEMS, namespace=other), 60)}
+    flow = Flow(1, ITEMS, TableAppend(f"{home}/out"), steps, sides=sides)
     for message in [(f"{INCREMENT}.{other}.1.0.0", item_changes((1, "i", 1, "9.99"))), item_changes((2, "i", 1, "A"))]:
         inbox.send(message)
         run_flows(inbox.stream(), [flow], stream)
@@ -157,7 +158,8 @@ def test_held_and_retained_rows_survive_a_crash_in_the_middle_of_a_backlog_of_da
             ("partner gone", 3, "01 00:00", 4),
         )
     )
-    side.deliver(typed_rows(spark, ("late", 1, "01 09:00", 2), ("kept", 2, "03 10:00", 3), ("gone", 3, "03 09:59:59", 3)))
+    side.deliver(typed_rows(spark, ("late", 1, "01 09:00", 2), ("kept", 2, "03 10:00", 3)))
+    side.deliver(typed_rows(spark, ("gone", 3, "03 09:59:59", 3)))
     flow = Flow(
         1,
         RowFeed(TABLE, stream="main"),
