@@ -21,6 +21,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+    query.add_argument("--home", help="for a stream: keep its state in this folder, and resume from it")
     return parser
 
 
@@ -35,7 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "run":
         load_job(options.job_file.read_text()).run(build_session(options.master))
     else:
-        result = all_queries()[options.name](build_session(options.master), options.data_dir)
+        query, home = all_queries()[options.name], {"home": options.home} if options.home else {}
+        if home and "home" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} cannot resume, so it takes no --home")
+        result = query(build_session(options.master), options.data_dir, **home)
         if options.output:
             result.write.parquet(options.output)
         else:

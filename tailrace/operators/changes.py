@@ -6,7 +6,6 @@ Equal versions are settled by log position where the rows carry one, and then by
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from tailrace.model import (
     UPDATE,
     VERSION,
 )
+from tailrace.operators.projection import union_sources
 from tailrace.operators.scaling import first_per_key, skew_safe_join
 
 
@@ -105,7 +105,12 @@ def classify_changes(newest: DataFrame, target: DataFrame, keys: Sequence[str])
 
 
 def fresh_changes(newest: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The compacted changes that would alter the target; ``_is_new`` marks its absent keys."""
+    """The compacted changes that would alter the target; ``_is_new`` marks its absent keys.
+
+    A target without keys is insert-only, so every row is new to it.
+    """
+    if not keys:
+        return newest.withColumn("_is_new", F.lit(True))
     stored = target.select(*keys, F.col(VERSION).alias("_stored"))
     judged = newest.join(stored, list(keys), "left").withColumn("_is_new", F.isnull("_stored"))
     fresh = judged.where(F.col("_is_new") | (F.col(VERSION) > F.col("_stored")))
@@ -128,8 +133,7 @@ def overlay(layers: Sequence[DataFrame], keys: Sequence[str], fixed: Sequence[st
 
 def stack_layers(layers: Sequence[DataFrame]) -> DataFrame:
     """The union of tables by column name, with each row's table numbered in ``_layer``."""
-    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
-    return reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), numbered)
+    return union_sources([layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)], fill=True)
 
 
 def apply_changes(

@@ -67,7 +67,7 @@ def project_output(rows: DataFrame, fields: str | None, keep_uid: bool = False)
     return rows.select(*[F.col(quoted(old)).alias(new) for new, old in chosen.items()])
 
 
-def union_sources(branches: Sequence[DataFrame], distinct: bool = False) -> DataFrame:
-    """Unite branches by column name. Each row keeps its own system columns."""
-    united = reduce(lambda first, second: first.unionByName(second), branches)
+def union_sources(branches: Sequence[DataFrame], distinct: bool = False, fill: bool = False) -> DataFrame:
+    """Unite branches by column name. With ``fill``, columns that a branch lacks are null for its rows."""
+    united = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=fill), branches)
     return united.distinct() if distinct else united

@@ -31,6 +31,8 @@ class Flow:
         sides: Side streams, by the table names under which the steps see them.
         output: Fields to write, as in :func:`tailrace.operators.projection.project_output`.
         keep_uid: Whether the row identity is written too.
+        sink_namespace: Names the sink in reports.
+        stream_id: The stream that the flow is reported under, if not the one that hosts it.
         required_fields: Key fields of the feed; messages that lack one are reported as failed.
         compact_first: Run the steps on only the newest change per key. That is less work and the
             same result when they give exactly one row per row and leave the keys alone.
@@ -46,6 +48,7 @@ class Flow:
     output: str | None = None
     keep_uid: bool = False
     sink_namespace: str = ""
+    stream_id: int | None = None
     required_fields: Sequence[str] = ()
     compact_first: bool = False
     preview_rows: int = 0

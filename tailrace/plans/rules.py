@@ -90,6 +90,7 @@ def flows_from_rules(rules: Sequence[Rule], targets: str, decimals: DecimalTypes
                 steps=() if rule.insert_only else (keyed,),
                 protocols=rule.protocols,
                 sink_namespace=rule.sink_namespace,
+                stream_id=rule.stream_id,
                 required_fields=rule.keys,
             )
         )

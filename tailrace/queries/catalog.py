@@ -1,5 +1,6 @@
-"""Finding queries by name, for the command line."""
+"""Finding queries, and their SQL, by name."""
 
+import importlib
 import inspect
 from collections.abc import Callable
 
@@ -20,6 +21,8 @@ from tailrace.queries import (
     steps,
 )
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 MODULES = (
     flows,
     daily_flows,
@@ -36,7 +39,7 @@ MODULES = (
 )
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Query]:
     """Every public function of the query modules that takes a session and a data folder."""
     return {
         name: function
@@ -47,3 +50,8 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def sql_of(query: Query) -> str:
+    """The DuckDB statement for a query's result, without the columns that cannot be stated."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper())

@@ -88,8 +88,9 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         (changes, "SELECT account_id, status AS flag FROM feed WHERE balance < 0"),
         (reviews, "SELECT account_id, verdict AS flag FROM feed WHERE verdict = 'block'"),
     ]
-    flagged = [projection.sql_step(rows, sql, "feed") for rows, sql in branches]
-    return projection.union_sources([rows.select(*CHANGE_COLUMNS, "account_id", "flag") for rows in flagged], True)
+    columns = [*CHANGE_COLUMNS, "account_id", "flag"]
+    flagged = [projection.sql_step(rows, sql, "feed").select(columns) for rows, sql in branches]
+    return projection.union_sources(flagged, distinct=True)
 
 
 def assign_row_keys(spark: SparkSession, data_dir: str, pattern: KeyPattern = SALTED_ACCOUNT_KEY) -> DataFrame:

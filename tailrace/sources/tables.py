@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailrace.model import ARRIVAL
-from tailrace.operators.changes import stack_layers
+from tailrace.operators.projection import union_sources
 from tailrace.storage.folders import Folder
 
 
@@ -30,4 +30,4 @@ def merge_streams(streams: Mapping[str, DataFrame]) -> DataFrame:
     Each stream's rows are kept in a struct column of its name, beside their arrival time.
     """
     boxed = [rows.select(ARRIVAL, F.struct("*").alias(name)) for name, rows in streams.items()]
-    return stack_layers(boxed).drop("_layer")
+    return union_sources(boxed, fill=True)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.columns import literal_rows
 from tailrace.model import ERROR_REPORT, EVENT_TIME, OFFSET_REPORT, STATS_REPORT
-from tailrace.operators.changes import stack_layers
 from tailrace.operators.monitoring import STAGE_TIMES
+from tailrace.operators.projection import union_sources
 from tailrace.operators.scaling import collect_bounded
 from tailrace.sources.topics import Offsets
 from tailrace.storage.commits import Batch
@@ -34,7 +34,7 @@ REPORT_SCHEMA = (
 )
 _DETAILS = "batch_id string, batch_day date, flow_id bigint, data_protocol string, min_ts timestamp, max_ts timestamp"
 _OUTCOMES = (
-    "array<struct<flow_id: bigint, sink_namespace: string, protocols: array<string>, "
+    "array<struct<flow_id: bigint, stream_id: bigint, sink_namespace: string, protocols: array<string>, "
     "required_fields: array<string>, rdd_generated_ts: bigint, transform_start_ts: bigint, "
     "sink_start_ts: bigint, done_ts: bigint, error: string>>"
 )
@@ -49,6 +49,7 @@ class Outcome:
     """How one flow fared in one batch. The times are epoch milliseconds."""
 
     flow_id: int | None
+    stream_id: int
     sink_namespace: str
     protocols: Sequence[str]
     required_fields: Sequence[str]
@@ -114,7 +115,7 @@ class Feedback:
     def __init__(self, spark: SparkSession, stream: Stream, start: Offsets | None = None) -> None:
         self._spark = spark
         self._start = start or {}
-        self._stream = stream
+        self._stream_id = stream.stream_id
         self._table = AppendTable(spark, f"{stream.home}/feedback")
 
     def read(self) -> DataFrame:
@@ -137,22 +138,22 @@ class Feedback:
             counts[read.topic] += read.messages
         offset_reports = literal_rows(
             self._spark,
-            "protocol string, topic string, rdd_count bigint, partition_offsets string",
-            [(OFFSET_REPORT, topic, count, _entries(offsets[topic])) for topic, count in counts.items()],
+            "protocol string, stream_id bigint, topic string, rdd_count bigint, partition_offsets string",
+            [(OFFSET_REPORT, self._stream_id, topic, counts[topic], _entries(offsets[topic])) for topic in counts],
         )
-        self._table.append(self._stamped([offset_reports, *reports], batch), batch, offsets=offsets)
+        self._table.append(_stamped([offset_reports, *reports], batch), batch, offsets=offsets)
 
     def fail(self, batch: Batch, reports: Sequence[DataFrame]) -> None:
         """Write only the error reports of a batch that is going to be run again."""
-        errors = self._stamped(reports, batch).where(F.col("protocol") == ERROR_REPORT)
+        errors = _stamped(reports, batch).where(F.col("protocol") == ERROR_REPORT)
         self._table.append(errors, None, **self._table.notes())
 
-    def _stamped(self, reports: Sequence[DataFrame], batch: Batch) -> DataFrame:
-        stamps = {
-            "report_id": F.expr(f"xxhash64('{batch.writer} {batch}', *)"),
-            EVENT_TIME: F.current_timestamp(),
-            "stream_id": F.lit(self._stream.stream_id).cast("bigint"),
-            "batch_id": F.lit(str(batch)),
-            "batch_day": F.lit(batch.day).cast("date"),
-        }
-        return stack_layers(reports).drop("_layer").withColumns(stamps)
+
+def _stamped(reports: Sequence[DataFrame], batch: Batch) -> DataFrame:
+    stamps = {
+        "report_id": F.xxhash64(F.lit(f"{batch.writer} {batch}"), "*"),
+        EVENT_TIME: F.current_timestamp(),
+        "batch_id": F.lit(str(batch)),
+        "batch_day": F.lit(batch.day).cast("date"),
+    }
+    return union_sources(reports, fill=True).withColumns(stamps)

@@ -43,7 +43,7 @@ def run_archiver(messages: DataFrame, globs: Sequence[str], root: str, stream: S
             F.max("max_ts").alias("max_ts"),
             F.array().alias("lacks"),
         )
-        outcome = Outcome(None, "", CHANGE_PROTOCOLS, (), start, start, start, now_millis())
+        outcome = Outcome(None, stream.stream_id, "", CHANGE_PROTOCOLS, (), start, start, start, now_millis())
         feedback.finish(batch, reads, [flow_reports(totals, [outcome])])
 
     return run_stream(messages, handle, stream)

@@ -65,8 +65,9 @@ def run_stream(records: DataFrame, handler: Handler, stream: Stream) -> Streamin
 def finished_days(spark: SparkSession, handler: Handler, stream: Stream) -> Handler:
     """Pass on only rows whose UTC day of arrival is over; the others wait in a stored table.
 
-    A day is therefore never split between batches, wherever the stream is stopped. The source must
-    not cap its micro-batches, since that could split a finished day.
+    They go on with the first micro-batch after their day has ended, so a day is never split between
+    batches, wherever the stream is stopped. The source must not cap its micro-batches, since that
+    could split a finished day.
     """
     waiting = StateTable(spark, f"{stream.home}/waiting")
 

@@ -47,6 +47,7 @@ class RunningFlow:
     def __init__(self, spark: SparkSession, flow: Flow, stream: Stream) -> None:
         self.flow = flow
         self._spark = spark
+        self._stream_id = stream.stream_id if flow.stream_id is None else flow.stream_id
         self._state = FlowState(spark, flow, stream)
         self._deliver = Delivery(spark, flow.sink, self._state.home)
         self._alert = self._state.alerts.open(spark)
@@ -54,7 +55,15 @@ class RunningFlow:
     def attempt(self, inputs: Sequence[Input], tables: Mapping[str, DataFrame], batch: Batch, start: int) -> Outcome:
         """Process a batch. A failure is recorded in the outcome and not raised."""
         flow = self.flow
-        outcome = Outcome(flow.flow_id, flow.sink_namespace, flow.protocols, flow.required_fields, start, now_millis())
+        outcome = Outcome(
+            flow.flow_id,
+            self._stream_id,
+            flow.sink_namespace,
+            flow.protocols,
+            flow.required_fields,
+            rdd_generated_ts=start,
+            transform_start_ts=now_millis(),
+        )
         try:
             self._process(inputs, tables, batch, outcome)
         except Exception as error:

@@ -1,6 +1,5 @@
 """Every query against its SQL, on the given tables and on odd and empty variants of them."""
 
-import importlib
 import json
 import re
 import uuid
@@ -13,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from tailrace.queries.catalog import all_queries
+from tailrace.queries.catalog import all_queries, sql_of
 from tailrace.queries.monitoring_sql import REPORT_DELAYS
 from tests.datasets import write_empty, write_odd
 from tests.support import bag, listed, sql_over, values
@@ -67,8 +66,7 @@ def run(request, spark, data_root, tmp_path_factory) -> Iterator[Run]:
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(run, name):
-    statement = getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
-    expected, result = run.sql(statement), run[name]
+    expected, result = run.sql(sql_of(QUERIES[name])), run[name]
     stated = [column for column in result.column_names if column not in OPEN_COLUMNS.get(name, ())]
     assert stated == expected.column_names
     assert bag(result, *stated) == bag(expected)

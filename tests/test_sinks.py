@@ -16,7 +16,7 @@ from tailrace.sinks.chunk_files import write_chunk_file
 from tailrace.sinks.custom import CustomSink
 from tailrace.sinks.database import DatabaseAppend, DatabaseUpsert
 from tailrace.sinks.encoding import nest_rows, pack_envelopes
-from tailrace.sinks.stores import STORE_PROFILES, Connector, keyed_store_rows
+from tailrace.sinks.stores import STORE_PROFILES, Connector, keyed_store_rows, search_index_actions
 from tailrace.sinks.tables import ParquetFolder, SplitTableUpsert, TableUpsert
 from tailrace.sinks.topics import FileTopics, Publish
 from tailrace.sources import database as databases
@@ -191,3 +191,9 @@ def test_a_fetch_is_exact_for_any_number_of_keys(spark, database, monkeypatch, k
     rows = spark.range(key_count).select(F.col("id").alias("k"), F.lit("a").alias("code"))
     found = apply_steps(rows, [DatabaseLookup(database, "SELECT * FROM names", ["k", "code"], how="inner")])
     assert bag(found, "n") == (Counter([(1,), (1,), (3,)]) if key_count else Counter())
+
+
+def test_a_store_without_id_columns_gets_every_row_under_a_new_id(spark):
+    log = changes(spark, [(1, "i", 1, "A")] * 2).drop("ums_position_")
+    actions = listed(search_index_actions(log, log, [], "items", NOON.date()), "action", "doc_id")
+    assert len(set(actions)) == 2 and {action for action, _ in actions} == {"create"}
