@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tailrace.functions.columns import literal_rows
@@ -170,9 +171,18 @@ def test_a_refused_row_or_a_missing_table_fails_an_append(spark, database, home,
     assert stored_items(spark, database) == []
 
 
+def test_tasks_that_commit_twice_insert_their_rows_once(spark, database, home, monkeypatch):
+    load = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [load(*arguments) for _ in range(2)])
+    database.execute(spark, 'CREATE TABLE history ("n" BIGINT)')
+    repeated_rows = literal_rows(spark, "n bigint", [(n // 2,) for n in range(12)]).union(spark.range(30))
+    Delivery(spark, DatabaseAppend(database, "history"), home)(repeated_rows)
+    assert bag(database.read(spark, "SELECT * FROM history")) == bag(repeated_rows)
+
+
 def test_mysql_gets_a_guarded_update_and_an_insert():
     sink = DatabaseUpsert(Database("jdbc:mysql://host/db"), "items", KEY, fixed=["part"])
-    _, update, insert = sink.statements("staged", ["k", "part", "ums_id_"])
+    update, insert = sink.statements("staged", ["k", "part", "ums_id_"])
     assert update == (
         "UPDATE items t JOIN staged s ON t.`k` = s.`k` SET t.`ums_id_` = s.`ums_id_` WHERE s.`ums_id_` > t.`ums_id_`"
     )
