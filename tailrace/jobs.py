@@ -29,7 +29,7 @@ from tailrace.plans.backfill import Backfill, CustomSource, Replay, run_backfill
 from tailrace.plans.checks import DataCheck, run_data_check
 from tailrace.plans.flow import Flow, SideStream
 from tailrace.sinks.custom import CustomSink
-from tailrace.sinks.database import DatabaseAppend, DatabaseUpsert
+from tailrace.sinks.database import DatabaseAppend, DatabaseSplitUpsert, DatabaseUpsert
 from tailrace.sinks.stores import Connector
 from tailrace.sinks.tables import ParquetFolder, SplitTableUpsert, TableAppend, TableUpsert
 from tailrace.sinks.topics import FileTopics, KafkaTopics, Publish, Topics
@@ -174,7 +174,8 @@ _DECLARABLE: dict[str, Callable[..., Any]] = {
         (plain_json.ValueArray, plain_json.ObjectArray),
         (steps.Select, steps.Query, steps.Lookup, steps.DatabaseLookup, steps.KeyValueLookup, steps.CellLookup),
         (steps.UnionLookup, steps.Custom, SqlFunction, PythonFunction, JavaFunction),
-        (ParquetFolder, TableAppend, TableUpsert, SplitTableUpsert, DatabaseAppend, DatabaseUpsert),
+        (ParquetFolder, TableAppend, TableUpsert, SplitTableUpsert),
+        (DatabaseAppend, DatabaseUpsert, DatabaseSplitUpsert),
         (Publish, FileTopics, KafkaTopics, Connector, CustomSink),
     )
     for declarable in group

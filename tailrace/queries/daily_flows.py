@@ -163,6 +163,8 @@ def stream_control_progress(spark: SparkSession, data_dir: str, home: str | None
     reports = AppendTable(spark, f"{home}/feedback")
     flows = read(spark, data_dir, "flow_rules").where("stream_kind = 'flow'")
     track_control(stream(spark, data_dir, "topic_messages"), flows, reports, Stream(home), DECIMALS)
-    return reports.read(
-        f"{MESSAGE_ID_FIELDS}, flow_id bigint, report string, namespace string, ums_ts_ timestamp, rdd_count bigint"
+    stored = reports.read(
+        f"{MESSAGE_ID_FIELDS}, flow_id bigint, protocol string, source_namespace string, ums_ts_ timestamp, "
+        "rdd_count bigint"
     )
+    return stored.withColumnsRenamed({"protocol": "report", "source_namespace": "namespace"})

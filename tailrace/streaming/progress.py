@@ -10,13 +10,16 @@ from tailrace.model import ARRIVAL, CONTROL_PROTOCOLS, DATA_PROTOCOLS, EVENT_TIM
 from tailrace.operators.envelopes import DecimalTypes, cell, sound_tuples
 from tailrace.operators.lookups import lookup, unmatched
 from tailrace.operators.messages import select_envelopes, select_protocols, tag_messages, with_event_span
-from tailrace.operators.monitoring import flow_metrics, split_statistics
+from tailrace.operators.monitoring import STAGE_TIMES, flow_metrics, split_statistics
+from tailrace.operators.projection import union_sources
 from tailrace.session import concurrently
 from tailrace.storage.commits import Batch
 from tailrace.storage.staging import Staging
 from tailrace.storage.tables import AppendTable
 from tailrace.streaming.runner import Stream, finished_days, run_stream
 
+_FLOW_COLUMNS = ("flow_id", "stream_id", "sink_namespace")
+
 
 def _envelopes_by_day(messages: DataFrame) -> DataFrame:
     envelopes = select_envelopes(tag_messages(messages)).where(is_complete(F.col("namespace")))
@@ -38,19 +41,27 @@ def control_reports(messages: DataFrame, watermarks: DataFrame, flows: DataFrame
     """A progress report per heartbeat and termination, and zero-row statistics for idle sources.
 
     A namespace is idle on a day that ``watermarks`` has no row for. Each of its heartbeats then
-    also gives a report for every one of the ``flows`` (``flow_id``, ``source_namespace``) of its
-    table, which shows that they are current although they had nothing to do.
+    also gives a report for every rule in ``flows`` that reads its table. Monitoring takes those like
+    any other statistics, so a flow's watermark moves on although it had nothing to do.
     """
     control = with_event_span(select_protocols(_envelopes_by_day(messages), CONTROL_PROTOCOLS))
-    control = control.where(F.isnotnull("first_ts")).withColumnRenamed("first_ts", EVENT_TIME)
+    control = control.where(F.isnotnull("first_ts"))
     idle = unmatched(control.where(F.col("protocol") == HEARTBEAT), watermarks, ["batch_day", "namespace"])
-    readers = flows.select("flow_id", logical_table(F.col("source_namespace")).alias("logical_table"))
-
-    own = control.selectExpr(*MESSAGE_ID, "'feedback_' || protocol AS report", "namespace", EVENT_TIME)
-    per_flow = lookup(idle, readers, ["logical_table"], how="inner").selectExpr(
-        *MESSAGE_ID, "flow_id", f"'{STATS_REPORT}' AS report", "namespace", EVENT_TIME, "0L AS rdd_count"
+    readers = flows.withColumn("logical_table", logical_table(F.col("source_namespace")))
+    idle_flows = lookup(idle, readers, ["logical_table"], _FLOW_COLUMNS, "inner")
+
+    common = [*MESSAGE_ID, "namespace AS source_namespace", f"first_ts AS {EVENT_TIME}"]
+    newest_event, *stages = STAGE_TIMES
+    statistics = idle_flows.selectExpr(
+        *common,
+        *_FLOW_COLUMNS,
+        f"'{STATS_REPORT}' AS protocol",
+        "0L AS rdd_count",
+        f"unix_millis(first_ts) AS {newest_event}",
+        *[f"unix_millis({ARRIVAL}) AS {stage}" for stage in stages],
     )
-    return per_flow.unionByName(own, allowMissingColumns=True)
+    progress = control.selectExpr(*common, "'feedback_' || protocol AS protocol")
+    return union_sources([statistics, progress], fill=True).withColumn("report_id", F.xxhash64(*MESSAGE_ID, "flow_id"))
 
 
 def track_watermarks(

@@ -58,3 +58,10 @@ def test_monitoring_and_recovery_understand_the_reports_of_a_real_stream(spark,
     assert broken.table_keys == "voucher_no"
     health = listed(flow_health(rules, reports), "flow_id", "flow_watermark IS NOT NULL", "failed_rows > 0")
     assert {(1, True, False), (broken.flow_id, False, True)} <= set(health)
+
+
+@pytest.mark.usefixtures("resumed")
+def test_heartbeats_alone_give_an_idle_flow_a_watermark(spark, data_root, homes):
+    idle = read(spark, str(data_root / "sf0.001"), "flow_rules").where("source_namespace LIKE '%.holiday.%'")
+    reports = Feedback(spark, Stream(str(homes / "stream_control_progress"))).read()
+    assert listed(flow_health(idle, reports), "flow_watermark IS NOT NULL") == [(True,)]

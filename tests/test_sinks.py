@@ -15,7 +15,7 @@ from tailrace.plans.steps import DatabaseLookup, apply_steps
 from tailrace.sinks.base import Delivery
 from tailrace.sinks.chunk_files import write_chunk_file
 from tailrace.sinks.custom import CustomSink
-from tailrace.sinks.database import DatabaseAppend, DatabaseUpsert
+from tailrace.sinks.database import DatabaseAppend, DatabaseSplitUpsert, DatabaseUpsert, insert_rows
 from tailrace.sinks.encoding import nest_rows, pack_envelopes
 from tailrace.sinks.stores import STORE_PROFILES, Connector, keyed_store_rows, search_index_actions
 from tailrace.sinks.tables import ParquetFolder, SplitTableUpsert, TableUpsert
@@ -30,6 +30,13 @@ OUT = "kafka.relay.out.item.*.*.*"
 BATCH = Batch("stream", (0,))
 JVM_ERRORS = (Py4JJavaError, PySparkException)
 
+# An update (odd keys) and a delete (even keys) for every way in which a key can be known; 9 and 10 are stale.
+SPLIT_CHANGES = [(6, "u" if k % 2 else "d", k, "new") for k in range(1, 11)]
+SPLIT_ROWS = ("k int, v string", [(k, "old") for k in (3, 4, 5, 6, 9)])
+SPLIT_LEDGER = ("k int, ums_id_ bigint, ums_active_ int", [(k, 5 if k < 9 else 6, 1) for k in range(5, 11)])
+ROWS_AFTER = {1: "new", 3: "new", 5: "new", 7: "new", 9: "old"}
+LEDGER_AFTER = {k: k % 2 for k in range(1, 10)} | {10: 1}
+
 
 def test_rows_without_a_key_are_quarantined(spark, home):
     sink = TableUpsert(f"{home}/target", KEY)
@@ -50,17 +57,15 @@ def test_a_job_s_folder_is_never_overwritten(spark, home):
 
 def test_a_split_table_follows_its_ledger_even_across_a_crash_between_the_writes(spark, home):
     sink = SplitTableUpsert(f"{home}/target", KEY)
-    sink.data(spark).put(literal_rows(spark, "k int, v string", [(k, "old") for k in (3, 4, 5, 6, 9)]))
-    versions = [(k, 5 if k < 9 else 6, 1) for k in (5, 6, 7, 8, 9, 10)]
-    sink.ledger(spark).merge(literal_rows(spark, "k int, ums_id_ bigint, ums_active_ int", versions))
+    sink.data(spark).put(literal_rows(spark, *SPLIT_ROWS))
+    sink.ledger(spark).merge(literal_rows(spark, *SPLIT_LEDGER))
 
-    log = changes(spark, [(6, "u" if k % 2 else "d", k, "new") for k in range(1, 11)])
     with crash_before_commit("ledger"):
-        Delivery(spark, sink, home)(log, BATCH)
-    Delivery(spark, sink, home)(log, BATCH)
+        Delivery(spark, sink, home)(changes(spark, SPLIT_CHANGES), BATCH)
+    Delivery(spark, sink, home)(changes(spark, SPLIT_CHANGES), BATCH)
 
-    assert dict(listed(sink.data(spark).read())) == {1: "new", 3: "new", 5: "new", 7: "new", 9: "old"}
-    assert dict(listed(sink.ledger(spark).read(), "k", "ums_active_")) == {k: k % 2 for k in range(1, 10)} | {10: 1}
+    assert dict(listed(sink.data(spark).read())) == ROWS_AFTER
+    assert dict(listed(sink.ledger(spark).read(), "k", "ums_active_")) == LEDGER_AFTER
 
 
 def test_packed_envelopes_decode_to_the_same_rows_without_a_shuffle(spark):
@@ -180,6 +185,20 @@ def test_tasks_that_commit_twice_insert_their_rows_once(spark, database, home, m
     assert bag(database.read(spark, "SELECT * FROM history")) == bag(repeated_rows)
 
 
+def test_a_split_database_table_follows_its_ledger(spark, database, home):
+    database.execute(
+        spark,
+        'CREATE TABLE plain ("k" INT PRIMARY KEY, "v" CLOB)',
+        'CREATE TABLE ledger ("k" INT PRIMARY KEY, "ums_id_" BIGINT, "ums_ts_" TIMESTAMP, "ums_active_" INT)',
+    )
+    insert_rows(literal_rows(spark, *SPLIT_ROWS), database, "plain")
+    insert_rows(literal_rows(spark, *SPLIT_LEDGER), database, "ledger")
+    Delivery(spark, DatabaseSplitUpsert(database, "plain", "ledger", KEY), home)(changes(spark, SPLIT_CHANGES))
+
+    assert dict(listed(database.read(spark, "SELECT * FROM plain"))) == ROWS_AFTER
+    assert dict(listed(database.read(spark, "SELECT * FROM ledger"), "k", "ums_active_")) == LEDGER_AFTER
+
+
 def test_mysql_gets_a_guarded_update_and_an_insert():
     sink = DatabaseUpsert(Database("jdbc:mysql://host/db"), "items", KEY, fixed=["part"])
     update, insert = sink.statements("staged", ["k", "part", "ums_id_"])
