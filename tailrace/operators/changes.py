@@ -7,7 +7,7 @@ Equal versions are settled by log position where the rows carry one, and then by
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.columns import all_of, quoted, require_columns
@@ -28,7 +28,7 @@ from tailrace.model import (
     VERSION,
 )
 from tailrace.operators.projection import union_sources
-from tailrace.operators.scaling import first_per_key, skew_safe_join
+from tailrace.operators.scaling import first_per_key, narrowed, skew_safe_join
 
 
 def has_op(*ops: str) -> Column:
@@ -95,13 +95,12 @@ def classify_changes(newest: DataFrame, target: DataFrame, keys: Sequence[str])
     The action is ``insert`` for an absent key, even for a delete, ``update`` for a strictly higher
     version, and ``stale`` otherwise. Both sides have one row per key, so the join cannot skew.
     """
-    stored = target.select(*keys, F.col(VERSION).alias("stored_id"))
     action = (
         F.when(F.isnull("stored_id"), "insert")
         .when(F.col(VERSION) > F.col("stored_id"), "update")
         .otherwise("stale")
     )
-    return newest.join(stored, list(keys), "left").withColumn("action", action)
+    return _with_stored_version(newest, target, keys, "stored_id").withColumn("action", action)
 
 
 def fresh_changes(newest: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,24 +110,27 @@ def fresh_changes(newest: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     """
     if not keys:
         return newest.withColumn("_is_new", F.lit(True))
-    stored = target.select(*keys, F.col(VERSION).alias("_stored"))
-    judged = newest.join(stored, list(keys), "left").withColumn("_is_new", F.isnull("_stored"))
+    judged = _with_stored_version(newest, target, keys, "_stored").withColumn("_is_new", F.isnull("_stored"))
     fresh = judged.where(F.col("_is_new") | (F.col(VERSION) > F.col("_stored")))
     return fresh.select(*map(quoted, newest.columns), "_is_new")
 
 
+def _with_stored_version(newest: DataFrame, target: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    if not keys:
+        raise ValueError("comparing versions needs at least one key column")
+    versions = target.select(*keys, F.col(VERSION).alias(name))
+    return newest.join(narrowed(versions, newest.select(*keys)), list(keys), "left")
+
+
 def overlay(layers: Sequence[DataFrame], keys: Sequence[str], fixed: Sequence[str] = ()) -> DataFrame:
     """Merge tables that each hold one row per key: the highest version wins, then the earliest layer.
 
     ``fixed`` columns keep the value of the earliest layer that has the key. This takes one shuffle,
-    in which a key has at most one row per layer.
+    in which a key has at most one row per layer. Filters and semi joins on the keys reach the layers.
     """
-    stacked = stack_layers(layers)
-    if fixed:
-        by_age = Window.partitionBy(*keys).orderBy("_layer")
-        stacked = stacked.withColumns({name: F.first(name).over(by_age) for name in fixed})
-    by_version = Window.partitionBy(*keys).orderBy(F.desc(VERSION), "_layer")
-    return stacked.withColumn("_rank", F.row_number().over(by_version)).where("_rank = 1").drop("_rank", "_layer")
+    separate = {VERSION: F.max(VERSION), **{name: F.min_by(quoted(name), "_layer") for name in fixed}}
+    order = [F.bitwise_not(VERSION), "_layer"]
+    return first_per_key(stack_layers(layers), keys, order, aggregates=separate).drop("_layer")
 
 
 def stack_layers(layers: Sequence[DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from tailrace.functions.json_text import read_leaves, shape_of
 from tailrace.functions.keys import KeyPattern, split_prefix, storage_key
 from tailrace.functions.schemas import as_struct, conform
 from tailrace.model import INSERT, OP
-from tailrace.operators.scaling import first_per_key, skew_safe_join
+from tailrace.operators.scaling import first_per_key, skew_safe_join, spread
 
 JoinKeys = Sequence[str] | Mapping[str, str | Column]
 
@@ -157,7 +157,7 @@ def lookup_key_value(
         texts = [(as_struct(columns)[0], F.col("_value"))]
     else:
         shape = shape_of({(name,): T.StringType() for name in columns})
-        entries = with_pinned(entries, _members=read_leaves(F.col("_value"), shape))
+        entries = with_pinned(spread(entries, "_key"), _members=read_leaves(F.col("_value"), shape))
         texts = [(as_struct(column)[0], F.col("_members")[name]) for name, column in columns.items()]
     typed = [parse_cell(text, out.dataType).alias(out.name) for out, text in texts]
     return lookup(rows, entries, {"_key": storage_key(rest)}, typed, probe=probe, unique=True)

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.operators.scaling import SAMPLE_FRACTION, hot_key_hashes, is_small
+from tailrace.operators.scaling import SAMPLE_FRACTION, hot_keys, is_small
 
 _QUANTILES = 16
 _CHUNKS_PER_QUANTILE = 256
@@ -60,10 +60,10 @@ def hot_group_chunks(rows: DataFrame, partition_by: Sequence[str], leading: str)
 
     The ranges come from a sample, so they affect only how evenly the work is shared.
     """
-    hot = [] if is_small(rows) else hot_key_hashes(rows, partition_by)
+    hot = {} if is_small(rows) else hot_keys(rows, partition_by)
     if not hot:
         return None
-    is_hot = F.xxhash64(*partition_by).isin(hot)
+    is_hot = F.xxhash64(*partition_by).isin(*hot)
     value = F.col(leading).cast("double")
     shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
     sample = rows.where(is_hot).select(value.alias("value")).sample(SAMPLE_FRACTION, 0)

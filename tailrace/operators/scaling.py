@@ -4,10 +4,11 @@ Change logs are lopsided: one account, or simply the null key, may hold a third
 Reductions here shrink such a key before the shuffle, and joins spread it over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tailrace.functions.columns import all_of, quoted
 
@@ -50,29 +51,48 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], descending: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    descending: bool = False,
+    aggregates: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """The whole row that sorts first in each key; nulls rank lowest, and row content settles ties.
 
     This is an aggregation, so each map task sends at most one row per key into the shuffle.
+    Columns named in ``aggregates`` take their value from those and not from the first row.
     """
-    named = [item for item in order if isinstance(item, str)]
+    own = {name: value for name, value in (aggregates or {}).items() if name not in keys}
+    covered = {*keys, *own, *[item for item in order if isinstance(item, str)]}
     ranks = [quoted(item) if isinstance(item, str) else item.alias(f"_rank{n}") for n, item in enumerate(order)]
-    others = [field for field in rows.schema if field.name not in (*keys, *named)]
+    others = [field for field in rows.schema if field.name not in covered]
     row = F.struct(*ranks, *[quoted(field.name) for field in others])
-    if any(word in field.dataType.simpleString() for field in others for word in ("map<", "variant")):
-        winner = (F.max_by if descending else F.min_by)(row, F.struct(*ranks))
-    else:
+    if all(_is_sortable(field.dataType) for field in others):
         winner = (F.max if descending else F.min)(row)
-    columns = [quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns]
-    return rows.groupBy(*map(quoted, keys)).agg(winner.alias("_winner")).select(*columns)
+    else:
+        winner = (F.max_by if descending else F.min_by)(row, F.struct(*ranks))
+    reduced = rows.groupBy(*map(quoted, keys)).agg(winner.alias("_winner"), *[own[name].alias(name) for name in own])
+    return reduced.select(*[("" if name in (*keys, *own) else "_winner.") + quoted(name) for name in rows.columns])
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[Column | str]) -> list[int]:
-    """The ``xxhash64`` of the keys that a sample shows to be hot. Reads only the key columns."""
+def _is_sortable(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_is_sortable(field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType):
+        return _is_sortable(data_type.elementType)
+    return not isinstance(data_type, (T.MapType, T.VariantType))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
+    """How often a sample has each hot key, by the key's ``xxhash64``. Reads only the key columns."""
     counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, 0).groupBy("hash").count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row["hash"] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    return {row["hash"]: row["count"] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()}
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Before an outer join with few rows, cut a large table down to their keys, so that it is not shuffled whole."""
+    return table.join(keys, keys.columns, "left_semi") if not is_small(table) and is_small(keys) else table
 
 
 def skew_safe_join(
@@ -106,14 +126,14 @@ def skew_safe_join(
     left = [key.cast(field.dataType) for key, field in zip(row_keys, common)]
     right = [F.col(field.name).cast(field.dataType) for field in common]
 
-    hot_in_table = set() if unique else set(hot_key_hashes(table.dropna(subset=list(table_keys)), right))
-    if is_small(rows):
-        table, hot_in_rows = table.join(wanted, list(table_keys), "left_semi"), set()
-    else:
-        hot_in_rows = set(hot_key_hashes(rows if probe is None else probe, left)) - hot_in_table
-    if not hot_in_rows and not hot_in_table:
+    in_rows = {} if is_small(rows) else hot_keys(rows if probe is None else probe, left)
+    in_table = {} if unique else hot_keys(table.dropna(subset=list(table_keys)), right)
+    table = narrowed(table, wanted)
+    if not in_rows and not in_table:
         return rows.join(table, matched, how).drop(*table_keys)
 
+    hot_in_table = {key for key, count in in_table.items() if count > in_rows.get(key, 0)}
+    hot_in_rows = in_rows.keys() - hot_in_table
     rows = _salted(rows, F.xxhash64(*left), hot_in_rows, hot_in_table, "_row_salt")
     table = _salted(table, F.xxhash64(*right), hot_in_table, hot_in_rows, "_table_salt")
     joined = rows.join(table, matched & (F.col("_row_salt") == F.col("_table_salt")), how)

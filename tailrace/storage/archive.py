@@ -157,4 +157,5 @@ class Archive:
         merged = lookup(rows, folders, folder, ["_pieces"], unique=True).repartition(tasks, *folder.values(), piece)
         new = self._write(merged.drop("_pieces"))
         self._manifest.append(new.unionByName(old.withColumn("retired", F.lit(True))))
+        self._manifest.fold()
         return len(paths)

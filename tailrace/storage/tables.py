@@ -1,7 +1,7 @@
 """The kinds of stored table that jobs and streams write: appended, replaced and keyed."""
 
-from collections.abc import Sequence
-from itertools import islice, takewhile
+from collections.abc import Iterator, Sequence
+from itertools import dropwhile, takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +19,9 @@ from tailrace.storage.commits import Batch, Commit, CommitLog
 FOLD_SHARE = 0.5
 MAX_PENDING_BATCHES = 32
 
-# The note on a commit that replaces all commits up to a number.
+# Notes on a commit: it replaces all commits up to a number, or it adds to the state before it.
 _FOLDS = "folds_through"
+_EXTENDS = "extends"
 
 
 class Table:
@@ -101,22 +102,45 @@ class AppendTable(Table):
 
 
 class StateTable(Table):
-    """Rows that a stream carries from batch to batch, replaced as a whole by each of them."""
+    """Rows that a stream carries from batch to batch. A batch replaces them as a whole, or adds to them."""
 
-    def before(self, batch: Batch) -> tuple[DataFrame | None, dict[str, Any]]:
-        """The rows and notes that a batch starts from, even if it has run in part before."""
-        commit = next((commit for commit in self._log.newest_first() if not commit.includes(batch)), None)
-        return (self._log.read([commit]), commit.notes) if commit else (None, {})
+    def rows_before(self, batch: Batch) -> DataFrame | None:
+        """The rows that a batch starts from, even if it has run in part before; None for the first."""
+        commits = _since_replacement(self._before(batch))
+        return self._log.read(commits) if commits else None
+
+    def notes_before(self, batch: Batch) -> dict[str, Any]:
+        return next((commit.notes for commit in self._before(batch)), {})
 
     def replace(self, rows: DataFrame, batch: Batch, **notes: Any) -> None:
         self._log.add(rows, batch, self._folders(), **notes)
         self._log.discard_all_but(self._needed())
 
+    def extend(self, rows: DataFrame, batch: Batch, **notes: Any) -> None:
+        self._log.add(rows, batch, self._folders(), **notes, **{_EXTENDS: True})
+
+    def fold(self) -> None:
+        """State is rewritten by the stream that owns it, and by nothing else."""
+
+    def _before(self, batch: Batch) -> Iterator[Commit]:
+        return dropwhile(lambda commit: commit.includes(batch), self._log.newest_first())
+
     def _live(self) -> list[Commit]:
-        return list(islice(self._log.newest_first(), 1))
+        return _since_replacement(self._log.newest_first())
 
     def _needed(self) -> list[Commit]:
-        return list(islice(self._log.newest_first(), 2))
+        """The last batch may yet be run again, and then needs the state before it."""
+        commits = self._log.newest_first()
+        return _since_replacement(commits) + _since_replacement(commits)
+
+
+def _since_replacement(newest_first: Iterator[Commit]) -> list[Commit]:
+    taken = []
+    for commit in newest_first:
+        taken.append(commit)
+        if _EXTENDS not in commit.notes:
+            break
+    return taken
 
 
 class _LayeredTable(Table):

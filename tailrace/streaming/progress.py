@@ -1,12 +1,24 @@
 """Streams that keep track of other streams and of their sources."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.functions.namespaces import is_complete, logical_table
 from tailrace.functions.times import parse_time, utc_day
-from tailrace.model import ARRIVAL, CONTROL_PROTOCOLS, DATA_PROTOCOLS, EVENT_TIME, HEARTBEAT, MESSAGE_ID, STATS_REPORT
+from tailrace.model import (
+    ARRIVAL,
+    BODY,
+    CONTROL_PROTOCOLS,
+    DATA_PROTOCOLS,
+    EVENT_TIME,
+    HEARTBEAT,
+    KEY,
+    MESSAGE_ID,
+    STATS_REPORT,
+)
 from tailrace.operators.envelopes import DecimalTypes, cell, sound_tuples
 from tailrace.operators.lookups import lookup, unmatched
 from tailrace.operators.messages import select_envelopes, select_protocols, tag_messages, with_event_span
@@ -37,15 +49,19 @@ def daily_watermarks(messages: DataFrame, decimals: DecimalTypes | None = None)
     )
 
 
-def control_reports(messages: DataFrame, watermarks: DataFrame, flows: DataFrame) -> DataFrame:
-    """A progress report per heartbeat and termination, and zero-row statistics for idle sources.
+def control_messages(messages: DataFrame) -> DataFrame:
+    """The dated heartbeats and terminations, each with the ``first_ts`` that it announces."""
+    control = with_event_span(select_protocols(_envelopes_by_day(messages), CONTROL_PROTOCOLS))
+    return control.where(F.isnotnull("first_ts")).drop(KEY, BODY, "min_ts", "max_ts")
+
+
+def control_reports(control: DataFrame, watermarks: DataFrame, flows: DataFrame) -> DataFrame:
+    """A progress report per row of :func:`control_messages`, and zero-row statistics for idle sources.
 
     A namespace is idle on a day that ``watermarks`` has no row for. Each of its heartbeats then
     also gives a report for every rule in ``flows`` that reads its table. Monitoring takes those like
     any other statistics, so a flow's watermark moves on although it had nothing to do.
     """
-    control = with_event_span(select_protocols(_envelopes_by_day(messages), CONTROL_PROTOCOLS))
-    control = control.where(F.isnotnull("first_ts"))
     idle = unmatched(control.where(F.col("protocol") == HEARTBEAT), watermarks, ["batch_day", "namespace"])
     readers = flows.withColumn("logical_table", logical_table(F.col("source_namespace")))
     idle_flows = lookup(idle, readers, ["logical_table"], _FLOW_COLUMNS, "inner")
@@ -81,10 +97,11 @@ def track_control(
     """Append :func:`control_reports` to a table as days finish."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
+        found = [control_messages(rows), daily_watermarks(rows, decimals).select("batch_day", "namespace")]
         with Staging(rows.sparkSession, stream.home) as staging:
             # Written out, the watermarks are seen to be few, and the heartbeats need no shuffle.
-            watermarks = staging.keep(daily_watermarks(rows, decimals).select("batch_day", "namespace"))
-            table.append(control_reports(rows, watermarks, flows), batch)
+            control, watermarks = concurrently(rows.sparkSession, [partial(staging.keep, some) for some in found])
+            table.append(control_reports(control, watermarks, flows), batch)
 
     return run_stream(messages, finished_days(messages.sparkSession, handle, stream), stream)
 

@@ -72,10 +72,14 @@ def finished_days(spark: SparkSession, handler: Handler, stream: Stream) -> Hand
     waiting = StateTable(spark, f"{stream.home}/waiting")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        rows = union_widened(rows, waiting.before(batch)[0])
-        today = stream.now().date().isoformat()
-        waiting.replace(rows.where(F.col(ARRIVAL) >= utc(today)), batch, today=today)
         # A batch that is run again keeps the day that it was first cut at.
-        handler(rows.where(F.col(ARRIVAL) < utc(waiting.notes()["today"])), batch)
+        today = waiting.notes()["today"] if waiting.has(batch) else stream.now().date().isoformat()
+        unfinished = F.col(ARRIVAL) >= utc(today)
+        if waiting.notes_before(batch).get("today") == today:
+            waiting.extend(rows.where(unfinished), batch, today=today)
+        else:
+            rows = union_widened(rows, waiting.rows_before(batch))
+            waiting.replace(rows.where(unfinished), batch, today=today)
+        handler(rows.where(~unfinished), batch)
 
     return handle

@@ -80,16 +80,16 @@ class RunningFlow:
         earliest = main.earliest_event(self.flow.protocols)
         visible, actions = dict(tables), []
         for name, side in self.flow.sides.items():
-            earlier, notes = self._state.retained[name].before(batch)
             arrived = accepted(input_of(inputs, side.feed).rows, CHANGE_PROTOCOLS).drop(POSITION)
-            visible[name] = union_widened(arrived, earlier)
-            actions.append(partial(self._retain, name, visible[name], notes.get("clock"), earliest, batch))
+            visible[name] = union_widened(arrived, self._state.retained[name].rows_before(batch))
+            actions.append(partial(self._retain, name, visible[name], earliest, batch))
         if earliest is not None:
             rows = accepted(main.rows, self.flow.protocols)
             actions.append(partial(self._run, rows, earliest, visible, batch, outcome))
         concurrently(self._spark, actions)
 
-    def _retain(self, name: str, rows: DataFrame, clock: str | None, earliest: datetime | None, batch: Batch) -> None:
+    def _retain(self, name: str, rows: DataFrame, earliest: datetime | None, batch: Batch) -> None:
+        clock = self._state.retained[name].notes_before(batch).get("clock")
         if earliest is not None:
             moved = max(earliest, utc(clock)) if clock else earliest
             horizon = moved - timedelta(seconds=self.flow.sides[name].retention_seconds)
@@ -101,7 +101,7 @@ class RunningFlow:
     ) -> None:
         flow = self.flow
         if flow.validity:
-            rows = union_widened(rows, self._state.held.before(batch)[0])
+            rows = union_widened(rows, self._state.held.rows_before(batch))
         transform = partial(apply_steps, steps=flow.steps, tables=tables, preview_rows=flow.preview_rows, entry=rows)
 
         def output(results: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from unittest.mock import patch
 import pytest
 
 from tailrace.functions.columns import literal_rows
+from tailrace.operators.changes import fresh_changes
 from tailrace.session import concurrently
 from tailrace.storage import commits
 from tailrace.storage.commits import Batch
 from tailrace.storage.staging import Staging
 from tailrace.storage.tables import AppendTable, KeyedTable, PlainTable, StateTable
-from tests.support import TARGET_SCHEMA, bag, crash_before_commit, listed, values
+from tests.support import TARGET_SCHEMA, bag, changes, crash_before_commit, listed, plan_of, values
 
 
 def batch(number: int, writer: str = "stream") -> Batch:
@@ -81,6 +82,19 @@ def test_a_small_batch_does_not_rewrite_a_large_table_and_a_large_one_does(spark
     assert bag(spark.read.parquet(folded), "ums_active_") == Counter({(0,): 19_999, (1,): 1})
 
 
+def test_a_small_batch_is_compared_with_a_large_table_without_shuffling_it(spark, home):
+    table = KeyedTable(spark, home, ["k"])
+    table.merge(large_target(spark))
+    table.merge(literal_rows(spark, TARGET_SCHEMA, [(1, "pending", 5, 1)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    try:
+        fresh = fresh_changes(changes(spark, [(3, "u", 1, "stale"), (3, "u", 2, "fresh")]), table.read(), ["k"])
+        assert plan_of(fresh).count("BroadcastHashJoin LeftSemi") == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert values(fresh, "v") == ["fresh"]
+
+
 def test_a_batch_that_lands_during_a_fold_is_kept(spark, home):
     table, write_files = KeyedTable(spark, home, ["k"]), commits.write_files
     table.merge(large_target(spark))
@@ -120,7 +134,7 @@ def test_state_is_read_as_of_before_a_batch_and_only_own_folders_are_removed(spa
         state.replace(spark.range(number, number + 1), batch(number), clock=number)
 
     for number in (4, 5):
-        rows, notes = state.before(batch(number))
+        rows, notes = state.rows_before(batch(number)), state.notes_before(batch(number))
         assert (values(rows, "id"), notes) == ([number - 1], {"clock": number - 1})
     assert of_earlier_run < data_folders(home) and len(data_folders(home)) == 3
 

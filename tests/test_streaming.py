@@ -188,7 +188,13 @@ def test_a_day_stays_one_batch_when_the_stream_stops_in_the_middle_of_it(spark,
     run_flows(inbox.stream(), [flow], replace(stream, clock="2025-03-02 19:00"), daily=True)
     assert listed(flow.sink.read(spark)) == [(1, date(2025, 3, 1))]
 
-    inbox.deliver(typed_rows(spark, ("d", 2, "01", 2), ("e", 3, "02", 2)))
+    inbox.deliver(typed_rows(spark, ("d", 3, "01", 2)))
+    run_flows(inbox.stream(), [flow], replace(stream, clock="2025-03-02 20:00"), daily=True)
+    assert spark.read.parquet(f"{stream.home}/waiting/data/*").count() == 3
+
+    inbox.deliver(typed_rows(spark, ("e", 2, "02", 2)))
+    with crash_before_commit("feedback"):
+        run_flows(inbox.stream(), [flow], stream, daily=True)
     run_flows(inbox.stream(), [flow], stream, daily=True)
     assert sorted(listed(flow.sink.read(spark))) == [(1, date(2025, 3, 1)), (3, date(2025, 3, 2))]
 
