@@ -17,8 +17,9 @@ HOT_KEY_ROWS = 20_000
 # A key outside the busiest 500 holds under 0.2% of the rows and takes the ordinary path.
 MAX_HOT_KEYS = 500
 
-_MIN_SPREAD_BYTES = 512 * 1024
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# Spark gives a task at least 4 MiB of files, which can be seconds of parsing.
+_SPREAD_BELOW_BYTES = 16 * 1024 * 1024
+_SPREAD_BYTES_PER_TASK = 256 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -41,13 +42,14 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Use all cores for costly per-row work on an input that is too small for Spark to split.
+    """Share costly per-row work among several tasks when the input is too small for Spark to split.
 
-    A large input already has a task per core and is not shuffled.
+    A large input already has enough tasks and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_small = not rows.isStreaming and _MIN_SPREAD_BYTES < estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES // 2
-    return rows.repartition(cores, by) if too_small and len(rows.inputFiles()) < cores else rows
+    if rows.isStreaming or (size := estimated_bytes(rows)) >= _SPREAD_BELOW_BYTES:
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks, by) if tasks > 1 and tasks > len(rows.inputFiles()) else rows
 
 
 def first_per_key(
@@ -85,7 +87,7 @@ def _is_sortable(data_type: T.DataType) -> bool:
 
 def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
     """How often a sample has each hot key, by the key's ``xxhash64``. Reads only the key columns."""
-    counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, 0).groupBy("hash").count()
+    counts = rows.sample(SAMPLE_FRACTION, 0).groupBy(F.xxhash64(*keys).alias("hash")).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
     return {row["hash"]: row["count"] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()}
 

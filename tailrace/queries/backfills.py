@@ -1,7 +1,7 @@
 """Archiving the topics, keeping the archive tidy, and processing past ranges again."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,6 @@ PAYMENT_REPORT_STEP = """
     FROM increment
     GROUP BY ROLLUP (value_date, settled)
 """
-_SECONDS_PER_HALF_DAY = 43_200
 
 
 def _dated_messages(spark: SparkSession, data_dir: str, globs: Sequence[str] = ("*",)) -> DataFrame:
@@ -90,7 +89,7 @@ def archive_manifest(
 def compact_archive(spark: SparkSession, data_dir: str, today: date = date(2025, 3, 8)) -> DataFrame:
     """Merge the files of an archive that is appended to twice a day, and take stock of its folders."""
     messages = read(spark, data_dir, "topic_messages")
-    morning = F.pmod(F.unix_seconds(ARRIVAL), F.lit(2 * _SECONDS_PER_HALF_DAY)) < _SECONDS_PER_HALF_DAY
+    morning = utc_day(F.col(ARRIVAL) + F.lit(timedelta(hours=12))) == utc_day(ARRIVAL)
     archive = _archived(archivable(messages.where(morning)))
     archive.append(archivable(messages.where(~morning)))
     archive.compact(today)

@@ -89,7 +89,7 @@ def stream_json_flow_append(spark: SparkSession, data_dir: str, home: str | None
     target = TableAppend(f"{home}/visitors")
     steps = [Lookup("cards", {"holder_id": "id"}, ["card_no", "bank"]), Select(KNOWN_VISITORS_STEP, "visitor")]
     flow, tables = Flow(1, JsonFeed(VISITORS, VISITOR), target, steps), {"cards": read(spark, data_dir, "holder_cards")}
-    run_flows(stream(spark, data_dir, "topic_messages"), [flow], Stream(home), tables)
+    run_flows(stream(spark, data_dir, "topic_messages", any_order=True), [flow], Stream(home), tables)
     return target.read(
         spark,
         f"{MESSAGE_ID_FIELDS}, id bigint, name string, phone string, ums_ts_ timestamp, card_no string, bank string"
@@ -168,7 +168,7 @@ def stream_flow_to_topic(
     topics = FileTopics(f"{home}/topics")
     sink = Publish(topics, namespace, rows_per_message=rows_per_message)
     flow = Flow(1, RowFeed(ACCOUNTS), sink, sink_namespace=namespace)
-    run_flows(stream(spark, data_dir, "account_changes"), [flow], Stream(home))
+    run_flows(stream(spark, data_dir, "account_changes", any_order=True), [flow], Stream(home))
 
     opened = envelopes.open_envelopes(topics.table(spark).read(RECORD_SCHEMA))
     described = opened.withColumns({"key_stem": key_stem(F.col(KEY)), "msg_tuples": F.size("tuples")})

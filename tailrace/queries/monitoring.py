@@ -22,7 +22,7 @@ def feedback_flow_metrics(spark: SparkSession, data_dir: str, home: str | None =
     """Stream the statistics reports into a table of stage delays and throughput."""
     settings = Stream(home or work_folder(spark, "flow_metrics"))
     metrics = AppendTable(spark, f"{settings.home}/metrics")
-    track_metrics(stream(spark, data_dir, "feedback_reports"), metrics, settings)
+    track_metrics(stream(spark, data_dir, "feedback_reports", any_order=True), metrics, settings)
     return metrics.read(_METRICS)
 
 

@@ -4,7 +4,7 @@ Each micro-batch is read once, and every distinct feed is decoded once. The flow
 side, rejects go to the quarantine, and each batch ends with its reports. Under the stream's home lie::
 
     checkpoint/  feedback/  quarantine/
-    flows/<flow_id>/null_keys/  judged/  held/  alerts/  retained/<side>/
+    flows/<flow_id>/null_keys/  judged/  held/  alerts/  retained/<side>/  excused/
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -33,7 +33,7 @@ Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
 
 
 class FlowError(RuntimeError):
-    """Some flows failed in a batch. The others have finished it, and their tables skip it on a restart."""
+    """Some flows failed in a batch. The others have finished it, and skip it on a restart."""
 
 
 def run_flows(
@@ -114,6 +114,9 @@ class FlowHost:
 
         reports, failures = self._reports(inputs, outcomes), self._failures(inputs, outcomes)
         if failures and not self._continue_on_error:
+            for running, outcome in zip(self._running, outcomes):
+                if not outcome.error:
+                    running.excuse_from(batch)
             self._feedback.fail(batch, reports)
             raise FlowError(f"flows failed in batch {batch}: {failures}")
         self._feedback.finish(batch, reads, reports)

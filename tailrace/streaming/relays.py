@@ -99,14 +99,17 @@ def run_consumer(
     spark = messages.sparkSession
     checkpoint = Folder(spark, f"{stream.home}/checkpoint")
     first_start = checkpoint.remember("start_offsets.json", start)
-    reporting = _with_offset_reports(handler, Feedback(spark, stream, first_start))
+    feedback = Feedback(spark, stream, first_start)
+    reporting = _with_offset_reports(handler, feedback)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         # A micro-batch that is run again must be cut in the same places, even if the cap has been changed.
         cap = checkpoint.remember(f"cap-{batch}.json", max_per_partition)
         reads = partitions_read(rows)
         if all(read.messages <= cap for read in reads):
-            reporting(rows, batch)
+            if not feedback.is_done(batch):
+                handler(rows, batch)
+                feedback.finish(batch, reads)
             return
         firsts: dict[str, dict[int, int]] = {}
         for read in reads:

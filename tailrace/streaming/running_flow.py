@@ -22,6 +22,7 @@ from tailrace.sinks.base import Delivery
 from tailrace.sinks.tables import TableAppend
 from tailrace.sources.feeds import accepted
 from tailrace.storage.commits import Batch
+from tailrace.storage.folders import Folder
 from tailrace.storage.tables import StateTable
 from tailrace.streaming.feedback import Outcome, now_millis
 from tailrace.streaming.inputs import Input, input_of
@@ -51,6 +52,11 @@ class RunningFlow:
         self._state = FlowState(spark, flow, stream)
         self._deliver = Delivery(spark, flow.sink, self._state.home)
         self._alert = self._state.alerts.open(spark)
+        self._excused = Folder(spark, f"{self._state.home}/excused")
+
+    def excuse_from(self, batch: Batch) -> None:
+        """Record that this flow is done with a batch that will be run again for the sake of others."""
+        self._excused.publish(f"{batch.writer}-{batch}", True)
 
     def attempt(self, inputs: Sequence[Input], tables: Mapping[str, DataFrame], batch: Batch, start: int) -> Outcome:
         """Process a batch. A failure is recorded in the outcome and not raised."""
@@ -65,7 +71,8 @@ class RunningFlow:
             transform_start_ts=now_millis(),
         )
         try:
-            self._process(inputs, tables, batch, outcome)
+            if not self._excused.has(f"{batch.writer}-{batch}"):
+                self._process(inputs, tables, batch, outcome)
         except Exception as error:
             log.exception("flow %s failed in batch %s", flow.flow_id, batch)
             outcome.error = f"{type(error).__name__}: {error}"

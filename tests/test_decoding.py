@@ -113,6 +113,15 @@ def test_each_message_is_read_by_its_own_field_list_whatever_the_fields_are_call
     ]
 
 
+def test_a_table_with_hundreds_of_fields_decodes(spark):
+    kinds = {"datetime": ("20250301120000", NOON), "long": ("7", 7), "string": ("x", "x"), "decimal": ("1.5", 1.5)}
+    fields = {f"{kind}{number}": kind for number in range(60) for kind in kinds}
+    declared = ",".join([SYSTEM_FIELDS, *[f"{name}:{kind}" for name, kind in fields.items()]])
+    body = envelope(declared, [*HEAD, *[kinds[kind][0] for kind in fields.values()]])
+    rows = accepted(EnvelopeFeed(TABLE).decode(tag_messages(messages(spark, [body])), CHANGE_PROTOCOLS))
+    assert listed(rows, *fields) == [tuple(kinds[kind][1] for kind in fields.values())]
+
+
 def test_rejects_keep_their_first_reason_and_raw_content(spark):
     bad_tuple = envelope(SYSTEM_FIELDS, HEAD, ("x", *HEAD[1:]))
     given = [("other", "?"), (INCREMENT, "?"), "?", bad_tuple, (f"{HEARTBEAT}.{NAMESPACE}", bad_tuple)]

@@ -180,6 +180,11 @@ def test_registering_a_name_again_replaces_the_function_of_any_kind(spark):
         assert values(spark.range(10, 11), "changing(id)") == [expected]
 
 
+def test_a_function_may_take_no_arguments(spark):
+    PythonFunction("constant", lambda: Decimal("1.50"), "decimal(3,2)").register(spark)
+    assert values(spark.range(2), "constant()") == [Decimal("1.50")] * 2
+
+
 def test_masking_counts_code_points():
     texts, keep = pa.array(["a\n😀bcd", "ab", "", None, "abc", "abc"]), pa.array([4, 4, 4, 4, 0, None])
     assert mask_text(texts, keep).to_pylist() == ["**😀bcd", "ab", "", None, "***", None]

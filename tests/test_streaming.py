@@ -16,6 +16,7 @@ from tailrace.operators.routing import Route
 from tailrace.operators.validity import Validity
 from tailrace.plans.flow import Flow, SideStream
 from tailrace.plans.steps import Lookup, Query, Select
+from tailrace.sinks.stores import Connector
 from tailrace.sinks.tables import TableAppend, TableUpsert
 from tailrace.sinks.topics import FileTopics
 from tailrace.sources.feeds import EnvelopeFeed, RowFeed
@@ -88,7 +89,7 @@ def test_a_batch_that_runs_twice_is_written_and_reported_once(spark, inbox, stre
 
 @pytest.mark.parametrize("continue_on_error", [False, True])
 def test_a_broken_flow_is_reported_and_spares_the_others(spark, inbox, stream, home, continue_on_error):
-    healthy = Flow(1, ITEMS, TableAppend(f"{home}/healthy"))
+    healthy = Flow(1, ITEMS, Connector("parquet", {"path": f"{home}/healthy"}))
     broken = Flow(2, ITEMS, TableAppend(f"{home}/broken"), [Select("SELECT int(raise_error(v)) AS k FROM increment")])
     inbox.send(item_changes((1, "i", 1, "bad luck")))
     if continue_on_error:
@@ -96,10 +97,10 @@ def test_a_broken_flow_is_reported_and_spares_the_others(spark, inbox, stream, h
     else:
         with pytest.raises(StreamingQueryException, match="FlowError"):
             run_flows(inbox.stream(), [broken, healthy], stream)
-    assert healthy.sink.read(spark).count() == 1
+    assert spark.read.parquet(f"{home}/healthy").count() == 1
 
     run_flows(inbox.stream(), [replace(broken, steps=()), healthy], stream)
-    assert healthy.sink.read(spark).count() == 1
+    assert spark.read.parquet(f"{home}/healthy").count() == 1
     assert broken.sink.read(spark, "k int").count() == (0 if continue_on_error else 1)
     reports = Feedback(spark, stream).read()
     assert listed(monitoring.error_ranges(reports), "failed_from", "failed_to", "failed_rows") == [(NOON, NOON, 1)]
