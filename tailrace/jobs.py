@@ -15,12 +15,11 @@ from datetime import UTC, date, datetime
 from functools import partial
 from typing import Any, Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tailrace.functions.keys import KeyPart
 from tailrace.functions.registry import JavaFunction, PythonFunction, SqlFunction, UserFunction
 from tailrace.functions.times import TimeRange
-from tailrace.model import MESSAGE_SCHEMA
 from tailrace.operators import plain_json
 from tailrace.operators.routing import Route
 from tailrace.operators.validity import Validity
@@ -30,12 +29,12 @@ from tailrace.plans.checks import DataCheck, run_data_check
 from tailrace.plans.flow import Flow, SideStream
 from tailrace.sinks.custom import CustomSink
 from tailrace.sinks.database import DatabaseAppend, DatabaseSplitUpsert, DatabaseUpsert
-from tailrace.sinks.stores import Connector
+from tailrace.sinks.stores import Connector, DocumentStore, KeyedStore, SearchIndex, StoreSink, WideColumnStore
 from tailrace.sinks.tables import ParquetFolder, SplitTableUpsert, TableAppend, TableUpsert
 from tailrace.sinks.topics import FileTopics, KafkaTopics, Publish, Topics
 from tailrace.sources.database import Database
 from tailrace.sources.feeds import EnvelopeFeed, JsonFeed, RowFeed
-from tailrace.sources.tables import stream_files
+from tailrace.sources.tables import FileSource, Readable, TableSource
 from tailrace.sources.topics import KafkaSource
 from tailrace.storage.archive import TARGET_FILE_BYTES, Archive
 from tailrace.streaming.flows import run_flows
@@ -49,34 +48,6 @@ class Job(Protocol):
         """Do the work. A stream with an interval runs until it is stopped."""
 
 
-@dataclass(frozen=True)
-class FileSource:
-    """A stream of Parquet files; of raw messages unless another schema is given."""
-
-    path: str
-    schema: str = MESSAGE_SCHEMA
-    max_bytes_per_batch: int | None = None
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, self.schema, self.max_bytes_per_batch)
-
-
-@dataclass(frozen=True)
-class TableSource:
-    """A table in any of Spark's data sources."""
-
-    path: str | None = None
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.path, self.format, **self.options)
-
-
-# The target of one job can be the lookup table of another, or one side of a data check.
-Readable = TableSource | TableAppend | TableUpsert
-
-
 @dataclass(frozen=True)
 class FlowJob:
     """Host flows in a stream. Lookup tables are read anew for every batch."""
@@ -177,6 +148,7 @@ _DECLARABLE: dict[str, Callable[..., Any]] = {
         (ParquetFolder, TableAppend, TableUpsert, SplitTableUpsert),
         (DatabaseAppend, DatabaseUpsert, DatabaseSplitUpsert),
         (Publish, FileTopics, KafkaTopics, Connector, CustomSink),
+        (StoreSink, SearchIndex, DocumentStore, WideColumnStore, KeyedStore),
     )
     for declarable in group
 }

@@ -103,7 +103,7 @@ def classify_changes(newest: DataFrame, target: DataFrame, keys: Sequence[str])
     return _with_stored_version(newest, target, keys, "stored_id").withColumn("action", action)
 
 
-def fresh_changes(newest: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fresh_changes(newest: DataFrame, target: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The compacted changes that would alter the target; ``_is_new`` marks its absent keys.
 
     A target without keys is insert-only, so every row is new to it.
@@ -115,9 +115,9 @@ def fresh_changes(newest: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return fresh.select(*map(quoted, newest.columns), "_is_new")
 
 
-def _with_stored_version(newest: DataFrame, target: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    if not keys:
-        raise ValueError("comparing versions needs at least one key column")
+def _with_stored_version(newest: DataFrame, target: DataFrame | None, keys: Sequence[str], name: str) -> DataFrame:
+    if not keys or target is None:
+        raise ValueError("comparing versions needs at least one key column and the stored versions")
     versions = target.select(*keys, F.col(VERSION).alias(name))
     return newest.join(narrowed(versions, newest.select(*keys)), list(keys), "left")
 

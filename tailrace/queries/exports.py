@@ -26,11 +26,11 @@ from tailrace.queries.lender import (
     read,
 )
 from tailrace.session import concurrently, work_folder
-from tailrace.sinks import stores
 from tailrace.sinks.base import Delivery
 from tailrace.sinks.chunk_files import write_chunk_file
 from tailrace.sinks.custom import ChunkWriter, CustomSink
 from tailrace.sinks.encoding import key_stem, nest_rows, to_flat_json, to_nested_json
+from tailrace.sinks.stores import KEYED_STORES, DocumentStore, KeyedStore, SearchIndex, WideColumnStore
 from tailrace.storage.folders import Folder, read_files, saved
 
 JSON_FEED = "kafka.relay.account_json.account.*.*.*"
@@ -87,7 +87,7 @@ def search_index_actions(
 ) -> DataFrame:
     """Write the actions that bring a dated search index of the accounts up to date."""
     indexed = read(spark, data_dir, "account_store")
-    actions = stores.search_index_actions(newest_changes(spark, data_dir), indexed, id_columns, index, clock)
+    actions = SearchIndex(index, clock).mutations(newest_changes(spark, data_dir), indexed, id_columns)
     path = work_folder(spark, "index_actions")
     actions.write.json(path)
     leaves = F.from_json("doc", "ums_id_ bigint, ums_active_ int, status string, balance decimal(18,4)")
@@ -99,7 +99,7 @@ def document_store_upserts(
 ) -> DataFrame:
     """Write the inserts and replacements that bring a collection of account documents up to date."""
     stored = read(spark, data_dir, "account_store")
-    mutations = stores.document_upserts(newest_changes(spark, data_dir), stored, id_columns, schema)
+    mutations = DocumentStore(schema).mutations(newest_changes(spark, data_dir), stored, id_columns)
     return saved(mutations, work_folder(spark, "document_upserts"))
 
 
@@ -108,8 +108,8 @@ def wide_column_cells(
 ) -> DataFrame:
     """Write the cells that bring a wide-column table of the accounts up to date."""
     stored = read(spark, data_dir, "account_store")
-    cells = stores.wide_column_cells(newest_changes(spark, data_dir), stored, ACCOUNT_KEY, row_key, family)
-    return saved(cells.select("row_key", "qualifier", "family", "cell_value"), work_folder(spark, "cells"))
+    cells = WideColumnStore(row_key, family).mutations(newest_changes(spark, data_dir), stored, ACCOUNT_KEY)
+    return saved(cells, work_folder(spark, "cells"))
 
 
 def keyed_store_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,14 +121,14 @@ def keyed_store_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
         "ums_active_ int"
     )
 
-    def write(name: str, profile: stores.StoreProfile) -> DataFrame:
-        records = saved(stores.keyed_store_rows(newest, stored, ACCOUNT_KEY, profile), f"{home}/{name}")
+    def write(name: str, store: KeyedStore) -> DataFrame:
+        records = saved(store.mutations(newest, stored, ACCOUNT_KEY), f"{home}/{name}")
         records = records.toDF(*map(str.lower, records.columns)).withColumn("profile", F.lit(name))
-        if profile.times_as_millis:
+        if store.times_as_millis:
             records = records.withColumnRenamed(EVENT_TIME, "ums_ts_ms")
         return conform(records, listing)
 
-    written = union_sources(concurrently(spark, [partial(write, *entry) for entry in stores.STORE_PROFILES.items()]))
+    written = union_sources(concurrently(spark, [partial(write, *entry) for entry in KEYED_STORES.items()]))
     return written.selectExpr("profile", "account_id", "* EXCEPT (profile, account_id)")
 
 

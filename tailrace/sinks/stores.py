@@ -1,12 +1,13 @@
-"""Mutations for external stores, as DataFrames that the store's Spark connector can write.
+"""Mutations for external stores, as DataFrames that the store's Spark connector or a custom writer can apply.
 
-Each function takes ``newest``, one change per key, and ``stored``, the keys and versions that the
-store holds. Changes that are no newer than the store are left out, so replays are harmless.
+Each kind of store turns ``newest``, one change per key, into its own kind of mutation. Changes
+that are no newer than ``stored``, the keys and versions that the store holds, are left out, so
+replays are harmless. Without keys a store is insert-only, and documents get random ids.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from tailrace.functions.cells import format_cell
 from tailrace.functions.columns import quoted, with_pinned
 from tailrace.functions.keys import KeyPattern, document_id, storage_key
 from tailrace.functions.text import trim_columns, trimmed
-from tailrace.model import EVENT_TIME
+from tailrace.model import EVENT_TIME, OP
 from tailrace.operators.changes import fresh_changes, mark_active
-from tailrace.sinks.base import Writer
+from tailrace.sinks.base import Sink, Writer
 from tailrace.sinks.encoding import flat_document, nest_rows
+from tailrace.sources.tables import Readable
 from tailrace.storage.commits import Batch
 
 
@@ -27,58 +29,76 @@ def _action(if_new: str, if_stored: str) -> Column:
     return F.when(F.col("_is_new"), if_new).otherwise(if_stored).alias("action")
 
 
-def search_index_actions(
-    newest: DataFrame, stored: DataFrame, id_columns: Sequence[str], index: str, clock: date
-) -> DataFrame:
-    """``create`` and partial ``update`` actions for a search index, each with its JSON ``doc``.
+def _fresh_rows(newest: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    return fresh_changes(mark_active(newest) if OP in newest.columns else newest, stored, keys)
 
-    ``index`` may hold ``strftime`` fields, which the clock fills, to start a new index every day.
+
+@dataclass(frozen=True)
+class SearchIndex:
+    """``create`` and partial ``update`` actions, each with its JSON ``doc``: flat, or nested like ``document``.
+
+    ``index`` may hold ``strftime`` fields, to start a new index every day. They are filled from
+    ``clock``, by default the current UTC date.
     """
-    rows = mark_active(newest)
-    return fresh_changes(rows, stored, id_columns).select(
-        document_id(id_columns).alias("doc_id"),
-        F.lit(clock.strftime(index)).alias("index_name"),
-        _action("create", "update"),
-        flat_document(rows, rows.columns).alias("doc"),
-    )
 
+    index: str
+    clock: date | None = None
+    document: str | None = None
+
+    def mutations(self, newest: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+        rows = _fresh_rows(newest, stored, keys).withColumn("_doc_id", document_id(keys))
+        if self.document:
+            rows = nest_rows(rows, self.document, ["_doc_id", "_is_new"])
+        return rows.select(
+            F.col("_doc_id").alias("doc_id"),
+            F.lit((self.clock or datetime.now(UTC)).strftime(self.index)).alias("index_name"),
+            _action("create", "update"),
+            flat_document(rows, rows.drop("_doc_id", "_is_new").columns).alias("doc"),
+        )
+
+
+@dataclass(frozen=True)
+class DocumentStore:
+    """``insert`` and ``replace`` actions, each with the whole document, shaped like ``document``."""
+
+    document: str
 
-def document_upserts(
-    newest: DataFrame, stored: DataFrame, id_columns: Sequence[str], schema: T.StructType | str
-) -> DataFrame:
-    """``insert`` and ``replace`` actions for a document store, each with the whole nested document."""
-    fresh = fresh_changes(mark_active(newest), stored, id_columns)
-    return nest_rows(fresh, schema, [document_id(id_columns).alias("doc_id"), _action("insert", "replace")])
+    def mutations(self, newest: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+        header = [document_id(keys).alias("doc_id"), _action("insert", "replace")]
+        return nest_rows(_fresh_rows(newest, stored, keys), self.document, header)
 
 
-def wide_column_cells(
-    newest: DataFrame, stored: DataFrame, keys: Sequence[str], row_key: KeyPattern, family: str
-) -> DataFrame:
-    """One text cell per column of each fresh change, under a computed row key.
+@dataclass(frozen=True)
+class WideColumnStore:
+    """One text cell per column of each change, under a computed row key.
 
     The event time is written as epoch milliseconds. Text is trimmed, and blank text becomes one
     space, because such stores cannot tell an empty cell from a missing one.
     """
 
-    def text(column: T.StructField) -> Column:
+    row_key: KeyPattern
+    family: str
+
+    def mutations(self, newest: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+        rows = _fresh_rows(newest, stored, keys).drop("_is_new")
+        cells = F.inline(F.array(*map(self._cell, rows.schema)))
+        return with_pinned(rows, _row_key=storage_key(self.row_key)).select(F.col("_row_key").alias("row_key"), cells)
+
+    def _cell(self, column: T.StructField) -> Column:
         value = F.col(quoted(column.name))
         if column.name == EVENT_TIME:
-            return F.unix_millis(value).cast("string")
-        if isinstance(column.dataType, T.StringType):
-            return F.when(trimmed(value) == "", " ").otherwise(trimmed(value))
-        return format_cell(value, column.dataType)
-
-    rows = mark_active(newest)
-    cells = [
-        F.struct(F.lit(column.name).alias("qualifier"), text(column).alias("cell_value")) for column in rows.schema
-    ]
-    keyed = with_pinned(fresh_changes(rows, stored, keys), _row_key=storage_key(row_key))
-    return keyed.select(F.col("_row_key").alias("row_key"), F.lit(family).alias("family"), F.inline(F.array(*cells)))
+            text = F.unix_millis(value).cast("string")
+        elif isinstance(column.dataType, T.StringType):
+            text = F.when(trimmed(value) == "", " ").otherwise(trimmed(value))
+        else:
+            text = format_cell(value, column.dataType)
+        members = {"qualifier": F.lit(column.name), "family": F.lit(self.family), "cell_value": text}
+        return F.struct(*[member.alias(name) for name, member in members.items()])
 
 
 @dataclass(frozen=True)
-class StoreProfile:
-    """How a kind of keyed store wants its rows."""
+class KeyedStore:
+    """Whole rows with an ``action``: ``upsert``, or ``insert`` and ``update`` where the store has no upsert."""
 
     guarded: bool = True
     has_upsert: bool = True
@@ -86,41 +106,50 @@ class StoreProfile:
     times_as_millis: bool = False
     upper_case_names: bool = False
 
-
-STORE_PROFILES = {
-    "row_store": StoreProfile(),
-    "column_store": StoreProfile(has_upsert=False, trims_text=False, times_as_millis=True),
-    "unguarded": StoreProfile(guarded=False, upper_case_names=True),
+    def mutations(self, newest: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+        rows = _fresh_rows(newest, stored, keys if self.guarded or not self.has_upsert else ())
+        action = F.lit("upsert") if self.has_upsert else _action("insert", "update")
+        rows = rows.withColumn("action", action).drop("_is_new")
+        if self.trims_text:
+            rows = trim_columns(rows)
+        if self.times_as_millis:
+            times = [column.name for column in rows.schema if isinstance(column.dataType, T.TimestampType)]
+            rows = rows.withColumns({name: F.unix_millis(quoted(name)) for name in times})
+        return rows.toDF(*map(str.upper, rows.columns)) if self.upper_case_names else rows
+
+
+KEYED_STORES = {
+    "row_store": KeyedStore(),
+    "column_store": KeyedStore(has_upsert=False, trims_text=False, times_as_millis=True),
+    "unguarded": KeyedStore(guarded=False, upper_case_names=True),
 }
 
 
-def keyed_store_rows(newest: DataFrame, stored: DataFrame, keys: Sequence[str], profile: StoreProfile) -> DataFrame:
-    """Row mutations with an ``action``: ``upsert``, or ``insert`` and ``update`` where the store has none."""
-    rows = mark_active(newest)
-    if profile.guarded or not profile.has_upsert:
-        rows = fresh_changes(rows, stored, keys)
-    action = F.lit("upsert") if profile.has_upsert else _action("insert", "update")
-    rows = rows.withColumn("action", action).drop("_is_new")
-    if profile.trims_text:
-        rows = trim_columns(rows)
-    if profile.times_as_millis:
-        times = [column.name for column in rows.schema if isinstance(column.dataType, T.TimestampType)]
-        rows = rows.withColumns({name: F.unix_millis(quoted(name)) for name in times})
-    return rows.toDF(*map(str.upper, rows.columns)) if profile.upper_case_names else rows
+@dataclass(frozen=True)
+class StoreSink:
+    """Write each batch's mutations to ``output``. The ``stored`` versions are read anew for every batch."""
+
+    store: SearchIndex | DocumentStore | WideColumnStore | KeyedStore
+    output: Sink
+    keys: Sequence[str] = ()
+    stored: Readable | None = None
+
+    def open(self, spark: SparkSession) -> Writer:
+        send = self.output.open(spark)
+
+        def write(newest: DataFrame, batch: Batch | None) -> None:
+            send(self.store.mutations(newest, self.stored and self.stored.read(spark), self.keys), batch)
+
+        return write
 
 
 @dataclass(frozen=True)
 class Connector:
-    """Any Spark data source as a sink. ``prepare`` can turn each batch into one of the mutations above."""
+    """Append to any of Spark's data sources."""
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     keys: Sequence[str] = ()
-    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def open(self, spark: SparkSession) -> Writer:
-        def write(rows: DataFrame, batch: Batch | None) -> None:
-            records = self.prepare(rows) if self.prepare else rows
-            records.write.format(self.format).options(**self.options).mode("append").save()
-
-        return write
+        return lambda rows, batch: rows.write.format(self.format).options(**self.options).mode("append").save()

@@ -1,16 +1,48 @@
-"""Parquet tables read as they grow."""
+"""Tables, read at once or as they grow."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tailrace.model import ARRIVAL
+from tailrace.model import ARRIVAL, MESSAGE_SCHEMA
 from tailrace.operators.projection import union_sources
 from tailrace.storage.folders import Folder
 
 
+class Readable(Protocol):
+    """A table that can be read afresh: a :class:`TableSource`, or the table sink of another job."""
+
+    def read(self, spark: SparkSession) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class TableSource:
+    """A table in any of Spark's data sources."""
+
+    path: str | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.load(self.path, self.format, **self.options)
+
+
+@dataclass(frozen=True)
+class FileSource:
+    """A stream of Parquet files; of raw messages unless another schema is given."""
+
+    path: str
+    schema: str = MESSAGE_SCHEMA
+    max_bytes_per_batch: int | None = None
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return stream_files(spark, self.path, self.schema, self.max_bytes_per_batch)
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: T.StructType | str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:

@@ -17,8 +17,8 @@ from tailrace.sinks.chunk_files import write_chunk_file
 from tailrace.sinks.custom import CustomSink
 from tailrace.sinks.database import DatabaseAppend, DatabaseSplitUpsert, DatabaseUpsert, insert_rows
 from tailrace.sinks.encoding import nest_rows, pack_envelopes
-from tailrace.sinks.stores import STORE_PROFILES, Connector, keyed_store_rows, search_index_actions
-from tailrace.sinks.tables import ParquetFolder, SplitTableUpsert, TableUpsert
+from tailrace.sinks.stores import KEYED_STORES, Connector, SearchIndex, StoreSink
+from tailrace.sinks.tables import ParquetFolder, SplitTableUpsert, TableAppend, TableUpsert
 from tailrace.sinks.topics import FileTopics, Publish
 from tailrace.sources import database as databases
 from tailrace.sources.database import Database, embedded_database
@@ -111,14 +111,21 @@ def test_json_text_columns_become_typed_objects_and_arrays(spark):
         nest_rows(rows, "absent int")
 
 
-def test_a_connector_writes_prepared_mutations(spark, home):
-    stored = literal_rows(spark, TARGET_SCHEMA, [(1, "A", 9, 1)])
-    sink = Connector(
-        "json",
-        {"path": f"{home}/out"},
-        KEY,
-        lambda newest: keyed_store_rows(newest, stored, KEY, STORE_PROFILES["unguarded"]),
-    )
+def test_a_guarded_store_sees_its_current_versions_in_every_batch(spark, home):
+    versions, actions = TableUpsert(f"{home}/versions", KEY), TableAppend(f"{home}/actions")
+    index = SearchIndex("items_%Y", NOON.date(), "item struct<v: string>")
+    deliver = Delivery(spark, StoreSink(index, actions, KEY, versions), home)
+    for stored in ([], [(1, "A", 1, 1)], [(1, "B", 2, 1)]):
+        versions.table(spark).merge(literal_rows(spark, TARGET_SCHEMA, stored))
+        deliver(changes(spark, [(2, "u", 1, "B")]))
+    expected = [("1", "items_2025", action, '{"item":{"v":"B"}}') for action in ("create", "update")]
+    assert sorted(listed(actions.read(spark))) == expected
+    with pytest.raises(ValueError, match="stored versions"):
+        Delivery(spark, StoreSink(index, actions, KEY), home)(changes(spark, []))
+
+
+def test_a_connector_writes_unguarded_mutations(spark, home):
+    sink = StoreSink(KEYED_STORES["unguarded"], Connector("json", {"path": f"{home}/out"}), KEY)
     Delivery(spark, sink, home)(changes(spark, [(1, "i", 1, "A"), (2, "d", 1, " B ")]))
     written = spark.read.json(f"{home}/out").drop("UMS_TS_").first()
     assert written.asDict() == {"ACTION": "upsert", "K": 1, "UMS_ACTIVE_": 0, "UMS_ID_": 2, "V": "B"}
@@ -224,5 +231,5 @@ def test_a_fetch_is_exact_for_any_number_of_keys(spark, database, monkeypatch, k
 
 def test_a_store_without_id_columns_gets_every_row_under_a_new_id(spark):
     log = changes(spark, [(1, "i", 1, "A")] * 2).drop("ums_position_")
-    actions = listed(search_index_actions(log, log, [], "items", NOON.date()), "action", "doc_id")
+    actions = listed(SearchIndex("items").mutations(log, None, []), "action", "doc_id")
     assert len(set(actions)) == 2 and {action for action, _ in actions} == {"create"}
