@@ -99,7 +99,7 @@ def test_nested_values_have_no_wire_type():
 
 
 def test_only_one_well_formed_object_is_readable(spark):
-    # Broken on purpose.
+    # Made up for the test, and broken on purpose.
     broken = ['{"a":"x"', '{"a":"x"} y', '{"a":"x"}}', '{"a":"x"}]', '{"a":"x"},{}', '{"a":"x"}{}', "{'a':'x'}"]
     broken += ['{"a":NaN}', '{"a":01}', '{"a":"x",}', '{"b":"\n"}', '{"b":[}', '[{"a":"x"}]', '"a"', "null", "", None]
     readable = {' {\n"a" : "x"} ': ("x",), '{"A":"x"}': (None,), "{}": (None,)}

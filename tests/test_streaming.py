@@ -1,5 +1,7 @@
 """Streams over several batches, with stops, crashes and edits in between."""
 
+import threading
+import time
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -15,7 +17,7 @@ from tailrace.operators import monitoring
 from tailrace.operators.routing import Route
 from tailrace.operators.validity import Validity
 from tailrace.plans.flow import Flow, SideStream
-from tailrace.plans.steps import Lookup, Query, Select
+from tailrace.plans.steps import Custom, Lookup, Query, Select
 from tailrace.sinks.stores import Connector
 from tailrace.sinks.tables import TableAppend, TableUpsert
 from tailrace.sinks.topics import FileTopics
@@ -120,6 +122,26 @@ def test_a_stream_with_an_interval_keeps_running(spark, inbox, stream, home):
     assert sorted(listed(flow.sink.read(spark), "ums_id_", "k")) == [(1, 1), (2, 1)]
 
 
+def test_stopping_in_the_middle_of_a_batch_is_no_failure_of_a_flow(spark, inbox, stream, home):
+    started = threading.Event()
+
+    def slowly(rows, settings):
+        started.set()
+        return rows.where("java_method('java.lang.Thread', 'sleep', 5000L) IS NOT NULL")
+
+    flow = Flow(1, ITEMS, TableAppend(f"{home}/log"))
+    inbox.send(item_changes((1, "i", 1, "A")))
+    slow, running = replace(flow, steps=[Custom(slowly)]), replace(stream, interval="1 second")
+    query = run_flows(inbox.stream(), [slow], running, continue_on_error=True)
+    assert started.wait(120)
+    time.sleep(2)
+    query.stop()
+
+    run_flows(inbox.stream(), [flow], stream, continue_on_error=True)
+    assert flow.sink.read(spark).count() == 1
+    assert monitoring.error_ranges(Feedback(spark, stream).read()).isEmpty()
+
+
 def test_a_held_row_is_sent_once_its_lookup_is_there_and_no_crash_loses_it(spark, inbox, stream, home):
     known = []
     tables = {"names": lambda: literal_rows(spark, "k int, name string", known)}
