@@ -71,7 +71,10 @@ def select_protocols(tagged: DataFrame, protocols: Iterable[str]) -> DataFrame:
 
 def select_table(tagged: DataFrame, namespace: str) -> DataFrame:
     """Keep the messages of a logical table, in all its versions and shards."""
-    return tagged.where(F.col("logical_table") == table_of(namespace))
+    table = table_of(namespace)
+    if table is None:
+        raise ValueError(f"{namespace!r} names no table; that takes four segments")
+    return tagged.where(F.col("logical_table") == table)
 
 
 def select_globs(tagged: DataFrame, globs: Sequence[str]) -> DataFrame:

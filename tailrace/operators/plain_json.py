@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailrace.functions.cells import parse_cell
-from tailrace.functions.columns import quoted, with_pinned
+from tailrace.functions.columns import with_pinned
 from tailrace.functions.json_text import member, read_leaves, shape_of
 from tailrace.functions.schemas import as_struct
 from tailrace.functions.text import regex_literal
@@ -21,6 +21,9 @@ from tailrace.model import BODY, EVENT_TIME, OP, POSITION, REJECT, VERSION
 from tailrace.operators.messages import log_position, rejection
 from tailrace.operators.scaling import spread
 
+# Columns that must have a value if they are declared, and the reason for rejecting a row without one.
+_REQUIRED = {EVENT_TIME: "undated", VERSION: "no_system_value"}
+
 _Cells = list[tuple[T.StructField, Column]]
 
 
@@ -118,35 +121,32 @@ def decode_json(messages: DataFrame, schema: JsonSchema, keep: Sequence[str | Co
     which then gives a single row numbered 0. An invalid leaf inside an element rejects only that
     row. If the schema declares the event time or the version, they must have a value.
     """
-    array = schema.array
     parsed = with_pinned(spread(messages, BODY), _document=read_leaves(F.col(BODY), _shape(schema)))
     document = F.col("_document")
-    rows, bad_member = _with_values(parsed, "_own", schema.members, document)
-
-    own_names = rows.schema["_own"].dataType.names
-    needed = {EVENT_TIME: "undated", VERSION: "no_system_value"}
-    faults = [F.when(document.isNull(), "unreadable")]
-    faults += [F.when(F.isnull(f"_own.{name}"), why) for name, why in needed.items() if name in own_names]
-    faults += [*_faults(schema.members, document), F.when(bad_member.isNotNull(), "bad_leaf")]
-    if array is None:
-        reject = rejection(F.coalesce(*faults), bad_member, F.col(BODY))
-        return rows.select(*keep, "_own.*", log_position(F.lit(0)).alias(POSITION), reject.alias(REJECT))
-
-    elements = member(document, _steps(array.path))
-    rows = rows.withColumn("_fault", F.coalesce(*faults, *_array_faults(array, elements)))
-    rejected = F.isnotnull("_fault")
-    rows = (
-        rows.withColumns({BODY: F.when(rejected, F.col(BODY)), "_bad_member": bad_member})
+    rows, bad_value, bad_field = _with_values(parsed, "_own", schema.members, document)
+    fault = F.coalesce(F.when(document.isNull(), "unreadable"), *_faults(schema.members, document), bad_value)
+    if schema.array is not None:
+        return _expand(rows.withColumn("_bad_field", bad_field), schema.array, fault, [*keep, "_own.*"])
+    reject = rejection(fault, bad_field, F.col(BODY))
+    return rows.select(*keep, "_own.*", log_position(F.lit(0)).alias(POSITION), reject.alias(REJECT))
+
+
+def _expand(parsed: DataFrame, array: ValueArray | ObjectArray, fault: Column, keep: list[str | Column]) -> DataFrame:
+    """One row per element, or a single one, which alone keeps the body, for a message with a fault."""
+    elements, rejected = member(F.col("_document"), _steps(array.path)), F.isnotnull("_fault")
+    exploded = (
+        parsed.withColumn("_fault", F.coalesce(fault, *_array_faults(array, elements)))
+        .withColumn(BODY, F.when(rejected, F.col(BODY)))
         .where(~F.array_size(elements).eqNullSafe(0) | rejected)
         .select("*", F.posexplode_outer(F.when(~rejected, elements)).alias("_index", "_element"))
     )
-    rows, bad_in_element = _with_values(rows, "_inner", array.members, F.col("_element"))
+    rows, bad_value, bad_field = _with_values(exploded, "_inner", array.members, F.col("_element"))
     reject = F.coalesce(
-        rejection(F.col("_fault"), F.col("_bad_member"), F.col(BODY)),
-        rejection(F.when(bad_in_element.isNotNull(), "bad_leaf"), bad_in_element, F.to_json("_inner_text")),
+        rejection(F.col("_fault"), F.col("_bad_field"), F.col(BODY)),
+        rejection(bad_value, bad_field, F.to_json("_inner_text")),
     )
     position = log_position(F.coalesce(F.col("_index") + 1, F.lit(0)))
-    return rows.select(*keep, "_own.*", "_inner.*", position.alias(POSITION), reject.alias(REJECT))
+    return rows.select(*keep, "_inner.*", position.alias(POSITION), reject.alias(REJECT))
 
 
 def with_event_time(messages: DataFrame, path: str) -> DataFrame:
@@ -177,14 +177,23 @@ def _shape(schema: JsonSchema) -> T.StructType:
     return shape_of(paths)
 
 
-def _with_values(rows: DataFrame, name: str, members: Sequence[Member], parent: Column) -> tuple[DataFrame, Column]:
-    """Add the members' typed values as the struct ``name``; also name the first invalid one."""
+def _with_values(
+    rows: DataFrame, name: str, members: Sequence[Member], parent: Column
+) -> tuple[DataFrame, Column, Column]:
+    """Add the members' typed values as the struct ``name``. Also returns why they are unusable, and which is."""
     cells = [pair for declared in members for pair in declared.cells(member(parent, _steps(declared.path)))]
     rows = rows.withColumn(f"{name}_text", F.struct(*[text.alias(field.name) for field, text in cells]))
-    texts = [(field, F.col(f"{name}_text.{quoted(field.name)}")) for field, _ in cells]
+    texts = [(field, F.col(f"{name}_text")[field.name]) for field, _ in cells]
     values = F.struct(*[parse_cell(text, field.dataType).alias(field.name) for field, text in texts])
-    invalid = [F.when(text.isNotNull() & F.col(name)[field.name].isNull(), field.name) for field, text in texts]
-    return with_pinned(rows, **{name: values}), F.coalesce(*invalid, F.lit(None).cast("string"))
+
+    unusable = {
+        field.name: F.isnull(F.col(name)[field.name]) & (text.isNotNull() | F.lit(field.name in _REQUIRED))
+        for field, text in texts
+    }
+    none = F.lit(None).cast("string")
+    reason = F.coalesce(*[F.when(bad, _REQUIRED.get(column, "bad_leaf")) for column, bad in unusable.items()], none)
+    bad_field = F.coalesce(*[F.when(bad, column) for column, bad in unusable.items()], none)
+    return with_pinned(rows, **{name: values}), reason, bad_field
 
 
 def _faults(members: Sequence[Member], parent: Column) -> list[Column]:

@@ -93,7 +93,7 @@ def stream_lookup_right_join(spark: SparkSession, data_dir: str, home: str | Non
     _run_with_reviews(spark, data_dir, flow, home, "account_id", "balance")
     return flow.sink.read(
         spark,
-        "batch_day date, review_uid string, account_id bigint, score int, ums_uid_ string, balance decimal(18,4)"
+        "batch_day date, review_uid string, account_id bigint, score int, ums_uid_ string, balance decimal(18,4)",
     )
 
 
@@ -111,7 +111,7 @@ def stream_lookup_two_feeds(spark: SparkSession, data_dir: str, home: str | None
     _run_with_reviews(spark, data_dir, flow, home, "account_id")
     return flow.sink.read(
         spark,
-        "batch_day date, ums_uid_ string, account_id bigint, fraud_score int, credit_score int"
+        "batch_day date, ums_uid_ string, account_id bigint, fraud_score int, credit_score int",
     )
 
 
@@ -143,7 +143,7 @@ def stream_batch_window_totals(spark: SparkSession, data_dir: str, home: str | N
     return flow.sink.read(
         spark,
         "batch_day date, window_start timestamp, branch string, changes bigint, accounts bigint, "
-        "max_balance decimal(18,4)"
+        "max_balance decimal(18,4)",
     )
 
 

@@ -92,7 +92,7 @@ def stream_json_flow_append(spark: SparkSession, data_dir: str, home: str | None
     run_flows(stream(spark, data_dir, "topic_messages", any_order=True), [flow], Stream(home), tables)
     return target.read(
         spark,
-        f"{MESSAGE_ID_FIELDS}, id bigint, name string, phone string, ums_ts_ timestamp, card_no string, bank string"
+        f"{MESSAGE_ID_FIELDS}, id bigint, name string, phone string, ums_ts_ timestamp, card_no string, bank string",
     )
 
 
@@ -105,7 +105,7 @@ def stream_json_flow_upsert(spark: SparkSession, data_dir: str, home: str | None
     return target.read(
         spark,
         "loan_id bigint, plan_no int, city string, due date, principal decimal(18,2), slot_period string, "
-        f"slot_desk string, {STORED_FIELDS}"
+        f"slot_desk string, {STORED_FIELDS}",
     )
 
 
@@ -209,5 +209,5 @@ def stream_flow_renewal(spark: SparkSession, data_dir: str, edited_at: str = "20
         run_flows(stream_files(spark, f"{home}/inbox", changes.schema), [flow], Stream(home), tables)
     return target.read(
         spark,
-        f"account_id bigint, holder_id bigint, balance decimal(18,4), city string, step_version int, {STORED_FIELDS}"
+        f"account_id bigint, holder_id bigint, balance decimal(18,4), city string, step_version int, {STORED_FIELDS}",
     )

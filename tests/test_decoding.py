@@ -180,6 +180,13 @@ def test_faults_reject_a_whole_message_or_a_single_element(spark):
     ]
 
 
+def test_system_columns_may_come_from_the_elements(spark):
+    schema = JsonSchema([], ObjectArray("changes", [Leaf("at", "ums_ts_ timestamp"), Leaf("seq", "ums_id_ bigint")]))
+    decoded = decode_json(spark, schema, {"changes": [{"at": 1740830400, "seq": 1}, {"seq": 2}, {"at": "20250301"}]})
+    assert listed(accepted(decoded), "ums_ts_", "ums_id_") == [(NOON, 1)]
+    assert listed(rejected(decoded), "row_no", "reason") == [(2, "undated"), (3, "no_system_value")]
+
+
 def test_plain_json_counts_only_as_increments(spark):
     tagged = tag_messages(messages(spark, [(f"{INITIAL}.{PLAIN}.*.*.*", '{"id":1}')]))
     assert JsonFeed(PLAIN, JsonSchema([Leaf("id", "id int")])).decode(tagged, CHANGE_PROTOCOLS).isEmpty()
