@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tailrace.functions.cells import format_cell
 from tailrace.functions.columns import quoted
 
 _WIDER = {
@@ -33,9 +34,16 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of a schema, by name: cast where they differ, null where they lack."""
     if rows.schema.simpleString() == schema.simpleString():
         return rows
-    present = set(rows.columns)
-    values = [F.col(quoted(field.name)) if field.name in present else F.lit(None) for field in schema]
-    return rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])
+    present = {field.name: field.dataType for field in rows.schema}
+    return rows.select(*[_converted(field, present.get(field.name)).alias(field.name) for field in schema])
+
+
+def _converted(wanted: T.StructField, current: T.DataType | None) -> Column:
+    value = F.lit(None) if current is None else F.col(quoted(wanted.name))
+    # A cast would write times in the session's zone and bytes as they are; cells are UTC and base64.
+    if isinstance(wanted.dataType, T.StringType) and isinstance(current, (T.TimestampType, T.BinaryType)):
+        return format_cell(value, current)
+    return value.cast(wanted.dataType)
 
 
 def union_widened(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:

@@ -144,7 +144,7 @@ _DECLARABLE: dict[str, Callable[..., Any]] = {
         (plain_json.JsonSchema, plain_json.Leaf, plain_json.Delimited, plain_json.OpCode),
         (plain_json.ValueArray, plain_json.ObjectArray),
         (steps.Select, steps.Query, steps.Lookup, steps.DatabaseLookup, steps.KeyValueLookup, steps.CellLookup),
-        (steps.UnionLookup, steps.Custom, SqlFunction, PythonFunction, JavaFunction),
+        (steps.Union, steps.UnionLookup, steps.Custom, SqlFunction, PythonFunction, JavaFunction),
         (ParquetFolder, TableAppend, TableUpsert, SplitTableUpsert),
         (DatabaseAppend, DatabaseUpsert, DatabaseSplitUpsert),
         (Publish, FileTopics, KafkaTopics, Connector, CustomSink),

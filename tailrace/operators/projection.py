@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,9 @@ from tailrace.functions.columns import quoted
 from tailrace.model import CHANGE_COLUMNS, POSITION, UID
 
 _CARRIED = (*CHANGE_COLUMNS, UID, POSITION)
-_SELECT = re.compile(r"\s*select\b(\s*/\*\+.*?\*/)?(\s+(distinct|all)\b)?", re.IGNORECASE | re.DOTALL)
+# A statement up to the start of its select list, and clauses whose meaning depends on that list.
+_SELECT = re.compile(r"(?is)(\s|--[^\n]*\n|/\*.*?\*/)*+select\b(\s*/\*\+.*?\*/)?(\s+(distinct|all)\b)?")
+_BY_PLACE = re.compile(r"(?i)\b(group|order|sort)\s+by\s+(\d|all\b)")
 
 
 def run_sql(sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -32,16 +35,20 @@ def run_sql(sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 def sql_step(rows: DataFrame, sql: str, view: str) -> DataFrame:
     """Run a row-by-row ``SELECT`` over ``view``, carrying along the system columns it leaves out.
 
-    Use :func:`run_sql` for aggregates, whose rows no longer stand for single changes.
+    Use :func:`run_sql` for aggregates, unions and self-joins, whose rows do not each stand for one change.
     """
     result = run_sql(sql, {view: rows})
     missing = [name for name in _CARRIED if name in rows.columns and name not in result.columns]
     if not missing:
         return result
     head = _SELECT.match(sql)
-    if head is None:
-        raise ValueError(f"a step that does not start with SELECT must select {missing} itself")
-    carrying = run_sql(f"{head.group()} {', '.join(missing)}, {sql[head.end():]}", {view: rows})
+    refusal = ValueError(f"a step that is not a plain row-by-row SELECT must select {missing} itself")
+    if head is None or _BY_PLACE.search(sql):
+        raise refusal
+    try:
+        carrying = run_sql(f"{head.group()} {', '.join(missing)}, {sql[head.end():]}", {view: rows})
+    except AnalysisException as error:
+        raise refusal from error
     return carrying.select(*map(quoted, result.columns), *missing)
 
 

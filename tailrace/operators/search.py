@@ -25,6 +25,8 @@ def match_text(documents: DataFrame, column: str, patterns: Sequence[str]) -> Da
     A pattern with ``%`` or ``_`` must match one whole token. Otherwise its words must be
     consecutive tokens.
     """
+    if not patterns:
+        raise ValueError("matching needs at least one pattern")
     lines = with_pinned(documents, _line=token_line(F.col(column)))
     hits = [F.when(_matches(F.col("_line"), pattern), pattern) for pattern in dict.fromkeys(patterns)]
     return lines.withColumn("pattern", F.explode(F.array(*hits))).where(F.isnotnull("pattern")).drop("_line")
@@ -43,6 +45,8 @@ def search_documents(documents: DataFrame, id_column: str, column: str, terms: S
     Term frequencies are counted inside each row and the corpus statistics are a single row, so no
     token is ever shuffled.
     """
+    if not terms:
+        raise ValueError("a search needs at least one term")
     terms = list(dict.fromkeys(term.lower() for term in terms))
     line = F.col("_line")
     frequencies = {f"_f{number}": _occurrences(line, term) for number, term in enumerate(terms)}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tailrace.functions.keys import KeyPart, KeyPattern
 from tailrace.model import KEY_CELLS
 from tailrace.operators import lookups
-from tailrace.operators.projection import run_sql, sql_step
+from tailrace.operators.projection import run_sql, sql_step, union_sources
 from tailrace.sources.database import Database
 
 log = logging.getLogger(__name__)
@@ -66,6 +66,18 @@ class Select:
         return sql_step(rows, self.sql, self.view)
 
 
+@dataclass(frozen=True)
+class Union:
+    """Several row-by-row ``SELECT`` statements over ``view``, united. Each row keeps its system columns."""
+
+    branches: Sequence[str]
+    view: str = "increment"
+    distinct: bool = False
+
+    def apply(self, rows: DataFrame, context: StepContext) -> DataFrame:
+        return union_sources([sql_step(rows, sql, self.view) for sql in self.branches], self.distinct)
+
+
 @dataclass(frozen=True)
 class Query:
     """Any Spark SQL query over ``view`` and the named tables, run exactly as written."""

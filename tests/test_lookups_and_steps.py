@@ -10,7 +10,17 @@ from tailrace.functions.times import utc
 from tailrace.operators import lookups
 from tailrace.operators.projection import project_output, run_sql, sql_step
 from tailrace.operators.validity import Validity
-from tailrace.plans.steps import CellLookup, Custom, KeyValueLookup, Lookup, Query, Select, UnionLookup, apply_steps
+from tailrace.plans.steps import (
+    CellLookup,
+    Custom,
+    KeyValueLookup,
+    Lookup,
+    Query,
+    Select,
+    Union,
+    UnionLookup,
+    apply_steps,
+)
 from tests.support import NOON, bag, changes, listed, values
 
 
@@ -86,12 +96,33 @@ def test_members_of_a_json_value_fail_one_by_one(spark, rows):
 
 def test_a_select_carries_system_columns_and_a_query_does_not(spark):
     log = changes(spark, [(1, "i", 1, "{a}"), (2, "u", 1, "b")])
-    selected = sql_step(log, "select distinct upper(v) AS big, ums_op_ from t where v = '{a}' -- braces\n;", "t")
+    sql = "-- shout\nselect distinct upper(v) AS big, ums_op_ from t where v = '{a}' -- braces\n;"
+    selected = sql_step(log, sql, "t")
     assert selected.columns == ["big", "ums_op_", "ums_id_", "ums_ts_", "ums_position_"]
     assert listed(selected, "big", "ums_id_") == [("{A}", 1)]
     assert listed(run_sql("WITH u AS (SELECT * FROM t) SELECT k, count(*) FROM u GROUP BY 1", {"t": log})) == [(1, 2)]
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "WITH u AS (SELECT k FROM t) SELECT * FROM u",
+        "SELECT k, count(*) FROM t GROUP BY k",
+        "SELECT k, count(*) FROM t GROUP BY ALL",
+        "SELECT v FROM t ORDER BY 1 LIMIT 1",
+        "SELECT v FROM t UNION SELECT v FROM t",
+    ],
+)
+def test_system_columns_are_not_carried_where_that_would_change_the_meaning(spark, sql):
     with pytest.raises(ValueError, match="must select"):
-        sql_step(log, "WITH u AS (SELECT k FROM t) SELECT * FROM u", "t")
+        sql_step(changes(spark, []), sql, "t")
+
+
+def test_each_branch_of_a_union_keeps_its_system_columns(spark):
+    log = changes(spark, [(1, "i", 1, "a"), (2, "u", 2, "a")])
+    branches = ["SELECT v FROM increment WHERE k = 1", "SELECT v FROM increment"]
+    assert sorted(values(apply_steps(log, [Union(branches)]), "ums_id_")) == [1, 1, 2]
+    assert sorted(values(apply_steps(log, [Union(branches, distinct=True)]), "ums_id_")) == [1, 2]
 
 
 def test_output_lists_rename_and_refuse_unknown_fields(spark):

@@ -12,7 +12,7 @@ from tailrace.storage import commits
 from tailrace.storage.commits import Batch
 from tailrace.storage.staging import Staging
 from tailrace.storage.tables import AppendTable, KeyedTable, PlainTable, StateTable
-from tests.support import TARGET_SCHEMA, bag, changes, crash_before_commit, listed, plan_of, values
+from tests.support import NOON, TARGET_SCHEMA, bag, changes, crash_before_commit, listed, plan_of, values
 
 
 def batch(number: int, writer: str = "stream") -> Batch:
@@ -62,6 +62,13 @@ def test_columns_may_be_added_and_widened_and_folding_changes_nothing(spark, hom
     assert table.has(batch(1)) and table.notes() == {"mark": "second"}
 
 
+def test_times_and_bytes_that_widen_to_text_are_written_as_cells(spark, home):
+    table = AppendTable(spark, home)
+    table.append(literal_rows(spark, "v timestamp", [(NOON,)]))
+    table.append(literal_rows(spark, "v binary", [(b"\xff",)]))
+    assert sorted(values(table.read(), "v")) == ["/w==", "2025-03-01 12:00:00"]
+
+
 def test_partition_values_survive_whatever_they_are(spark, home):
     texts = ["north", "007", "", None, " a/b=c% ", "日本", "x" * 500, "*", "all"]
     table = AppendTable(spark, home, ["v"])
