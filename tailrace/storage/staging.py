@@ -43,6 +43,10 @@ class Staging:
     def __exit__(self, *error: object) -> None:
         self._folder.remove_own_subfolders()
 
+    def new_path(self) -> str:
+        """An unused path, for a table that the caller writes in its own way."""
+        return f"{self._folder.path}/{self._folder.new_subfolder()}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows now, once."""
         return read_files(rows.sparkSession, rows.schema, self._write(rows))
@@ -52,6 +56,6 @@ class Staging:
         return Parts(rows.sparkSession, rows.schema, self._write(rows.withColumn(_PART, part), _PART))
 
     def _write(self, rows: DataFrame, *folders: str) -> str:
-        path = f"{self._folder.path}/{self._folder.new_subfolder()}"
+        path = self.new_path()
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*folders).parquet(path)
         return path
