@@ -136,7 +136,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     def slide(codes: Column) -> Column:
         def step(state: Column, position: Column) -> Column:
             counts, enters, leaves = state["counts"], codes[position], F.get(codes, position - window)
-            change = rise[counts[enters]] - F.coalesce(rise[counts[leaves] - 1], F.lit(0))
+            change = rise[counts[enters]] - F.coalesce(F.get(rise, F.get(counts, leaves) - 1), F.lit(0))
             total = state["total"] + F.when(enters == leaves, 0).otherwise(change)
             moved = F.transform(counts, lambda c, n: c + (n == enters).cast("int") - n.eqNullSafe(leaves).cast("int"))
             lowest = F.when(position >= window, F.least(state["lowest"], total)).otherwise(total)
