@@ -7,15 +7,12 @@ from itertools import takewhile
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tailrace.functions.hashing import string_hash
-
 # How a null column is spelled in storage keys and in document ids.
 NULL_IN_KEY = "N/A"
 NULL_IN_DOCUMENT_ID = "null"
 
 _TRANSFORMS: dict[str, Callable[..., Column]] = {
     "hash": F.hash,
-    "string_hash": string_hash,
     "md5": F.md5,
     "mod": lambda text, divisor: text.try_cast("long") % divisor,
     "abs": lambda text: F.abs(text.try_cast("decimal(20,0)")),
@@ -30,10 +27,10 @@ _TRANSFORMS: dict[str, Callable[..., Column]] = {
 class KeyPart:
     """A column as text, passed through transforms from left to right.
 
-    A transform is a name, or a name with its argument: ``hash`` (Spark's), ``string_hash``
-    (Scala's), ``md5``, ``("mod", n)`` (signed), ``abs``, ``("sub", n)`` (the first n characters, or
-    the last -n), ``reverse``, ``("prefix", text)`` and ``("suffix", text)``. Arithmetic on text that
-    is no number gives the spelling of null, so a key is never null.
+    A transform is a name, or a name with its argument: ``hash`` (Spark's), ``md5``, ``("mod", n)``
+    (signed), ``abs``, ``("sub", n)`` (the first n characters, or the last -n), ``reverse``,
+    ``("prefix", text)`` and ``("suffix", text)``. Arithmetic on text that is no number gives the
+    spelling of null, so a key is never null.
     """
 
     column: str

@@ -1,7 +1,6 @@
 """Session defaults, the shared work folder, and helpers for running several Spark jobs at once."""
 
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -35,18 +34,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Where that is unset, a session on one machine gets a temporary folder, and a cluster gets one in
-    its warehouse, provided that this is not on a local disk.
+    Where that is unset it is a folder in the warehouse, which on a cluster must not be on a local disk.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.startswith("local"):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tailrace-"))
-        return context.getCheckpointDir()
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:"):
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{warehouse.rstrip('/')}/tailrace-work"
 
