@@ -24,7 +24,6 @@ WIRE_TYPES: dict[str, T.DataType] = {
 # What a valid cell looks like. Spark's casts alone would also take ' 1', 'yes', 'NaN' and '1f'.
 _WHOLE = r"^[+-]?\d+\z"
 _FRACTIONAL = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
-_DECIMAL = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?\z"
 _BOOLEAN = r"^(?i:true|false)\z"
 _BASE64 = r"^[A-Za-z0-9+/]++={0,2}\z"
 _CAST_FORMS = {
@@ -32,7 +31,6 @@ _CAST_FORMS = {
     "long": _WHOLE,
     "float": _FRACTIONAL,
     "double": _FRACTIONAL,
-    "decimal": _DECIMAL,
     "boolean": _BOOLEAN,
 }
 
@@ -58,9 +56,19 @@ def parse_cell(text: Column, data_type: T.DataType) -> Column:
         return utc_day(parse_time(text))
     if kind == "binary":
         return F.when(text.rlike(_BASE64) & (F.octet_length(text) % 4 == 0), F.unbase64(text))
+    if kind == "decimal":
+        return F.when(text.rlike(_FRACTIONAL), _decimal(text, data_type))
     return F.when(text.rlike(_CAST_FORMS[kind]), text.try_cast(data_type))
 
 
+def _decimal(number: Column, data_type: T.DecimalType) -> Column:
+    """An exponent that no digits can make up for gives zero or an overflow; a cast would first write it all out."""
+    exponent = F.substring_index(F.lower(number), "e", -1).try_cast("double")
+    is_extreme = (number.contains("e") | number.contains("E")) & (F.abs(exponent) > F.length(number) + 40)
+    is_zero = (exponent < 0) | number.rlike(r"^[+-]?[0.]+[eE]")
+    return F.when(is_extreme, F.when(is_zero, "0")).otherwise(number).try_cast(data_type)
+
+
 def clean_cell(text: Column, data_type: T.DataType) -> Column:
     """Forgive what lenient reading forgives: null markers, and padding around non-text values."""
     return unless_null_marker(text) if isinstance(data_type, T.StringType) else trimmed(text)

@@ -9,10 +9,8 @@ from pyspark.sql import types as T
 from tailrace.functions.cells import format_cell
 from tailrace.functions.columns import quoted
 
-_WIDER = {
-    frozenset({T.IntegerType(), T.LongType()}): T.LongType(),
-    frozenset({T.FloatType(), T.DoubleType()}): T.DoubleType(),
-}
+_WHOLE_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
+_MOST_DIGITS = 38
 
 
 def as_struct(schema: T.StructType | str) -> T.StructType:
@@ -21,15 +19,40 @@ def as_struct(schema: T.StructType | str) -> T.StructType:
 
 
 def merge_fields(fields: Iterable[T.StructField]) -> T.StructType:
-    """One nullable field per name. Conflicting types widen, to text if nothing else holds both."""
+    """One nullable field per name. Numbers widen to numbers, dates to timestamps, and all else to text."""
     merged: dict[str, T.DataType] = {}
     for field in fields:
         known = merged.setdefault(field.name, field.dataType)
         if known.simpleString() != field.dataType.simpleString():
-            merged[field.name] = _WIDER.get(frozenset({known, field.dataType}), T.StringType())
+            merged[field.name] = _wider(known, field.dataType)
     return T.StructType([T.StructField(name, data_type) for name, data_type in merged.items()]).toNullable()
 
 
+def _wider(one: T.DataType, other: T.DataType) -> T.DataType:
+    both = (one, other)
+    if T.NullType() in both:
+        return other if one == T.NullType() else one
+    if {one, other} == {T.DateType(), T.TimestampType()}:
+        return T.TimestampType()
+    if not all(isinstance(kind, T.NumericType) for kind in both):
+        return T.StringType()
+    if all(kind in _WHOLE_DIGITS for kind in both):
+        return max(both, key=_WHOLE_DIGITS.get)
+    if any(isinstance(kind, (T.FloatType, T.DoubleType)) for kind in both):
+        return T.DoubleType()
+    decimals = [T.DecimalType(_WHOLE_DIGITS[kind]) if kind in _WHOLE_DIGITS else kind for kind in both]
+    scale = max(kind.scale for kind in decimals)
+    digits = scale + max(kind.precision - kind.scale for kind in decimals)
+    return T.DecimalType(digits, scale) if digits <= _MOST_DIGITS else T.DoubleType()
+
+
+def holds_exactly(wide: T.DataType, narrow: T.DataType) -> bool:
+    """Whether values stay what they are in a type that :func:`merge_fields` has widened theirs to."""
+    if isinstance(wide, T.DoubleType):
+        return isinstance(narrow, (T.DoubleType, T.FloatType, T.IntegerType, T.ShortType, T.ByteType))
+    return isinstance(narrow, T.StringType) or not isinstance(wide, T.StringType)
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of a schema, by name: cast where they differ, null where they lack."""
     if rows.schema.simpleString() == schema.simpleString():
@@ -43,6 +66,8 @@ def _converted(wanted: T.StructField, current: T.DataType | None) -> Column:
     # A cast would write times in the session's zone and bytes as they are; cells are UTC and base64.
     if isinstance(wanted.dataType, T.StringType) and isinstance(current, (T.TimestampType, T.BinaryType)):
         return format_cell(value, current)
+    if isinstance(wanted.dataType, T.TimestampType) and isinstance(current, T.DateType):
+        return F.timestamp_seconds(F.unix_date(value).cast("long") * 86_400)
     return value.cast(wanted.dataType)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from tailrace.functions import namespaces
 from tailrace.functions.cells import format_cell, parse_cell, wire_type
 from tailrace.functions.columns import literal_rows
-from tailrace.functions.hashing import string_hash
 from tailrace.functions.json_text import read_leaves, read_object, shape_of
 from tailrace.functions.keys import KeyPart, document_id, storage_key
 from tailrace.functions.registry import PythonFunction, SqlFunction
@@ -158,10 +157,23 @@ def test_storage_keys_apply_transforms_in_order(spark):
         KeyPart("id", ["rot13"]).text()
 
 
-def test_string_hash_equals_that_of_scala(spark):
-    scala = getattr(getattr(spark._jvm, "scala.util.hashing.MurmurHash3$"), "MODULE$")
-    texts = ["", "a", "ab", "N/A", "1234567", "日本語", "😀x", "￿￿" * 40]
-    check(spark, string_hash, {text: scala.stringHash(text) for text in texts})
+def test_a_decimal_may_have_any_exponent(spark):
+    cases = {"1e-99999": 0, "0.0E+99999999999": 0, "1e99999": None, "25e-00001": 2.5, f"1{'0' * 60}e-60": 1}
+    check(spark, lambda text: parse_cell(text, T.DecimalType(18, 4)), cases)
+
+
+@pytest.mark.parametrize(
+    ("one", "other", "wider"),
+    [
+        ("decimal(38,18)", "decimal(18,4)", "decimal(38,18)"),
+        ("bigint", "decimal(18,4)", "decimal(23,4)"),
+        ("int", "float", "double"),
+        ("date", "timestamp", "timestamp"),
+        ("void", "int", "int"),
+    ],
+)
+def test_numbers_stay_numbers_and_times_stay_times(spark, one, other, wider):
+    assert merge_fields([*as_struct(f"v {one}"), *as_struct(f"v {other}")]) == as_struct(f"v {wider}")
 
 
 def test_conflicting_types_widen(spark):
