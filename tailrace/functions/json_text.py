@@ -1,5 +1,6 @@
 """Strict reading of JSON objects, in the JVM."""
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -19,6 +20,10 @@ _BARE_FRACTION = (
     r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]++(?![.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
+# Text that no body contains, since it is drawn anew in every process.
+_MARK = secrets.token_hex(8)
+# Everything up to the closing quote of the next member name, or else to the end.
+_TO_NAME_END = r'(?s)\G(?!\z)"?(?:[^"]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"(?!\s*+:))*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+)?'
 
 
 def read_object(text: Column, shape: T.StructType) -> Column:
@@ -26,22 +31,53 @@ def read_object(text: Column, shape: T.StructType) -> Column:
 
     A member of another shape than declared reads as null and leaves its neighbours alone.
 
-    Spark's parsers ignore whatever follows the first value, so the text is parsed inside a frame
-    whose end must be reached. ``from_json`` is the fast way but cannot tell a misshapen member
-    from broken syntax; the few texts that it stumbles over are read again as variants.
+    ``from_json`` is the fast way but cannot tell a misshapen member from broken syntax; the few
+    texts that it stumbles over are read again as variants. Those refuse repeated names, so a
+    well-formed text with both faults keeps what ``from_json`` made of it.
     """
-    framed = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    frame = T.StructType().add("body", T.ArrayType(shape)).add("closed", T.BooleanType())
-    flagged = T.StructType([*frame, T.StructField("misfit", T.StringType())])
-
-    def sole_body(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["body"]) == 1), F.get(parsed["body"], 0))
-
-    tolerant = let(F.try_parse_json(framed).try_cast(frame), sole_body)
-    return let(
-        F.from_json(framed, flagged, _STRICT),
-        lambda parsed: F.when(parsed["misfit"].isNull(), sole_body(parsed)).otherwise(tolerant),
-    )
+    marked = T.StructType([*shape, T.StructField(_MARK, T.BooleanType())])
+
+    def members(parsed: Column) -> Column:
+        fast = _sole_value(parsed).dropFields(f"`{_MARK}`")
+        tolerant = F.coalesce(F.try_parse_json(text).try_cast(shape), fast)
+        return F.when(parsed["misfit"].isNull(), fast).when(_is_object(text), tolerant)
+
+    return let(_parsed_frame(text, marked), members)
+
+
+def read_variant(text: Column) -> Column:
+    """A JSON object of any shape, or null unless the text is one. Read its names with :func:`member_name`.
+
+    If the text repeats a name, all its names are numbered, so that no member is lost.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(_TO_NAME_END), 0)
+    numbered = F.transform(pieces, lambda piece, n: F.when(n > 0, F.concat(F.lit(_MARK), n, piece)).otherwise(piece))
+    return F.when(_is_object(text), F.coalesce(F.try_parse_json(text), F.try_parse_json(F.array_join(numbered, ""))))
+
+
+def member_name(key: Column) -> Column:
+    """The name of a member of what :func:`read_variant` returns."""
+    return F.substring_index(key, _MARK, 1)
+
+
+def _framed(text: Column) -> Column:
+    """Spark's parsers ignore what follows the first value, so a text is read in a frame that it cannot imitate."""
+    return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+
+
+def _parsed_frame(text: Column, marked: T.StructType) -> Column:
+    frame = T.StructType().add(_MARK, T.ArrayType(marked)).add("misfit", T.StringType())
+    return F.from_json(_framed(text), frame, _STRICT)
+
+
+def _sole_value(frame: Column) -> Column:
+    values = frame[_MARK]
+    return F.when((F.size(values) == 2) & F.get(values, 1)[_MARK], F.get(values, 0))
+
+
+def _is_object(text: Column) -> Column:
+    frame = _parsed_frame(text, T.StructType().add(_MARK, T.BooleanType()))
+    return let(frame, lambda parsed: parsed["misfit"].isNull() & _sole_value(parsed).isNotNull())
 
 
 def read_leaves(text: Column, shape: T.StructType) -> Column:

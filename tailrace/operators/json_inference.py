@@ -1,88 +1,80 @@
 """Proposing a schema for plain JSON from every message of a source, not from one sample."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailrace.functions.columns import let, with_pinned
+from tailrace.functions.json_text import member_name, read_variant
 from tailrace.model import BODY
-from tailrace.session import portable
+from tailrace.operators.scaling import spread
 
 PATH_SEPARATOR = "#"
-_COUNTS = pa.schema(
-    [("source", pa.string()), ("path", pa.string()), ("field_type", pa.string()), ("messages", pa.int64())]
-)
+_MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
+# A value, its path, and whether it is a member and not an array's element.
+_NODES = "array<struct<path: string, value: variant, named: boolean>>"
+_FIELDS = "array<struct<path: string, field_type: string>>"
 
 
 def infer_json_fields(messages: DataFrame, by: str = "logical_table", body: str = BODY) -> DataFrame:
-    """Count, per ``by`` value, the messages that show each member path with each type.
+    """Count, per ``by`` value, the readable messages that show each member path with each type.
 
     A path with several rows has conflicting types. Members of objects inside an array continue the
-    array's path. Nesting has no fixed depth, so each task walks its own messages and sends only its
-    counts into the shuffle.
+    array's path. Each message is expanded level by level within its own row, until nothing is left,
+    so only counts are shuffled.
     """
-    partial = messages.select(F.col(by).cast("string"), body).mapInArrow(
-        portable(_count_fields), "source string, path string, field_type string, messages bigint"
-    )
-    return partial.groupBy(F.col("source").alias(by), "path", "field_type").agg(
-        F.sum("messages").alias("messages")
-    )
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = json.JSONDecoder(parse_float=Decimal, parse_constant=_refuse).decode
-    for batch in batches:
-        shapes: Counter = Counter()
-        for source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            try:
-                document = decode(text or "")
-            except (ValueError, ArithmeticError, RecursionError):
-                continue
-            if isinstance(document, dict):
-                shapes[source, frozenset(_typed_paths(document))] += 1
-        counts: Counter = Counter()
-        for (source, pairs), messages in shapes.items():
-            counts.update({(source, *pair): messages for pair in pairs})
-        rows = [dict(zip(_COUNTS.names, (*field, messages))) for field, messages in counts.items()]
-        yield pa.RecordBatch.from_pylist(rows, _COUNTS)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _typed_paths(document: dict) -> Iterator[tuple[str, str]]:
-    pending: list[tuple[str, object]] = [("", document)]
-    while pending:
-        prefix, value = pending.pop()
-        if isinstance(value, list):
-            pending.extend((prefix, element) for element in value)
-        elif isinstance(value, dict):
-            for name, child in value.items():
-                if kind := _type_of(child):
-                    yield prefix + name, kind
-                if isinstance(child, (dict, list)):
-                    pending.append((prefix + name + PATH_SEPARATOR, child))
-
-
-def _type_of(value: object) -> str | None:
-    match value:
-        case str():
-            return "string"
-        case bool():
-            return "boolean"
-        case int():
-            return "long"
-        case Decimal():
-            return "long" if value == value.to_integral_value() else "double"
-        case dict():
-            return "jsonobject"
-        case list():
-            first = next((element for element in value if element is not None), None)
-            if first is not None:
-                return "jsonarray" if isinstance(first, (dict, list)) else f"{_type_of(first)}array"
-    return None
+    parsed = with_pinned(spread(messages.select(by, body), body), _root=read_variant(F.col(body)))
+    root = F.array(F.struct(F.lit(None), "_root", F.lit(False))).cast(_NODES)
+    start = F.struct(root.alias("nodes"), F.array().cast(_FIELDS).alias("fields"))
+    # No message has more levels than opening brackets.
+    levels = F.array_repeat(F.lit(0), F.regexp_count(body, F.lit(r"[{\[]")))
+    fields = F.aggregate(levels, start, lambda state, _: _descend(state))["fields"]
+    shown = parsed.select(by, F.inline(F.array_distinct(fields))).where(F.isnotnull("field_type"))
+    return shown.groupBy(by, "path", "field_type").agg(F.count("*").alias("messages"))
+
+
+def _descend(state: Column) -> Column:
+    def record(nodes: Column) -> Column:
+        members = F.filter(nodes, lambda node: node["named"])
+        fields = F.transform(members, lambda node: F.struct(node["path"], _type_of(node["value"]))).cast(_FIELDS)
+        return F.struct(nodes.alias("nodes"), F.concat(state["fields"], fields).alias("fields"))
+
+    below = F.flatten(F.transform(state["nodes"], _children))
+    return F.when(F.size(state["nodes"]) > 0, let(below, record)).otherwise(state)
+
+
+def _children(node: Column) -> Column:
+    def as_node(member: Column) -> Column:
+        path = F.concat_ws(PATH_SEPARATOR, node["path"], member_name(member["key"]))
+        return F.struct(path, member["value"], F.lit(True))
+
+    members = F.transform(F.map_entries(node["value"].try_cast(_MEMBERS)), as_node)
+    elements = F.transform(node["value"].try_cast(_ELEMENTS), lambda value: F.struct(node["path"], value, F.lit(False)))
+    return F.coalesce(*[nodes.cast(_NODES) for nodes in (members, elements, F.array())])
+
+
+def _type_of(value: Column) -> Column:
+    def of_array(first: Column) -> Column:
+        is_nested = first.try_cast(_MEMBERS).isNotNull() | first.try_cast(_ELEMENTS).isNotNull()
+        return F.concat(F.when(is_nested, "json").otherwise(_scalar_type(first)), F.lit("array"))
+
+    def given(elements: Column) -> Column:
+        first = F.get(F.filter(elements, lambda element: ~F.is_variant_null(element)), 0)
+        return (
+            F.when(elements.isNotNull(), let(first, of_array))
+            .when(value.try_cast(_MEMBERS).isNotNull(), "jsonobject")
+            .otherwise(_scalar_type(value))
+        )
+
+    return let(value.try_cast(_ELEMENTS), given)
+
+
+def _scalar_type(value: Column) -> Column:
+    """Null for JSON's null. A number is ``long`` if its value is whole, however it is written."""
+
+    def named(kind: Column) -> Column:
+        is_whole_double = let(value.try_cast("double"), lambda number: number == F.rint(number))
+        is_whole = (kind == "BIGINT") | kind.endswith(",0)") | ((kind == "DOUBLE") & is_whole_double)
+        number_type = F.when(is_whole, "long").otherwise("double")
+        return F.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind)).when(kind != "VOID", number_type)
+
+    return let(F.schema_of_variant(value), named)

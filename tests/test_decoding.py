@@ -1,6 +1,7 @@
 """Tagging, envelopes and plain JSON. The broken messages here are made up for the tests."""
 
 import json
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -15,7 +16,7 @@ from tailrace.operators.plain_json import Delimited, JsonSchema, Leaf, ObjectArr
 from tailrace.operators.routing import Route, route_messages
 from tailrace.sources.feeds import EnvelopeFeed, JsonFeed, accepted, rejected
 from tailrace.sources.topics import KafkaSource, from_kafka_records
-from tests.support import NAMESPACE, NOON, SYSTEM_FIELDS, TABLE, bag, envelope, listed, messages, values
+from tests.support import NAMESPACE, NOON, SYSTEM_FIELDS, TABLE, bag, envelope, listed, messages, plan_of, values
 
 HEAD = ("1", "2025-03-01 12:00", "i")
 PLAIN = "kafka.test.shop.event"
@@ -244,3 +245,23 @@ def test_kafka_records_and_options(spark):
         "startingOffsets": '{"a": {"0": 5}}',
         "maxOffsetsPerTrigger": "100",
     }
+
+
+def test_a_body_cannot_close_its_frame_but_may_repeat_a_name(spark):
+    forged = ['{"time":"20250301"}],"x":[{"b":2}', '{"time":"20250301"},{"b":2}', '{"time":"20250301"}]}']
+    repeating = ['{"time":"20250301","loan":"x","a":1,"a":2}', '{"a":1,"a":2,"loan":[1],"time":"20250301"}']
+    schema = JsonSchema([Leaf("time", "ums_ts_ timestamp"), Leaf("loan.id", "loan_id bigint")])
+    keyed = [(f"{INCREMENT}.{PLAIN}.*.*.*", body) for body in forged + repeating]
+    decoded = JsonFeed(PLAIN, schema).decode(tag_messages(messages(spark, keyed)), [INCREMENT])
+    assert listed(rejected(decoded), "reason", "content") == [("unreadable", body) for body in forged]
+    assert listed(accepted(decoded), "ums_ts_", "loan_id") == [(utc("2025-03-01"), None)] * 2
+
+
+def test_inference_takes_awkward_bodies_without_python(spark):
+    deep = '{"d":' * 300 + "1e400" + "}" * 300
+    bodies = ['{"\\ud83d":1}', '{"a":1,"a":"b\\":","c":["x",{"a":2.5,"a":true}]}', f'{{"n":{"9" * 300}}}', deep]
+    fields = infer_json_fields(messages(spark, bodies), by="topic")
+    assert not re.search("Python|Arrow", plan_of(fields))
+    found = set(listed(fields, "path", "field_type"))
+    repeated = {("a", "long"), ("a", "string"), ("c", "stringarray"), ("c#a", "double"), ("c#a", "boolean")}
+    assert found >= {*repeated, ("n", "long"), ("#".join("d" * 300), "long")} and len(found) == 307
