@@ -28,7 +28,7 @@ from tailrace.plans.backfill import Backfill, CustomSource, Replay, run_backfill
 from tailrace.plans.checks import DataCheck, run_data_check
 from tailrace.plans.flow import Flow, SideStream
 from tailrace.sinks.custom import CustomSink
-from tailrace.sinks.database import DatabaseAppend, DatabaseSplitUpsert, DatabaseUpsert
+from tailrace.sinks.database import DatabaseAppend, DatabaseDailyUpsert, DatabaseSplitUpsert, DatabaseUpsert
 from tailrace.sinks.stores import Connector, DocumentStore, KeyedStore, SearchIndex, StoreSink, WideColumnStore
 from tailrace.sinks.tables import ParquetFolder, SplitTableUpsert, TableAppend, TableUpsert
 from tailrace.sinks.topics import FileTopics, KafkaTopics, Publish, Topics
@@ -37,7 +37,7 @@ from tailrace.sources.feeds import EnvelopeFeed, JsonFeed, RowFeed
 from tailrace.sources.tables import FileSource, Readable, TableSource
 from tailrace.sources.topics import KafkaSource
 from tailrace.storage.archive import TARGET_FILE_BYTES, Archive
-from tailrace.streaming.flows import run_flows
+from tailrace.streaming.flows import Tolerance, run_flows
 from tailrace.streaming.relays import run_archiver, run_router
 from tailrace.streaming.runner import Stream
 
@@ -58,14 +58,16 @@ class FlowJob:
     tables: Mapping[str, Readable] = field(default_factory=dict)
     functions: Sequence[UserFunction] = ()
     daily: bool = False
-    continue_on_error: bool = False
+    continue_on_error: Tolerance = False
+    retries: int = 0
 
     def run(self, spark: SparkSession) -> None:
         for function in self.functions:
             function.register(spark)
         tables = {name: partial(table.read, spark) for name, table in self.tables.items()}
         records = self.source.stream(spark)
-        run_flows(records, self.flows, self.stream, tables, self.daily, self.continue_on_error).awaitTermination()
+        query = run_flows(records, self.flows, self.stream, tables, self.daily, self.continue_on_error, self.retries)
+        query.awaitTermination()
 
 
 @dataclass(frozen=True)
@@ -145,8 +147,9 @@ _DECLARABLE: dict[str, Callable[..., Any]] = {
         (plain_json.ValueArray, plain_json.ObjectArray),
         (steps.Select, steps.Query, steps.Lookup, steps.DatabaseLookup, steps.KeyValueLookup, steps.CellLookup),
         (steps.Union, steps.UnionLookup, steps.Custom, SqlFunction, PythonFunction, JavaFunction),
+        (steps.PairBeforeAfter, steps.UnpairedUpdates),
         (ParquetFolder, TableAppend, TableUpsert, SplitTableUpsert),
-        (DatabaseAppend, DatabaseUpsert, DatabaseSplitUpsert),
+        (DatabaseAppend, DatabaseUpsert, DatabaseDailyUpsert, DatabaseSplitUpsert),
         (Publish, FileTopics, KafkaTopics, Connector, CustomSink),
         (StoreSink, SearchIndex, DocumentStore, WideColumnStore, KeyedStore),
     )

@@ -1,5 +1,7 @@
 """Names that the change format fixes: system columns, ops and protocols."""
 
+from enum import IntEnum
+
 # System columns of a change row.
 VERSION = "ums_id_"
 EVENT_TIME = "ums_ts_"
@@ -43,9 +45,18 @@ MESSAGE_SCHEMA = (
     "msg_key string, msg_value string, arrived_at timestamp"
 )
 
-# Bookkeeping that travels beside the business columns and never reaches a target.
+# Bookkeeping that travels beside the business columns and that no target shows.
 POSITION = "ums_position_"  # struct that sorts in log order; it settles ties between equal versions
 SOURCE = "ums_source_"  # struct of protocol, namespace, day of arrival and the key fields that the message lacks
 REJECT = "ums_reject_"  # struct of reason, field, message key and raw content; null on usable rows
 KEY_CELLS = "ums_key_cells_"  # struct of the key fields as they were written
 BOOKKEEPING = (POSITION, SOURCE, REJECT, KEY_CELLS)
+ORIGIN = "ums_origin_"  # in keyed tables: what wrote the row
+
+
+class Origin(IntEnum):
+    """What can write a row of a keyed table, in the order in which they win equal versions."""
+
+    SEED = 0
+    STREAM = 1
+    JOB = 2

@@ -51,9 +51,10 @@ def time_slice(changes: DataFrame, window: TimeRange) -> DataFrame:
     return changes.where(window.contains(F.col(EVENT_TIME)))
 
 
-def compact_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def compact_changes(changes: DataFrame, keys: Sequence[str], keep_position: bool = False) -> DataFrame:
     """The newest change per key. Deletes stay; before-images and rows without a key go."""
-    return _best_change(changes, keys, [F.bitwise_not(VERSION)])
+    newest = _best_change(changes, keys, [F.bitwise_not(VERSION)])
+    return newest if keep_position else newest.drop(POSITION)
 
 
 def latest_by_event_time(changes: DataFrame, keys: Sequence[str], window: TimeRange) -> DataFrame:
@@ -62,7 +63,8 @@ def latest_by_event_time(changes: DataFrame, keys: Sequence[str], window: TimeRa
     The end of the range covers the whole of its second.
     """
     in_range = time_slice(changes, window.through_last_second())
-    return _best_change(in_range, keys, [F.bitwise_not(F.unix_micros(EVENT_TIME)), F.bitwise_not(VERSION)])
+    ranks = [F.bitwise_not(F.unix_micros(EVENT_TIME)), F.bitwise_not(VERSION)]
+    return _best_change(in_range, keys, ranks).drop(POSITION)
 
 
 def _best_change(changes: DataFrame, keys: Sequence[str], ranks: list[Column]) -> DataFrame:
@@ -71,7 +73,7 @@ def _best_change(changes: DataFrame, keys: Sequence[str], ranks: list[Column]) -
         raise ValueError("reducing changes needs at least one key column")
     require_columns(changes, (*keys, *CHANGE_COLUMNS), "reducing changes")
     usable = changes.where(~has_op(BEFORE) & has_key(keys))
-    return first_per_key(usable, keys, ranks + _log_order(changes)).drop(POSITION)
+    return first_per_key(usable, keys, ranks + _log_order(changes))
 
 
 def _log_order(changes: DataFrame) -> list[str]:
@@ -130,12 +132,8 @@ def overlay(layers: Sequence[DataFrame], keys: Sequence[str], fixed: Sequence[st
     """
     separate = {VERSION: F.max(VERSION), **{name: F.min_by(quoted(name), "_layer") for name in fixed}}
     order = [F.bitwise_not(VERSION), "_layer"]
-    return first_per_key(stack_layers(layers), keys, order, aggregates=separate).drop("_layer")
-
-
-def stack_layers(layers: Sequence[DataFrame]) -> DataFrame:
-    """The union of tables by column name, with each row's table numbered in ``_layer``."""
-    return union_sources([layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)], fill=True)
+    stacked = union_sources([layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)], fill=True)
+    return first_per_key(stacked, keys, order, aggregates=separate).drop("_layer")
 
 
 def apply_changes(
@@ -167,6 +165,13 @@ def pair_before_after(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return paired.where(~is_update | F.isnotnull("_before")).withColumns(old).drop("_before")
 
 
+def unpaired_updates(changes: DataFrame) -> DataFrame:
+    """The updates that :func:`pair_before_after` drops, because no before-image has their version."""
+    images = changes.where(has_op(BEFORE)).select(F.col(VERSION).alias("_version")).distinct()
+    updates = changes.where(has_op(UPDATE))
+    return skew_safe_join(updates, images, [F.col(VERSION)], ["_version"], "left_anti", unique=True)
+
+
 def distinct_updates(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per version that has both an update and a before-image, as structs ``after`` and ``before``.
 

@@ -20,6 +20,7 @@ MAX_HOT_KEYS = 500
 # Spark gives a task at least 4 MiB of files, which can be seconds of parsing.
 _SPREAD_BELOW_BYTES = 16 * 1024 * 1024
 _SPREAD_BYTES_PER_TASK = 256 * 1024
+_UNKNOWN_BYTES = 2**55
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,6 +28,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the inputs of some rows, as far as it is known. Unlike an estimate, joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

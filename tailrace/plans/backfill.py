@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.columns import require_columns
 from tailrace.functions.times import TimeRange, from_micros
-from tailrace.model import CHANGE_COLUMNS, CHANGE_PROTOCOLS
+from tailrace.model import CHANGE_COLUMNS, CHANGE_PROTOCOLS, ERROR_REPORT
 from tailrace.operators.changes import snapshot, time_slice
 from tailrace.operators.envelopes import DecimalTypes
 from tailrace.operators.monitoring import with_failures
@@ -39,18 +39,16 @@ class Replay:
         if not self.protocols or not set(self.protocols) <= set(CHANGE_PROTOCOLS):
             raise ValueError(f"a replay selects one or both of the protocols {CHANGE_PROTOCOLS}, not {self.protocols}")
 
-    def decode(self, spark: SparkSession, window: TimeRange, staging: Staging | None = None) -> DataFrame:
+    def decode(self, spark: SparkSession, window: TimeRange) -> DataFrame:
         """The decoded rows, rejects included, of the messages that touch a range.
 
-        Files outside the range are not opened, and messages outside it are not parsed.
+        Other versions, protocols and days are not opened, and messages outside the range are not parsed.
         """
-        archive = Archive(spark, self.archive)
-        messages = archive.read(archive.files_to_replay(self.feed.namespace, self.protocols, window))
-        touching = messages.where(window.overlaps(F.col("min_ts"), F.col("max_ts")))
-        return self.feed.decode(touching, self.protocols, staging)
+        touching = Archive(spark, self.archive).replay(self.feed.namespace, self.protocols, window)
+        return self.feed.decode(touching, self.protocols)
 
     def load(self, spark: SparkSession, window: TimeRange, home: str, staging: Staging) -> DataFrame:
-        decoded = staging.keep(self.decode(spark, window, staging))
+        decoded = staging.keep(self.decode(spark, window))
         AppendTable(spark, f"{home}/quarantine").append(rejected(decoded))
         return time_slice(accepted(decoded), window)
 
@@ -88,7 +86,7 @@ def run_backfill(spark: SparkSession, job: Backfill, home: str, tables: Mapping[
     with Staging(spark, home) as staging:
         loaded = job.source.load(spark, job.window, home, staging)
         rows = snapshot(loaded, job.snapshot_keys) if job.snapshot_keys else loaded
-        rows = apply_steps(rows, job.steps, tables, entry=loaded)
+        rows = apply_steps(rows, job.steps, tables, entry=loaded, staging=staging)
         Delivery(spark, job.sink, home)(project_output(rows, job.output, keep_uid=not job.sink.keys))
 
 
@@ -103,6 +101,13 @@ def failed_ranges(rules: DataFrame, reports: DataFrame) -> dict[Rule, TimeRange]
     return {rule: window for rule, window in ranges.items() if rule.reads_envelopes and rule.protocols}
 
 
+def reported_range(reports: DataFrame, flow_id: int) -> TimeRange | None:
+    """The event-time range of all errors of a flow in its stream's own reports; None if there are none."""
+    errors = reports.where((F.col("protocol") == ERROR_REPORT) & (F.col("flow_id") == flow_id))
+    start, end = errors.agg(F.unix_micros(F.min("error_min_ts")), F.unix_micros(F.max("error_max_ts"))).first()
+    return None if start is None else TimeRange(from_micros(start), from_micros(end))
+
+
 def replay_ranges(
     spark: SparkSession,
     archive: str,
@@ -122,7 +127,7 @@ def replay_ranges(
         hull = TimeRange(min(ranges[rule].start for rule in rules), max(ranges[rule].end for rule in rules))
         written = {}
         with Staging(spark, output) as staging:
-            decoded = staging.keep(replay.decode(spark, hull, staging))
+            decoded = staging.keep(replay.decode(spark, hull))
             for rule in rules:
                 rows = time_slice(with_namespace(decoded, rule.protocols), ranges[rule])
                 written[rule.flow_id] = saved(rows, f"{output}/{rule.flow_id}")

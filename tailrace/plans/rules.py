@@ -1,6 +1,6 @@
 """Flows, archive globs and routes that are configured as rows of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, Row
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tailrace.functions.namespaces import segment_of, table_of
 from tailrace.model import CHANGE_PROTOCOLS, INCREMENT, INITIAL, PLAIN_JSON_SYSTEM
 from tailrace.operators.envelopes import DecimalTypes
+from tailrace.operators.plain_json import JsonSchema
 from tailrace.operators.routing import Route
 from tailrace.operators.scaling import collect_bounded
 from tailrace.plans.flow import Flow
 from tailrace.plans.steps import KeysAsWritten
 from tailrace.sinks.tables import TableAppend, TableUpsert
-from tailrace.sources.feeds import EnvelopeFeed
+from tailrace.sources.feeds import EnvelopeFeed, JsonFeed
 
 MAX_RULES = 10_000
 
@@ -71,21 +72,30 @@ def read_rules(rules: DataFrame, stream_kind: str) -> list[Rule]:
     return sorted(map(Rule.from_row, rows), key=lambda rule: rule.flow_id)
 
 
-def flows_from_rules(rules: Sequence[Rule], targets: str, decimals: DecimalTypes | None = None) -> list[Flow]:
-    """A flow for each rule whose source carries envelopes, into its own table under ``targets``.
+def flows_from_rules(
+    rules: Sequence[Rule],
+    targets: str,
+    decimals: DecimalTypes | None = None,
+    json_schemas: Mapping[str, JsonSchema] | None = None,
+) -> list[Flow]:
+    """A flow for each rule that names a source table, into its own table under ``targets``.
 
-    Flows of one table share a feed, so its messages are decoded once. Their fields are whatever
-    the messages declare.
+    Flows of one table share a feed, so its messages are decoded once. Envelopes give whatever
+    fields they declare. Plain JSON is read by its table's entry in ``json_schemas``; a flow without
+    one fails as misconfigured, and is reported like any other that fails.
     """
-    usable = [rule for rule in rules if rule.reads_envelopes]
     flows = []
-    for rule in usable:
-        key_fields = sorted({name for other in usable if other.table == rule.table for name in other.keys})
+    for rule in (rule for rule in rules if rule.table is not None):
+        if rule.reads_envelopes:
+            key_fields = sorted({name for other in rules if other.table == rule.table for name in other.keys})
+            feed = EnvelopeFeed(rule.table, decimals=(decimals or {}).get(rule.table, {}), key_fields=key_fields)
+        else:
+            feed = JsonFeed(rule.table, (json_schemas or {}).get(rule.table))
         path, keyed = f"{targets}/{rule.flow_id}", KeysAsWritten(rule.keys)
         flows.append(
             Flow(
                 rule.flow_id,
-                EnvelopeFeed(rule.table, decimals=(decimals or {}).get(rule.table, {}), key_fields=key_fields),
+                feed,
                 TableAppend(path) if rule.insert_only else TableUpsert(path, keyed.columns),
                 steps=() if rule.insert_only else (keyed,),
                 protocols=rule.protocols,

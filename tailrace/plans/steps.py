@@ -12,11 +12,16 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailrace.functions.cells import format_cell
+from tailrace.functions.columns import quoted, require_columns
 from tailrace.functions.keys import KeyPart, KeyPattern
-from tailrace.model import KEY_CELLS
+from tailrace.model import KEY_CELLS, POSITION, UID
 from tailrace.operators import lookups
+from tailrace.operators.changes import pair_before_after, unpaired_updates
 from tailrace.operators.projection import run_sql, sql_step, union_sources
+from tailrace.operators.scaling import first_per_key
 from tailrace.sources.database import Database
+from tailrace.storage.staging import Staging
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +30,11 @@ On = Sequence[str] | Mapping[str, str]
 
 @dataclass(frozen=True)
 class StepContext:
-    """What a step can see besides its rows: the named tables, and the rows that entered the chain."""
+    """What a step has besides its rows: the named tables, the rows that entered the chain, and scratch space."""
 
     tables: Mapping[str, DataFrame]
     entry: DataFrame
+    staging: Staging | None = None
 
     def table(self, name_or_query: str) -> DataFrame:
         """A named table, or the result of a query over the named tables."""
@@ -68,14 +74,42 @@ class Select:
 
 @dataclass(frozen=True)
 class Union:
-    """Several row-by-row ``SELECT`` statements over ``view``, united. Each row keeps its system columns."""
+    """Several row-by-row ``SELECT`` statements over ``view``, united. Each row keeps its system columns.
+
+    ``others`` adds statements over named tables. With ``distinct``, rows that differ only in their
+    identity or their place in the log count as one, and the first in the log stays.
+    """
 
     branches: Sequence[str]
     view: str = "increment"
     distinct: bool = False
+    others: Mapping[str, str] = field(default_factory=dict)
+
+    def apply(self, rows: DataFrame, context: StepContext) -> DataFrame:
+        own = [sql_step(rows, sql, self.view) for sql in self.branches]
+        united = union_sources(own + [sql_step(context.table(name), sql, name) for name, sql in self.others.items()])
+        delivery = [name for name in (POSITION, UID) if name in united.columns]
+        if self.distinct and delivery:
+            return first_per_key(united, [name for name in united.columns if name not in delivery], delivery)
+        return united.distinct() if self.distinct else united
+
+
+@dataclass(frozen=True)
+class PairBeforeAfter:
+    """See :func:`tailrace.operators.changes.pair_before_after`. Only changes of one batch are paired."""
+
+    columns: Sequence[str]
+
+    def apply(self, rows: DataFrame, context: StepContext) -> DataFrame:
+        return pair_before_after(rows, self.columns)
+
+
+@dataclass(frozen=True)
+class UnpairedUpdates:
+    """Keep just the updates that :class:`PairBeforeAfter` would drop, for a flow that reports them."""
 
     def apply(self, rows: DataFrame, context: StepContext) -> DataFrame:
-        return union_sources([sql_step(rows, sql, self.view) for sql in self.branches], self.distinct)
+        return unpaired_updates(rows)
 
 
 @dataclass(frozen=True)
@@ -123,7 +157,7 @@ class DatabaseLookup:
     how: str = "left"
 
     def apply(self, rows: DataFrame, context: StepContext) -> DataFrame:
-        fetched = self.database.fetch(self.query, rows, self.on)
+        fetched = self.database.fetch(self.query, rows, self.on, context.staging)
         return lookups.lookup(rows, fetched, self.on, self.select, self.how, context.probe(_row_columns(self.on)))
 
 
@@ -179,7 +213,7 @@ class Custom:
 
 @dataclass(frozen=True)
 class KeysAsWritten:
-    """Expose the text of an envelope feed's key cells, so that keys stay the same when their types change."""
+    """Expose keys as text, that of an envelope's cells as written, so that they stay when their types change."""
 
     fields: Sequence[str]
 
@@ -190,7 +224,12 @@ class KeysAsWritten:
     def apply(self, rows: DataFrame, context: StepContext) -> DataFrame:
         if not self.fields:
             raise ValueError("a keyed flow needs table keys")
-        return rows.withColumns({column: F.col(KEY_CELLS)[name] for column, name in zip(self.columns, self.fields)})
+        if KEY_CELLS in rows.columns:
+            texts = [F.col(KEY_CELLS)[name] for name in self.fields]
+        else:
+            require_columns(rows, self.fields, "a keyed flow")
+            texts = [format_cell(F.col(quoted(name)), rows.schema[name].dataType) for name in self.fields]
+        return rows.withColumns(dict(zip(self.columns, texts)))
 
 
 def only_adds_columns(step: Step) -> bool:
@@ -206,12 +245,13 @@ def apply_steps(
     tables: Mapping[str, DataFrame] | None = None,
     preview_rows: int = 0,
     entry: DataFrame | None = None,
+    staging: Staging | None = None,
 ) -> DataFrame:
     """Apply steps in order. With ``preview_rows``, log that many rows after each of them.
 
     ``entry`` is what the rows were derived from, if that is cheaper to sample for hot keys.
     """
-    context = StepContext(tables or {}, rows if entry is None else entry)
+    context = StepContext(tables or {}, rows if entry is None else entry, staging)
     for number, step in enumerate(steps, 1):
         rows = step.apply(rows, context)
         if preview_rows:

@@ -12,6 +12,7 @@ from tailrace.streaming.feedback import REPORT_SCHEMA
 MAX_BATCH_BYTES = 256 * 1024**3
 
 ACCOUNTS = "mysql.east.bank.account"
+QUOTAS = "mysql.east.bank.quota"
 PAYMENTS = "oracle.west.pay.payment"
 LOANS = "kafka.hub.lending.loan"
 VISITORS = "kafka.hub.signups.visitor"
@@ -68,13 +69,9 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream(spark: SparkSession, data_dir: str, table: str, any_order: bool = False) -> DataFrame:
-    """A table as a stream.
-
-    A micro-batch takes all files that have arrived, because files need not be in log order. A job
-    whose result is the same in ``any_order`` works off a large backlog in bounded steps instead.
-    """
-    return stream_files(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], MAX_BATCH_BYTES if any_order else None)
+def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as a stream that works off a large backlog in bounded steps. Its files may come in any order."""
+    return stream_files(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], MAX_BATCH_BYTES)
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ def stream_archive(spark: SparkSession, data_dir: str, home: str | None = None)
     """Back up the messages that the archive rules match, setting aside those without usable event times."""
     home = home or work_folder(spark, "archiver")
     globs = [rule.source_namespace for rule in read_rules(read(spark, data_dir, "flow_rules"), "archive")]
-    run_archiver(stream(spark, data_dir, "topic_messages", any_order=True), globs, f"{home}/archive", Stream(home))
-    levels = [level.alias(name) for name, level in folder_columns().items() if name != "arrival_day"]
+    run_archiver(stream(spark, data_dir, "topic_messages"), globs, f"{home}/archive", Stream(home))
+    levels = [level.alias(name) for name, level in folder_columns().items()]
     return Archive(spark, f"{home}/archive").read().select(*MESSAGE_ID, *levels, "min_ts", "max_ts", BODY)
 
 
@@ -42,7 +42,7 @@ def stream_router(spark: SparkSession, data_dir: str, home: str | None = None) -
     """Copy messages to the topics that the router rules name, and describe each copy."""
     home = home or work_folder(spark, "router")
     rules, topics = read_rules(read(spark, data_dir, "flow_rules"), "router"), FileTopics(f"{home}/topics")
-    messages = stream(spark, data_dir, "topic_messages", any_order=True)
+    messages = stream(spark, data_dir, "topic_messages")
     run_router(messages, [rule.route() for rule in rules], topics, Stream(home))
 
     copies = topics.table(spark).read(f"{RECORD_SCHEMA}, route_id bigint, origin struct<{MESSAGE_ID_FIELDS}>")

@@ -15,7 +15,7 @@ from tailrace.operators.lookups import lookup
 from tailrace.operators.ordering import hot_group_chunks, with_neighbours
 from tailrace.operators.scaling import first_per_key
 from tailrace.operators.validity import Validity
-from tailrace.plans.steps import Custom, KeyValueLookup, Lookup, Select, Step, apply_steps
+from tailrace.plans.steps import Custom, KeyValueLookup, Lookup, Select, Step, Union, apply_steps
 from tailrace.queries.lender import ACCOUNT_KEY, TIER_KEY, read
 from tailrace.queries.user_functions import mask_text, show_text
 
@@ -24,6 +24,14 @@ BOOKING_SIDE_STEP = """
     FROM account
     WHERE status IN ('open', 'overdue') AND balance IS NOT NULL
 """
+WARNING_SIGNS_STEP = Union(
+    [
+        "SELECT account_id, status AS flag FROM increment WHERE status = 'frozen'",
+        "SELECT account_id, status AS flag FROM increment WHERE balance < 0",
+    ],
+    others={"reviews": "SELECT account_id, verdict AS flag FROM reviews WHERE verdict = 'block'"},
+    distinct=True,
+)
 SALTED_ACCOUNT_KEY = (
     KeyPart("account_id", ["md5", ("sub", 4)]),
     "_",
@@ -83,14 +91,8 @@ def chained_flow_steps(
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of warning signs, without duplicates: frozen accounts, overdrafts and blocking reviews."""
     changes, reviews = read(spark, data_dir, "account_changes"), read(spark, data_dir, "risk_reviews")
-    branches = [
-        (changes, "SELECT account_id, status AS flag FROM feed WHERE status = 'frozen'"),
-        (changes, "SELECT account_id, status AS flag FROM feed WHERE balance < 0"),
-        (reviews, "SELECT account_id, verdict AS flag FROM feed WHERE verdict = 'block'"),
-    ]
-    columns = [*CHANGE_COLUMNS, "account_id", "flag"]
-    flagged = [projection.sql_step(rows, sql, "feed").select(columns) for rows, sql in branches]
-    return projection.union_sources(flagged, distinct=True)
+    flagged = apply_steps(changes, [WARNING_SIGNS_STEP], {"reviews": reviews})
+    return flagged.select(*CHANGE_COLUMNS, "account_id", "flag")
 
 
 def assign_row_keys(spark: SparkSession, data_dir: str, pattern: KeyPattern = SALTED_ACCOUNT_KEY) -> DataFrame:

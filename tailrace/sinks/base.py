@@ -1,7 +1,8 @@
 """What all sinks share: the interface, and the preparation of rows for keyed ones."""
 
 from collections.abc import Callable, Sequence
-from typing import Protocol
+from datetime import date
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ Writer = Callable[[DataFrame, Batch | None], None]
 
 
 class Sink(Protocol):
-    """A destination. One with ``keys`` gets the newest change per key; one without gets every row."""
+    """A destination. One with ``keys`` gets the newest change per key; one without gets every row.
+
+    Rows come with their log position only if the sink has a true ``takes_position``.
+    """
 
     keys: Sequence[str]
 
@@ -25,6 +29,14 @@ class Sink(Protocol):
         """A function that writes one batch. A job passes None for the batch."""
 
 
+@runtime_checkable
+class Rewindable(Protocol):
+    """A sink that its own flow reads, and that must therefore forget a day before that is run again."""
+
+    def rewind(self, spark: SparkSession, day: date) -> None:
+        """Take back what the batches of this day and of later ones have written."""
+
+
 class Delivery:
     """Hands rows to a sink. For a keyed sink it compacts them and quarantines those without a key."""
 
@@ -32,6 +44,7 @@ class Delivery:
         self.keys = tuple(sink.keys)
         self.null_keys = AppendTable(spark, f"{home}/null_keys")
         self._write = sink.open(spark)
+        self._with_position = getattr(sink, "takes_position", False)
 
     def __call__(
         self,
@@ -49,7 +62,7 @@ class Delivery:
         concurrently(
             rows.sparkSession,
             [
-                lambda: self._write(finish(compact_changes(rows, self.keys)), batch),
+                lambda: self._write(finish(compact_changes(rows, self.keys, self._with_position)), batch),
                 lambda: self.null_keys.append(keyless, batch),
             ],
         )

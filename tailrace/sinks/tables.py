@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.columns import require_columns
 from tailrace.functions.schemas import conform
-from tailrace.model import ACTIVE, DELETE, EVENT_TIME, OP, UID, VERSION
-from tailrace.operators.changes import fresh_changes, has_op, mark_active
+from tailrace.model import ACTIVE, DELETE, EVENT_TIME, OP, POSITION, UID, VERSION
+from tailrace.operators.changes import has_op, mark_active
 from tailrace.operators.documents import delete_where, update_where
 from tailrace.sinks.base import Writer
 from tailrace.storage.commits import Batch
 from tailrace.storage.folders import Folder, write_files
+from tailrace.storage.keyed import MIN_BUCKETS, KeyedTable, PlainTable
 from tailrace.storage.staging import Staging
-from tailrace.storage.tables import AppendTable, KeyedTable, PlainTable
+from tailrace.storage.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +64,11 @@ class TableUpsert:
     path: str
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
+    min_buckets: int = MIN_BUCKETS
+    takes_position = True
 
     def table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, self.path, self.keys, self.partition_by)
+        return KeyedTable(spark, self.path, self.keys, self.partition_by, self.min_buckets)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         return self.table(spark).read(schema)
@@ -85,6 +88,7 @@ class SplitTableUpsert:
 
     path: str
     keys: Sequence[str]
+    takes_position = True
 
     def data(self, spark: SparkSession) -> PlainTable:
         return PlainTable(spark, f"{self.path}/rows", self.keys)
@@ -98,9 +102,9 @@ class SplitTableUpsert:
         def write(newest: DataFrame, batch: Batch | None) -> None:
             if ledger.has(batch):
                 return
-            tracked = [name for name in (VERSION, EVENT_TIME, UID) if name in newest.columns]
+            tracked = [name for name in (VERSION, EVENT_TIME, UID, POSITION) if name in newest.columns]
             with Staging(spark, self.path) as staging:
-                fresh = staging.keep(fresh_changes(newest, ledger.read(), self.keys) if ledger.exists() else newest)
+                fresh = staging.keep(ledger.winners(newest, batch))
                 rows = fresh.withColumn("_deleted", has_op(DELETE)).drop(*tracked, OP, "_is_new")
                 data.put(rows, batch, removed="_deleted")
                 ledger.merge(mark_active(fresh).select(*self.keys, *tracked, ACTIVE), batch)

@@ -13,12 +13,11 @@ from pyspark.sql import types as T
 
 from tailrace.functions.schemas import as_struct
 from tailrace.functions.times import day_number
-from tailrace.model import ARRIVAL, BODY, EVENT_TIME, INCREMENT, KEY_CELLS, OP, POSITION, REJECT, SOURCE, UID, VERSION
+from tailrace.model import ARRIVAL, EVENT_TIME, INCREMENT, KEY_CELLS, OP, POSITION, REJECT, SOURCE, UID, VERSION
 from tailrace.operators import envelopes
 from tailrace.operators.changes import in_log_order
 from tailrace.operators.messages import log_position, rejection, select_protocols, select_table
 from tailrace.operators.plain_json import JsonSchema, decode_json
-from tailrace.storage.staging import Staging
 
 _CHANGE_FIELDS = {VERSION: T.LongType(), EVENT_TIME: T.TimestampType(), OP: T.StringType()}
 _NO_REJECT = f"CAST(NULL AS struct<reason: string, bad_field: string, msg_key: string, content: string>) AS {REJECT}"
@@ -49,10 +48,8 @@ class EnvelopeFeed:
     key_fields: Sequence[str] = ()
     reads_messages = True
 
-    def decode(self, tagged: DataFrame, protocols: Sequence[str], staging: Staging | None = None) -> DataFrame:
+    def decode(self, tagged: DataFrame, protocols: Sequence[str]) -> DataFrame:
         opened = envelopes.open_envelopes(select_table(select_protocols(tagged, protocols), self.namespace))
-        if self.schema is None and staging:
-            opened = staging.keep(opened.withColumn(BODY, F.expr(f"if(readable, NULL, {BODY})")))
         schema = self._output(envelopes.declared_schema(opened) if self.schema is None else as_struct(self.schema))
 
         keys = list(self.key_fields)
@@ -79,10 +76,12 @@ class JsonFeed:
     """The plain JSON messages of one logical table, read by a declared schema. Only increments count."""
 
     namespace: str
-    schema: JsonSchema
+    schema: JsonSchema | None
     reads_messages = True
 
-    def decode(self, tagged: DataFrame, protocols: Sequence[str], staging: Staging | None = None) -> DataFrame:
+    def decode(self, tagged: DataFrame, protocols: Sequence[str]) -> DataFrame:
+        if self.schema is None:
+            raise ValueError(f"no JSON schema is declared for {self.namespace}")
         messages = select_table(select_protocols(tagged, {INCREMENT} & set(protocols)), self.namespace)
         return decode_json(messages, self.schema, [_source(F.col("protocol"), F.col("namespace"))])
 
@@ -106,7 +105,7 @@ class RowFeed:
         rows = records.where(F.isnotnull(self.stream)).select(f"{self.stream}.*") if self.stream else records
         return rows.where(self.where)
 
-    def decode(self, selected: DataFrame, protocols: Sequence[str], staging: Staging | None = None) -> DataFrame:
+    def decode(self, selected: DataFrame, protocols: Sequence[str]) -> DataFrame:
         bookkeeping = [_source(F.lit(INCREMENT), F.lit(self.namespace)), F.expr(_NO_REJECT)]
         return in_log_order(selected, self.order).select("*", *bookkeeping).drop(ARRIVAL)
 

@@ -1,20 +1,21 @@
 """The archive of raw messages, from which any time range can be processed again.
 
-Each append writes one tree of folders::
+Messages lie under one partitioned root::
 
-    messages/<id>/db=/table_name=/version=/db_shard=/table_shard=/protocol=/verdict=/arrival_day=
+    data/_write=/arrival_day=/db=/table_name=/version=/db_shard=/table_shard=/protocol=/verdict=
 
-and then one manifest row per file, with its event-time range. Only the manifest makes files part
-of the archive, so appends and compactions happen wholly or not at all, and a replay picks its
-files without listing or opening the others.
+A commit marker says which days of which writes belong to the archive, so appends and compactions
+happen wholly or not at all. Each write also has a manifest with the event-time range of its files.
+A replay lists only its table's folders on the days that can hold its range, prunes them by partition
+filters, and skips row groups by their event times.
 """
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tailrace.functions.namespaces import carries_plain_json, database_of, logical_table, segment, segment_of, table_of
 from tailrace.functions.schemas import as_struct, conform
@@ -23,23 +24,25 @@ from tailrace.model import ARRIVAL, CHANGE_PROTOCOLS, MESSAGE_ID, MESSAGE_SCHEMA
 from tailrace.operators.lookups import lookup
 from tailrace.operators.messages import select_globs, select_protocols, tag_messages, with_event_span
 from tailrace.operators.scaling import is_small
-from tailrace.storage.commits import Batch
-from tailrace.storage.folders import EXACT_PREFIX, read_files, write_files
-from tailrace.storage.tables import AppendTable
+from tailrace.storage.commits import Batch, Part, write_of
+from tailrace.storage.folders import EXACT_PREFIX, folder_label, read_files, with_exact_values
+from tailrace.storage.tables import GrowingTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _MESSAGES = f"{MESSAGE_SCHEMA}, namespace string, min_ts timestamp, max_ts timestamp"
+_TAGGED = f"{_MESSAGES}, protocol string"
+_STORED = f"{_MESSAGES}, {EXACT_PREFIX}protocol string"
 _MANIFEST = (
     "path string, namespace string, protocol string, verdict string, arrival_day date, "
-    "bytes bigint, messages bigint, min_ts timestamp, max_ts timestamp, retired boolean"
+    "bytes bigint, messages bigint, min_ts timestamp, max_ts timestamp"
 )
 _FOLDER = ["namespace", "protocol", "verdict", "arrival_day"]
 _VARIANTS = ("version", "db_shard", "table_shard")
 
 
 def folder_columns() -> dict[str, Column]:
-    """The folder levels of an archived message. One without usable event times is ``wrong``."""
+    """The folder levels of an archived message below its day. One without usable event times is ``wrong``."""
     namespace = F.col("namespace")
     return {
         "db": database_of(namespace),
@@ -47,7 +50,6 @@ def folder_columns() -> dict[str, Column]:
         **{name: segment(namespace, name) for name in _VARIANTS},
         "protocol": F.col("protocol"),
         "verdict": F.expr("if(min_ts IS NULL, 'wrong', 'right')"),
-        "arrival_day": utc_day(ARRIVAL),
     }
 
 
@@ -56,106 +58,108 @@ def archivable(messages: DataFrame, globs: Sequence[str] = ("*",)) -> DataFrame:
     return with_event_span(select_globs(select_protocols(tag_messages(messages), CHANGE_PROTOCOLS), globs))
 
 
-class Archive:
+class Archive(GrowingTable):
     """The archive under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._manifest = AppendTable(spark, f"{self.root}/manifest")
+    _slot_level = "arrival_day"
 
     def append(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Store what :func:`archivable` returns, unless this batch is stored already."""
-        if self._manifest.has(batch):
-            return
-        rows = conform(messages, as_struct(f"{_MESSAGES}, protocol string")).withColumn("_day", utc_day(ARRIVAL))
-        if is_small(rows):
-            clustered = rows.repartition(self.spark.sparkContext.defaultParallelism, "namespace", "protocol")
-        else:
-            # Rebalancing gathers small folders and splits a hot one over as many tasks as it needs.
-            clustered = rows.hint("rebalance", "namespace", "protocol", "_day")
-        self._manifest.append(self._write(clustered.drop("_day")), batch)
-
-    def _write(self, rows: DataFrame) -> DataFrame:
-        """Write messages to a new tree and describe its files."""
-        tree, levels = f"{self.root}/messages/{uuid.uuid4().hex}", folder_columns()
-        files = read_files(self.spark, write_files(rows, tree, levels), tree).groupBy(
-            F.substring_index("_metadata.file_path", "/", -len(levels) - 2).alias("path"),
-            "namespace",
-            *[levels[name].alias(name) for name in ("protocol", "verdict", "arrival_day")],
-            F.col("_metadata.file_size").alias("bytes"),
-        )
-        return files.agg(
-            F.count("*").alias("messages"),
-            F.min("min_ts").alias("min_ts"),
-            F.max("max_ts").alias("max_ts"),
-            F.lit(False).alias("retired"),
-        )
+        self._add(conform(messages, as_struct(_TAGGED)), batch, self._write)
+
+    def read(self, schema: T.StructType | str | None = _TAGGED) -> DataFrame:
+        """All messages, with their protocol, namespace and event-time range."""
+        return super().read(schema)
 
     def manifest(self) -> DataFrame:
         """One row per file of the archive: path, folder, size, message count and event-time range."""
-        entries = self._manifest.read(_MANIFEST)
-        return entries.where("NOT retired").join(entries.where("retired"), "path", "left_anti").drop("retired")
+        return self._manifest_of(self._log.latest().parts)
 
     def files_of(self, batch: Batch) -> DataFrame:
-        """The manifest rows that a stored batch added."""
-        return self._manifest.read_batch(batch)
+        """The manifest rows that a recently stored batch added."""
+        return self._manifest_of(self._added_by(batch))
 
-    def retired_files(self) -> DataFrame:
-        """The files that compaction has replaced. The archive never removes them itself."""
-        retired = self._manifest.read(_MANIFEST).where("retired")
-        return retired.select(F.concat(F.lit(f"{self.root}/messages/"), "path").alias("path"), "bytes")
-
-    def files_to_replay(self, namespace: str, protocols: Sequence[str], window: TimeRange) -> DataFrame:
-        """The manifest rows that can hold dated messages of a table version within a range.
+    def replay(self, namespace: str, protocols: Sequence[str], window: TimeRange) -> DataFrame:
+        """The tagged, dated messages of a table version whose event times touch a range.
 
         The version ``*`` means the numerically highest one, or everything for a plain JSON source
         that has no numbered versions. ``*`` for a shard means all of them.
         """
-        stored = F.col("namespace")
-        files = self.manifest().where((logical_table(stored) == table_of(namespace)) & (F.col("verdict") == "right"))
-        wanted = {name: segment_of(namespace.lower(), name) or "*" for name in _VARIANTS}
-        if wanted["version"] == "*":
-            digits = F.regexp_extract(segment(stored, "version"), r"^0*([0-9]+)\z", 1)
-            files = files.where((digits != "") | carries_plain_json(stored))
-            files = files.withColumn("_number", F.struct(F.length(digits), digits))
-            files = files.where(F.col("_number") == files.agg(F.max("_number")).scalar()).drop("_number")
-        for name, value in wanted.items():
-            if value != "*":
-                files = files.where(segment(stored, name) == value)
-        return files.where(F.col("protocol").isin(*protocols) & window.overlaps(F.col("min_ts"), F.col("max_ts")))
-
-    def read(self, files: DataFrame | None = None) -> DataFrame:
-        """The tagged messages in the given manifest rows, by default in the whole archive."""
-        rows = self._read(self._paths(self.manifest() if files is None else files))
-        return rows.withColumn("logical_table", logical_table(F.col("namespace")))
-
-    def _paths(self, files: DataFrame) -> list[str]:
-        """Planning any file scan takes the list of its files; this one comes already pruned."""
-        return [f"{self.root}/messages/{row.path}" for row in files.select("path").collect()]
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        return read_files(self.spark, as_struct(f"{_MESSAGES}, {EXACT_PREFIX}protocol string"), *paths)
+        parts, stored = self._log.latest().parts, F.col("namespace")
+        in_range = window.overlaps(F.col("min_ts"), F.col("max_ts"))
+        dated = (logical_table(stored) == table_of(namespace)) & (F.col("verdict") == "right")
+        table_folder = F.substring_index("path", "/", 4)
+        versions = self._manifest_of(parts).where(dated).groupBy(segment(stored, "version").alias("name"))
+        versions = versions.agg(
+            F.bool_or(carries_plain_json(stored)).alias("is_plain"),
+            F.collect_set(F.when(in_range & F.col("protocol").isin(*protocols), table_folder)).alias("folders"),
+        ).collect()
+
+        wanted = {name: [value] for name in _VARIANTS if (value := segment_of(namespace.lower(), name) or "*") != "*"}
+        numbers = {v.name: int(v.name) if v.name.isascii() and v.name.isdigit() else -1 for v in versions}
+        highest = [v.name for v in versions if numbers[v.name] == max([*numbers.values(), -1 if v.is_plain else 0])]
+        wanted.setdefault("version", highest)
+        folders = sorted({folder for v in versions if v.name in wanted["version"] for folder in v.folders})
+
+        rows = self._with_levels([f"{self._log.data.path}/{folder}" for folder in folders], as_struct(_STORED))
+        for name, values in wanted.items():
+            labels = [folder_label(F.lit(value)) for value in values]
+            rows = rows.where(F.col(name).isin(labels) & segment(stored, name).isin(values))
+        rows = with_exact_values(rows.where(dated & in_range & F.col("protocol").isin(*protocols)))
+        return conform(rows, as_struct(_TAGGED)).withColumn("logical_table", logical_table(stored))
 
     def compact(self, today: date, target_bytes: int = TARGET_FILE_BYTES) -> int:
-        """Merge the small files of each folder whose day is over; returns how many were replaced.
+        """Rewrite each day that is over and has a folder with more files than it needs; returns how many it had.
 
-        One manifest write retires the old files and adds the new ones. Run one compaction at a time.
+        Replaced folders are removed if this object wrote them. :meth:`unused_folders` lists the others.
         """
-        small = self.manifest().where((F.col("arrival_day") < today) & (F.col("bytes") < target_bytes // 2))
-        pieces = F.ceil(F.sum("bytes") / target_bytes).alias("_pieces")
-        folders = small.groupBy(*_FOLDER).agg(pieces, F.count("*").alias("_files")).where("_files > _pieces")
-        old = small.join(folders, _FOLDER, "left_semi")
-        paths = self._paths(old)
-        if not paths:
-            return 0
-
-        rows, levels = self._read(paths), folder_columns()
-        folder = {name: levels.get(name, F.col(name)) for name in _FOLDER}
-        piece = F.pmod(F.xxhash64(*MESSAGE_ID), F.col("_pieces"))
-        tasks = old.agg(F.sum("bytes")).first()[0] // target_bytes + self.spark.sparkContext.defaultParallelism
-        merged = lookup(rows, folders, folder, ["_pieces"], unique=True).repartition(tasks, *folder.values(), piece)
-        new = self._write(merged.drop("_pieces"))
-        self._manifest.append(new.unionByName(old.withColumn("retired", F.lit(True))))
-        self._manifest.fold()
-        return len(paths)
+        closed = [part for part in self._log.latest().parts if part.slot < today.isoformat()]
+        pieces = F.least(F.ceil(F.sum("bytes") / target_bytes), F.count("*")).alias("_pieces")
+        folders = self._manifest_of(closed).groupBy(*_FOLDER).agg(pieces, F.count("*").alias("_files"))
+        days = folders.groupBy("arrival_day").agg(F.sum("_files"), F.sum("_pieces")).collect()
+        untidy = {day.isoformat(): files for day, files, needed in days if files > needed}
+
+        def in_pieces(rows: DataFrame) -> list[Part]:
+            folder, piece = self._folder_of_message(), F.pmod(F.xxhash64(*MESSAGE_ID), F.col("_pieces"))
+            tasks = sum(part.size for part in old) // target_bytes + self.spark.sparkContext.defaultParallelism
+            sized = lookup(rows, folders, folder, ["_pieces"], unique=True)
+            return self._write_as_is(sized.repartition(tasks, *folder.values(), piece).drop("_pieces"))
+
+        if old := [part for part in closed if part.slot in untidy]:
+            self._merge(old, in_pieces)
+            self._log.remove_retired()
+        return sum(untidy.values())
+
+    def _levels(self) -> dict[str, Column]:
+        return folder_columns()
+
+    def _folder_of_message(self) -> dict[str, Column]:
+        levels = {"namespace": F.col("namespace"), "arrival_day": utc_day(ARRIVAL), **self._levels()}
+        return {name: levels[name] for name in _FOLDER}
+
+    def _write(self, rows: DataFrame) -> list[Part]:
+        rows = rows.withColumn("_day", utc_day(ARRIVAL))
+        if is_small(rows):
+            clustered = rows.repartition(self.spark.sparkContext.defaultParallelism, "_day")
+        else:
+            # Rebalancing gathers small folders and splits a hot one over as many tasks as it needs.
+            clustered = rows.hint("rebalance", "namespace", "protocol", "_day")
+        return self._write_as_is(clustered.drop("_day"))
+
+    def _write_as_is(self, rows: DataFrame) -> list[Part]:
+        """Write messages and the manifest of their files."""
+        parts = self._log.write(rows, {self._slot_level: utc_day(ARRIVAL), **self._levels()}, slotted=True)
+        for name in {write_of(part.folder) for part in parts}:
+            files = read_files(self.spark, as_struct(_STORED), f"{self._log.data.path}/{name}").groupBy(
+                F.substring_index("_metadata.file_path", "/", -len(self._levels()) - 3).alias("path"),
+                *[value.alias(column) for column, value in self._folder_of_message().items()],
+                F.col("_metadata.file_size").alias("bytes"),
+            )
+            spans = F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts")
+            files.agg(F.count("*").alias("messages"), *spans).write.parquet(f"{self.root}/manifest/{name}")
+        return parts
+
+    def _manifest_of(self, parts: Sequence[Part]) -> DataFrame:
+        paths = sorted({f"{self.root}/manifest/{write_of(part.folder)}" for part in parts})
+        entries = read_files(self.spark, as_struct(_MANIFEST), *paths)
+        return entries.where(F.substring_index("path", "/", 2).isin([part.folder for part in parts]))

@@ -40,8 +40,8 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._at())
 
-    def names(self) -> list[str]:
-        statuses = self._files.listStatus(self._at()) if self.has() else []
+    def names(self, below: str = "") -> list[str]:
+        statuses = self._files.listStatus(self._at(below)) if self.has(below) else []
         return sorted(status.getPath().getName() for status in statuses)
 
     def size(self, name: str) -> int:
@@ -77,17 +77,21 @@ class Folder:
             self.publish(name, value)
         return self.load(name)
 
-    def new_subfolder(self) -> str:
+    def new_subfolder(self, prefix: str = "") -> str:
         """A name that nothing has used."""
-        name = uuid.uuid4().hex
+        name = prefix + uuid.uuid4().hex
         self._own.add(name)
         return name
 
-    def remove_own_subfolders(self, *kept: str) -> None:
-        """Remove what was written under the names from :meth:`new_subfolder`, except the ``kept`` ones."""
-        for name in self._own - set(kept):
+    def remove_if_own(self, name: str) -> None:
+        """Remove a folder that is, or lies in, one that this object has handed out."""
+        if name.partition("/")[0] in self._own:
             self._files.delete(self._at(name), True)
-            self._own.remove(name)
+
+    def remove_own_subfolders(self) -> None:
+        """Remove all that was written under the names from :meth:`new_subfolder`."""
+        while self._own:
+            self._files.delete(self._at(self._own.pop()), True)
 
 
 def folder_label(value: Column) -> Column:
@@ -97,6 +101,17 @@ def folder_label(value: Column) -> Column:
     return F.when(plain, text).when(text == "*", "all").otherwise(F.concat(F.lit("~"), F.md5(text)))
 
 
+def is_verbatim(label: Column) -> Column:
+    """Whether a :func:`folder_label` is sure to be the text of its value."""
+    return label.isNotNull() & (label != "all") & ~label.startswith("~")
+
+
+def with_exact_values(rows: DataFrame) -> DataFrame:
+    """Replace partition columns that were read from folder names by the values inside the files."""
+    exact = {name: name.removeprefix(EXACT_PREFIX) for name in rows.columns if name.startswith(EXACT_PREFIX)}
+    return rows.drop(*exact.values()).withColumnsRenamed(exact)
+
+
 def write_files(rows: DataFrame, path: str, folders: Mapping[str, Column] | None = None) -> T.StructType:
     """Write Parquet to a new path, in nested ``name=value`` folders; returns the files' schema.
 

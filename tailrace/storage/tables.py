@@ -1,194 +1,230 @@
-"""The kinds of stored table that jobs and streams write: appended, replaced and keyed."""
+"""Stored tables that jobs and streams append to or replace."""
 
-from collections.abc import Iterator, Sequence
-from itertools import dropwhile, takewhile
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+from itertools import islice, takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tailrace.functions.columns import require_columns
-from tailrace.functions.schemas import as_struct, conform
-from tailrace.model import ACTIVE, VERSION
-from tailrace.operators.changes import overlay, stack_layers
-from tailrace.operators.scaling import first_per_key
-from tailrace.storage.commits import Batch, Commit, CommitLog
+from tailrace.functions.columns import all_of, quoted
+from tailrace.functions.schemas import as_struct, conform, merge_fields
+from tailrace.functions.times import utc_day
+from tailrace.model import ARRIVAL
+from tailrace.operators.projection import union_sources
+from tailrace.storage.commits import WRITE_LEVEL, Batch, Commit, CommitLog, Part, schema_of
+from tailrace.storage.folders import is_verbatim, read_files, with_exact_values
 
-# A keyed table is rewritten once its pending batches are this large a share of it, or this many.
-FOLD_SHARE = 0.5
-MAX_PENDING_BATCHES = 32
+# So many appended folders of about one size are merged into one, which keeps their number logarithmic.
+MERGE_WIDTH = 16
 
-# Notes on a commit: it replaces all commits up to a number, or it adds to the state before it.
-_FOLDS = "folds_through"
-_EXTENDS = "extends"
+_DAY_LEVEL = "_day"
 
 
 class Table:
     """A Parquet table at a path, optionally laid out in folders by ``partition_by``."""
 
+    # The folder level above ``partition_by`` whose folders can be replaced one by one, if there is one.
+    _slot_level: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-        self._log = CommitLog(spark, path)
+        self.spark = spark
+        self.root = path.rstrip("/")
         self.partition_by = tuple(partition_by)
+        self._log = CommitLog(spark, self.root)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._log.latest() is not None
+        return self._log.latest().number > 0
 
     def has(self, batch: Batch | None) -> bool:
         """Whether a batch has been committed."""
-        return self._log.has(batch)
+        return self._log.latest().includes(batch)
 
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Mapping[str, Any]:
         """The small values that were committed together with the last write."""
-        return next((commit.notes for commit in self._log.newest_first() if _FOLDS not in commit.notes), {})
+        return self._log.latest().notes
 
     def read(self, schema: T.StructType | str | None = None) -> DataFrame:
         """The committed rows. Given a schema, just those columns, and no rows if the table is unwritten."""
-        commits = self._live()
-        if not commits and schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self._log.root}")
-        rows = self._combine(commits) if commits else self._log.spark.range(0).select()
+        commit = self._log.latest()
+        if not commit.number and schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.root}")
+        rows = self._read(self._current(commit), schema_of(commit))
         return rows if schema is None else conform(rows, as_struct(schema))
 
-    def fold(self) -> None:
-        """Rewrite the table as a single folder, which any Parquet reader can use as it is.
-
-        Batches that are committed meanwhile are kept.
-        """
-        live = self._live()
-        if len(live) > 1:
-            self._log.add(self._combine(live), None, self._folders(), **{_FOLDS: live[-1].number})
-            # What was just folded stays for one more generation, for readers that are still on it.
-            self._log.discard_all_but([*live, *self._live()])
-
     def unused_folders(self) -> list[str]:
         """Folders that no read needs any more. They can be removed while nothing writes the table."""
-        return self._log.unused_folders(self._needed())
-
-    def _folders(self) -> dict[str, Column]:
-        return {name: F.col(name) for name in self.partition_by}
-
-    def _live(self) -> list[Commit]:
-        """The last fold, if there is one, and the writes that it does not cover, oldest first."""
-        base: Commit | None = None
-        pending = []
-        for commit in self._log.newest_first():
-            if base and commit.number <= base.notes[_FOLDS]:
-                break
-            if _FOLDS not in commit.notes:
-                pending.append(commit)
-            elif base is None:
-                base = commit
-        return ([base] if base else []) + pending[::-1]
-
-    def _needed(self) -> list[Commit]:
-        return self._live()
-
-    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._log.read(commits)
+        return self._log.unused_folders([self._log.latest()])
+
+    def _current(self, commit: Commit) -> Sequence[Part]:
+        return commit.parts
+
+    def _levels(self) -> dict[str, Column]:
+        return {name: F.col(quoted(name)) for name in self.partition_by}
+
+    def _read(self, parts: Sequence[Part], schema: T.StructType) -> DataFrame:
+        alike = defaultdict(list)
+        for part in parts:
+            alike[part.schema].append(part)
+        scans = [scan for group in alike.values() for scan in self._scans(group)]
+        return union_sources([conform(scan, schema) for scan in scans or [self.spark.range(0).select()]])
+
+    def _scans(self, parts: Sequence[Part]) -> list[DataFrame]:
+        """Partition values come from folder names, so that filters prune; from the files if a name cannot hold one."""
+        paths = [f"{self._log.data.path}/{part.folder}" for part in parts]
+        if not self.partition_by:
+            return [read_files(self.spark, schema_of(parts[0]), *paths)]
+        rows = self._with_levels(paths, schema_of(parts[0]))
+        named = all_of(is_verbatim(F.col(quoted(name))) for name in self.partition_by)
+        return [rows.where(named), with_exact_values(rows.where(~named))]
+
+    def _with_levels(self, paths: Sequence[str], stored: T.StructType) -> DataFrame:
+        """Files with their folder names as partition columns of text."""
+        names = filter(None, [WRITE_LEVEL, self._slot_level, *self._levels()])
+        levels = [T.StructField(name, T.StringType()) for name in names]
+        reader = self.spark.read.schema(T.StructType([*stored, *levels]))
+        return (reader.option("basePath", self._log.data.path) if paths else reader).parquet(*paths)
+
+
+class GrowingTable(Table):
+    """A table to which each batch adds folders. Small ones are merged as they pile up."""
+
+    def _write(self, rows: DataFrame) -> list[Part]:
+        return self._log.write(rows, self._levels())
+
+    def _add(
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        write: Callable[[DataFrame], list[Part]],
+        replaces: Callable[[Part], bool] = lambda part: False,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        if self.has(batch):
+            return
+        tiers = defaultdict(list)
+        for part in self._mergeable():
+            tiers[part.slot, part.size.bit_length() // (MERGE_WIDTH.bit_length() - 1)].append(part)
+        for tier in tiers.values():
+            if len(tier) >= MERGE_WIDTH:
+                self._merge(tier, self._write)
+        new = write(rows)
+
+        def revise(base: Commit) -> Commit:
+            kept = [part for part in base.parts if not replaces(part)]
+            schema = merge_fields([*schema_of(base), *rows.schema])
+            return replace(base, parts=kept + new, schema=schema.json(), notes=notes or {})
+
+        self._log.commit(batch, revise)
+
+    def _mergeable(self) -> list[Part]:
+        """All parts but those that their writer may yet replace."""
+        return [part for part in self._log.latest().parts if not part.notes]
+
+    def _merge(self, parts: Sequence[Part], write: Callable[[DataFrame], list[Part]]) -> None:
+        """Rewrite parts. Batches that are committed meanwhile are kept, and so is another writer's merge of them."""
+        merged = write(self._read(parts, schema_of(self._log.latest())))
+
+        def revise(base: Commit) -> Commit:
+            others = [part for part in base.parts if part not in parts]
+            return replace(base, parts=merged + others) if len(others) + len(parts) == len(base.parts) else base
+
+        self._log.commit(None, revise)
+
+    def _added_by(self, batch: Batch) -> list[Part]:
+        *_, first = takewhile(lambda commit: commit.includes(batch), self._log.newest_first())
+        return [part for part in first.parts if part.folder in first.added]
 
 
-class AppendTable(Table):
-    """A table that only grows. Columns may be added from one batch to the next."""
+class AppendTable(GrowingTable):
+    """An insert-only table. Columns may be added from one batch to the next."""
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
-        self._log.add(rows, batch, self._folders(), **notes)
+        """Add rows, unless this batch is committed already. Those of a day replace that day's earlier ones."""
+        if batch is None or batch.day is None:
+            self._add(rows, batch, self._write, notes=notes)
+            return
+        day, owner = batch.day.isoformat(), {"writer": batch.writer}
 
-    def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows that a committed batch appended."""
-        *_, first = takewhile(lambda commit: commit.includes(batch), self._log.newest_first())
-        return self._log.read([first])
+        def write(of_day: DataFrame) -> list[Part]:
+            return [replace(part, slot=day, notes=owner) for part in self._write(of_day)]
 
+        self._add(rows, batch, write, lambda part: (part.slot, part.notes) == (day, owner), notes)
 
-class StateTable(Table):
-    """Rows that a stream carries from batch to batch. A batch replaces them as a whole, or adds to them."""
-
-    def rows_before(self, batch: Batch) -> DataFrame | None:
-        """The rows that a batch starts from, even if it has run in part before; None for the first."""
-        commits = _since_replacement(self._before(batch))
-        return self._log.read(commits) if commits else None
+    def replace_days(self, rows: DataFrame, day: Column, days: Sequence[date], batch: Batch) -> None:
+        """As :meth:`append` for several days in one write, in a table without ``partition_by``."""
+        if self.partition_by:
+            raise ValueError("a partitioned table takes its days one by one")
+        slots, owner = {some.isoformat() for some in days}, {"writer": batch.writer}
 
-    def notes_before(self, batch: Batch) -> dict[str, Any]:
-        return next((commit.notes for commit in self._before(batch)), {})
+        def write(of_days: DataFrame) -> list[Part]:
+            return [replace(part, notes=owner) for part in self._log.write(of_days, {_DAY_LEVEL: day}, slotted=True)]
 
-    def replace(self, rows: DataFrame, batch: Batch, **notes: Any) -> None:
-        self._log.add(rows, batch, self._folders(), **notes)
-        self._log.discard_all_but(self._needed())
+        self._add(rows, batch, write, lambda part: part.slot in slots and part.notes == owner)
 
-    def extend(self, rows: DataFrame, batch: Batch, **notes: Any) -> None:
-        self._log.add(rows, batch, self._folders(), **notes, **{_EXTENDS: True})
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that a recently committed batch appended."""
+        return self._read(self._added_by(batch), schema_of(self._log.latest()))
 
     def fold(self) -> None:
-        """State is rewritten by the stream that owns it, and by nothing else."""
-
-    def _before(self, batch: Batch) -> Iterator[Commit]:
-        return dropwhile(lambda commit: commit.includes(batch), self._log.newest_first())
-
-    def _live(self) -> list[Commit]:
-        return _since_replacement(self._log.newest_first())
-
-    def _needed(self) -> list[Commit]:
-        """The last batch may yet be run again, and then needs the state before it."""
-        commits = self._log.newest_first()
-        return _since_replacement(commits) + _since_replacement(commits)
+        """Rewrite all but the days as a single folder, which any Parquet reader can use as it is."""
+        if len(parts := self._mergeable()) > 1:
+            self._merge(parts, self._write)
 
 
-def _since_replacement(newest_first: Iterator[Commit]) -> list[Commit]:
-    taken = []
-    for commit in newest_first:
-        taken.append(commit)
-        if _EXTENDS not in commit.notes:
-            break
-    return taken
+class Journal(GrowingTable):
+    """A stream's input by UTC day of arrival, so that a day can be run again when more of it arrives."""
 
+    def reopen(self, rows: DataFrame, batch: Batch) -> list[date]:
+        """Store a micro-batch. Returns the first day that it touches and all later days that have rows."""
+        self._add(rows, batch, self._write)
+        first = min((part.slot for part in self._added_by(batch)), default=None)
+        slots = {part.slot for part in self._log.latest().parts if first and part.slot >= first}
+        return sorted(map(date.fromisoformat, slots))
 
-class _LayeredTable(Table):
-    """One row per key, kept as a base and the batches written since.
-
-    A batch costs as much as it is large, however large the table. Reads merge the pending batches
-    in, and they are folded into a new base only when that has become worth a rewrite.
-    """
+    def read_days(self, *days: date) -> DataFrame:
+        commit, slots = self._log.latest(), {day.isoformat() for day in days}
+        return self._read([part for part in commit.parts if part.slot in slots], schema_of(commit))
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        super().__init__(spark, path, partition_by)
-        self.keys = tuple(keys)
+    def _write(self, rows: DataFrame) -> list[Part]:
+        return self._log.write(rows, {_DAY_LEVEL: utc_day(ARRIVAL)}, slotted=True)
 
-    def _add_layer(self, rows: DataFrame, batch: Batch | None) -> None:
-        self._log.add(rows, batch, self._folders())
-        base, *pending = self._live()
-        if len(pending) > MAX_PENDING_BATCHES or sum(layer.size for layer in pending) > FOLD_SHARE * base.size:
-            self.fold()
 
+class StateTable(Table):
+    """Rows that a stream carries from batch to batch, and that each batch replaces as a whole.
 
-class KeyedTable(_LayeredTable):
-    """A target with system columns: the highest version of each key, deletes as tombstones.
-
-    A row never moves to another partition; it keeps the ``partition_by`` values it was inserted with.
+    The state after each day is kept, so that the stream can go on from there again.
     """
 
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge target rows, at most one per key. Only a strictly higher version replaces a stored row."""
-        require_columns(rows, (*self.keys, VERSION, ACTIVE, *self.partition_by), "a keyed table")
-        self._add_layer(rows, batch)
+    def rows_before(self, batch: Batch) -> DataFrame | None:
+        """The rows that a batch starts from, even if it has run in part before; None for the first."""
+        parts = self._before(batch)
+        return self._read(parts[-1:], schema_of(parts[-1])) if parts else None
 
-    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        layers = self._log.read_each([[commit] for commit in commits])
-        return layers[0] if len(layers) == 1 else overlay(layers, self.keys, self.partition_by)
+    def notes_before(self, batch: Batch) -> Mapping[str, Any]:
+        return next((part.notes for part in reversed(self._before(batch))), {})
 
+    def replace(self, rows: DataFrame, batch: Batch, **notes: Any) -> None:
+        if self.has(batch):
+            return
+        (written,) = self._log.write(rows, self._levels())
+        part = replace(written, slot=batch.day and batch.day.isoformat(), notes=notes)
+        parts = [*self._before(batch), part] if batch.day else [part]
+        schema = rows.schema.toNullable().json()
+        self._log.commit(batch, lambda base: replace(base, parts=parts, schema=schema, notes=notes))
 
-class PlainTable(_LayeredTable):
-    """A keyed table without system columns or tombstones, in which the last write wins."""
+    def unused_folders(self) -> list[str]:
+        """The last batch may yet be run again, and then needs the state before it."""
+        return self._log.unused_folders(list(islice(self._log.newest_first(), 2)))
 
-    def put(self, rows: DataFrame, batch: Batch | None = None, removed: str | None = None) -> None:
-        """Insert or replace rows, at most one per key. Those whose column ``removed`` is true delete."""
-        require_columns(rows, self.keys, "a keyed table")
-        self._add_layer(rows.withColumnRenamed(removed, "_removed") if removed else rows, batch)
+    def _before(self, batch: Batch) -> list[Part]:
+        parts = next(commit.parts for commit in self._log.newest_first() if not commit.includes(batch))
+        return [part for part in parts if not (batch.day and part.slot and part.slot >= batch.day.isoformat())]
 
-    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        rows, *later = self._log.read_each([[commit] for commit in commits])
-        if later:
-            rows = first_per_key(stack_layers([rows, *later]), self.keys, ["_layer"], descending=True)
-        if "_removed" in rows.columns:
-            rows = rows.where("_removed IS NOT TRUE")
-        return rows.drop("_layer", "_removed")
+    def _current(self, commit: Commit) -> Sequence[Part]:
+        return commit.parts[-1:]

@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,14 @@ class Outcome:
     sink_start_ts: int | None = None
     done_ts: int | None = None
     error: str | None = None
+    misconfigured: bool = False
+
+
+def is_misconfiguration(error: Exception) -> bool:
+    """Whether a flow's settings do not fit its data, so that trying the same batch again cannot help."""
+    if isinstance(error, AnalysisException):
+        return error.getCondition() != "PATH_NOT_FOUND"
+    return isinstance(error, ValueError)
 
 
 def flow_reports(totals: DataFrame, outcomes: Sequence[Outcome]) -> DataFrame:

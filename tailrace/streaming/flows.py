@@ -3,33 +3,34 @@
 Each micro-batch is read once, and every distinct feed is decoded once. The flows then run side by
 side, rejects go to the quarantine, and each batch ends with its reports. Under the stream's home lie::
 
-    checkpoint/  feedback/  quarantine/
+    checkpoint/  feedback/  quarantine/  journal/
     flows/<flow_id>/null_keys/  judged/  held/  alerts/  retained/<side>/  excused/
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from datetime import date
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tailrace.functions.times import EPOCH
-from tailrace.model import CHANGE_PROTOCOLS
 from tailrace.operators.projection import union_sources
 from tailrace.plans.flow import Flow
 from tailrace.session import concurrently
 from tailrace.sources.feeds import Feed, rejected
 from tailrace.storage.commits import Batch
 from tailrace.storage.staging import Staging
-from tailrace.storage.tables import AppendTable
+from tailrace.storage.tables import AppendTable, Journal
 from tailrace.streaming.feedback import Feedback, Outcome, PartitionRead, flow_reports, now_millis, partitions_read
-from tailrace.streaming.inputs import Input, input_of, read_input, share_out
-from tailrace.streaming.runner import Stream, finished_days, run_stream
+from tailrace.streaming.inputs import DayReader, Input, input_of, read_input, share_out, wanted_records
+from tailrace.streaming.runner import Stream, run_stream
 from tailrace.streaming.running_flow import RunningFlow
 
 # Lookup tables by name. One given as a function is read anew for every batch.
 Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
+# Which failures of a flow the stream goes on after: all, none, or only those that no retry can mend.
+Tolerance = bool | Literal["configuration"]
 
 
 class FlowError(RuntimeError):
@@ -42,22 +43,27 @@ def run_flows(
     stream: Stream,
     tables: Tables | None = None,
     daily: bool = False,
-    continue_on_error: bool = False,
+    continue_on_error: Tolerance = False,
+    retries: int = 0,
 ) -> StreamingQuery:
     """Run flows over a stream of raw messages or typed rows.
 
-    With ``daily``, every finished UTC day of arrival is a batch of its own, taken in order. A
-    failing flow is reported and never holds up the others; the stream then stops, so that a restart
-    can try the batch again, unless ``continue_on_error`` leaves the reported range to a backfill.
+    With ``daily``, every UTC day of arrival is a batch of its own, taken in order. The input is then
+    kept in a journal. When more of a day arrives, that day and any later ones are run again from
+    the state before it, and replace their rows in stored tables; other sinks get them again. So the
+    result does not depend on where micro-batches end, but a long trigger interval saves work.
+
+    A failing flow never holds up the others. Unless its configuration is at fault, it gets
+    ``retries`` more attempts. It is then reported and the stream stops, so that a restart can try
+    the batch again, unless ``continue_on_error`` leaves the reported range to a backfill.
     To edit flows, stop the stream and run the new ones with the same home.
     """
-    spark = records.sparkSession
-    host = FlowHost(spark, flows, stream, tables or {}, daily, continue_on_error)
-    return run_stream(records, finished_days(spark, host, stream) if daily else host, stream)
+    host = FlowHost(records.sparkSession, flows, stream, tables or {}, continue_on_error, retries)
+    return run_stream(records, host.by_day if daily else host.as_one_batch, stream)
 
 
 class FlowHost:
-    """The batch handler behind :func:`run_flows`."""
+    """The batch handlers behind :func:`run_flows`."""
 
     def __init__(
         self,
@@ -65,55 +71,62 @@ class FlowHost:
         flows: Sequence[Flow],
         stream: Stream,
         tables: Tables,
-        daily: bool,
-        continue_on_error: bool,
+        continue_on_error: Tolerance,
+        retries: int,
     ) -> None:
         if len({flow.flow_id for flow in flows}) < len(flows):
             raise ValueError("the flows of a stream need distinct ids")
         self._spark, self._home = spark, stream.home
-        self._tables, self._daily, self._continue_on_error = tables, daily, continue_on_error
+        self._tables, self._continue_on_error = tables, continue_on_error
         self._flows = list(flows)
-        self._running = [RunningFlow(spark, flow, stream) for flow in flows]
+        self._running = [RunningFlow(spark, flow, stream, retries) for flow in flows]
         self._feedback = Feedback(spark, stream)
         self._quarantine = AppendTable(spark, f"{stream.home}/quarantine")
-        self._uses = [(flow.feed, flow.protocols) for flow in flows]
-        self._uses += [(side.feed, CHANGE_PROTOCOLS) for flow in flows for side in flow.sides.values()]
+        self._journal = Journal(spark, f"{stream.home}/journal")
+        self._uses = [(user.feed, user.protocols) for flow in flows for user in (flow, *flow.sides.values())]
         used = [feed for feed, _ in self._uses]
         self._feeds = [feed for number, feed in enumerate(used) if feed not in used[:number]]
 
-    def __call__(self, records: DataFrame, batch: Batch) -> None:
-        if not self._daily and self._feedback.is_done(batch):
+    def as_one_batch(self, records: DataFrame, batch: Batch) -> None:
+        if self._feedback.is_done(batch):
             return
         start = now_millis()
         with Staging(self._spark, self._home) as staging:
-            readers = [
-                partial(read_input, feed, share, self._protocols(feed), staging, self._daily)
-                for feed, share in zip(self._feeds, share_out(records, self._feeds, staging))
-            ]
-            reads, *inputs = concurrently(self._spark, [partial(partitions_read, records), *readers])
-            if rejects := [rejected(some.rows) for some in inputs if some.has_rejects()]:
-                self._quarantine.append(union_sources(rejects), batch)
-            if not self._daily:
-                self._run_batch(inputs, reads, batch, start)
-                return
-            days = sorted({day for some in inputs for day in some.days()})
+            actions = [partial(partitions_read, records), partial(self._decode, records, staging)]
+            reads, inputs = concurrently(self._spark, actions)
+            self._run_batch(inputs, reads, batch, start, staging)
+
+    def by_day(self, records: DataFrame, batch: Batch) -> None:
+        after_all_days = batch.part(date.max.toordinal() + 1)
+        if self._feedback.is_done(after_all_days):
+            return
+        reopen = partial(self._journal.reopen, wanted_records(records, self._feeds), batch)
+        reads, days = concurrently(self._spark, [partial(partitions_read, records), reopen])
+        with Staging(self._spark, self._home) as staging:
+            inputs = self._decode(self._journal.read_days(*days), staging, self._journal.read_days)
             for day in days:
-                # The offsets have been worked off only when the last day has.
-                part, done = batch.part(day, EPOCH.date() + timedelta(days=day)), reads if day == days[-1] else []
-                self._run_batch([some.of_day(day) for some in inputs], done, part, now_millis())
+                part = batch.part(day.toordinal(), day)
+                if not self._feedback.is_done(part):
+                    self._run_batch([some.of_day(day) for some in inputs], [], part, now_millis(), staging)
+        self._feedback.finish(after_all_days, reads)
+
+    def _decode(self, records: DataFrame, staging: Staging, of_day: DayReader | None = None) -> list[Input]:
+        shares = zip(self._feeds, share_out(records, self._feeds, staging))
+        readers = [partial(read_input, feed, share, self._protocols(feed), staging, of_day) for feed, share in shares]
+        return concurrently(self._spark, readers)
 
     def _protocols(self, feed: Feed) -> list[str]:
         return sorted({protocol for used, wanted in self._uses if used == feed for protocol in wanted})
 
-    def _run_batch(self, inputs: Sequence[Input], reads: Sequence[PartitionRead], batch: Batch, start: int) -> None:
-        if self._feedback.is_done(batch):
-            return
+    def _run_batch(
+        self, inputs: Sequence[Input], reads: Sequence[PartitionRead], batch: Batch, start: int, staging: Staging
+    ) -> None:
         tables = {name: table() if callable(table) else table for name, table in self._tables.items()}
-        attempts = [partial(running.attempt, inputs, tables, batch, start) for running in self._running]
-        outcomes = concurrently(self._spark, attempts)
+        attempts = [partial(running.attempt, inputs, tables, batch, start, staging) for running in self._running]
+        _, *outcomes = concurrently(self._spark, [partial(self._set_aside, inputs, batch), *attempts])
 
-        reports, failures = self._reports(inputs, outcomes), self._failures(inputs, outcomes)
-        if failures and not self._continue_on_error:
+        reports, failures = self._reports(inputs, outcomes), self._stopping_failures(inputs, outcomes)
+        if failures:
             for running, outcome in zip(self._running, outcomes):
                 if not outcome.error:
                     running.excuse_from(batch)
@@ -121,6 +134,10 @@ class FlowHost:
             raise FlowError(f"flows failed in batch {batch}: {failures}")
         self._feedback.finish(batch, reads, reports)
 
+    def _set_aside(self, inputs: Sequence[Input], batch: Batch) -> None:
+        if rejects := [rejected(some.rows) for some in inputs if some.has_rejects()]:
+            self._quarantine.append(union_sources(rejects), batch)
+
     def _reports(self, inputs: Sequence[Input], outcomes: Sequence[Outcome]) -> list[DataFrame]:
         reports = []
         for some in inputs:
@@ -128,10 +145,12 @@ class FlowHost:
                 reports.append(flow_reports(some.totals.where("NOT rejected").drop("day", "rejected"), own))
         return reports
 
-    def _failures(self, inputs: Sequence[Input], outcomes: Sequence[Outcome]) -> dict[int, str]:
+    def _stopping_failures(self, inputs: Sequence[Input], outcomes: Sequence[Outcome]) -> dict[int, str]:
         failures = {}
         for flow, outcome in zip(self._flows, outcomes):
             lacking = input_of(inputs, flow.feed).lacking_fields(flow.protocols) & set(flow.required_fields)
-            if outcome.error or lacking:
+            may_pass = outcome.error and not outcome.misconfigured
+            tolerated = not may_pass if self._continue_on_error == "configuration" else self._continue_on_error
+            if (outcome.error or lacking) and not tolerated:
                 failures[flow.flow_id] = outcome.error or f"messages lack the key fields {sorted(lacking)}"
         return failures

@@ -2,18 +2,23 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tailrace.functions.columns import require_columns
 from tailrace.functions.namespaces import table_of
-from tailrace.functions.times import day_number, from_micros
-from tailrace.model import ARRIVAL, EVENT_TIME, REJECT, SOURCE
-from tailrace.operators.messages import tag_messages
-from tailrace.sources.feeds import Feed
+from tailrace.functions.times import EPOCH, day_number, from_micros
+from tailrace.model import ARRIVAL, EVENT_TIME, INCREMENT, REJECT, SOURCE
+from tailrace.operators.messages import select_protocols, select_table, tag_messages, with_event_span
+from tailrace.sources.feeds import Feed, accepted
 from tailrace.storage.staging import Staging
+from tailrace.streaming.feedback import is_misconfiguration
+
+_FEW_TABLES = 8
+
+DayReader = Callable[[date], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -24,20 +29,26 @@ class Input:
         totals: Count and event-time range by day, protocol, namespace, and whether rows are rejected.
         summary: The totals without namespaces, which leaves a few rows per day.
         rows_of_day: Reads the rows of one day of arrival, if the stream makes each day a batch.
+        error: Why the feed could not be decoded. Its flows then fail, and the others run.
     """
 
     feed: Feed
     rows: DataFrame
     totals: DataFrame
     summary: Sequence[Row]
-    rows_of_day: Callable[[int], DataFrame] | None = None
+    rows_of_day: DayReader | None = None
+    error: Exception | None = None
 
-    def days(self) -> set[int]:
-        return {entry.day for entry in self.summary}
+    def of_day(self, day: date) -> "Input":
+        number = _number_of(day)
+        summary = [entry for entry in self.summary if entry.day == number]
+        return Input(self.feed, self.rows_of_day(day), self.totals.where(f"day = {number}"), summary, error=self.error)
 
-    def of_day(self, day: int) -> "Input":
-        summary = [entry for entry in self.summary if entry.day == day]
-        return Input(self.feed, self.rows_of_day(day), self.totals.where(f"day = {day}"), summary)
+    def accepted(self, protocols: Sequence[str]) -> DataFrame:
+        """The usable rows of some protocols."""
+        if self.error:
+            raise self.error
+        return accepted(self.rows, protocols)
 
     def _usable(self, protocols: Sequence[str]) -> list[Row]:
         return [entry for entry in self.summary if entry.protocol in protocols and not entry.rejected]
@@ -58,52 +69,92 @@ def input_of(inputs: Sequence[Input], feed: Feed) -> Input:
     return next(candidate for candidate in inputs if candidate.feed == feed)
 
 
+def _tables(feeds: Sequence[Feed]) -> list[str]:
+    return sorted({table_of(feed.namespace) for feed in feeds if feed.reads_messages})
+
+
+def wanted_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The records without the messages of tables that no feed reads."""
+    if not feeds or not all(feed.reads_messages for feed in feeds):
+        return records
+    return tag_messages(records).where(F.col("logical_table").isin(_tables(feeds))).select(*records.columns)
+
+
 def share_out(records: DataFrame, feeds: Sequence[Feed], staging: Staging) -> list[DataFrame]:
     """The records that each feed needs to look at.
 
-    Messages for several tables are sorted out in one pass, so the cost of a batch does not grow
-    with the number of tables that have flows.
+    Messages for many tables are sorted out in one pass, so the cost of a batch does not grow with
+    the number of tables that have flows. For a few, reading the batch again is cheaper than writing it.
     """
-    tables = sorted({table_of(feed.namespace) for feed in feeds if feed.reads_messages})
-    if len(tables) > 1:
+    tables = _tables(feeds)
+    if len(tables) > _FEW_TABLES:
         wanted = tag_messages(records).where(F.col("logical_table").isin(tables))
         by_table = staging.split(wanted, F.array_position(F.lit(tables), F.col("logical_table")))
         shares = {table: by_table.part(number) for number, table in enumerate(tables, 1)}
     else:
         shares = {table: tag_messages(records) for table in tables}
-    return [shares[table_of(feed.namespace)] if feed.reads_messages else feed.select(records) for feed in feeds]
+    return [shares[table_of(feed.namespace)] if feed.reads_messages else records for feed in feeds]
+
+
+def read_input(
+    feed: Feed, share: DataFrame, protocols: Sequence[str], staging: Staging, records_of_day: DayReader | None
+) -> Input:
+    """Decode a feed's share of a micro-batch and take stock of it.
+
+    A feed whose settings do not fit gives an input with the error, and with totals of its records.
+    """
+    try:
+        rows, rows_of_day = _decode(feed, share, protocols, staging, records_of_day)
+        require_columns(rows, [EVENT_TIME], "a feed")
+    except Exception as error:
+        if not is_misconfiguration(error):
+            raise
+        stock = _take_stock(_undecoded(feed, share, protocols), staging, records_of_day is not None)
+        return Input(feed, share, *stock, lambda day: share, error)
+    times = [F.col(EVENT_TIME).alias(name) for name in ("min_ts", "max_ts")]
+    facts = rows.select(f"{SOURCE}.*", F.isnotnull(f"{REJECT}.reason").alias("rejected"), *times)
+    return Input(feed, rows, *_take_stock(facts, staging, records_of_day is not None), rows_of_day)
+
+
+def _undecoded(feed: Feed, share: DataFrame, protocols: Sequence[str]) -> DataFrame:
+    """As much as can be said about a feed's records without decoding them."""
+    if feed.reads_messages:
+        records = with_event_span(select_table(select_protocols(share, protocols), feed.namespace))
+    else:
+        times = dict.fromkeys(("min_ts", "max_ts"), F.lit(None).cast("timestamp"))
+        records = share.withColumns({"protocol": F.lit(INCREMENT), "namespace": F.lit(feed.namespace), **times})
+    nothing = F.array().cast("array<string>")
+    return records.withColumns({"day": day_number(ARRIVAL), "rejected": F.lit(False), "lacks": nothing})
 
 
-def read_input(feed: Feed, share: DataFrame, protocols: Sequence[str], staging: Staging, daily: bool) -> Input:
-    """Decode a feed's share of a micro-batch and take stock of it."""
-    rows, rows_of_day = _decode(feed, share, protocols, staging, daily)
-    require_columns(rows, [EVENT_TIME], "a feed")
-    day = F.col(f"{SOURCE}.day") if daily else F.lit(0).alias("day")
-    is_rejected = F.isnotnull(f"{REJECT}.reason").alias("rejected")
+def _take_stock(facts: DataFrame, staging: Staging, daily: bool) -> tuple[DataFrame, list[Row]]:
     totals = staging.keep(
-        rows.groupBy(day, f"{SOURCE}.protocol", f"{SOURCE}.namespace", is_rejected).agg(
+        facts.groupBy(F.col("day") if daily else F.lit(0).alias("day"), "protocol", "namespace", "rejected").agg(
             F.expr("count(*) AS rdd_count"),
-            F.expr(f"min({EVENT_TIME}) AS min_ts"),
-            F.expr(f"max({EVENT_TIME}) AS max_ts"),
-            F.expr(f"flatten(collect_set({SOURCE}.lacks)) AS lacks"),
+            F.expr("min(min_ts) AS min_ts"),
+            F.expr("max(max_ts) AS max_ts"),
+            F.expr("flatten(collect_set(lacks)) AS lacks"),
         )
     )
     summary = totals.groupBy("day", "protocol", "rejected").agg(
         F.expr("nvl(unix_micros(min(min_ts)), 0) AS earliest"),
         F.expr("array_distinct(flatten(collect_set(lacks))) AS lacks"),
     )
-    return Input(feed, rows, totals, summary.collect(), rows_of_day)
+    return totals, summary.collect()
 
 
 def _decode(
-    feed: Feed, share: DataFrame, protocols: Sequence[str], staging: Staging, daily: bool
-) -> tuple[DataFrame, Callable[[int], DataFrame] | None]:
-    """Messages are staged once they are decoded. Typed rows are staged only to cut them into days."""
-    if feed.reads_messages and daily:
-        days = staging.split(feed.decode(share, protocols, staging), F.col(f"{SOURCE}.day"))
-        return days.whole(), days.part
-    if daily:
-        days = staging.split(share, day_number(ARRIVAL))
-        return feed.decode(days.whole(), protocols), lambda day: feed.decode(days.part(day), protocols)
-    rows = feed.decode(share, protocols, staging)
-    return staging.keep(rows) if feed.reads_messages else rows, None
+    feed: Feed, share: DataFrame, protocols: Sequence[str], staging: Staging, records_of_day: DayReader | None
+) -> tuple[DataFrame, DayReader | None]:
+    """Messages are staged once they are decoded. Typed rows are read where they are."""
+    if not feed.reads_messages:
+        typed = feed.decode(feed.select(share), protocols)
+        return typed, records_of_day and (lambda day: feed.decode(feed.select(records_of_day(day)), protocols))
+    if records_of_day is None:
+        return staging.keep(feed.decode(share, protocols)), None
+    days = staging.split(feed.decode(share, protocols), F.col(f"{SOURCE}.day"))
+    return days.whole(), lambda day: days.part(_number_of(day))
+
+
+def _number_of(day: date) -> int:
+    return (day - EPOCH.date()).days

@@ -1,7 +1,5 @@
 """Streams that keep track of other streams and of their sources."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +24,8 @@ from tailrace.operators.monitoring import STAGE_TIMES, flow_metrics, split_stati
 from tailrace.operators.projection import union_sources
 from tailrace.session import concurrently
 from tailrace.storage.commits import Batch
-from tailrace.storage.staging import Staging
-from tailrace.storage.tables import AppendTable
-from tailrace.streaming.runner import Stream, finished_days, run_stream
+from tailrace.storage.tables import AppendTable, Journal
+from tailrace.streaming.runner import Stream, run_stream
 
 _FLOW_COLUMNS = ("flow_id", "stream_id", "sink_namespace")
 
@@ -66,7 +63,7 @@ def control_reports(control: DataFrame, watermarks: DataFrame, flows: DataFrame)
     readers = flows.withColumn("logical_table", logical_table(F.col("source_namespace")))
     idle_flows = lookup(idle, readers, ["logical_table"], _FLOW_COLUMNS, "inner")
 
-    common = [*MESSAGE_ID, "namespace AS source_namespace", f"first_ts AS {EVENT_TIME}"]
+    common = [*MESSAGE_ID, "batch_day", "namespace AS source_namespace", f"first_ts AS {EVENT_TIME}"]
     newest_event, *stages = STAGE_TIMES
     statistics = idle_flows.selectExpr(
         *common,
@@ -83,27 +80,38 @@ def control_reports(control: DataFrame, watermarks: DataFrame, flows: DataFrame)
 def track_watermarks(
     messages: DataFrame, table: AppendTable, stream: Stream, decimals: DecimalTypes | None = None
 ) -> StreamingQuery:
-    """Append :func:`daily_watermarks` to a table as days finish. A backlog of days takes one pass."""
+    """Keep :func:`daily_watermarks` in a table. A day's rows are replaced when more of it arrives."""
+    journal = Journal(messages.sparkSession, f"{stream.home}/journal")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        table.append(daily_watermarks(rows, decimals), batch)
+        # Watermarks add up, so the journal need only hold those of each micro-batch.
+        days = journal.reopen(_journalled_watermarks(rows, decimals), batch)
+        totals = journal.read_days(*days).groupBy("batch_day", "protocol", "namespace")
+        spans = F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts")
+        table.replace_days(totals.agg(F.sum("row_count").alias("row_count"), *spans), F.col("batch_day"), days, batch)
 
-    return run_stream(messages, finished_days(messages.sparkSession, handle, stream), stream)
+    return run_stream(messages, handle, stream)
 
 
 def track_control(
     messages: DataFrame, flows: DataFrame, table: AppendTable, stream: Stream, decimals: DecimalTypes | None = None
 ) -> StreamingQuery:
-    """Append :func:`control_reports` to a table as days finish."""
+    """Keep :func:`control_reports` in a table. A day's rows are replaced when more of it arrives."""
+    journal = Journal(messages.sparkSession, f"{stream.home}/journal")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        found = [control_messages(rows), daily_watermarks(rows, decimals).select("batch_day", "namespace")]
-        with Staging(rows.sparkSession, stream.home) as staging:
-            # Written out, the watermarks are seen to be few, and the heartbeats need no shuffle.
-            control, watermarks = concurrently(rows.sparkSession, [partial(staging.keep, some) for some in found])
-            table.append(control_reports(control, watermarks, flows), batch)
+        found = union_sources([control_messages(rows), _journalled_watermarks(rows, decimals)], fill=True)
+        days = journal.reopen(found, batch)
+        known, is_control = journal.read_days(*days), F.col("protocol").isin(*CONTROL_PROTOCOLS)
+        reports = control_reports(known.where(is_control), known.where(~is_control), flows)
+        table.replace_days(reports, F.col("batch_day"), days, batch)
+
+    return run_stream(messages, handle, stream)
+
 
-    return run_stream(messages, finished_days(messages.sparkSession, handle, stream), stream)
+def _journalled_watermarks(messages: DataFrame, decimals: DecimalTypes | None) -> DataFrame:
+    midnight = F.timestamp_seconds(F.unix_date("batch_day").cast("long") * 86_400)
+    return daily_watermarks(messages, decimals).withColumn(ARRIVAL, midnight)
 
 
 def track_metrics(reports: DataFrame, table: AppendTable, stream: Stream) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -11,20 +12,20 @@ from pyspark.sql import functions as F
 from tailrace.functions.columns import require_columns
 from tailrace.functions.schemas import conform, union_widened
 from tailrace.functions.times import utc
-from tailrace.model import CHANGE_PROTOCOLS, EVENT_TIME, POSITION
+from tailrace.model import EVENT_TIME, POSITION
 from tailrace.operators.lookups import fetch_matching
 from tailrace.operators.projection import project_output
 from tailrace.operators.validity import ALERT, HOLD, SEND
 from tailrace.plans.flow import Flow
 from tailrace.plans.steps import apply_steps, only_adds_columns
 from tailrace.session import concurrently
-from tailrace.sinks.base import Delivery
+from tailrace.sinks.base import Delivery, Rewindable
 from tailrace.sinks.tables import TableAppend
-from tailrace.sources.feeds import accepted
 from tailrace.storage.commits import Batch
 from tailrace.storage.folders import Folder
+from tailrace.storage.staging import Staging
 from tailrace.storage.tables import StateTable
-from tailrace.streaming.feedback import Outcome, now_millis
+from tailrace.streaming.feedback import Outcome, is_misconfiguration, now_millis
 from tailrace.streaming.inputs import Input, input_of
 from tailrace.streaming.runner import Stream
 
@@ -45,9 +46,9 @@ class FlowState:
 class RunningFlow:
     """A flow with its sink open and its state at hand."""
 
-    def __init__(self, spark: SparkSession, flow: Flow, stream: Stream) -> None:
+    def __init__(self, spark: SparkSession, flow: Flow, stream: Stream, retries: int = 0) -> None:
         self.flow = flow
-        self._spark = spark
+        self._spark, self._retries = spark, retries
         self._stream_id = stream.stream_id if flow.stream_id is None else flow.stream_id
         self._state = FlowState(spark, flow, stream)
         self._deliver = Delivery(spark, flow.sink, self._state.home)
@@ -58,8 +59,10 @@ class RunningFlow:
         """Record that this flow is done with a batch that will be run again for the sake of others."""
         self._excused.publish(f"{batch.writer}-{batch}", True)
 
-    def attempt(self, inputs: Sequence[Input], tables: Mapping[str, DataFrame], batch: Batch, start: int) -> Outcome:
-        """Process a batch. A failure is recorded in the outcome and not raised."""
+    def attempt(
+        self, inputs: Sequence[Input], tables: Mapping[str, DataFrame], batch: Batch, start: int, staging: Staging
+    ) -> Outcome:
+        """Process a batch. A failure that outlasts the retries is recorded in the outcome and not raised."""
         flow = self.flow
         outcome = Outcome(
             flow.flow_id,
@@ -70,29 +73,35 @@ class RunningFlow:
             rdd_generated_ts=start,
             transform_start_ts=now_millis(),
         )
-        try:
-            if not self._excused.has(f"{batch.writer}-{batch}"):
-                self._process(inputs, tables, batch, outcome)
-        except Exception as error:
-            log.exception("flow %s failed in batch %s", flow.flow_id, batch)
-            outcome.error = f"{type(error).__name__}: {error}"
+        for _ in range(1 + self._retries):
+            try:
+                if not self._excused.has(f"{batch.writer}-{batch}"):
+                    self._process(inputs, tables, batch, outcome, staging)
+                outcome.error = None
+            except Exception as error:
+                log.exception("flow %s failed in batch %s", flow.flow_id, batch)
+                outcome.error, outcome.misconfigured = f"{type(error).__name__}: {error}", is_misconfiguration(error)
+            if not outcome.error or outcome.misconfigured:
+                break
         outcome.done_ts = max(now_millis(), start)
         return outcome
 
     def _process(
-        self, inputs: Sequence[Input], tables: Mapping[str, DataFrame], batch: Batch, outcome: Outcome
+        self, inputs: Sequence[Input], tables: Mapping[str, DataFrame], batch: Batch, outcome: Outcome, staging: Staging
     ) -> None:
         """Add the batch's side rows, run the main rows if there are any, and forget old side rows."""
-        main = input_of(inputs, self.flow.feed)
-        earliest = main.earliest_event(self.flow.protocols)
+        flow, main = self.flow, input_of(inputs, self.flow.feed)
+        rows, earliest = main.accepted(flow.protocols), main.earliest_event(flow.protocols)
+        if batch.day and isinstance(flow.sink, Rewindable):
+            flow.sink.rewind(self._spark, batch.day)
         visible, actions = dict(tables), []
-        for name, side in self.flow.sides.items():
-            arrived = accepted(input_of(inputs, side.feed).rows, CHANGE_PROTOCOLS).drop(POSITION)
+        for name, side in flow.sides.items():
+            arrived = input_of(inputs, side.feed).accepted(side.protocols)
             visible[name] = union_widened(arrived, self._state.retained[name].rows_before(batch))
             actions.append(partial(self._retain, name, visible[name], earliest, batch))
         if earliest is not None:
-            rows = accepted(main.rows, self.flow.protocols)
-            actions.append(partial(self._run, rows, earliest, visible, batch, outcome))
+            steps = partial(apply_steps, steps=flow.steps, tables=visible, staging=staging)
+            actions.append(partial(self._run, rows, earliest, steps, batch, outcome))
         concurrently(self._spark, actions)
 
     def _retain(self, name: str, rows: DataFrame, earliest: datetime | None, batch: Batch) -> None:
@@ -104,12 +113,12 @@ class RunningFlow:
         self._state.retained[name].replace(rows, batch, clock=clock)
 
     def _run(
-        self, rows: DataFrame, earliest: datetime, tables: Mapping[str, DataFrame], batch: Batch, outcome: Outcome
+        self, rows: DataFrame, earliest: datetime, steps: Callable[..., DataFrame], batch: Batch, outcome: Outcome
     ) -> None:
         flow = self.flow
         if flow.validity:
             rows = union_widened(rows, self._state.held.rows_before(batch))
-        transform = partial(apply_steps, steps=flow.steps, tables=tables, preview_rows=flow.preview_rows, entry=rows)
+        transform = partial(steps, preview_rows=flow.preview_rows, entry=rows)
 
         def output(results: DataFrame) -> DataFrame:
             outcome.sink_start_ts = now_millis()
@@ -132,7 +141,8 @@ class RunningFlow:
     ) -> None:
         """The verdicts are stored first, so that a restart acts on the same ones even if a lookup has changed."""
         require_columns(results, (POSITION, EVENT_TIME), "holding rows for a later batch")
-        self._state.judged.replace(results.withColumn("_disposition", self.flow.validity.disposition(earliest)), batch)
+        verdicts = results.withColumn("_disposition", self.flow.validity.disposition(earliest))
+        self._state.judged.replace(verdicts, replace(batch, day=None))
         judged = self._state.judged.read()
 
         def to(disposition: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from tests.support import (
     item_changes,
     listed,
     messages,
+    plan_of,
     values,
 )
 
@@ -37,9 +39,9 @@ def change(variant: str, at: str, protocol: str = INCREMENT) -> tuple[str, str]:
 
 def test_messages_land_in_folders_by_table_protocol_and_verdict(spark, archive):
     archive.append(archivable(messages(spark, [item_changes((1, "i", 1, "A")), "unreadable"])))
-    folders = {"/".join(path.parts[-9:-1]) for path in Path(archive.root, "messages").rglob("*.parquet")}
+    folders = {"/".join(path.parts[-9:-1]) for path in Path(archive.root, "data").rglob("*.parquet")}
     table = f"db=mysql.test.shop/table_name=item/version=1/db_shard=0/table_shard=0/protocol={INCREMENT}"
-    assert folders == {f"{table}/verdict={verdict}/arrival_day=2025-03-01" for verdict in ("right", "wrong")}
+    assert folders == {f"arrival_day=2025-03-01/{table}/verdict={verdict}" for verdict in ("right", "wrong")}
 
 
 @pytest.mark.parametrize(
@@ -51,9 +53,13 @@ def test_a_replay_opens_only_the_files_of_its_version_protocol_and_range(spark,
     others = [change("10.1.0", "2025-03-03"), change("10.0.0", "2025-03-02", INITIAL), change("11.0.0", "undated")]
     archive.append(archivable(messages(spark, inside + others)))
     replay = Replay(archive.root, EnvelopeFeed(f"{TABLE}.{variant}", ITEMS), [INCREMENT])
+    for path in Path(archive.root, "data").rglob("*.parquet"):
+        if not {f"version={expected[0].split('.')[0]}", f"protocol={INCREMENT}"} <= set(path.parts):
+            path.write_text("corrupted on purpose, so that opening it fails")
     rows = accepted(replay.decode(spark, TimeRange("2025-03-01", "2025-03-02")))
+    assert re.search(r"PartitionFilters: .*version.*\nPushedFilters: .*min_ts", plan_of(rows))
     assert sorted(values(rows, "v")) == expected
-    assert len(rows.inputFiles()) == len(expected)
+    assert not replay.decode(spark, TimeRange("2025-03-04", "2025-03-05")).inputFiles()
 
 
 def test_plain_json_has_no_versions_and_is_replayed_whole(spark, archive):
@@ -69,7 +75,7 @@ def test_compaction_loses_nothing_survives_a_crash_and_leaves_today_alone(spark,
     today = date(2025, 3, 2)
     contents, files = bag(archive.read()), dict(listed(archive.manifest(), "path", "arrival_day"))
 
-    with crash_before_commit("manifest"):
+    with crash_before_commit("archive"):
         archive.compact(today)
     assert bag(archive.read()) == contents
     assert [archive.compact(today), archive.compact(today)] == [3, 0]
@@ -78,7 +84,15 @@ def test_compaction_loses_nothing_survives_a_crash_and_leaves_today_alone(spark,
     kept = dict(listed(archive.manifest(), "path", "messages"))
     assert sorted(kept.values()) == [1, 1, 3]
     assert {path for path, day in files.items() if day == today} < set(kept)
-    assert [Path(path).exists() for path in values(archive.retired_files(), "path")] == [True] * 3
+    assert {path for path in files if Path(archive.root, "data", path).exists()} < set(kept)
+
+
+def test_compaction_lists_the_replaced_folders_of_earlier_runs_but_leaves_them(spark, archive):
+    for offset in (0, 1):
+        archive.append(archivable(messages(spark, [item_changes((1, "i", 1, "A"))], offset)))
+    assert Archive(spark, archive.root).compact(date(2025, 3, 2)) == 2
+    assert [Path(folder).exists() for folder in archive.unused_folders()] == [True, True]
+    assert sorted(values(archive.read(), "msg_offset")) == [0, 1]
 
 
 @pytest.mark.usefixtures("no_broadcasts")

@@ -158,3 +158,8 @@ def test_invalid_rows_wait_until_their_whole_second_is_old_enough(spark):
     assert listed(judged.select(*verdicts)) == expected
     with pytest.raises(ValueError, match="timeout"):
         Validity(["s"], on_timeout="retry")
+
+
+def test_a_distinct_union_drops_redeliveries(spark):
+    log = changes(spark, [(1, "i", 1, "A"), (1, "i", 1, "A")]).withColumn("ums_uid_", F.col("ums_position_.ums_uid_"))
+    assert listed(apply_steps(log, [Union(["SELECT k FROM increment"], distinct=True)]), "ums_uid_") == [("000000",)]

@@ -1,4 +1,7 @@
-"""Each ready-made stream gives the same result when its input comes in two deliveries, with a stop in between."""
+"""Each ready-made stream gives the same result when its input comes in two deliveries, with a stop in between.
+
+The stop is in the middle of a day, and the second delivery also brings the morning of the day before.
+"""
 
 import inspect
 import shutil
@@ -19,7 +22,7 @@ from tests.support import bag, listed, sql_over
 
 STREAMS = {name: query for name, query in all_queries().items() if "home" in inspect.signature(query).parameters}
 ARRIVING = {"topic_messages", "account_changes", "risk_reviews"}
-STOP = utc("2025-03-05")
+STOP, DELAYED_FROM, DELAYED_TO = map(utc, ["2025-03-07 12:30", "2025-03-06", "2025-03-06 12:30"])
 
 
 @pytest.fixture(scope="module")
@@ -33,11 +36,13 @@ def resumed(spark, data_root, homes, tmp_path_factory):
     for name in SCHEMAS.keys() - ARRIVING:
         shutil.copyfile(source / f"{name}.parquet", data / f"{name}.parquet")
 
-    for delivery, compare in (("early", pc.less), ("late", pc.greater_equal)):
+    arrival = pc.field("arrived_at")
+    is_late = (arrival >= STOP) | ((arrival >= DELAYED_FROM) & (arrival < DELAYED_TO))
+    for delivery, arrives in (("early", ~is_late), ("late", is_late)):
         for name in ARRIVING:
             table, folder = parquet.read_table(source / f"{name}.parquet"), data / f"{name}.parquet"
             folder.mkdir(exist_ok=True)
-            parquet.write_table(table.filter(compare(table["arrived_at"], STOP)), folder / f"{delivery}.parquet")
+            parquet.write_table(table.filter(arrives), folder / f"{delivery}.parquet")
         with ThreadPoolExecutor(6) as pool:
             runs = {name: pool.submit(run, spark, str(data), str(homes / name)) for name, run in STREAMS.items()}
         results = {name: future.result() for name, future in runs.items()}

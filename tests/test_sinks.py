@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,14 +11,21 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tailrace.functions.columns import literal_rows
+from tailrace.functions.keys import KeyPart
 from tailrace.operators import envelopes
 from tailrace.plans.steps import DatabaseLookup, apply_steps
 from tailrace.sinks.base import Delivery
 from tailrace.sinks.chunk_files import write_chunk_file
 from tailrace.sinks.custom import CustomSink
-from tailrace.sinks.database import DatabaseAppend, DatabaseSplitUpsert, DatabaseUpsert, insert_rows
+from tailrace.sinks.database import (
+    DatabaseAppend,
+    DatabaseDailyUpsert,
+    DatabaseSplitUpsert,
+    DatabaseUpsert,
+    insert_rows,
+)
 from tailrace.sinks.encoding import nest_rows, pack_envelopes
-from tailrace.sinks.stores import KEYED_STORES, Connector, SearchIndex, StoreSink
+from tailrace.sinks.stores import KEYED_STORES, Connector, DocumentStore, SearchIndex, StoreSink, WideColumnStore
 from tailrace.sinks.tables import ParquetFolder, SplitTableUpsert, TableAppend, TableUpsert
 from tailrace.sinks.topics import FileTopics, Publish
 from tailrace.sources import database as databases
@@ -215,9 +223,8 @@ def test_mysql_gets_a_guarded_update_and_an_insert():
     assert insert.endswith("FROM staged s WHERE NOT EXISTS (SELECT 1 FROM items t WHERE t.`k` = s.`k`)")
 
 
-@pytest.mark.parametrize(("key_count", "max_pushed"), [(0, 5_000), (2_500, 5_000), (2_500, 10)])
-def test_a_fetch_is_exact_for_any_number_of_keys(spark, database, monkeypatch, key_count, max_pushed):
-    monkeypatch.setattr(databases, "MAX_PUSHED_KEYS", max_pushed)
+@pytest.mark.parametrize("key_count", [0, 2_500])
+def test_a_fetch_is_exact_for_any_number_of_keys(spark, database, key_count):
     database.execute(
         spark,
         'CREATE TABLE names ("k" BIGINT, "code" VARCHAR(5), "n" INT)',
@@ -229,7 +236,49 @@ def test_a_fetch_is_exact_for_any_number_of_keys(spark, database, monkeypatch, k
     assert bag(found, "n") == (Counter([(1,), (1,), (3,)]) if key_count else Counter())
 
 
+@pytest.mark.parametrize(("on", "key_count"), [(["k"], 50_001), (["code"], 9), (["k", "long_code"], 9)])
+def test_only_rows_with_wanted_keys_leave_the_database(spark, database, monkeypatch, on, key_count):
+    database.execute(
+        spark,
+        'CREATE TABLE codes ("k" BIGINT, "code" VARCHAR(2), "long_code" CLOB)',
+        "INSERT INTO codes VALUES (1, '1', '1'), (-1, '-1', '1'), (-2, '-2', '-2')",
+    )
+    scan, sent = databases.Database._scan, []
+
+    def counting(self, session, query, **partitioning):
+        rows = scan(self, session, query, **partitioning)
+        sent.extend([rows.count()] if partitioning else [])
+        return rows
+
+    monkeypatch.setattr(databases.Database, "_scan", counting)
+    wanted = spark.range(key_count).selectExpr("id AS k", "repeat('1', int(id % 9)) AS code", "string(id) AS long_code")
+    assert listed(database.fetch("SELECT * FROM codes", wanted, on)) == [(1, "1", "1")] and sent == [1]
+
+
+def test_a_day_can_be_taken_back_and_padded_keys_stay_apart(spark, database):
+    columns = '"v" VARCHAR(5), "k" INT, "ums_id_" BIGINT, "ums_ts_" TIMESTAMP, "ums_active_" INT, "batch_day" DATE'
+    database.execute(spark, f"CREATE TABLE daily ({columns})", f'CREATE TABLE undone ({columns}, "replaced_on" DATE)')
+    sink = DatabaseDailyUpsert(database, "daily", "undone", ["v"])
+    for day, log in enumerate([[(1, "i", 1, "a")], [(2, "u", 2, "a"), (9, "i", 2, "a ")], [(3, "u", 3, "a")]], 1):
+        sink.open(spark)(changes(spark, log).drop("ums_position_"), Batch("stream", (day,), date(2025, 3, day)))
+    assert sorted(listed(database.read(spark, "SELECT * FROM daily"), "v", "k")) == [("a", 3), ("a ", 2)]
+    sink.rewind(spark, date(2025, 3, 2))
+    assert listed(database.read(spark, "SELECT * FROM daily"), "v", "k") == [("a", 1)]
+
+
 def test_a_store_without_id_columns_gets_every_row_under_a_new_id(spark):
     log = changes(spark, [(1, "i", 1, "A")] * 2).drop("ums_position_")
     actions = listed(SearchIndex("items").mutations(log, None, []), "action", "doc_id")
     assert len(set(actions)) == 2 and {action for action, _ in actions} == {"create"}
+
+
+def test_document_and_wide_column_stores_get_only_newer_rows(spark):
+    newest = changes(spark, [(5, "u", 1, "stale"), (6, "u", 2, " "), (1, "d", 3, "C")]).drop("ums_position_")
+    stored = literal_rows(spark, TARGET_SCHEMA, [(1, "A", 5, 1), (2, "B", 5, 1)])
+    documents = DocumentStore("ums_id_ bigint, ums_active_ int").mutations(newest, stored, KEY)
+    assert sorted(listed(documents)) == [("2", "replace", 6, 1), ("3", "insert", 1, 0)]
+
+    cells = WideColumnStore(["row", KeyPart("k")], "cf").mutations(newest, stored, KEY)
+    assert set(listed(cells, "row_key", "family")) == {("row2", "cf"), ("row3", "cf")}
+    expected = {"ums_id_": "6", "ums_ts_": "1740830400000", "ums_active_": "1", "k": "2", "v": " "}
+    assert dict(listed(cells.where("row_key = 'row2'"), "qualifier", "cell_value")) == expected

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -8,10 +9,12 @@ import pytest
 from tailrace.functions.columns import literal_rows
 from tailrace.operators.changes import fresh_changes
 from tailrace.session import concurrently
-from tailrace.storage import commits
-from tailrace.storage.commits import Batch
+from tailrace.storage import commits, keyed, tables
+from tailrace.storage.commits import INITIAL_LOAD, Batch
+from tailrace.storage.folders import Folder
+from tailrace.storage.keyed import KeyedTable, PlainTable
 from tailrace.storage.staging import Staging
-from tailrace.storage.tables import AppendTable, KeyedTable, PlainTable, StateTable
+from tailrace.storage.tables import AppendTable, StateTable
 from tests.support import NOON, TARGET_SCHEMA, bag, changes, crash_before_commit, listed, plan_of, values
 
 
@@ -77,16 +80,57 @@ def test_partition_values_survive_whatever_they_are(spark, home):
     assert list(Path(home).glob("data/*/v=north/*.parquet"))
 
 
-def test_a_small_batch_does_not_rewrite_a_large_table_and_a_large_one_does(spark, home):
-    table = KeyedTable(spark, home, ["k"])
+def test_a_batch_rewrites_only_its_buckets_and_a_read_is_a_scan(spark, home):
+    table = KeyedTable(spark, home, ["k"], min_buckets=16)
+    table.merge(large_target(spark))
+    before = set(table.read().inputFiles())
+    for version in (2, 3, 4):
+        table.merge(literal_rows(spark, TARGET_SCHEMA, [(0, "tie", 1, 1), (1, "newer", version, 1)]))
+    after = set(table.read().inputFiles())
+    assert len(before) == len(after) == 16 and len(after - before) == 2
+    assert not re.search("Exchange|Sort", plan_of(table.read()))
+    assert listed(table.read().where("v IN ('tie', 'newer')")) == [(1, "newer", 4, 1)]
+    assert table.read().count() == 20_000 and len(table.unused_folders()) == 1
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, home, monkeypatch):
+    table = KeyedTable(spark, home, ["k"], min_buckets=1)
     table.merge(large_target(spark))
-    table.merge(literal_rows(spark, TARGET_SCHEMA, [(0, "tie", 1, 1), (1, "newer", 2, 1)]))
-    assert len(data_folders(home)) == 2 and not table.unused_folders()
-    assert values(table.read().where("v IN ('tie', 'newer')"), "k") == [1]
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 200_000)
+    for key in (1, 2):
+        table.merge(literal_rows(spark, TARGET_SCHEMA, [(key, "newer", 2, 1)]))
+    assert table.notes()["buckets"] > 2 and bag(table.read(), "ums_id_") == Counter({(1,): 19_998, (2,): 2})
+
+
+def test_equal_versions_go_to_the_first_contents_and_then_to_the_first_in_the_log_in_any_batch(spark, home):
+    table, schema = KeyedTable(spark, home, ["k"]), f"{TARGET_SCHEMA}, ums_position_ struct<n: int>"
+    table.merge(literal_rows(spark, TARGET_SCHEMA, [(1, "seed", 5, 1)]), INITIAL_LOAD)
+    for name, place, writer in [("job", 0, None), ("second", 2, batch(0)), ("first", 1, batch(1)), ("job", 0, None)]:
+        table.merge(literal_rows(spark, schema, [(key, name, 5, 1, {"n": place}) for key in (1, 2)]), writer)
+    assert sorted(listed(table.read())) == [(1, "seed", 5, 1), (2, "first", 5, 1)]
+
+
+def test_a_key_may_widen_without_splitting_but_not_turn_into_text(spark, home):
+    def rows(key, balance, version):
+        columns = f"CAST(id AS {key}) AS k", f"CAST(1.5 AS {balance}) AS balance", f"{version}L AS ums_id_"
+        return spark.range(10 // version).selectExpr(*columns, "1 AS ums_active_")
 
-    table.merge(large_target(spark).selectExpr("k", "v", "2L AS ums_id_", "0 AS ums_active_"))
-    (folded,) = {str(folder) for folder in data_folders(home)} - set(table.unused_folders())
-    assert bag(spark.read.parquet(folded), "ums_active_") == Counter({(0,): 19_999, (1,): 1})
+    table = KeyedTable(spark, home, ["k"])
+    table.merge(rows("bigint", "decimal(18,4)", 1))
+    table.merge(rows("decimal(38,18)", "decimal(38,18)", 2))
+    assert sorted(listed(table.read(), "k", "balance", "ums_id_")) == [(k, 1.5, 1 + (k < 5)) for k in range(10)]
+    with pytest.raises(ValueError, match="the key k cannot change"):
+        table.merge(rows("string", "double", 3))
+
+
+def test_appended_folders_are_merged_as_they_pile_up_and_a_read_loads_one_marker(spark, home, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_WIDTH", 4)
+    table = AppendTable(spark, home)
+    for number in range(20):
+        table.append(spark.range(number, number + 1, 1, 1), batch(number))
+    with patch.object(Folder, "load", autospec=True, side_effect=Folder.load) as load:
+        assert sorted(values(AppendTable(spark, home).read(), "id")) == list(range(20))
+    assert load.call_count == 1 and len(data_folders(home)) <= 8
 
 
 def test_a_small_batch_is_compared_with_a_large_table_without_shuffling_it(spark, home):
@@ -96,24 +140,24 @@ def test_a_small_batch_is_compared_with_a_large_table_without_shuffling_it(spark
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
     try:
         fresh = fresh_changes(changes(spark, [(3, "u", 1, "stale"), (3, "u", 2, "fresh")]), table.read(), ["k"])
-        assert plan_of(fresh).count("BroadcastHashJoin LeftSemi") == 2
+        assert plan_of(fresh).count("BroadcastHashJoin LeftSemi") == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert values(fresh, "v") == ["fresh"]
 
 
-def test_a_batch_that_lands_during_a_fold_is_kept(spark, home):
-    table, write_files = KeyedTable(spark, home, ["k"]), commits.write_files
+def test_a_batch_that_lands_during_another_writer_s_merge_is_kept(spark, home):
+    table, write_files = KeyedTable(spark, home, ["k"], min_buckets=1), commits.write_files
     table.merge(large_target(spark))
-    table.merge(literal_rows(spark, TARGET_SCHEMA, [(1, "before", 2, 1)]))
 
     def overtaken(*arguments):
         with patch.object(commits, "write_files", write_files):
-            KeyedTable(spark, home, ["k"]).merge(literal_rows(spark, TARGET_SCHEMA, [(2, "meanwhile", 2, 1)]))
+            rows = literal_rows(spark, TARGET_SCHEMA, [(2, "meanwhile", 2, 1)])
+            KeyedTable(spark, home, ["k"]).merge(rows, batch(0))
         return write_files(*arguments)
 
     with patch.object(commits, "write_files", overtaken):
-        table.fold()
+        table.merge(literal_rows(spark, TARGET_SCHEMA, [(1, "before", 2, 1)]))
     assert sorted(values(table.read().where("ums_id_ = 2"), "v")) == ["before", "meanwhile"]
 
 
@@ -126,6 +170,16 @@ def test_a_row_stays_in_its_partition_over_several_batches(spark, home):
         table.merge(literal_rows(spark, "k int, v string, ums_id_ bigint", []))
 
 
+def test_a_key_lies_in_one_partition_on_disk_and_a_filter_prunes_the_others(spark, home):
+    table = KeyedTable(spark, home, ["k"], ["v"], min_buckets=1)
+    table.merge(large_target(spark).selectExpr("k", "if(k < 9, 'mill', 'quay') AS v", "ums_id_", "ums_active_"))
+    table.merge(literal_rows(spark, TARGET_SCHEMA, [(1, "moved", 2, 1)]))
+    assert {path.name for path in Path(home).rglob("v=*")} == {"v=mill", "v=quay"}
+    mill = table.read().where("v = 'mill'")
+    assert re.search(r"PartitionFilters: .*v#\d+ = mill", plan_of(mill))
+    assert bag(mill, "ums_id_") == Counter({(1,): 8, (2,): 1})
+
+
 def test_a_plain_table_takes_the_last_write_and_forgets_deleted_rows(spark, home):
     table, schema = PlainTable(spark, home, ["k"]), "k int, v string, gone boolean"
     table.put(literal_rows(spark, schema, [(1, "z", False), (2, "z", False), (3, "z", True)]), removed="gone")

@@ -4,7 +4,7 @@ import threading
 import time
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +21,7 @@ from tailrace.plans.steps import Custom, Lookup, Query, Select
 from tailrace.sinks.stores import Connector
 from tailrace.sinks.tables import TableAppend, TableUpsert
 from tailrace.sinks.topics import FileTopics
-from tailrace.sources.feeds import EnvelopeFeed, RowFeed
+from tailrace.sources.feeds import EnvelopeFeed, JsonFeed, RowFeed
 from tailrace.sources.tables import merge_streams
 from tailrace.storage.archive import Archive
 from tailrace.storage.tables import AppendTable
@@ -208,29 +208,53 @@ def test_a_day_stays_one_batch_when_the_stream_stops_in_the_middle_of_it(spark,
     inbox = Inbox(spark, f"{home}/inbox", CHANGE_SCHEMA)
     flow = Flow(1, RowFeed(TABLE), TableAppend(f"{home}/out"), [Query("SELECT count(DISTINCT k) AS n FROM increment")])
     inbox.deliver(typed_rows(spark, ("a", 1, "01", 1), ("b", 1, "02", 2), ("c", 2, "02", 2)))
-    run_flows(inbox.stream(), [flow], replace(stream, clock="2025-03-02 19:00"), daily=True)
-    assert listed(flow.sink.read(spark)) == [(1, date(2025, 3, 1))]
-
-    inbox.deliver(typed_rows(spark, ("d", 3, "01", 2)))
-    run_flows(inbox.stream(), [flow], replace(stream, clock="2025-03-02 20:00"), daily=True)
-    assert spark.read.parquet(f"{stream.home}/waiting/data/*").count() == 3
+    run_flows(inbox.stream(), [flow], stream, daily=True)
+    assert sorted(listed(flow.sink.read(spark))) == [(1, date(2025, 3, 1)), (2, date(2025, 3, 2))]
 
-    inbox.deliver(typed_rows(spark, ("e", 2, "02", 2)))
+    inbox.deliver(typed_rows(spark, ("d", 3, "01", 2), ("e", 2, "02", 2)))
     with crash_before_commit("feedback"):
         run_flows(inbox.stream(), [flow], stream, daily=True)
     run_flows(inbox.stream(), [flow], stream, daily=True)
     assert sorted(listed(flow.sink.read(spark))) == [(1, date(2025, 3, 1)), (3, date(2025, 3, 2))]
 
 
+def test_rows_that_arrive_today_or_later_are_not_left_out(spark, inbox, stream, home):
+    flow, now = Flow(1, ITEMS, TableAppend(f"{home}/out")), datetime.now(UTC)
+    for offset, arrived in enumerate([now, now + timedelta(days=2)]):
+        inbox.deliver(messages(spark, [item_changes((offset, "i", 1, "A"))], offset, arrived))
+    run_flows(inbox.stream(), [flow], stream, daily=True)
+    assert sorted(values(flow.sink.read(spark), "ums_id_")) == [0, 1]
+
+
 def test_watermarks_are_written_once_per_day(spark, inbox, stream, home):
     table = AppendTable(spark, f"{home}/progress")
-    for at, clock in [("2025-02-27", "2025-03-01 13:00"), ("1740830400", "2025-03-02")]:
+    for at in ("2025-02-27", "1740830400"):
         inbox.send(item_changes((1, "i", 1, "A"), at=at))
-        track_watermarks(inbox.stream(), table, replace(stream, clock=clock))
+        track_watermarks(inbox.stream(), table, stream)
     assert listed(table.read(), "row_count", "min_ts", "max_ts") == [(2, utc("2025-02-27"), NOON)]
 
 
-@pytest.mark.parametrize("crashing", ["manifest", "feedback"])
+def test_a_broken_feed_spares_the_others_and_a_passing_failure_is_retried_and_never_skipped(spark, inbox, stream, home):
+    failures = iter([True, True, True])
+
+    def flaky(rows, settings):
+        if next(failures, False):
+            raise OSError("the store is busy")
+        return rows
+
+    unknown = "kafka.test.shop.event"
+    healthy = Flow(1, ITEMS, TableAppend(f"{home}/out"), [Custom(flaky)])
+    flows = [Flow(2, JsonFeed(unknown, None), TableAppend(f"{home}/events")), healthy]
+    inbox.send(item_changes((1, "i", 1, "A")), (f"{INCREMENT}.{unknown}.*.*.*", '{"time":"20250301120000"}'))
+    with pytest.raises(StreamingQueryException, match="the store is busy"):
+        run_flows(inbox.stream(), flows, stream, continue_on_error="configuration", retries=1)
+    run_flows(inbox.stream(), flows, stream, continue_on_error="configuration", retries=1)
+    assert healthy.sink.read(spark).count() == 1
+    reported = listed(Feedback(spark, stream).read().where("flow_id = 2"), "error_min_ts", "error_info")
+    assert set(reported) == {(NOON, f"ValueError: no JSON schema is declared for {unknown}")}
+
+
+@pytest.mark.parametrize("crashing", ["archive", "feedback"])
 def test_the_archiver_neither_loses_nor_repeats_messages(spark, inbox, stream, home, crashing):
     inbox.send(item_changes((1, "i", 1, "A")), None)
     with crash_before_commit(crashing):
