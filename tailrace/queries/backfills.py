@@ -1,7 +1,9 @@
 """Archiving the topics, keeping the archive tidy, and processing past ranges again."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,21 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.columns import literal_rows
 from tailrace.functions.times import TimeRange, utc_day
-from tailrace.model import ARRIVAL, BODY, CHANGE_COLUMNS, EVENT_TIME, INCREMENT, INSERT, OP, VERSION
+from tailrace.model import ARRIVAL, BODY, CHANGE_COLUMNS, EVENT_TIME, INCREMENT, INSERT, OP, ORIGIN, VERSION, Origin
 from tailrace.operators.changes import time_slice
 from tailrace.operators.messages import select_envelopes
 from tailrace.operators.projection import union_sources
-from tailrace.plans.backfill import Backfill, CustomSource, Replay, failed_ranges, replay_ranges, run_backfill
-from tailrace.plans.steps import Query, Select
+from tailrace.plans.backfill import (
+    Backfill,
+    CustomSource,
+    Replay,
+    failed_ranges,
+    replay_ranges,
+    reported_range,
+    run_backfill,
+)
+from tailrace.plans.flow import Flow
+from tailrace.plans.steps import Lookup, Query, Select
 from tailrace.queries.lender import (
     ACCOUNT_COLUMNS,
     ACCOUNT_FIELDS,
@@ -24,12 +35,20 @@ from tailrace.queries.lender import (
     DECIMALS,
     PAYMENTS,
     STORED_ACCOUNT,
+    STORED_FIELDS,
     read,
+    stream,
 )
-from tailrace.session import work_folder
+from tailrace.session import concurrently, work_folder
+from tailrace.sinks.base import Writer
 from tailrace.sinks.tables import ParquetFolder, TableUpsert
 from tailrace.sources.feeds import EnvelopeFeed, with_namespace
 from tailrace.storage.archive import Archive, archivable
+from tailrace.storage.commits import Batch
+from tailrace.streaming.feedback import Feedback
+from tailrace.streaming.flows import run_flows
+from tailrace.streaming.relays import run_archiver
+from tailrace.streaming.runner import Stream
 
 PAYMENT_REPORT_STEP = """
     SELECT CASE grouping_id() WHEN 0 THEN 'detail' WHEN 1 THEN 'day' ELSE 'total' END AS level,
@@ -171,3 +190,47 @@ def replay_failed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.selectExpr(f"{flow_id}L AS flow_id", "namespace", *CHANGE_COLUMNS) for flow_id, rows in replayed.items()
     ]
     return union_sources(listed or [literal_rows(spark, f"flow_id bigint, namespace string, {CHANGE_FIELDS}", [])])
+
+
+@dataclass(frozen=True)
+class _TargetWithOutage(TableUpsert):
+    """A keyed table that refuses the batch of one day, for rehearsing a recovery."""
+
+    outage: date | None = None
+
+    def open(self, spark: SparkSession) -> Writer:
+        write = super().open(spark)
+
+        def unless_down(newest: DataFrame, batch: Batch | None) -> None:
+            if batch and batch.day == self.outage:
+                raise ConnectionError(f"{self.path} cannot be reached on {self.outage}")
+            write(newest, batch)
+
+        return unless_down
+
+
+def stream_outage_backfill(
+    spark: SparkSession, data_dir: str, home: str | None = None, outage: date = date(2025, 3, 4)
+) -> DataFrame:
+    """Let a flow lose a day to an outage of its sink, and repair the reported range from the archive beside it."""
+    home = home or work_folder(spark, "outage")
+    fields, archive = "account_id bigint, holder_id bigint, status string, balance decimal(18,4)", f"{home}/archive"
+    flow = Flow(
+        1,
+        EnvelopeFeed(f"{ACCOUNTS}.*.*.*", fields),
+        _TargetWithOutage(f"{home}/accounts", ACCOUNT_KEY, outage=outage),
+        steps=[Lookup("holders", ["holder_id"], ["city"], unique=True)],
+        compact_first=True,
+    )
+    messages, tables = stream(spark, data_dir, "topic_messages"), {"holders": read(spark, data_dir, "holders")}
+    settings = Stream(f"{home}/flow")
+    archiver = partial(run_archiver, messages, [f"{ACCOUNTS}.*"], archive, Stream(f"{home}/archiver"))
+    flows = partial(run_flows, messages, [flow], settings, tables, daily=True, continue_on_error=True)
+    concurrently(spark, [archiver, flows])
+
+    if failed := reported_range(Feedback(spark, settings).read(), flow.flow_id):
+        job = Backfill(Replay(archive, flow.feed), flow.sink, failed, steps=flow.steps)
+        run_backfill(spark, job, f"{home}/repair", tables)
+    rows = flow.sink.read(spark, f"{fields}, city string, {STORED_FIELDS}, {ORIGIN} int")
+    written_by = F.when(F.col(ORIGIN) == Origin.JOB.value, "job").otherwise("stream")
+    return rows.withColumn("written_by", written_by).drop(ORIGIN)

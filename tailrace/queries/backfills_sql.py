@@ -97,3 +97,18 @@ WITH {_ARCHIVED}, {ENVELOPE_FLOWS}, {BELONGING}
 SELECT r.flow_id, namespace, ums_id_, ums_ts_, ums_op_
 FROM flows r JOIN failures USING (flow_id) JOIN newest_version ON logical_table = source_table
 WHERE {CONSUMES} AND ums_ts_ BETWEEN failed_from AND failed_to"""
+
+STREAM_OUTAGE_BACKFILL = f"""
+WITH {_ARCHIVED},
+streamed AS (
+    SELECT *, {day("arrived_at")} = DATE '2025-03-04' AS failed FROM sound WHERE {_OF_ACCOUNTS} AND {IS_CHANGE}),
+lost AS (SELECT min(ums_ts_) AS lost_from, max(ums_ts_) AS lost_to FROM streamed WHERE failed),
+written AS (
+    SELECT *, 'stream' AS written_by FROM streamed WHERE NOT failed
+    UNION ALL BY NAME
+    SELECT *, 'job' AS written_by FROM newest_version JOIN lost ON ums_ts_ BETWEEN lost_from AND lost_to
+    WHERE {_OF_ACCOUNTS})
+SELECT account_id, holder_id, status, balance, city, ums_id_, ums_ts_, {ACTIVE} AS ums_active_, written_by
+FROM (SELECT *, {ACCOUNT_CELLS} FROM written) LEFT JOIN holders USING (holder_id)
+WHERE account_id IS NOT NULL AND lower(ums_op_) <> 'b'
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, written_by DESC, {LOG_ORDER}) = 1"""

@@ -1,19 +1,23 @@
 """Streams whose results depend on their batches, which are therefore fixed: one per UTC day of arrival.
 
-Given the ``home`` of an earlier run, each resumes from there with its held and retained rows.
+Given the ``home`` of an earlier run, each resumes from there with its held and retained rows, also
+in the middle of a day.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailrace.model import DATA_PROTOCOLS, INCREMENT
 from tailrace.operators.projection import union_sources
 from tailrace.operators.validity import ALERT, SEND, Validity
 from tailrace.plans.flow import Flow, SideStream
-from tailrace.plans.steps import Lookup, Query
-from tailrace.queries.lender import ACCOUNT_KEY, ACCOUNTS, DECIMALS, MESSAGE_ID_FIELDS, read, stream
+from tailrace.plans.steps import Lookup, PairBeforeAfter, Query, Select, Step, UnpairedUpdates
+from tailrace.queries.lender import ACCOUNT_KEY, ACCOUNTS, DECIMALS, MESSAGE_ID_FIELDS, PAYMENTS, read, stream
 from tailrace.session import work_folder
 from tailrace.sinks.tables import TableAppend
-from tailrace.sources.feeds import RowFeed
+from tailrace.sources.feeds import EnvelopeFeed, RowFeed
 from tailrace.sources.tables import merge_streams
 from tailrace.storage.tables import AppendTable
 from tailrace.streaming.flows import run_flows
@@ -36,7 +40,19 @@ SCORES_IN_BOTH_FEEDS = """
     FROM (SELECT account_id, max(score) AS fraud_score FROM fraud GROUP BY account_id)
     JOIN (SELECT account_id, max(score) AS credit_score FROM credit GROUP BY account_id) USING (account_id)
 """
+NEWEST_LIVE_ACCOUNTS = """
+    SELECT account_id, newest.ums_id_ AS side_id, newest.status, newest.branch
+    FROM (SELECT account_id, min(struct(~ums_id_, ums_position_, ums_id_, ums_op_, status, branch)) AS newest
+          FROM side WHERE lower(ums_op_) <> 'b' GROUP BY account_id)
+    WHERE lower(newest.ums_op_) <> 'd'
+"""
+STATUS_AUDIT_STEPS = (
+    PairBeforeAfter(["status", "balance"]),
+    Select("SELECT * FROM increment WHERE lower(ums_op_) <> 'u' OR status IS DISTINCT FROM ums_b_status"),
+)
 
+_WITH_PLACE_IN_LOG = Select("SELECT ums_position_.*, ums_position_.row_no AS tuple_no, * FROM increment")
+_PLACED = f"{MESSAGE_ID_FIELDS}, tuple_no int, batch_day date, ums_id_ bigint"
 _CHANGES = RowFeed(ACCOUNTS, stream="changes")
 
 
@@ -115,6 +131,47 @@ def stream_lookup_two_feeds(spark: SparkSession, data_dir: str, home: str | None
     )
 
 
+def stream_message_side_join(
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    namespace: str = PAYMENTS,
+    side_namespace: str = ACCOUNTS,
+    side_query: str = NEWEST_LIVE_ACCOUNTS,
+    retention_seconds: int = DAY,
+) -> DataFrame:
+    """Give each payment the state of its account, as far as recent messages on the same topics tell it."""
+    home = home or work_folder(spark, "payments_with_accounts")
+    accounts = EnvelopeFeed(side_namespace, "account_id bigint, status string, branch string, balance decimal(18,4)")
+    fields = "payment_id bigint, account_id bigint, amount decimal(38,18)"
+    flow = Flow(
+        1,
+        EnvelopeFeed(namespace, fields),
+        TableAppend(f"{home}/payments"),
+        steps=[Lookup(side_query, ACCOUNT_KEY), _WITH_PLACE_IN_LOG],
+        sides={"side": SideStream(accounts, retention_seconds, DATA_PROTOCOLS)},
+    )
+    run_flows(stream(spark, data_dir, "topic_messages"), [flow], Stream(home), daily=True)
+    return flow.sink.read(spark, f"{_PLACED}, {fields}, side_id bigint, status string, branch string")
+
+
+def stream_change_audit(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: Sequence[Step] = STATUS_AUDIT_STEPS
+) -> DataFrame:
+    """Keep a trail of inserts, deletes and status changes, with the values that each update replaced.
+
+    A second flow lists the updates whose before-image did not come on their day, in the table ``unpaired``.
+    """
+    home = home or work_folder(spark, "change_audit")
+    fields = "account_id bigint, status string, balance decimal(18,4)"
+    feed = EnvelopeFeed(ACCOUNTS, fields)
+    trail = Flow(1, feed, TableAppend(f"{home}/trail"), [*steps, _WITH_PLACE_IN_LOG], [INCREMENT])
+    unpaired = Flow(2, feed, TableAppend(f"{home}/unpaired"), [UnpairedUpdates(), _WITH_PLACE_IN_LOG], [INCREMENT])
+    run_flows(stream(spark, data_dir, "topic_messages"), [trail, unpaired], Stream(home), daily=True)
+    before = "ums_b_status string, ums_b_balance decimal(18,4)"
+    return trail.sink.read(spark, f"{_PLACED}, ums_ts_ timestamp, ums_op_ string, {fields}, {before}")
+
+
 def stream_expire_invalid_rows(
     spark: SparkSession,
     data_dir: str,

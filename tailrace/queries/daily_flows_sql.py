@@ -4,7 +4,19 @@ The streams carry state from batch to batch; these statements work out in one go
 each side row is retained and in which batch each waiting row is settled.
 """
 
-from tailrace.queries.lender_sql import IS_CONTROL, MESSAGE_ID, TUPLES, cut, day, table_of
+from tailrace.queries.lender_sql import (
+    ACCOUNT_CELLS,
+    IS_CHANGE,
+    IS_CONTROL,
+    IS_INCREMENT,
+    LOG_ORDER,
+    MESSAGE_ID,
+    TUPLES,
+    cut,
+    day,
+    fields,
+    table_of,
+)
 
 _BATCHES = f"""changes AS (SELECT *, {day("arrived_at")} AS arrival_day FROM account_changes),
 batches AS (SELECT arrival_day AS batch_day, epoch_us(min(ums_ts_)) AS earliest FROM changes GROUP BY ALL)"""
@@ -82,3 +94,35 @@ WHERE protocol = 'data_increment_heartbeat' AND NOT EXISTS (
     SELECT 1 FROM sound s WHERE s.namespace = c.namespace AND {day("s.arrived_at")} = {day("c.arrived_at")})
 UNION ALL
 SELECT {MESSAGE_ID}, NULL, 'feedback_' || protocol, namespace, first_ts, NULL FROM control"""
+
+STREAM_MESSAGE_SIDE_JOIN = f"""
+WITH {TUPLES},
+payments AS (
+    SELECT {MESSAGE_ID}, tuple_no, {day("arrived_at")} AS batch_day, ums_id_, ums_ts_,
+           {fields(payment_id="BIGINT", account_id="BIGINT", amount="DECIMAL(38,18)")}
+    FROM sound WHERE logical_table = 'oracle.west.pay.payment' AND {IS_CHANGE}),
+clocks AS (
+    SELECT batch_day, lag(batch_day) OVER w AS last_day, max(epoch_us(min(ums_ts_))) OVER w AS last_clock
+    FROM payments GROUP BY batch_day WINDOW w AS (ORDER BY batch_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+partners AS (
+    SELECT batch_day, {ACCOUNT_CELLS}, ums_id_ AS side_id, ums_op_
+    FROM clocks JOIN sound ON {day("arrived_at")} <= batch_day
+    WHERE logical_table = 'mysql.east.bank.account' AND lower(ums_op_) <> 'b'
+      AND (last_day IS NULL OR {day("arrived_at")} > last_day OR epoch_us(ums_ts_) >= last_clock - {86400 * 10**6})
+    QUALIFY row_number() OVER (PARTITION BY batch_day, account_id ORDER BY ums_id_ DESC, {LOG_ORDER}) = 1)
+SELECT p.* EXCLUDE (ums_ts_), side_id, status, branch
+FROM payments p LEFT JOIN (SELECT * FROM partners WHERE lower(ums_op_) <> 'd') USING (batch_day, account_id)"""
+
+STREAM_CHANGE_AUDIT = f"""
+WITH {TUPLES},
+changes AS (
+    SELECT {LOG_ORDER}, {day("arrived_at")} AS batch_day, ums_id_, ums_ts_, ums_op_, {ACCOUNT_CELLS}
+    FROM sound WHERE logical_table = 'mysql.east.bank.account' AND {IS_INCREMENT}),
+images AS (
+    SELECT batch_day, ums_id_, 'u' AS op, true AS paired, status AS ums_b_status, balance AS ums_b_balance
+    FROM changes WHERE lower(ums_op_) = 'b'
+    QUALIFY row_number() OVER (PARTITION BY batch_day, ums_id_ ORDER BY {LOG_ORDER}) = 1)
+SELECT {MESSAGE_ID}, tuple_no, batch_day, ums_id_, ums_ts_, ums_op_, account_id, status, balance,
+       ums_b_status, ums_b_balance
+FROM (SELECT *, lower(ums_op_) AS op FROM changes) LEFT JOIN images USING (batch_day, ums_id_, op)
+WHERE op IN ('i', 'd') OR paired AND status IS DISTINCT FROM ums_b_status"""

@@ -2,28 +2,35 @@
 
 These queries use the database whose JDBC URL the session setting ``spark.tailrace.jdbc.url``
 names. Without it they use one inside the job's own process, which executors on other machines
-cannot see. They create tables of their own, copy the result out, and drop those tables again.
+cannot see. They create tables of their own and copy the result out. The jobs then drop their tables;
+the stream keeps them, so that it can resume.
 """
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.times import utc
 from tailrace.model import ACTIVE, ARRIVAL, EVENT_TIME, POSITION, VERSION
-from tailrace.queries.lender import ACCOUNT_KEY, change_log, read
+from tailrace.plans.flow import Flow
+from tailrace.plans.steps import DatabaseLookup
+from tailrace.queries.lender import ACCOUNT_KEY, QUOTAS, change_log, read, stream
 from tailrace.session import work_folder
 from tailrace.sinks.base import Delivery
-from tailrace.sinks.database import DatabaseAppend, DatabaseUpsert, insert_rows
+from tailrace.sinks.database import DatabaseAppend, DatabaseDailyUpsert, DatabaseUpsert, insert_rows
 from tailrace.sources.database import Database, embedded_database
-from tailrace.storage.folders import materialized
+from tailrace.sources.feeds import EnvelopeFeed
+from tailrace.storage.folders import Folder, materialized
+from tailrace.streaming.flows import run_flows
+from tailrace.streaming.runner import Stream
 
 URL_SETTING = "spark.tailrace.jdbc.url"
 
-_TEXT = "TEXT"
+_TEXT, _KEY_TEXT = "TEXT", "KEY TEXT"
 _ACCOUNT = {
     "account_id": "BIGINT",
     "holder_id": "BIGINT",
@@ -48,16 +55,41 @@ _CARD_TABLE = {
     "credit_limit": "DECIMAL(12,2)",
     "issued_on": "DATE",
 }
+_QUOTA_TABLE = {
+    "desk": _KEY_TEXT,
+    "code": _KEY_TEXT,
+    "cap": "INTEGER",
+    "previous_id": "BIGINT",
+    "previous_cap": "INTEGER",
+    "batch_day": "DATE",
+    VERSION: "BIGINT",
+    EVENT_TIME: "TIMESTAMP",
+    ACTIVE: "INTEGER",
+}
+QUOTA_KEY = ["desk", "code"]
 HISTORY_NAMES = {VERSION: "row_version", EVENT_TIME: "changed_at", ACTIVE: "is_active"}
 
 
+def _database(spark: SparkSession, home: str | None = None) -> AbstractContextManager[Database]:
+    """The configured database, or an embedded one. That lasts as long as a ``home`` on a local disk."""
+    if url := spark.conf.get(URL_SETTING, None):
+        return nullcontext(Database(url))
+    if home and urlparse(home).scheme not in ("", "file"):
+        raise ValueError(f"an embedded database cannot live in {home}; set {URL_SETTING}")
+    return embedded_database(spark, home and f"{urlparse(home).path}/database")
+
+
+def _declaration(database: Database, table: str, columns: Mapping[str, str]) -> str:
+    types = {_TEXT: "CLOB", _KEY_TEXT: database.key_text} if database.is_derby else {_KEY_TEXT: _TEXT}
+    declared = ", ".join(f"{database.quote(name)} {types.get(kind, kind)}" for name, kind in columns.items())
+    return f"CREATE TABLE {table} ({declared})"
+
+
 @contextmanager
 def _own_table(spark: SparkSession, columns: Mapping[str, str]) -> Iterator[tuple[Database, str]]:
-    url = spark.conf.get(URL_SETTING, None)
-    with nullcontext(Database(url)) if url else embedded_database(spark) as database:
-        table, text = f"tailrace_{uuid.uuid4().hex[:12]}", "CLOB" if database.is_derby else _TEXT
-        declared = ", ".join(f"{database.quote(name)} {kind.replace(_TEXT, text)}" for name, kind in columns.items())
-        database.execute(spark, f"CREATE TABLE {table} ({declared})")
+    with _database(spark) as database:
+        table = f"tailrace_{uuid.uuid4().hex[:12]}"
+        database.execute(spark, _declaration(database, table, columns))
         try:
             yield database, table
         finally:
@@ -98,3 +130,28 @@ def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         for batch in (early, ~early, early):
             deliver(changes.where(batch))
         return materialized(database.read(spark, f"SELECT * FROM {table}", "account_id"), "accounts")
+
+
+def _quota_target(spark: SparkSession, database: Database, home: str) -> DatabaseDailyUpsert:
+    """The tables of a stream's home, which its first run creates."""
+    folder = Folder(spark, home)
+    if not folder.has("table.json"):
+        table = f"tailrace_{uuid.uuid4().hex[:12]}"
+        undo = _declaration(database, f"{table}_undo", {**_QUOTA_TABLE, "replaced_on": "DATE"})
+        index = f"CREATE INDEX {table}_key ON {table} ({database.listed(QUOTA_KEY)})"
+        database.execute(spark, _declaration(database, table, _QUOTA_TABLE), undo, index)
+        folder.publish("table.json", table)
+    table = folder.load("table.json")
+    return DatabaseDailyUpsert(database, table, f"{table}_undo", QUOTA_KEY)
+
+
+def stream_database_flow(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Keep the quotas current in a database. Their source sends no before-images, so each change looks up its own."""
+    settings = Stream(home or work_folder(spark, "quota_flow"))
+    with _database(spark, home) as database:
+        target = _quota_target(spark, database, settings.home)
+        stored = f"SELECT {database.listed([*QUOTA_KEY, VERSION, 'cap'])} FROM {target.table}"
+        previous = DatabaseLookup(database, stored, QUOTA_KEY, [f"{VERSION} AS previous_id", "cap AS previous_cap"])
+        flow = Flow(1, EnvelopeFeed(QUOTAS, "desk string, code string, cap int"), target, [previous])
+        run_flows(stream(spark, data_dir, "topic_messages"), [flow], settings, daily=True)
+        return materialized(database.read(spark, f"SELECT * FROM {target.table}", VERSION), "quotas")

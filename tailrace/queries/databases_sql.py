@@ -1,7 +1,7 @@
 """What the queries in :mod:`tailrace.queries.databases` return, in DuckDB's SQL."""
 
 from tailrace.queries.exports_sql import TRIMMED_ACCOUNT
-from tailrace.queries.lender_sql import ACTIVE, NEWEST
+from tailrace.queries.lender_sql import ACTIVE, IS_CHANGE, LOG_ORDER, NEWEST, TUPLES, day, fields
 
 LOOKUP_DATABASE_FETCH = """
 SELECT * FROM holder_cards SEMI JOIN account_changes USING (holder_id, branch) WHERE credit_limit IS NOT NULL"""
@@ -13,3 +13,17 @@ DATABASE_UPSERT = f"""
 WITH {NEWEST}
 SELECT * FROM account_store ANTI JOIN fresh USING (account_id)
 UNION ALL SELECT {TRIMMED_ACCOUNT}, ums_id_, ums_ts_, {ACTIVE} FROM fresh"""
+
+STREAM_DATABASE_FLOW = f"""
+WITH {TUPLES},
+changes AS (
+    SELECT {fields(desk="VARCHAR", code="VARCHAR", cap="INTEGER")}, {day("arrived_at")} AS batch_day, ums_id_, ums_ts_,
+           {ACTIVE} AS ums_active_, row_number() OVER (ORDER BY ums_id_ DESC, {LOG_ORDER}) AS rank
+    FROM sound WHERE logical_table = 'mysql.east.bank.quota' AND {IS_CHANGE} AND lower(ums_op_) <> 'b'),
+winners AS (
+    SELECT * FROM changes WHERE desk IS NOT NULL AND code IS NOT NULL
+    QUALIFY rank = min(rank) OVER (PARTITION BY desk, code))
+SELECT w.desk, w.code, w.cap, p.ums_id_ AS previous_id, p.cap AS previous_cap, w.batch_day, w.ums_id_, w.ums_ts_,
+       w.ums_active_
+FROM winners w LEFT JOIN changes p ON p.desk = w.desk AND p.code = w.code AND p.batch_day < w.batch_day
+QUALIFY row_number() OVER (PARTITION BY w.desk, w.code ORDER BY p.rank) = 1"""

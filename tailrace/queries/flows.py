@@ -4,6 +4,7 @@ Each works off all that has arrived and then stops. Given the ``home`` of an ear
 resumes from there; otherwise it starts afresh in the shared folder.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tailrace.functions.times import utc
 from tailrace.model import ACTIVE, ARRIVAL, ERROR_REPORT, EVENT_TIME, KEY, UID, VERSION
 from tailrace.operators import envelopes
 from tailrace.operators.changes import mark_active
-from tailrace.operators.plain_json import JsonSchema, Leaf
+from tailrace.operators.plain_json import JsonSchema, Leaf, ObjectArray, OpCode
 from tailrace.operators.projection import union_sources
 from tailrace.plans.flow import Flow
 from tailrace.plans.rules import flows_from_rules, read_rules
@@ -54,6 +55,18 @@ VISITOR = JsonSchema(
         Leaf("time", "ums_ts_ timestamp"),
     ]
 )
+JSON_SOURCES = {
+    VISITORS: JsonSchema([Leaf("id", "id bigint"), Leaf("time", "ums_ts_ timestamp")]),
+    LOANS: JsonSchema(
+        [
+            Leaf("seq", "ums_id_ bigint"),
+            Leaf("time", "ums_ts_ timestamp"),
+            OpCode("action", {"open": "i", "amend": "u", "close": "d"}),
+            Leaf("loan.id", "loan_id bigint"),
+        ],
+        ObjectArray("plan", [Leaf("no", "plan_no bigint")]),
+    ),
+}
 KNOWN_VISITORS_STEP = """
     SELECT ums_position_.topic, ums_position_.partition_no, ums_position_.msg_offset, id, name, phone, card_no, bank
     FROM visitor
@@ -89,7 +102,7 @@ def stream_json_flow_append(spark: SparkSession, data_dir: str, home: str | None
     target = TableAppend(f"{home}/visitors")
     steps = [Lookup("cards", {"holder_id": "id"}, ["card_no", "bank"]), Select(KNOWN_VISITORS_STEP, "visitor")]
     flow, tables = Flow(1, JsonFeed(VISITORS, VISITOR), target, steps), {"cards": read(spark, data_dir, "holder_cards")}
-    run_flows(stream(spark, data_dir, "topic_messages", any_order=True), [flow], Stream(home), tables)
+    run_flows(stream(spark, data_dir, "topic_messages"), [flow], Stream(home), tables)
     return target.read(
         spark,
         f"{MESSAGE_ID_FIELDS}, id bigint, name string, phone string, ums_ts_ timestamp, card_no string, bank string",
@@ -109,15 +122,18 @@ def stream_json_flow_upsert(spark: SparkSession, data_dir: str, home: str | None
     )
 
 
-def _run_configured_flows(spark: SparkSession, data_dir: str, home: str, daily: bool) -> list[Flow]:
-    flows = flows_from_rules(read_rules(read(spark, data_dir, "flow_rules"), "flow"), f"{home}/targets", DECIMALS)
-    run_flows(stream(spark, data_dir, "topic_messages"), flows, Stream(home), daily=daily, continue_on_error=True)
-    return flows
+def _envelope_flows(spark: SparkSession, data_dir: str, home: str) -> list[Flow]:
+    rules = [rule for rule in read_rules(read(spark, data_dir, "flow_rules"), "flow") if rule.reads_envelopes]
+    return flows_from_rules(rules, f"{home}/targets", DECIMALS)
 
 
-def stream_fan_out(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Host all configured envelope flows in one stream, and list the rows of all their targets."""
+def _host(spark: SparkSession, data_dir: str, flows: Sequence[Flow], home: str, daily: bool = False) -> None:
+    """A misconfigured flow is only reported. Any other failure is retried, and stops the stream if it lasts."""
+    messages = stream(spark, data_dir, "topic_messages")
+    run_flows(messages, flows, Stream(home), daily=daily, continue_on_error="configuration", retries=2)
+
 
+def _all_targets(spark: SparkSession, flows: Sequence[Flow]) -> DataFrame:
     def target_rows(flow: Flow) -> DataFrame:
         table, keys = flow.sink.table(spark), flow.sink.keys
         if keys:
@@ -133,15 +149,36 @@ def stream_fan_out(spark: SparkSession, data_dir: str, home: str | None = None)
             ACTIVE,
         )
 
-    flows = _run_configured_flows(spark, data_dir, home or work_folder(spark, "fan_out"), daily=False)
     nothing = literal_rows(spark, f"flow_id bigint, sink_namespace string, key_text string, {STORED_FIELDS}", [])
     return union_sources([nothing, *map(target_rows, flows)])
 
 
+def stream_fan_out(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Host all configured envelope flows in one stream, and list the rows of all their targets."""
+    home = home or work_folder(spark, "fan_out")
+    flows = _envelope_flows(spark, data_dir, home)
+    _host(spark, data_dir, flows, home)
+    return _all_targets(spark, flows)
+
+
+def stream_mixed_rule_flows(
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    json_schemas: Mapping[str, JsonSchema] = JSON_SOURCES,
+) -> DataFrame:
+    """Host the configured flows of plain JSON beside those of envelopes, and list the rows of all their targets."""
+    home = home or work_folder(spark, "mixed_flows")
+    rules = read_rules(read(spark, data_dir, "flow_rules"), "flow")
+    flows = flows_from_rules(rules, f"{home}/targets", DECIMALS, json_schemas)
+    _host(spark, data_dir, flows, home)
+    return _all_targets(spark, flows)
+
+
 def stream_flow_feedback(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Run the configured flows day by day and show their reports, in which a broken flow fails alone."""
     home = home or work_folder(spark, "flow_feedback")
-    _run_configured_flows(spark, data_dir, home, daily=True)
+    _host(spark, data_dir, _envelope_flows(spark, data_dir, home), home, daily=True)
     reports = Feedback(spark, Stream(home)).read().where("flow_id IS NOT NULL")
     return reports.selectExpr(
         "flow_id",
@@ -168,7 +205,7 @@ def stream_flow_to_topic(
     topics = FileTopics(f"{home}/topics")
     sink = Publish(topics, namespace, rows_per_message=rows_per_message)
     flow = Flow(1, RowFeed(ACCOUNTS), sink, sink_namespace=namespace)
-    run_flows(stream(spark, data_dir, "account_changes", any_order=True), [flow], Stream(home))
+    run_flows(stream(spark, data_dir, "account_changes"), [flow], Stream(home))
 
     opened = envelopes.open_envelopes(topics.table(spark).read(RECORD_SCHEMA))
     described = opened.withColumns({"key_stem": key_stem(F.col(KEY)), "msg_tuples": F.size("tuples")})

@@ -3,13 +3,14 @@
 Measured times, salts and which rows share a message cannot be stated, so those columns are left out.
 """
 
-from tailrace.queries.ingestion_sql import INSTALMENTS, leaf
+from tailrace.queries.ingestion_sql import INSTALMENTS, fits, leaf
 from tailrace.queries.lender_sql import (
     ACCOUNT,
     ACCOUNT_CELLS,
     ACTIVE,
     CONSUMES,
     ENVELOPE_FLOWS,
+    FLOW_RULES,
     IS_CHANGE,
     IS_INCREMENT,
     LOG_ORDER,
@@ -59,6 +60,30 @@ SELECT flow_id, sink_namespace, if(insert_only, NULL, array_to_string(key_cells,
 FROM delivered WHERE insert_only OR len(keys) > 0 AND list_count(key_cells) = len(keys) AND lower(ums_op_) <> 'b'
 QUALIFY insert_only OR row_number() OVER (PARTITION BY flow_id, key_cells ORDER BY ums_id_ DESC, {LOG_ORDER}) = 1"""
 
+STREAM_MIXED_RULE_FLOWS = f"""
+WITH {MESSAGES}, rules AS ({FLOW_RULES}),
+bodies AS (SELECT *, {leaf("time", "TIMESTAMP")} AS ums_ts_ FROM messages WHERE plain AND {IS_INCREMENT}),
+elements AS (
+    SELECT *, generate_subscripts(body -> '$.plan[*]', 1) AS tuple_no, unnest(body -> '$.plan[*]') AS item
+    FROM bodies WHERE logical_table = 'kafka.hub.lending.loan'),
+decoded AS (
+    SELECT logical_table, protocol, {LOG_ORDER}, ums_ts_, {leaf("seq", "BIGINT")} AS ums_id_,
+           CASE {leaf("action")} WHEN 'open' THEN 'i' WHEN 'amend' THEN 'u' WHEN 'close' THEN 'd' END AS ums_op_,
+           {leaf("loan.id", "BIGINT")} AS loan_id, {leaf("no", "BIGINT", "item")} AS plan_no
+    FROM elements WHERE ums_id_ IS NOT NULL AND ums_op_ IS NOT NULL
+      AND {fits("loan.id", "BIGINT")} AND {fits("no", "BIGINT", "item")}
+    UNION ALL BY NAME
+    SELECT logical_table, protocol, ums_ts_ FROM bodies
+    WHERE logical_table = 'kafka.hub.signups.visitor' AND {fits("id", "BIGINT")}),
+taken AS (
+    SELECT *, [CASE k WHEN 'loan_id' THEN loan_id WHEN 'plan_no' THEN plan_no END FOR k IN keys] AS key_values
+    FROM rules r JOIN decoded ON logical_table = source_table WHERE {CONSUMES} AND ums_ts_ IS NOT NULL)
+SELECT flow_id, sink_namespace, if(insert_only, NULL, array_to_string(key_values, '|')) AS key_text, ums_id_, ums_ts_,
+       {ACTIVE} AS ums_active_
+FROM taken WHERE insert_only OR len(keys) > 0 AND list_count(key_values) = len(keys)
+QUALIFY insert_only OR row_number() OVER (PARTITION BY flow_id, key_values ORDER BY ums_id_ DESC, {LOG_ORDER}) = 1
+UNION ALL SELECT * FROM ({STREAM_FAN_OUT})"""
+
 STREAM_FLOW_FEEDBACK = f"""
 WITH {_DELIVERED}
 SELECT flow_id, {day("arrived_at")} AS batch_day, protocol, namespace, count(*) AS rdd_count, min(ums_ts_) AS min_ts,

@@ -152,11 +152,12 @@ dated AS (
     SELECT {MESSAGE_ID}, min(ts) AS min_ts, max(ts) AS max_ts, arg_min(ts, tuple_no) AS first_ts
     FROM event_times GROUP BY ALL HAVING count(ts) = count(*))"""
 
-ENVELOPE_FLOWS = f"""flows AS (
+FLOW_RULES = f"""
     SELECT *, {table_of("source_namespace")} AS source_table,
            coalesce(mutation_type = 'i', lower(split_part(sink_namespace, '.', 1)) = 'kafka') AS insert_only,
            [trim(k) FOR k IN string_split(lower(coalesce(table_keys, '')), ',') IF trim(k) <> ''] AS keys
-    FROM flow_rules WHERE stream_kind = 'flow' AND lower(split_part(source_namespace, '.', 1)) <> 'kafka')"""
+    FROM flow_rules WHERE stream_kind = 'flow'"""
+ENVELOPE_FLOWS = f"flows AS ({FLOW_RULES} AND lower(split_part(source_namespace, '.', 1)) <> 'kafka')"
 
 _SINK = "CASE WHEN {0}.sink_namespace = '' THEN {0}.source_namespace ELSE {0}.sink_namespace END"
 BELONGING = f"""belonging AS (
