@@ -1,4 +1,5 @@
 import json
+import math
 from collections import Counter
 from pathlib import Path
 
@@ -6,9 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailrace.functions.columns import literal_rows
-from tailrace.operators.documents import filter_nested, lateral_view, negate, update_where
+from tailrace.operators.documents import (
+    aggregate_documents,
+    distinct_rows,
+    filter_nested,
+    lateral_view,
+    negate,
+    number,
+    update_where,
+)
 from tailrace.operators.search import match_text, search_documents
-from tailrace.sinks.tables import write_updated, write_without
+from tailrace.sinks.tables import create_table, create_view, insert_into, write_updated, write_without
 from tests.support import bag, listed, values
 
 
@@ -69,3 +78,24 @@ def test_search_reads_whole_texts_and_marks_whole_tokens(spark):
     found = search_documents(rows, "id", "text", ["fee"], 10)
     assert listed(found, "rank", "id") == [(1, 0), (2, 1)]
     assert values(found, "fragment")[1].endswith(" filler feelers <em>FEE</em>, <em>fee</em>")
+
+
+def test_arithmetic_aggregates_and_distinct_rows_treat_nulls_as_sql_does(documents):
+    assert values(documents.select((number("n") / 2 + number("o.p.b")).alias("x")), "x") == [1.5, None, None, None]
+    assert listed(aggregate_documents(documents, ["count(*)", "count(n)", "avg(o.a)"])) == [(4, 2, 2.5)]
+    groups = aggregate_documents(documents, ["sum(id) AS total"], ["n"], "total > 1")
+    assert bag(groups) == Counter([(2, 2), (None, 7)])
+    assert bag(distinct_rows(documents, ["n", "o.p.b"])) == Counter([(1, 1), (2, None), (None, None)])
+
+
+def test_scores_follow_the_bm25_formula(spark):
+    rows = literal_rows(spark, "id int, body string", [(1, "Loan loan fee"), (2, "loan"), (3, "fee due"), (4, None)])
+    rarity = math.log(1 + 1.5 / 2.5)
+    expected = {1: rarity * 4.4 / (2 + 1.2 * (0.25 + 0.75 * 3 / 2)), 2: rarity * 2.2 / (1 + 1.2 * (0.25 + 0.75 / 2))}
+    assert dict(listed(search_documents(rows, "id", "body", ["loan"], 5), "id", "score")) == pytest.approx(expected)
+
+
+def test_a_query_can_be_saved_added_to_and_viewed(spark, documents, home):
+    create_table(documents.where("id = 1").select("id", "n"), "saved_documents", f"{home}/saved")
+    insert_into(documents.where("id = 2").select("id"), "saved_documents")
+    assert bag(create_view(spark, "saved_view", "SELECT * FROM saved_documents")) == Counter([(1, 1), (2, None)])

@@ -70,6 +70,7 @@ def test_query_matches_its_sql(run, name):
     stated = [column for column in result.column_names if column not in OPEN_COLUMNS.get(name, ())]
     assert stated == expected.column_names
     assert bag(result, *stated) == bag(expected)
+    assert not [field.name for field in result.schema if pa.types.is_null(field.type)]
 
 
 def test_folders_of_finished_days_end_up_with_one_file_per_verdict(run):
@@ -98,10 +99,10 @@ def test_distinct_estimates_are_close(run):
         assert estimate == pytest.approx(exact[product], rel=0.03)
 
 
-def test_chunks_are_full_but_for_one(run):
+def test_chunks_are_full_but_for_one_per_task(spark, run):
     chunks = bag(run["custom_sink_writer"], "chunk_id", "chunk_rows")
     assert all(stated == counted <= 600 for (_, stated), counted in chunks.items())
-    assert sum(counted < 600 for counted in chunks.values()) <= 1
+    assert sum(counted < 600 for counted in chunks.values()) <= spark.sparkContext.defaultParallelism
 
 
 def test_percentile_is_one_of_the_delays_near_the_top(run):
