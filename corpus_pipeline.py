@@ -5,6 +5,8 @@ the last return the columns that they were given, whatever further ones there ar
 table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tailrace.llm.jaccard_join import drop_near_duplicates
 from tailrace.llm.language_id import keep_identified, train_language_model
 from tailrace.llm.queries import packing_report
 from tailrace.llm.secret_scan import mask_secrets
+from tailrace.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +33,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 85% of its 4-word shingles. Rows without words or id stay."""
-    return drop_near_duplicates(docs, shingle_words=4, similarity=0.85)
+    """Keep the smallest id of each group linked by 80% of its 5-word shingles. Rows without words or id stay."""
+    return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         # Packing stores the pieces that its result reads, so the tables between the stages can go.
         return packing(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the placed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
