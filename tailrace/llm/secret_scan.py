@@ -56,6 +56,7 @@ ALLOW_LIST = (
 )
 ENTROPY = "entropy"
 _FIXED_POINT = 2**32
+_CHUNK = 1_000
 
 
 def secret_spans(
@@ -105,21 +106,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", **rules: Sequence) ->
     """
 
     def masked(spans: Column) -> Column:
-        def rebuilt(characters: Column, covered: Column) -> Column:
-            def between(start: Column, end: Column) -> Column:
-                return F.array_join(F.transform(F.array_repeat(start, end - start), lambda s, n: characters[s + n]), "")
-
-            def lead_up(span: Column, number: Column) -> Column:
-                reached = F.coalesce(F.get(covered, number - 1), F.lit(0))
-                opens = (number == 0) | (span["start"] > reached)
-                return F.when(opens, F.concat(between(reached, span["start"]), F.lit(mask)))
-
-            rest = between(F.element_at(covered, -1), F.size(characters))
-            return F.concat(F.array_join(F.transform(spans, lead_up), ""), rest)
-
-        ends = _running(spans["end"], F.greatest)
-        text = let(F.split(whole_text(), ""), lambda characters: let(ends, lambda far: rebuilt(characters, far)))
-        return F.when(F.size(spans) > 0, text).otherwise(F.col("text"))
+        return F.when(F.size(spans) > 0, _replaced(whole_text(), spans, mask)).otherwise(F.col("text"))
 
     return docs.withColumn("text", let(secret_spans(whole_text(), **rules), masked))
 
@@ -165,6 +152,27 @@ def _matches(text: Column, pattern: str, counts: Callable[[Column], Column], ran
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
+def _replaced(text: Column, spans: Column, mask: str) -> Column:
+    """The text between sorted spans, joined by masks. It is read in chunks, as a substring scans from the start."""
+
+    def rebuilt(chunks: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            numbers = F.sequence(*[F.floor(position / _CHUNK).cast("int") for position in (start, end)])
+            around = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
+            return F.substring(around, start % _CHUNK + 1, end - start)
+
+        def lead_up(span: Column, number: Column) -> Column:
+            reached = F.coalesce(F.get(covered, number - 1), F.lit(0))
+            opens = (number == 0) | (span["start"] > reached)
+            return F.when(opens, F.concat(between(reached, span["start"]), F.lit(mask)))
+
+        rest = between(F.element_at(covered, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, lead_up), ""), rest)
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+    return let(cut, lambda chunks: let(_running(spans["end"], F.greatest), lambda covered: rebuilt(chunks, covered)))
+
+
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of an array that is not empty, by doubling, so that long arrays take n log n steps."""
 
