@@ -23,6 +23,7 @@ from tailrace.llm.arrays import cut_bytes, matrix_of
 from tailrace.llm.components import connected_components, local_roots
 from tailrace.llm.frames import scratch_space
 from tailrace.llm.tiles import Side, compare_in_tiles
+from tailrace.operators.lookups import lookup
 from tailrace.storage.folders import materialized
 
 _VECTORS_AT_ONCE = 1024
@@ -110,7 +111,7 @@ def link_similar_vectors(
         counted = hashed.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
         by_copy = scratch.keep(counted.select("copy", "node", n_links.alias("n_links")))
-        linked = scratch.keep(rows.join(by_copy, "copy", "left").select("vec_id", "node", "n_links"))
+        linked = scratch.keep(lookup(rows, by_copy, ["copy"], unique=True).select("vec_id", "node", "n_links"))
         links = found.select("node", "root").union(linked.select("vec_id", "node")).where("node != root").distinct()
         roots = connected_components(links, scratch).toDF("vec_id", "root")
         result = linked.join(roots, "vec_id", "left").select(

@@ -4,7 +4,8 @@ Each input partition sorts the digests of its texts into runs. At every level of
 of ``fan_in`` neighbouring nodes are merged, and equal texts collapse to one record with the best
 id and a count. A plain tree would end with all digests in one task, so each level also splits the
 digest range ``fan_in`` ways: every range has its own binomial tree, and a merge stays about as
-large as one partition's digests. A huge group of copies is one record per run from the start.
+large as one partition's digests. A huge group of copies is one record per run from the start,
+and is salted when the verdict is joined back to its rows.
 
 Records merge only if the text's length and a second, independent hash confirm their digest.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tailrace.llm.arrays import cut_bytes, flat_bytes, offsets_of
 from tailrace.llm.frames import filter_by, scratch_space
+from tailrace.operators.lookups import lookup
 from tailrace.operators.scaling import first_per_key
 from tailrace.storage.folders import materialized
 
@@ -51,11 +53,13 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8, compa
         keyed = scratch.keep(rows.drop("text").withColumns(origin))
         rank = F.coalesce(ranked("doc_id"), F.lit(_NO_ID))
         groups = scratch.keep(_merge_tree(keyed.withColumn("rank", rank), fan_in))
-        if compare_texts and rows.join(groups, "key", "left_semi").select("text").distinct().count() != groups.count():
-            raise RuntimeError("different texts have the same digests, or the input changed while it was read")
+        if compare_texts:
+            copies = lookup(rows, groups, ["key"], [], "inner", probe=keyed, unique=True)
+            if copies.select("text").distinct().count() != groups.count():
+                raise RuntimeError("different texts have the same digests, or the input changed while it was read")
         kept = F.coalesce(F.col("row") == F.col("kept_row"), F.lit(True))
         keep_id = F.when(kept, F.col("doc_id")).when((F.col("rank") != _NO_ID) | F.isnotnull("doc_id"), ranked("rank"))
-        verdicts = keyed.join(groups, "key", "left").select(
+        verdicts = lookup(keyed, groups, ["key"], unique=True).select(
             "doc_id",
             keep_id.alias("keep_id"),
             F.coalesce("size", F.lit(1)).alias("group_size"),
