@@ -9,8 +9,6 @@ from tailrace.operators.messages import tag_messages
 from tailrace.sources.tables import stream_files
 from tailrace.streaming.feedback import REPORT_SCHEMA
 
-MAX_BATCH_BYTES = 256 * 1024**3
-
 ACCOUNTS = "mysql.east.bank.account"
 QUOTAS = "mysql.east.bank.quota"
 PAYMENTS = "oracle.west.pay.payment"
@@ -70,8 +68,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table as a stream that works off a large backlog in bounded steps. Its files may come in any order."""
-    return stream_files(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], MAX_BATCH_BYTES)
+    """A table as a stream. Its files may come in any order."""
+    return stream_files(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table])
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:

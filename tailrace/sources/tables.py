@@ -12,6 +12,8 @@ from tailrace.model import ARRIVAL, MESSAGE_SCHEMA
 from tailrace.operators.projection import union_sources
 from tailrace.storage.folders import Folder
 
+MAX_BATCH_BYTES = 256 * 1024**3
+
 
 class Readable(Protocol):
     """A table that can be read afresh: a :class:`TableSource`, or the table sink of another job."""
@@ -46,10 +48,8 @@ class FileSource:
 def stream_files(
     spark: SparkSession, path: str, schema: T.StructType | str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder to which files keep being added."""
-    reader = spark.readStream.schema(schema)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    """Stream a Parquet file, or a folder to which files keep being added. A backlog is taken in bounded steps."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch or MAX_BATCH_BYTES)
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -96,9 +96,9 @@ class Archive(GrowingTable):
         ).collect()
 
         wanted = {name: [value] for name in _VARIANTS if (value := segment_of(namespace.lower(), name) or "*") != "*"}
-        numbers = {v.name: int(v.name) if v.name.isascii() and v.name.isdigit() else -1 for v in versions}
-        highest = [v.name for v in versions if numbers[v.name] == max([*numbers.values(), -1 if v.is_plain else 0])]
-        wanted.setdefault("version", highest)
+        numbers = {v.name: int(v.name) for v in versions if v.name.isascii() and v.name.isdigit()}
+        highest = [name for name, number in numbers.items() if number == max(numbers.values())]
+        wanted.setdefault("version", highest or [v.name for v in versions if v.is_plain])
         folders = sorted({folder for v in versions if v.name in wanted["version"] for folder in v.folders})
 
         rows = self._with_levels([f"{self._log.data.path}/{folder}" for folder in folders], as_struct(_STORED))

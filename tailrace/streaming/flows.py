@@ -111,7 +111,7 @@ class FlowHost:
         self._feedback.finish(after_all_days, reads)
 
     def _decode(self, records: DataFrame, staging: Staging, of_day: DayReader | None = None) -> list[Input]:
-        shares = zip(self._feeds, share_out(records, self._feeds, staging))
+        shares = zip(self._feeds, share_out(records, self._feeds, staging, stored=of_day is not None))
         readers = [partial(read_input, feed, share, self._protocols(feed), staging, of_day) for feed, share in shares]
         return concurrently(self._spark, readers)
 

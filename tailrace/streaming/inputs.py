@@ -80,14 +80,14 @@ def wanted_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return tag_messages(records).where(F.col("logical_table").isin(_tables(feeds))).select(*records.columns)
 
 
-def share_out(records: DataFrame, feeds: Sequence[Feed], staging: Staging) -> list[DataFrame]:
+def share_out(records: DataFrame, feeds: Sequence[Feed], staging: Staging, stored: bool) -> list[DataFrame]:
     """The records that each feed needs to look at.
 
-    Messages for many tables are sorted out in one pass, so the cost of a batch does not grow with
-    the number of tables that have flows. For a few, reading the batch again is cheaper than writing it.
+    Messages for several tables are sorted out in one pass, so the cost of a batch does not grow with
+    the number of tables that have flows. Records that are ``stored`` already may be read by a few.
     """
     tables = _tables(feeds)
-    if len(tables) > _FEW_TABLES:
+    if len(tables) > (_FEW_TABLES if stored else 1):
         wanted = tag_messages(records).where(F.col("logical_table").isin(tables))
         by_table = staging.split(wanted, F.array_position(F.lit(tables), F.col("logical_table")))
         shares = {table: by_table.part(number) for number, table in enumerate(tables, 1)}

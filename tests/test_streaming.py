@@ -19,10 +19,10 @@ from tailrace.operators.validity import Validity
 from tailrace.plans.flow import Flow, SideStream
 from tailrace.plans.steps import Custom, Lookup, Query, Select
 from tailrace.sinks.stores import Connector
-from tailrace.sinks.tables import TableAppend, TableUpsert
+from tailrace.sinks.tables import SplitTableUpsert, TableAppend, TableUpsert
 from tailrace.sinks.topics import FileTopics
 from tailrace.sources.feeds import EnvelopeFeed, JsonFeed, RowFeed
-from tailrace.sources.tables import merge_streams
+from tailrace.sources.tables import merge_streams, stream_files
 from tailrace.storage.archive import Archive
 from tailrace.storage.tables import AppendTable
 from tailrace.streaming.feedback import Feedback
@@ -226,6 +226,15 @@ def test_rows_that_arrive_today_or_later_are_not_left_out(spark, inbox, stream,
     assert sorted(values(flow.sink.read(spark), "ums_id_")) == [0, 1]
 
 
+def test_tied_changes_go_to_the_first_in_the_log_with_one_file_per_batch(spark, stream, home):
+    inbox, sink = Inbox(spark, f"{home}/inbox", CHANGE_SCHEMA), SplitTableUpsert(f"{home}/split", ["k"])
+    for uid in "zam":
+        inbox.deliver(typed_rows(spark, (uid, 1, "01", 1)))
+    one_by_one = stream_files(spark, f"{home}/inbox", CHANGE_SCHEMA, max_bytes_per_batch=1)
+    assert run_flows(one_by_one, [Flow(1, RowFeed(TABLE), sink, keep_uid=True)], stream).lastProgress.batchId == 2
+    assert values(sink.data(spark).read(), "v") == values(sink.ledger(spark).read(), "ums_uid_") == ["a"]
+
+
 def test_watermarks_are_written_once_per_day(spark, inbox, stream, home):
     table = AppendTable(spark, f"{home}/progress")
     for at in ("2025-02-27", "1740830400"):
