@@ -158,11 +158,10 @@ def pair_before_after(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col(VERSION).alias("_version"), *order, F.struct(*columns).alias("_before")
     )
     images = first_per_key(images, ["_version"], order).drop(*order)
-    rows = changes.where(has_op(INSERT, UPDATE, DELETE))
-    paired = skew_safe_join(rows, images, [F.col(VERSION)], ["_version"], "left", unique=True)
-    is_update = has_op(UPDATE)
-    old = {BEFORE_PREFIX + name: F.when(is_update, F.col("_before")[name]) for name in columns}
-    return paired.where(~is_update | F.isnotnull("_before")).withColumns(old).drop("_before")
+    updates = changes.where(has_op(UPDATE))
+    paired = skew_safe_join(updates, images, [F.col(VERSION)], ["_version"], "inner", unique=True)
+    rows = paired.unionByName(changes.where(has_op(INSERT, DELETE)), allowMissingColumns=True)
+    return rows.withColumns({BEFORE_PREFIX + name: F.col("_before")[name] for name in columns}).drop("_before")
 
 
 def unpaired_updates(changes: DataFrame) -> DataFrame:

@@ -156,8 +156,11 @@ def skew_safe_join(
 def _salted(side: DataFrame, key_hash: Column, dealt: set[int], copied: set[int], name: str) -> DataFrame:
     """Deal the rows of some keys out over the salts and copy those of others to every salt; the rest get 0."""
     salts = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Dealing by input partition is repeatable when a task is retried, and spreads even exact copies.
-    salt = F.when(key_hash.isin(*dealt), F.spark_partition_id() % salts).otherwise(0) if dealt else F.lit(0)
+    # The partition spreads even exact copies, and the numbers spread a key that a shuffle has gathered.
+    # Both stay the same when a task is retried.
+    numbers = [quoted(f.name) for f in side.schema if isinstance(f.dataType, (T.NumericType, T.TimestampType))]
+    lot = F.spark_partition_id().cast("long") + F.hash(F.lit(0), *numbers)
+    salt = F.when(key_hash.isin(*dealt), F.pmod(lot, F.lit(salts)).cast("int")).otherwise(0) if dealt else F.lit(0)
     if not copied:
         return side.withColumn(name, salt)
     every_salt = F.when(key_hash.isin(*copied), F.sequence(F.lit(0), F.lit(salts - 1)))
