@@ -7,10 +7,12 @@ from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tailrace.queries.catalog import all_queries, sql_of
 from tailrace.queries.monitoring_sql import REPORT_DELAYS
@@ -18,6 +20,7 @@ from tests.datasets import write_empty, write_odd
 from tests.support import bag, listed, sql_over, values
 
 QUERIES = all_queries()
+COLUMN_TYPES = json.loads(Path(__file__).with_name("column_types.json").read_text())
 OPEN_COLUMNS = {
     "archive_manifest": {"files"},
     "assign_document_ids": {"random_id"},
@@ -70,7 +73,12 @@ def test_query_matches_its_sql(run, name):
     stated = [column for column in result.column_names if column not in OPEN_COLUMNS.get(name, ())]
     assert stated == expected.column_names
     assert bag(result, *stated) == bag(expected)
-    assert not [field.name for field in result.schema if pa.types.is_null(field.type)]
+
+
+@pytest.mark.parametrize("name", COLUMN_TYPES)
+def test_query_keeps_its_column_types(run, name):
+    fields = from_arrow_schema(run[name].schema)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields) == COLUMN_TYPES[name]
 
 
 def test_folders_of_finished_days_end_up_with_one_file_per_verdict(run):
