@@ -21,7 +21,7 @@ _BARE_FRACTION = (
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
 # Text that no body contains, since it is drawn anew in every process.
-_MARK = secrets.token_hex(8)
+_MARK = f"m{secrets.token_hex(8)}"
 # Everything up to the closing quote of the next member name, or else to the end.
 _TO_NAME_END = r'(?s)\G(?!\z)"?(?:[^"]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"(?!\s*+:))*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+)?'
 
@@ -36,13 +36,15 @@ def read_object(text: Column, shape: T.StructType) -> Column:
     well-formed text with both faults keeps what ``from_json`` made of it.
     """
     marked = T.StructType([*shape, T.StructField(_MARK, T.BooleanType())])
+    frame = T.StructType().add(_MARK, T.ArrayType(marked)).add("misfit", T.StringType())
 
     def members(parsed: Column) -> Column:
-        fast = _sole_value(parsed).dropFields(f"`{_MARK}`")
-        tolerant = F.coalesce(F.try_parse_json(text).try_cast(shape), fast)
-        return F.when(parsed["misfit"].isNull(), fast).when(_is_object(text), tolerant)
+        values = parsed[_MARK]
+        fast = F.when((F.size(values) == 2) & F.get(values, 1)[_MARK], F.get(values, 0).dropFields(_MARK))
+        repeating = F.when(fast.isNotNull() & _variant(_with_numbered_names(text)).isNotNull(), fast)
+        return F.when(parsed["misfit"].isNull(), fast).otherwise(F.coalesce(_variant(text).try_cast(shape), repeating))
 
-    return let(_parsed_frame(text, marked), members)
+    return let(F.from_json(_framed(text), frame, _STRICT), members)
 
 
 def read_variant(text: Column) -> Column:
@@ -50,9 +52,7 @@ def read_variant(text: Column) -> Column:
 
     If the text repeats a name, all its names are numbered, so that no member is lost.
     """
-    pieces = F.regexp_extract_all(text, F.lit(_TO_NAME_END), 0)
-    numbered = F.transform(pieces, lambda piece, n: F.when(n > 0, F.concat(F.lit(_MARK), n, piece)).otherwise(piece))
-    return F.when(_is_object(text), F.coalesce(F.try_parse_json(text), F.try_parse_json(F.array_join(numbered, ""))))
+    return F.coalesce(_variant(text), _variant(_with_numbered_names(text)))
 
 
 def member_name(key: Column) -> Column:
@@ -65,19 +65,18 @@ def _framed(text: Column) -> Column:
     return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
 
 
-def _parsed_frame(text: Column, marked: T.StructType) -> Column:
-    frame = T.StructType().add(_MARK, T.ArrayType(marked)).add("misfit", T.StringType())
-    return F.from_json(_framed(text), frame, _STRICT)
+def _variant(text: Column) -> Column:
+    def sole_object(values: Column) -> Column:
+        is_closed = F.try_variant_get(F.get(values, 1), f"$.{_MARK}", "boolean")
+        return F.when((F.size(values) == 2) & is_closed & text.rlike(r"^\s*\{"), F.get(values, 0))
 
+    return let(F.try_variant_get(F.try_parse_json(_framed(text)), f"$.{_MARK}", "array<variant>"), sole_object)
 
-def _sole_value(frame: Column) -> Column:
-    values = frame[_MARK]
-    return F.when((F.size(values) == 2) & F.get(values, 1)[_MARK], F.get(values, 0))
 
-
-def _is_object(text: Column) -> Column:
-    frame = _parsed_frame(text, T.StructType().add(_MARK, T.BooleanType()))
-    return let(frame, lambda parsed: parsed["misfit"].isNull() & _sole_value(parsed).isNotNull())
+def _with_numbered_names(text: Column) -> Column:
+    pieces = F.regexp_extract_all(text, F.lit(_TO_NAME_END), 0)
+    numbered = F.transform(pieces, lambda piece, n: F.when(n > 0, F.concat(F.lit(_MARK), n, piece)).otherwise(piece))
+    return F.array_join(numbered, "")
 
 
 def read_leaves(text: Column, shape: T.StructType) -> Column:
