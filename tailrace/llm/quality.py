@@ -20,6 +20,7 @@ from tailrace.llm.arrays import flat_bytes
 from tailrace.llm.frames import is_held_out, scratch_space
 from tailrace.llm.quality_views import FEATURE_TYPE, VIEWS, describe
 from tailrace.storage.folders import materialized
+from tailrace.storage.staging import Staging
 
 _RIDGE = 0.1
 _NEWTON_STEPS = 25
@@ -68,26 +69,29 @@ def score_quality(
     Without any label, every score is 0.5.
     """
     with scratch_space(docs.sparkSession, "quality") as scratch:
-        described = scratch.keep(with_labels(describe(docs, metadata), labels))
-        model = co_train(described.where(~is_held_out()), exchanges, confidence, max_labelled, max_borrowed)
+        described = scratch.keep(describe(docs, metadata))
+        training = described.where(~is_held_out() & F.isnotnull("doc_id"))
+        model = co_train(training, labels, scratch, exchanges, confidence, max_labelled, max_borrowed)
         scored = described.select("doc_id", is_held_out().alias("held_out"), _scores(model).alias("of"))
         views = [F.col(f"of.{view}").alias(f"{view}_score") for view in VIEWS]
         result = scored.select("doc_id", "held_out", *views, "of.score", (F.col("of.score") >= 0.5).alias("keep"))
         return materialized(result, "quality-scores")
 
 
-def with_labels(described: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``good``: a document's label, or null if it has none or they disagree."""
-    good = F.col("quality").cast("boolean")
-    agreed = labels.groupBy("doc_id").agg(F.when(F.min(good) == F.max(good), F.min(good)).alias("good"))
-    return described.join(agreed, "doc_id", "left")
-
-
 def co_train(
-    described: DataFrame, exchanges: int, confidence: float, max_labelled: int, max_borrowed: int
+    described: DataFrame,
+    labels: DataFrame,
+    scratch: Staging,
+    exchanges: int,
+    confidence: float,
+    max_labelled: int,
+    max_borrowed: int,
 ) -> QualityModel | None:
-    """Fit both views on rows that have their features and, in part, ``good``; None if none has."""
-    labelled = _draw(described.where(F.isnotnull("good")), max_labelled, seed=0)
+    """Fit both views on rows that have their features; None if none has a label. Features are never shuffled."""
+    quality = F.col("quality").cast("boolean")
+    agreed = labels.groupBy("doc_id").agg(F.when(F.min(quality) == F.max(quality), F.min(quality)).alias("good"))
+    agreed = scratch.keep(agreed.dropna())
+    labelled = _draw(agreed.join(described, "doc_id", "left_semi"), described, max_labelled, seed=0)
     if not len(labelled):
         return None
     aside = np.arange(len(labelled)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
@@ -96,21 +100,24 @@ def co_train(
     checks = {view: Examples(features[aside], good[aside]) for view, (features, good) in given.items()}
     model = _fit_views(lessons, checks)
     for exchange in range(1, exchanges + 1):
-        rated = described.where(F.isnull("good")).withColumn("of", _scores(model))
+        rated = described.select("doc_id", _scores(model).alias("of"))
+        unlabelled = scratch.keep(rated).join(agreed, "doc_id", "left_anti")
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
             rating = F.col(f"of.{teacher}")
-            sure = rated.where(F.greatest(rating, 1 - rating) >= confidence).withColumn("good", rating > 0.5)
-            if len(borrowed := _draw(sure.select("doc_id", pupil, "good"), max_borrowed, exchange)):
+            sure = unlabelled.where(F.greatest(rating, 1 - rating) >= confidence).withColumn("good", rating > 0.5)
+            if len(borrowed := _draw(sure, described.select("doc_id", pupil), max_borrowed, exchange)):
                 lessons[pupil].append(_examples(borrowed, pupil))
         model = _fit_views(lessons, checks)
     return model
 
 
-def _draw(rows: DataFrame, most: int, seed: int) -> pa.Table:
-    """A repeatable sample of at most so many rows. Thinning first keeps the tasks together from sending many more."""
+def _draw(candidates: DataFrame, features: DataFrame, most: int, seed: int) -> pa.Table:
+    """A repeatable sample of at most so many candidates, with their features."""
     lot = F.xxhash64("doc_id", F.lit(seed))
-    thinned = rows.where(lot / 2.0**64 + 0.5 <= 1.1 * most / max(rows.count(), 1))
-    return thinned.orderBy(lot).limit(most).toArrow()
+    # Thinning first keeps all tasks together from sending many more than are wanted.
+    thinned = candidates.where(lot / 2.0**64 + 0.5 <= 1.1 * most / max(candidates.count(), 1))
+    chosen = thinned.select("doc_id", "good").orderBy(lot).limit(most)
+    return features.join(F.broadcast(chosen), "doc_id").orderBy(lot).limit(most).toArrow()
 
 
 def _matrix(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:

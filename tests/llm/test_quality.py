@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.columns import literal_rows
 from tailrace.llm import queries
-from tailrace.llm.quality import co_train, score_quality, with_labels
+from tailrace.llm.frames import scratch_space
+from tailrace.llm.quality import co_train, score_quality
 from tailrace.llm.quality_views import describe
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import listed, values
@@ -37,7 +38,8 @@ def test_the_content_view_learns_a_new_kind_of_junk_from_the_metadata_view(spark
         return values(scores.where("held_out AND doc_id > 200 AND doc_id % 2 = 1"), "avg(content_score)")[0]
 
     assert rating_of_new_junk(2) < 0.2 < 0.5 < rating_of_new_junk(0)
-    model = co_train(with_labels(describe(docs, ["source"]), labels), 1, 0.6, max_labelled=50, max_borrowed=20)
+    with scratch_space(spark, "quality") as scratch:
+        model = co_train(describe(docs, ["source"]), labels, scratch, 1, 0.6, max_labelled=50, max_borrowed=20)
     assert all(0 < count <= 20 for count in model.borrowed.values())
 
 
