@@ -5,7 +5,7 @@ lines, paragraphs, the whole text, and each stretch that is dense in bigrams of
 
 Two bounds prune without losing a match. Sets of sizes ``a`` and ``b`` reach a coefficient of at
 most ``2 * min(a, b) / (a + b)``, which rules out most templates for a passage. And a passage that
-matches a template lacks only so many of its bigrams, so it must have one of a few cue words.
+matches a template lacks only so many of its bigrams, so it must have one of a few cue bigrams.
 """
 
 import json
@@ -42,11 +42,15 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
         raise ValueError("the threshold must be above 0 and at most 1, and templates need two words or more")
     listed = json.dumps([{"license": name, "bigrams": sorted(bigrams)} for name, bigrams in known])
     table = F.from_json(F.lit(listed), "array<struct<license: string, bigrams: array<string>>>")
-    cues = sorted(set().union(*(_cue_words(bigrams, threshold) for _, bigrams in known)))
+    cues = sorted(set().union(*(_cues(bigrams, threshold) for _, bigrams in known)))
+    openers = sorted({cue.split()[0] for cue in cues})
     vocabulary = sorted(set().union(*(bigrams for _, bigrams in known)))
 
     def has_cue(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(cues))
+        def opens_cue(word: Column, position: Column) -> Column:
+            return word.isin(openers) & F.concat_ws(" ", word, F.get(words, position + 1)).isin(cues)
+
+        return F.size(F.filter(words, opens_cue)) > 0
 
     def findings(text: Column, words: Column) -> Column:
         parts = F.array_distinct(F.concat(*[F.split(text, end) for end in _PASSAGE_ENDS]))
@@ -65,11 +69,10 @@ def _bigram_set(text: str) -> set[str]:
     return set(map(" ".join, pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license")))))
 
 
-def _cue_words(bigrams: set[str], threshold: float) -> set[str]:
-    """Words of which every matching passage has one: from more bigrams than it can lack, the longest words."""
+def _cues(bigrams: set[str], threshold: float) -> list[str]:
+    """More bigrams than a matching passage can lack. The longest are taken, as the least likely in other text."""
     least_overlap = math.ceil(len(bigrams) * threshold / (2 - threshold) - 1e-9)
-    longer_words = sorted((max(bigram.split(), key=len) for bigram in bigrams), key=lambda word: (-len(word), word))
-    return set(longer_words[: len(bigrams) - least_overlap + 1])
+    return sorted(bigrams, key=lambda bigram: (-len(bigram), bigram))[: len(bigrams) - least_overlap + 1]
 
 
 def _words(text: Column) -> Column:
