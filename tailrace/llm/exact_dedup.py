@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.llm.arrays import cut_bytes, flat_bytes, offsets_of
-from tailrace.llm.frames import filter_by, scratch_space
+from tailrace.llm.frames import filter_by, scratch_space, sieve
 from tailrace.operators.lookups import lookup
 from tailrace.operators.scaling import first_per_key
 from tailrace.storage.folders import materialized
@@ -41,7 +41,7 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8, compa
     kept, that with the smallest or largest id, even if it is repeated. A null id is kept last.
 
     With ``compare_texts``, the texts within each group are finally compared byte for byte, and a
-    difference is an error. That costs the only shuffle of texts, and may be turned off.
+    difference is an error. That costs a second scan and a shuffle of those texts, and may be turned off.
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep is 'smallest' or 'largest', and a merge takes at least two runs")
@@ -54,7 +54,8 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8, compa
         rank = F.coalesce(ranked("doc_id"), F.lit(_NO_ID))
         groups = scratch.keep(_merge_tree(keyed.withColumn("rank", rank), fan_in))
         if compare_texts:
-            copies = lookup(rows, groups, ["key"], [], "inner", probe=keyed, unique=True)
+            suspects, _ = sieve(rows, F.col("key"), groups)
+            copies = lookup(suspects, groups, ["key"], [], "inner", probe=keyed, unique=True)
             if copies.select("text").distinct().count() != groups.count():
                 raise RuntimeError("different texts have the same digests, or the input changed while it was read")
         kept = F.coalesce(F.col("row") == F.col("kept_row"), F.lit(True))

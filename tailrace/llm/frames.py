@@ -9,6 +9,8 @@ from tailrace.functions.columns import all_of
 from tailrace.session import work_folder
 from tailrace.storage.staging import Staging
 
+SIEVE_WORDS = 1 << 21
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as empty and broken UTF-8 as replacement characters."""
@@ -34,8 +36,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sieve(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose key may be in the first column of ``listed``, and those whose key is not.
+
+    Only the former need go through a join with their bulky texts. The test is a broadcast bitmap of
+    at most ``SIEVE_WORDS`` words. The more keys there are, the more it lets through; it never loses one.
+    """
+    listed_key, (word, bits) = listed.schema[0], _unused_names(rows, 2)
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value.cast(listed_key.dataType))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+        return F.pmod(hashed, F.lit(SIEVE_WORDS)), bit
+
+    listed_word, listed_bit = word_and_bit(F.col(listed_key.name))
+    bitmap = listed.groupBy(listed_word.alias(word)).agg(F.bit_or(listed_bit).alias(bits))
+    own_word, own_bit = word_and_bit(key)
+    tested = rows.join(F.broadcast(bitmap), own_word == F.col(word), "left")
+    may_be_listed = F.coalesce(F.col(bits).bitwiseAND(own_bit) != 0, F.lit(False))
+    return tested.where(may_be_listed).drop(word, bits), tested.where(~may_be_listed).drop(word, bits)
+
+
 def filter_by(rows: DataFrame, keys: Sequence[Column], listed: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``listed``, in which nulls match and no names can clash."""
+    names = _unused_names(rows, len(keys))
+    same = all_of(key.eqNullSafe(F.col(name)) for key, name in zip(keys, names))
+    return rows.join(listed.toDF(*names), same, how)
+
+
+def _unused_names(rows: DataFrame, count: int) -> list[str]:
     longest = max(map(len, rows.columns))
-    names = [f"{'_' * longest}{number}" for number in range(len(keys))]
-    return rows.join(listed.toDF(*names), all_of(key.eqNullSafe(F.col(name)) for key, name in zip(keys, names)), how)
+    return [f"{'_' * longest}{number}" for number in range(count)]

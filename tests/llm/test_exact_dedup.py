@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tailrace.llm import exact_dedup, queries, queries_sql
+from tailrace.llm import exact_dedup, frames, queries, queries_sql
 from tailrace.llm.exact_dedup import drop_copies, find_copies
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import bag, listed, sql_over
@@ -29,6 +29,14 @@ def test_any_tree_gives_the_groups_of_a_dictionary(spark, monkeypatch, keep, fan
     assert bag(found) == by_brute_force(rows, min if keep == "smallest" else max)
 
 
+@pytest.mark.parametrize("sieve_words", [1, frames.SIEVE_WORDS])
+def test_a_sieve_never_loses_a_listed_row_however_full_it_is(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(frames, "SIEVE_WORDS", sieve_words)
+    suspects, others = frames.sieve(spark.range(3_000), F.col("id").cast("int"), spark.range(0, 3_000, 3))
+    assert others.where("id % 3 = 0").isEmpty() and suspects.count() + others.count() == 3_000
+    assert (others.count() > 1_990) == (sieve_words > 1)
+
+
 def test_exactly_one_row_of_each_text_stays_whatever_the_ids(spark):
     rows = [(1, "a"), (1, "a"), (0, "a"), (None, "a"), (None, "b"), (None, "b"), (0, "c"), (2, None), (3, "")]
     docs = documents(spark, rows)
