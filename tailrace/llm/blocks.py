@@ -11,10 +11,12 @@ import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,13 +191,13 @@ def _cell_schema(layout: Layout) -> str:
 
 
 def _packed(columns: Columns, layout: Layout, cuts: np.ndarray) -> dict[str, pa.Array]:
-    """Cut columns into runs of rows, each run as one binary value."""
+    """Cut columns into runs of rows, each run as one binary value. Words and ids are worth compressing."""
     cells = {}
     for name, kind in layout.items():
         if kind is bytes:
             data, offsets = flat_bytes(columns[name])
-            cells[name] = cut_bytes(data, offsets[cuts])
-            cells[f"{name}_sizes"] = cut_bytes(np.diff(offsets).astype(np.int32), cuts)
+            cells[name] = _compressed(data, offsets[cuts])
+            cells[f"{name}_sizes"] = _compressed(np.diff(offsets).astype(np.int32), cuts)
         else:
             cells[name] = cut_bytes(columns[name].astype(kind, copy=False), cuts)
     return cells
@@ -205,9 +207,19 @@ def _unpacked(cells: pa.Table | pa.RecordBatch, layout: Layout) -> Columns:
     """The columns that packed runs make when put end to end."""
     columns = {}
     for name, kind in layout.items():
-        data = flat_bytes(cells[name])[0]
         if kind is bytes:
-            columns[name] = cut_bytes(data, offsets_of(flat_bytes(cells[f"{name}_sizes"])[0].view(np.int32)))
+            sizes = _decompressed(cells[f"{name}_sizes"], np.int32)
+            columns[name] = cut_bytes(_decompressed(cells[name], np.uint8), offsets_of(sizes))
         else:
-            columns[name] = data.view(kind)
+            columns[name] = flat_bytes(cells[name])[0].view(kind)
     return columns
+
+
+def _compressed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(values[start:end]) for start, end in pairwise(cuts.tolist())], pa.binary())
+
+
+def _decompressed(runs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(map(decompress, runs.drop_null().to_pylist())), dtype)
