@@ -4,13 +4,13 @@ Tokenizer files are taken from ``tokenizer_dir``, by default the folder that ``T
 """
 
 import os
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.llm import sentence_pieces
-from tailrace.llm.arrays import cut_bytes
 from tailrace.llm.embedding_dedup import link_similar_vectors
 from tailrace.llm.exact_dedup import find_copies
 from tailrace.llm.frames import is_held_out
@@ -46,15 +46,20 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
     """Per document: the number and a digest of its SentencePiece ids, and a digest of the text that they decode to."""
     model = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
 
-    @F.arrow_udf("binary")
-    def little_endian(ids: pa.Array) -> pa.Array:
-        return cut_bytes(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+    # Hashing beside the decoder spares sending all ids and texts back to the JVM.
+    @F.arrow_udf("string")
+    def ids_digest(rows: pa.Array) -> pa.Array:
+        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows], pa.string())
+
+    @F.arrow_udf("string")
+    def text_digest(rows: pa.Array) -> pa.Array:
+        return pa.array([sha256(text.as_buffer()).hexdigest() for text in rows], pa.string())
 
     return sentence_pieces.encode(_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        ids_digest("ids").alias("ids_sha256"),
+        text_digest(sentence_pieces.decode("ids", model)).alias("decoded_sha256"),
     )
 
 
