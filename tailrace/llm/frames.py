@@ -60,8 +60,10 @@ def sieve(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, D
 def filter_by(rows: DataFrame, keys: Sequence[Column], listed: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``listed``, in which nulls match and no names can clash."""
     names = _unused_names(rows, len(keys))
+    suspects, others = sieve(rows, keys[0], listed)
     same = all_of(key.eqNullSafe(F.col(name)) for key, name in zip(keys, names))
-    return rows.join(listed.toDF(*names), same, how)
+    joined = suspects.join(listed.toDF(*names), same, how)
+    return joined.union(others) if how == "left_anti" else joined
 
 
 def _unused_names(rows: DataFrame, count: int) -> list[str]:
