@@ -30,7 +30,6 @@ _FEATURE_BITS = 18
 _GRAM = 4
 _SLICE_BYTES = 2 * 1024 * 1024
 _SMOOTHING = 0.02
-_MOST_MIXED = 4
 _MOST_ITERATIONS = 30
 _SETTLED = 2e-3
 # What a further language must gain in log-likelihood, beyond the Bayesian information criterion.
@@ -143,7 +142,7 @@ def _select_languages(likelihoods: np.ndarray, weights: np.ndarray, alone: np.nd
     # Only a language in whose direction the likelihood rises can improve on the best single one.
     slopes = likelihoods @ (weights / likelihoods[first]) / weights.sum()
     rising = [other for other in np.argsort(-slopes, kind="stable") if other != first and slopes[other] > 1]
-    tried = np.array([first, *rising[: _MOST_MIXED - 1]])
+    tried = np.array([first, *rising])
     while len(tried) > 1:
         proportions, fit = _estimate_proportions(likelihoods[tried], weights)
         order = np.argsort(-proportions, kind="stable")

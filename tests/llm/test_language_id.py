@@ -1,8 +1,9 @@
-"""The three languages below are made up for the tests."""
+"""The languages below are made up for the tests."""
 
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,16 @@ def test_mixtures_get_their_languages_and_shares_but_a_stray_word_does_not_count
     assert (stray, short[0], long) == (("bb", 1, (("bb", 1),)), "cc", ("aa", 1, (("aa", 1),)))
 
 
+def test_a_document_may_mix_any_number_of_languages(spark):
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx"]
+    words = {letters: ["".join(word) for word in product(letters, repeat=3)] for letters in alphabets}
+    lessons = [(letters, prose(random.Random(1), 2_000, words[letters])) for letters in alphabets]
+    model = train_language_model(literal_rows(spark, "lang string, text string", lessons))
+    text = " ".join(prose(random.Random(2), 100, words[letters]) for letters in alphabets[:7])
+    ((_, _, _, mixture),) = listed(identify_languages(documents(spark, [text]), model))
+    assert dict(mixture) == pytest.approx(dict.fromkeys(alphabets[:7], 1 / 7), abs=0.01)
+
+
 def test_odd_rows_have_defined_results_and_only_identified_ones_are_kept(spark, model):
     assert sorted(model.languages) == sorted(WORDS)
     clean = [(None, said("aa", 9)), (50, said("bb", 9)), (50, said("bb", 9))]
