@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tailrace.functions.columns import all_of, quoted
 from tailrace.llm.arrays import cut_bytes, matrix_of
@@ -44,7 +45,10 @@ class CrossPolytope:
             raise ValueError("there must be a table and a hash, and 1 to 1 + 2 * hashes probes")
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Bucket numbers by vector, table and probe; the first probe is the vector's own bucket."""
+        """Bucket numbers by vector, table and probe; the first probe is the vector's own bucket.
+
+        Numbers wrap at 32 bits. That can only merge buckets, so it loses no pair.
+        """
         width = max(8, 1 << (vectors.shape[1] - 1).bit_length())
         padded = np.zeros((width, len(vectors)), np.float32)
         padded[: vectors.shape[1]] = vectors.T
@@ -61,7 +65,7 @@ class CrossPolytope:
         swaps = (digits[:, :, 1:] - digits[:, :, :1]).reshape(len(home), -1)
         margins = (np.abs(along[:, :, :1]) - np.abs(along[:, :, 1:])).reshape(len(home), -1)
         likeliest = np.argsort(margins, axis=1, kind="stable")[:, : self.probes - 1]
-        return np.hstack([home, home + np.take_along_axis(swaps, likeliest, axis=1)])
+        return np.hstack([home, home + np.take_along_axis(swaps, likeliest, axis=1)]).astype(np.int32)
 
 
 def link_similar_vectors(
@@ -92,19 +96,20 @@ def link_similar_vectors(
     )
     fingerprint = F.struct(*[F.xxhash64(F.lit(seed), "scope", "embedding").alias(f"h{seed}") for seed in range(2)])
     rows = rows.withColumn("copy", F.when(F.isnotnull("embedding"), fingerprint))
+    precision = np.float32 if rows.schema["embedding"].dataType.elementType == T.FloatType() else np.float64
 
     with scratch_space(vectors.sparkSession, "embedding-dedup") as scratch:
         copies = rows.dropna(subset="copy").groupBy("copy", "scope", "embedding")
         distinct = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        schema = f"{distinct.drop('embedding').schema.toDDL()}, vector binary, codes binary, buckets array<long>"
+        schema = f"{distinct.drop('embedding').schema.toDDL()}, vector binary, codes array<int>"
         hashed = distinct.mapInArrow(lambda batches: _hashed(batches, family), schema)
         hashed = scratch.keep(hashed.withColumn("id", F.monotonically_increasing_id()))
 
-        probes = hashed.select("id", "scope", F.posexplode("buckets").alias("number", "code"))
+        probes = hashed.select("id", "scope", F.posexplode("codes").alias("number", "code"))
         table, is_home = F.floor(F.col("number") / family.probes).alias("table"), F.col("number") % family.probes == 0
         members = probes.select(F.struct("scope", table, "code").alias("bucket"), "id", table, is_home.alias("target"))
         details = hashed.select("id", "node", "copies", "vector", "codes")
-        verify = partial(_verify, threshold=threshold, probes=family.probes)
+        verify = partial(_verify, threshold=threshold, probes=family.probes, precision=precision)
         schema = "id long, links long, node long, root long"
         found = scratch.keep(compare_in_tiles(members, details, verify, schema, scratch, tile_side))
 
@@ -147,21 +152,23 @@ def _hashed(batches: Iterator[pa.RecordBatch], family: CrossPolytope) -> Iterato
 
 
 def _with_buckets(rows: pa.RecordBatch, family: CrossPolytope) -> pa.RecordBatch:
-    vectors = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+    given = rows["embedding"].flatten().to_numpy().reshape(len(rows), -1)
+    vectors = given.astype(np.float64)
     # Scaling by a power of two changes no cosine, and keeps squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     codes, starts = family.buckets(vectors), np.arange(len(rows) + 1)
+    # Floats need no scaling to be squared as doubles, so they travel as they came, at half the size.
+    travelling = given if given.dtype == np.float32 else vectors
     return (
         rows.drop_columns("embedding")
-        .append_column("vector", cut_bytes(vectors, starts * vectors[0].size))
-        .append_column("codes", cut_bytes(codes, starts * codes[0].size))
-        .append_column("buckets", pa.ListArray.from_arrays(starts * codes[0].size, codes.ravel()))
+        .append_column("vector", cut_bytes(travelling, starts * vectors[0].size))
+        .append_column("codes", pa.ListArray.from_arrays(starts * codes[0].size, codes.ravel()))
     )
 
 
-def _verify(probing: Side, living: Side, threshold: float, probes: int) -> Side:
+def _verify(probing: Side, living: Side, threshold: float, probes: int, precision: type) -> Side:
     """For each vector with links in a tile, how many rows it is linked to there, and the smallest node they reach."""
-    one, other = matrix_of(probing["vector"], np.float64), matrix_of(living["vector"], np.float64)
+    one, other = (matrix_of(side["vector"], precision).astype(np.float64) for side in (probing, living))
     cosines = one @ other.T / np.outer(np.linalg.norm(one, axis=1), np.linalg.norm(other, axis=1))
     similar = (cosines >= threshold) & (probing["id"][:, None] != living["id"])
     visitor, host = _first_meetings(probing, living, similar, probes)
@@ -183,7 +190,7 @@ def _first_meetings(probing: Side, living: Side, similar: np.ndarray, probes: in
     """
     visitor, host = np.nonzero(similar)
     table = probing["table"][0]
-    visitors, hosts = (matrix_of(side["codes"], np.int64) for side in (probing, living))
+    visitors, hosts = (matrix_of(side["codes"], np.int32) for side in (probing, living))
 
     def visits(codes: np.ndarray, rows: np.ndarray, homes: np.ndarray, partners: np.ndarray, at: int) -> np.ndarray:
         return (codes[rows, at * probes : (at + 1) * probes] == homes[partners, at * probes, None]).any(axis=1)

@@ -56,6 +56,15 @@ def test_odd_vectors_link_with_nothing(spark):
     assert link_similar_vectors(vectors.limit(0)).isEmpty()
 
 
+def test_wide_float_vectors_of_extreme_lengths_are_compared_as_doubles(spark):
+    chance = np.random.default_rng(6)
+    directions = chance.normal(size=(4, 1, 1500)) + 0.1 * chance.normal(size=(4, 3, 1500))
+    vectors = (directions * np.array([[1e37], [1.0], [1e-37]])).astype(np.float32).reshape(12, -1)
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    result = link_similar_vectors(literal_rows(spark, SCHEMA.replace("double", "float"), rows))
+    assert bag(result) == by_brute_force(rows) == Counter((n, 2, n - n % 3, n % 3 == 0) for n in range(12))
+
+
 def test_the_report_equals_a_comparison_of_all_pairs(spark, corpus_dir):
     rows = [tuple(row.values()) for row in parquet.read_table(corpus_dir / "embeddings.parquet").to_pylist()]
     assert bag(queries.embedding_dedup(spark, str(corpus_dir))) == by_brute_force(rows)
