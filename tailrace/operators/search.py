@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.functions.columns import any_of, with_pinned
+from tailrace.functions.columns import any_of, let, with_pinned
 from tailrace.functions.text import TOKEN_CHARACTERS, regex_literal, token_line
 from tailrace.operators.ordering import top_rows
 
@@ -43,7 +43,7 @@ def search_documents(documents: DataFrame, id_column: str, column: str, terms: S
     """The ``count`` best documents for any of the terms by BM25, with ``rank``, ``score`` and ``fragment``.
 
     Term frequencies are counted inside each row and the corpus statistics are a single row, so no
-    token is ever shuffled.
+    token is ever shuffled. Only texts that mention a term are tokenised again, to be scored.
     """
     if not terms:
         raise ValueError("a search needs at least one term")
@@ -51,12 +51,15 @@ def search_documents(documents: DataFrame, id_column: str, column: str, terms: S
     line = F.col("_line")
     frequencies = {f"_f{number}": _occurrences(line, term) for number, term in enumerate(terms)}
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-    lines = with_pinned(documents.select(id_column, column), _line=token_line(F.col(column)))
-    counted = with_pinned(lines, _length=spaces - 1, **frequencies).where("_length > 0")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        lines = with_pinned(rows.select(id_column, column), _line=token_line(F.col(column)))
+        return with_pinned(lines, _length=spaces - 1, **frequencies).where("_length > 0")
 
     containing = [F.count_if(F.col(name) > 0).alias(name) for name in frequencies]
-    corpus = counted.agg(F.struct(F.count("*").alias("size"), F.avg("_length").alias("length"), *containing))
-    candidates = counted.where(any_of(F.col(name) > 0 for name in frequencies))
+    corpus = counted(documents).agg(F.struct(F.count("*").alias("size"), F.avg("_length").alias("length"), *containing))
+    mentioning = documents.where(_mentions(F.col(column), terms))
+    candidates = counted(mentioning).where(any_of(F.col(name) > 0 for name in frequencies))
     scored = candidates.withColumn("_corpus", corpus.scalar()).select(
         id_column, column, reduce(operator.add, map(_term_score, frequencies)).alias("score")
     )
@@ -64,6 +67,12 @@ def search_documents(documents: DataFrame, id_column: str, column: str, terms: S
     return best.select(id_column, "rank", "score", highlight(F.col(column), terms).alias("fragment"))
 
 
+def _mentions(text: Column, terms: Sequence[str]) -> Column:
+    """Whether a term is anywhere in the text. Sigmas are folded, as their lower case depends on their neighbours."""
+    folded = F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+    return let(folded, lambda lowered: any_of(lowered.contains(term.replace("ς", "σ")) for term in terms))
+
+
 def _occurrences(line: Column, term: str) -> Column:
     present = line.contains(f" {term} ")
     return F.when(present, F.regexp_count(line, F.lit(f" {regex_literal(term)}(?= )"))).otherwise(0)

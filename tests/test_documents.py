@@ -80,6 +80,11 @@ def test_search_reads_whole_texts_and_marks_whole_tokens(spark):
     assert values(found, "fragment")[1].endswith(" filler feelers <em>FEE</em>, <em>fee</em>")
 
 
+def test_search_finds_tokens_whose_lower_case_depends_on_their_neighbours(spark):
+    rows = literal_rows(spark, "id int, text string", enumerate(["ΟΔΟΣ.Α", "οδος", "οδοσ", "ΟΔΟΣΑ"]))
+    assert sorted(values(search_documents(rows, "id", "text", ["ΟΔΟΣ"], 10), "id")) == [0, 1]
+
+
 def test_arithmetic_aggregates_and_distinct_rows_treat_nulls_as_sql_does(documents):
     assert values(documents.select((number("n") / 2 + number("o.p.b")).alias("x")), "x") == [1.5, None, None, None]
     assert listed(aggregate_documents(documents, ["count(*)", "count(n)", "avg(o.a)"])) == [(4, 2, 2.5)]
