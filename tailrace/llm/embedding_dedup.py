@@ -5,6 +5,9 @@ axis. A table's bucket is several such hashes. Each vector lives in one bucket p
 probes those that it missed most narrowly. Vectors that meet are compared by matrix products in
 tiles of bounded size, which give counts and spanning links, never a list of pairs.
 
+Near copies meet in most tables. They are therefore gathered into *crowds*, each of which is compared
+once, and the tables deal only with vectors of different crowds.
+
 See Andoni et al., "Practical and optimal LSH for angular distance" (2015).
 """
 
@@ -22,13 +25,16 @@ from pyspark.sql import types as T
 from tailrace.functions.columns import all_of, quoted
 from tailrace.llm.arrays import cut_bytes, matrix_of
 from tailrace.llm.components import connected_components, local_roots
-from tailrace.llm.frames import scratch_space
+from tailrace.llm.frames import scratch_space, sieve
 from tailrace.llm.tiles import Side, compare_in_tiles
 from tailrace.operators.lookups import lookup
 from tailrace.storage.folders import materialized
+from tailrace.storage.staging import Staging
 
 _VECTORS_AT_ONCE = 1024
 _AXES_PER_HASH = 3
+# Crowds are the buckets of a table that comes before the hashed ones.
+_CROWD_TABLE = -1
 
 
 @dataclass(frozen=True)
@@ -105,9 +111,7 @@ def link_similar_vectors(
         hashed = distinct.mapInArrow(lambda batches: _hashed(batches, family), schema)
         hashed = scratch.keep(hashed.withColumn("id", F.monotonically_increasing_id()))
 
-        probes = hashed.select("id", "scope", F.posexplode("codes").alias("number", "code"))
-        table, is_home = F.floor(F.col("number") / family.probes).alias("table"), F.col("number") % family.probes == 0
-        members = probes.select(F.struct("scope", table, "code").alias("bucket"), "id", table, is_home.alias("target"))
+        members = _to_compare(_in_crowds(hashed, family.probes, scratch), scratch)
         details = hashed.select("id", "node", "copies", "vector", "codes")
         verify = partial(_verify, threshold=threshold, probes=family.probes, precision=precision)
         schema = "id long, links long, node long, root long"
@@ -166,39 +170,74 @@ def _with_buckets(rows: pa.RecordBatch, family: CrossPolytope) -> pa.RecordBatch
     )
 
 
-def _verify(probing: Side, living: Side, threshold: float, probes: int, precision: type) -> Side:
+def _in_crowds(hashed: DataFrame, probes: int, scratch: Staging) -> DataFrame:
+    """``bucket``, ``id``, ``home`` and ``crowd`` for every probe of a bucket in which vectors meet.
+
+    Each vector draws a lot. Its crowd is the lowest lot of those that live in any bucket that it probes.
+    """
+    tried = hashed.select("id", "node", "scope", F.posexplode("codes").alias("number", "code")).select(
+        F.struct("scope", F.floor(F.col("number") / probes).alias("table"), "code").alias("bucket"),
+        "id",
+        (F.col("number") % probes == 0).alias("home"),
+        F.hash("node").alias("lot"),
+    )
+    lowest = F.min(F.when(F.col("home"), F.col("lot")))
+    shared = scratch.keep(tried.groupBy("bucket").agg(F.when(F.count("*") > 1, lowest).alias("lowest")).dropna())
+    suspects, _ = sieve(tried.drop("lot"), F.col("bucket"), shared)
+    meeting = scratch.keep(suspects.join(shared, "bucket"))
+    crowds = meeting.groupBy("id").agg(F.min("lowest").alias("crowd"))
+    return scratch.keep(meeting.drop("lowest").join(crowds, "id"))
+
+
+def _to_compare(meeting: DataFrame, scratch: Staging) -> DataFrame:
+    """Each crowd as a bucket, and the buckets with several crowds, whose targets are those outside the largest."""
+    sizes = meeting.groupBy("bucket", "crowd").count()
+    largest = F.when(F.count("*") > 1, F.max(F.struct("count", "crowd"))["crowd"])
+    mixed = meeting.join(scratch.keep(sizes.groupBy("bucket").agg(largest.alias("largest")).dropna()), "bucket")
+    across = mixed.select("bucket", "id", "home", "crowd", (F.col("crowd") != F.col("largest")).alias("target"))
+    own_bucket = F.struct("bucket.scope", F.lit(_CROWD_TABLE).alias("table"), F.col("crowd").alias("code"))
+    within = meeting.select(own_bucket, "id", F.lit(True).alias("home"), "crowd", F.lit(True)).distinct()
+    members = across.union(within)
+    return scratch.keep(members.withColumns({"table": F.col("bucket.table"), "on_both_sides": F.col("target")}))
+
+
+def _verify(members: Side, targets: Side, threshold: float, probes: int, precision: type) -> Side:
     """For each vector with links in a tile, how many rows it is linked to there, and the smallest node they reach."""
-    one, other = (matrix_of(side["vector"], precision).astype(np.float64) for side in (probing, living))
+    one, other = (matrix_of(side["vector"], precision).astype(np.float64) for side in (members, targets))
     cosines = one @ other.T / np.outer(np.linalg.norm(one, axis=1), np.linalg.norm(other, axis=1))
-    similar = (cosines >= threshold) & (probing["id"][:, None] != living["id"])
-    visitor, host = _first_meetings(probing, living, similar, probes)
-    both = {name: np.concatenate([probing[name], living[name]]) for name in ("id", "node", "copies")}
-    host = host + len(one)
-    links = np.bincount(np.append(visitor, host), both["copies"][np.append(host, visitor)], len(both["id"]))
+    one_way = ~members["on_both_sides"][:, None] | (members["id"][:, None] < targets["id"])
+    member, target = _first_meetings(members, targets, (cosines >= threshold) & one_way, probes)
+    both = {name: np.concatenate([members[name], targets[name]]) for name in ("id", "node", "copies")}
+    target = target + len(one)
+    links = np.bincount(np.append(member, target), both["copies"][np.append(target, member)], len(both["id"]))
     by_node = np.argsort(both["node"], kind="stable")
     place = np.argsort(by_node)
-    ends, roots = (by_node[places] for places in local_roots(place[visitor], place[host]))
+    ends, roots = (by_node[places] for places in local_roots(place[member], place[target]))
     nodes = both["node"]
     return {"id": both["id"][ends], "links": links[ends].astype(np.int64), "node": nodes[ends], "root": nodes[roots]}
 
 
-def _first_meetings(probing: Side, living: Side, similar: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
+def _first_meetings(members: Side, targets: Side, similar: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
     """The similar pairs that count in this tile, so that each counts once however often it meets.
 
-    That is in the first table where either probes the other's bucket, and if both do, in the
-    bucket of the larger id.
+    Vectors of one crowd count there. Others count in the first table where either probes the
+    other's bucket, and if both do, in the bucket of the larger id.
     """
-    visitor, host = np.nonzero(similar)
-    table = probing["table"][0]
-    visitors, hosts = (matrix_of(side["codes"], np.int32) for side in (probing, living))
+    table = members["table"][0]
+    if table == _CROWD_TABLE:
+        return np.nonzero(similar)
+    member, target = np.nonzero(similar & (members["crowd"][:, None] != targets["crowd"]))
+    these, those = (matrix_of(side["codes"], np.int32) for side in (members, targets))
 
     def visits(codes: np.ndarray, rows: np.ndarray, homes: np.ndarray, partners: np.ndarray, at: int) -> np.ndarray:
         return (codes[rows, at * probes : (at + 1) * probes] == homes[partners, at * probes, None]).any(axis=1)
 
     for earlier in range(table):
-        if not len(visitor):
+        if not len(member):
             break
-        met = visits(visitors, visitor, hosts, host, earlier) | visits(hosts, host, visitors, visitor, earlier)
-        visitor, host = visitor[~met], host[~met]
-    own = (probing["id"][visitor] < living["id"][host]) | ~visits(hosts, host, visitors, visitor, table)
-    return visitor[own], host[own]
+        met = visits(these, member, those, target, earlier) | visits(those, target, these, member, earlier)
+        member, target = member[~met], target[~met]
+    ascending = members["id"][member] < targets["id"][target]
+    at_target = targets["home"][target] & (ascending | ~visits(those, target, these, member, table))
+    at_member = members["home"][member] & (~ascending | ~visits(these, member, those, target, table))
+    return member[at_target | at_member], target[at_target | at_member]

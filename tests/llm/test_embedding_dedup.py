@@ -5,7 +5,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tailrace.functions.columns import literal_rows
-from tailrace.llm import queries
+from tailrace.llm import embedding_dedup, queries
 from tailrace.llm.embedding_dedup import CrossPolytope, link_similar_vectors
 from tests.llm.support import CLASHING, smallest_reachable
 from tests.support import bag
@@ -45,6 +45,28 @@ def test_a_crowd_over_many_tiles_a_chain_and_copies_have_each_link_counted_once(
     assert bag(result) == by_brute_force(rows)
 
 
+def test_links_between_crowds_that_overlap_are_counted_once(spark):
+    on_a_sphere = np.pad(np.random.default_rng(7).normal(size=(700, 3)), ((0, 0), (0, 13)))
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(on_a_sphere)]
+    result = link_similar_vectors(literal_rows(spark, SCHEMA, rows), family=CrossPolytope(tables=16), tile_side=32)
+    assert bag(result) == by_brute_force(rows)
+
+
+def test_near_copies_are_compared_in_one_bucket_and_not_in_every_table(spark, monkeypatch):
+    compared, compare_in_tiles = [], embedding_dedup.compare_in_tiles
+
+    def counting(members, *arguments):
+        compared.append(members.count())
+        return compare_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counting)
+    chance = np.random.default_rng(8)
+    crowd = chance.normal(size=64) + 0.05 * chance.normal(size=(300, 64))
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(crowd)]
+    assert bag(link_similar_vectors(literal_rows(spark, SCHEMA, rows))) == by_brute_force(rows)
+    assert compared == [len(rows)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(lonely * 2)]
