@@ -26,6 +26,7 @@ _NAMES = {
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
     "ISC": ("the ISC License",),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
@@ -85,10 +86,19 @@ Unless required by applicable law or agreed to in writing, software distributed
 on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
 the specific language governing permissions and limitations under the License."""
 
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {} of the License, or (at your
+_GNU_HEADER = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{} Public License as published by the Free Software Foundation, either version {} of the License, or (at your
 option) any later version."""
 
+_GFDL_HEADER = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+Free Documentation License, Version {} or any later version published by the Free Software Foundation; with no
+Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts. A copy of the license is included in the section
+entitled "GNU Free Documentation License"."""
+
+_MPL_1_HEADER = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/"""
+
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
@@ -96,13 +106,25 @@ TEMPLATES = (
     *(Template(spdx, form.format(name)) for spdx, names in _NAMES.items() for name in names for form in _WORDINGS),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     Template("All-Rights-Reserved", "All rights reserved."),
+    Template("AGPL-3.0", _GNU_HEADER.format("program", "Affero General", 3)),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("BSD-2-Clause", f"{_BSD_2}\n\n{_BSD_DISCLAIMER}"),
     Template("BSD-3-Clause", f"{_BSD_2}\n\n{_BSD_THIRD_CLAUSE}\n\n{_BSD_DISCLAIMER}"),
-    Template("GPL-2.0", _GPL_HEADER.format(2)),
-    Template("GPL-3.0", _GPL_HEADER.format(3)),
+    Template("CC0-1.0", "CC0 1.0 Universal"),
+    Template("GFDL-1.2", _GFDL_HEADER.format("1.2")),
+    Template("GFDL-1.3", _GFDL_HEADER.format("1.3")),
+    Template("GPL-1.0", _GNU_HEADER.format("program", "General", 1)),
+    Template("GPL-2.0", _GNU_HEADER.format("program", "General", 2)),
+    Template("GPL-3.0", _GNU_HEADER.format("program", "General", 3)),
+    Template("GPL-3.0", "GNU General Public License, Version 3, 29 June 2007"),
     Template("ISC", _ISC),
+    Template("LGPL-2.0", _GNU_HEADER.format("library", "Library General", 2)),
+    Template("LGPL-2.1", _GNU_HEADER.format("library", "Lesser General", "2.1")),
+    Template("LGPL-3.0", _GNU_HEADER.format("program", "Lesser General", 3)),
+    Template("LGPL-3.0", _GNU_HEADER.format("library", "Lesser General", 3)),
+    Template("LGPL-3.0", "GNU Lesser General Public License, Version 3, 29 June 2007"),
     Template("MIT", _MIT),
+    Template("MPL-1.1", _MPL_1_HEADER),
     Template("MPL-2.0", _MPL_HEADER),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
 )

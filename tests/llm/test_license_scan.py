@@ -37,6 +37,24 @@ def test_every_template_is_recognised_when_wrapped_in_a_comment_inside_other_tex
     assert [found[n][0] for n in range(len(TEMPLATES))] == [(template.license, 1) for template in TEMPLATES]
 
 
+def test_headers_of_the_gnu_licences_are_told_apart(spark):
+    header = (
+        "# Widget is free software; you can redistribute it and/or modify it under the terms of the\n"
+        "# GNU {} Public License as published by the Free Software Foundation; either\n"
+        "# version {} of the License, or (at your option) any later version.\n\nimport widget"
+    )
+    variants = {
+        "AGPL-3.0": ("Affero General", "3"),
+        "GPL-2.0": ("General", "2"),
+        "GPL-3.0": ("General", "3"),
+        "LGPL-2.0": ("Library General", "2"),
+        "LGPL-2.1": ("Lesser General", "2.1"),
+        "LGPL-3.0": ("Lesser General", "3"),
+    }
+    found = find_licenses(documents(spark, [header.format(*variant) for variant in variants.values()]))
+    assert dict(listed(found, "doc_id", "licenses.license")) == {n: (name,) for n, name in enumerate(variants)}
+
+
 def test_pruning_loses_no_match_that_a_comparison_with_all_templates_finds(spark):
     chance = random.Random(7)
     templates = [Template(f"L{size}", prose(chance, size)) for size in (3, 8, 10, 12, 40, 45, 200)]
