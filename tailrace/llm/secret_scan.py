@@ -57,6 +57,7 @@ ALLOW_LIST = (
 ENTROPY = "entropy"
 _FIXED_POINT = 2**32
 _CHUNK = 1_000
+_WINDOWS_PER_STRETCH = 100
 
 
 def secret_spans(
@@ -81,7 +82,7 @@ def secret_spans(
     def by_entropy(characters: CharacterClass) -> Column:
         def suspect(candidate: Column) -> Column:
             allowed = any_of(candidate.rlike(pattern) for pattern in allow_list)
-            return ~allowed & (peak_entropy(candidate, characters.alphabet, characters.window) >= characters.bits)
+            return ~allowed & _has_random_window(candidate, characters)
 
         return _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}", suspect, len(shapes))
 
@@ -137,6 +138,25 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - let(codes, slide) / (window * _FIXED_POINT)
 
 
+def _has_random_window(candidate: Column, characters: CharacterClass) -> Column:
+    """Slides over overlapping stretches and stops at the first find, so that an embedded file costs little."""
+    alphabet, window, bits = characters
+    overlapping = f"(?s)(?=(.{{{window},{window + _WINDOWS_PER_STRETCH - 1}}})).{{1,{_WINDOWS_PER_STRETCH}}}"
+    too_few = sum(_highest_entropy(distinct, window) < bits - 1e-6 for distinct in range(1, window + 1))
+
+    def is_random(stretch: Column) -> Column:
+        varied = F.size(F.array_distinct(F.split(stretch, ""))) > too_few
+        return varied & (peak_entropy(stretch, alphabet, window) >= bits)
+
+    return F.exists(F.regexp_extract_all(candidate, F.lit(overlapping), 1), is_random)
+
+
+def _highest_entropy(distinct: int, window: int) -> float:
+    """The entropy of a window that so many different characters share as evenly as they can."""
+    counts = [(window + number) // distinct for number in range(distinct)]
+    return math.log2(window) - sum(count * math.log2(count) for count in counts) / window
+
+
 def _matches(text: Column, pattern: str, counts: Callable[[Column], Column], rank: int) -> Column:
     """``(start, rank, end)`` of each match that counts. Positions add up the matches and the gaps between them."""
 
