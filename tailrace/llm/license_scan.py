@@ -2,6 +2,8 @@
 
 A notice is a small part of its document, so passages of several sizes are compared: sentences,
 lines, paragraphs, the whole text, and each stretch that is dense in bigrams of the templates.
+A licence amid other legal text is none of these, so windows of each template's own length slide
+over the text as well.
 
 Two bounds prune without losing a match. Sets of sizes ``a`` and ``b`` reach a coefficient of at
 most ``2 * min(a, b) / (a + b)``, which rules out most templates for a passage. And a passage that
@@ -11,7 +13,7 @@ matches a template lacks only so many of its bigrams, so it must have one of a f
 import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,7 @@ _PASSAGE_ENDS = (r"[.!?]\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 # So many foreign bigrams in a row, such as the name of a copyright holder, do not end a stretch.
 _LONGEST_GAP = 8
 _FINDINGS = "array<struct<license: string, dice: double>>"
+_TEMPLATE_TABLE = "array<struct<license: string, bigrams: array<string>, length: int, least_overlap: int>>"
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
@@ -33,18 +36,20 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
     Texts are normalised to lower-case words of letters and digits, with "licence" spelt "license".
     A passage counts for the licence of its closest template, if that reaches the threshold; of
-    equally close ones, for the first by name. The templates become part of the query plan.
+    equally close ones, for the first by name. A window does not count if most of it lies in one that
+    matches better, so a notice is not also taken for its relatives. The templates become part of the query plan.
 
     Every row gives one row, also with a null or repeated id. A null or empty text has no licence.
     """
-    known = [(template.license, _bigram_set(template.text)) for template in templates]
+    known = [(template.license, _bigram_list(template.text)) for template in templates]
     if not 0 < threshold <= 1 or not known or not all(bigrams for _, bigrams in known):
         raise ValueError("the threshold must be above 0 and at most 1, and templates need two words or more")
-    listed = json.dumps([{"license": name, "bigrams": sorted(bigrams)} for name, bigrams in known])
-    table = F.from_json(F.lit(listed), "array<struct<license: string, bigrams: array<string>>>")
-    cues = sorted(set().union(*(_cues(bigrams, threshold) for _, bigrams in known)))
+    listed = json.dumps([_table_row(name, bigrams, threshold) for name, bigrams in known])
+    table = F.from_json(F.lit(listed), _TEMPLATE_TABLE)
+    cues = sorted(set().union(*(_cues(set(bigrams), threshold) for _, bigrams in known)))
     openers = sorted({cue.split()[0] for cue in cues})
     vocabulary = sorted(set().union(*(bigrams for _, bigrams in known)))
+    longest = max(len(bigrams) for _, bigrams in known)
 
     def has_cue(words: Column) -> Column:
         def opens_cue(word: Column, position: Column) -> Column:
@@ -52,11 +57,18 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
         return F.size(F.filter(words, opens_cue)) > 0
 
+    def excerpts(bigrams: Column) -> Column:
+        def around(hits: Column) -> Column:
+            windows = _unbeaten(_windows(bigrams, hits, table, threshold), longest)
+            framed = F.transform(windows, lambda window: _between(bigrams, window["first"], window["last"]))
+            return F.concat(F.array(bigrams), _stretches(bigrams, hits), framed)
+
+        return let(F.array_compact(F.transform(bigrams, lambda b, at: F.when(b.isin(vocabulary), at))), around)
+
     def findings(text: Column, words: Column) -> Column:
         parts = F.array_distinct(F.concat(*[F.split(text, end) for end in _PASSAGE_ENDS]))
         cued = F.filter(F.transform(parts, _words), has_cue)
-        stretches = let(_bigrams(words), lambda whole: _stretches(whole, vocabulary))
-        passages = F.concat(F.transform(cued, _bigrams), stretches)
+        passages = F.concat(F.transform(cued, _bigrams), let(_bigrams(words), excerpts))
         closest = F.transform(passages, lambda p: let(F.array_distinct(p), lambda own: _closest(own, table, threshold)))
         return F.when(has_cue(words), _best_per_license(F.array_compact(closest))).otherwise(F.array().cast(_FINDINGS))
 
@@ -65,13 +77,24 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     return with_pinned(docs.select("doc_id", "text"), licenses=found).drop("text")
 
 
-def _bigram_set(text: str) -> set[str]:
-    return set(map(" ".join, pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license")))))
+def _bigram_list(text: str) -> list[str]:
+    return list(map(" ".join, pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license")))))
+
+
+def _table_row(name: str, bigrams: list[str], threshold: float) -> dict:
+    distinct = set(bigrams)
+    least_overlap = _least_overlap(distinct, threshold)
+    return {"license": name, "bigrams": sorted(distinct), "length": len(bigrams), "least_overlap": least_overlap}
+
+
+def _least_overlap(bigrams: set[str], threshold: float) -> int:
+    """How many bigrams of a template every matching passage has."""
+    return max(math.ceil(len(bigrams) * threshold / (2 - threshold) - 1e-9), 1)
 
 
 def _cues(bigrams: set[str], threshold: float) -> list[str]:
     """More bigrams than a matching passage can lack. The longest are taken, as the least likely in other text."""
-    least_overlap = math.ceil(len(bigrams) * threshold / (2 - threshold) - 1e-9)
+    least_overlap = _least_overlap(bigrams, threshold)
     return sorted(bigrams, key=lambda bigram: (-len(bigram), bigram))[: len(bigrams) - least_overlap + 1]
 
 
@@ -84,33 +107,92 @@ def _bigrams(words: Column) -> Column:
     return F.transform(following, lambda word, position: F.concat_ws(" ", words[position], word))
 
 
-def _stretches(bigrams: Column, vocabulary: list[str]) -> Column:
-    """All bigrams of a text, and each stretch of them that begins and ends in the vocabulary and has no long gap."""
+def _between(values: Column, first: Column, last: Column) -> Column:
+    """A part of an array, at a cost that does not grow with the rest of it."""
+    return F.transform(F.sequence(first, last), lambda at: values[at])
+
+
+def _runs(values: Column, apart: Callable[[Column, Column], Column]) -> Column:
+    """An array, cut wherever two neighbours are apart."""
+
+    def edges(side: int) -> Column:
+        def edge(value: Column, number: Column) -> Column:
+            return F.when(F.coalesce(apart(value, F.get(values, number + side)), F.lit(True)), number)
+
+        return F.array_compact(F.transform(values, edge))
+
+    return F.zip_with(edges(-1), edges(1), lambda first, last: _between(values, first, last))
+
+
+def _stretches(bigrams: Column, hits: Column) -> Column:
+    """Each stretch of bigrams that begins and ends at one of the positions ``hits`` and has no long gap."""
+    runs = _runs(hits, lambda one, other: F.abs(one - other) > _LONGEST_GAP)
+    return F.transform(runs, lambda run: _between(bigrams, run[0], F.element_at(run, -1)))
+
+
+def _windows(bigrams: Column, hits: Column, templates: Column, threshold: float) -> Column:
+    """``(first, last, dice)`` of each window that opens with a bigram of a template, has its length and matches it."""
+
+    def matching(template: Column) -> Column:
+        def scored(first: Column) -> Column:
+            last = F.least(first + template["length"], F.size(bigrams)) - 1
+            dice = let(F.array_distinct(_between(bigrams, first, last)), lambda own: _dice(own, template))
+            return F.struct(first.alias("first"), last.alias("last"), dice.alias("dice"))
+
+        def openings(shared: Column) -> Column:
+            def has_enough(first: Column, number: Column) -> Column:
+                return F.get(shared, number + template["least_overlap"] - 1) < first + template["length"]
+
+            return F.filter(shared, has_enough)
+
+        firsts = let(F.filter(hits, lambda at: F.array_contains(template["bigrams"], bigrams[at])), openings)
+        return F.filter(F.transform(firsts, scored), lambda window: window["dice"] >= threshold)
+
+    def in_reach(present: Column) -> Column:
+        return F.filter(templates, lambda t: F.size(F.array_intersect(present, t["bigrams"])) >= t["least_overlap"])
+
+    return F.flatten(F.transform(let(F.array_distinct(F.transform(hits, lambda at: bigrams[at])), in_reach), matching))
+
+
+def _unbeaten(windows: Column, longest: int) -> Column:
+    """The windows of which no better one covers more than half.
+
+    They are grouped by their start into blocks as long as the longest, so only adjacent blocks can overlap.
+    """
+
+    def apart(one: Column, other: Column) -> Column:
+        return F.floor(one["first"] / longest) != F.floor(other["first"] / longest)
+
+    def beats(rival: Column, window: Column) -> Column:
+        covered = F.least(rival["last"], window["last"]) - F.greatest(rival["first"], window["first"]) + 1
+        return (rival["dice"] > window["dice"]) & (2 * covered > window["last"] - window["first"] + 1)
+
+    def survivors(blocks: Column) -> Column:
+        def of_block(block: Column, number: Column) -> Column:
+            near = F.flatten(F.array_compact(F.array(block, F.get(blocks, number - 1), F.get(blocks, number + 1))))
+            return let(near, lambda rivals: F.filter(block, lambda w: ~F.exists(rivals, lambda rival: beats(rival, w))))
 
-    def cut(hits: Column) -> Column:
-        def edges(side: int) -> Column:
-            def is_edge(position: Column, number: Column) -> Column:
-                return F.coalesce(F.abs(F.get(hits, number + side) - position) > _LONGEST_GAP, F.lit(True))
+        return F.flatten(F.transform(blocks, of_block))
 
-            return F.filter(hits, is_edge)
+    return let(F.sort_array(windows), lambda ordered: let(_runs(ordered, apart), survivors))
 
-        return F.zip_with(edges(-1), edges(1), lambda a, b: F.transform(F.sequence(a, b), lambda at: bigrams[at]))
 
-    positions = F.array_compact(F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(vocabulary), at)))
-    return F.concat(F.array(bigrams), let(positions, cut))
+def _dice(bigrams: Column, template: Column) -> Column:
+    overlap = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    return 2 * overlap / (F.size(bigrams) + F.size(template["bigrams"]))
 
 
 def _closest(bigrams: Column, templates: Column, threshold: float) -> Column:
     """``(-dice, license)`` of the template closest to a set of bigrams; null if none is close enough."""
 
-    def dice(overlap: Column, template: Column) -> Column:
-        return 2 * overlap / (F.size(bigrams) + F.size(template["bigrams"]))
+    def highest_dice(template: Column) -> Column:
+        own, other = F.size(bigrams), F.size(template["bigrams"])
+        return 2 * F.least(own, other) / (own + other)
 
     def scored(template: Column) -> Column:
-        value = dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)
-        return F.struct((-value).alias("order"), template["license"].alias("license"))
+        return F.struct((-_dice(bigrams, template)).alias("order"), template["license"].alias("license"))
 
-    in_reach = F.filter(templates, lambda t: dice(F.least(F.size(bigrams), F.size(t["bigrams"])), t) >= threshold)
+    in_reach = F.filter(templates, lambda template: highest_dice(template) >= threshold)
     return F.array_min(F.filter(F.transform(in_reach, scored), lambda match: -match["order"] >= threshold))
 
 

@@ -2,7 +2,7 @@ import random
 import re
 import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -19,6 +19,7 @@ NOTICES = {
     "Released under the MIT License.": "MIT",
     "All rights reserved.": "All-Rights-Reserved",
 }
+LONGEST = {name: text for name, text in sorted(TEMPLATES, key=lambda template: len(template.text))}
 
 
 def dice(one, other):
@@ -37,6 +38,29 @@ def test_every_template_is_recognised_when_wrapped_in_a_comment_inside_other_tex
     assert [found[n][0] for n in range(len(TEMPLATES))] == [(template.license, 1) for template in TEMPLATES]
 
 
+def test_two_and_three_licence_texts_back_to_back_are_all_found(spark):
+    names = ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "ISC")
+    orders = [*permutations(names, 2), *permutations(names, 3)]
+    texts = ["\n\n".join(LONGEST[name] for name in order) for order in orders]
+    found = dict(listed(find_licenses(documents(spark, texts))))
+    assert found == {n: tuple((name, 1) for name in sorted(order)) for n, order in enumerate(orders)}
+
+
+def test_a_licence_with_a_long_insertion_is_found_between_others_at_any_place(spark):
+    # The holders and the leading words are made up for the test.
+    chance = random.Random(8)
+    reworded = LONGEST["MIT"].replace("AUTHORS OR COPYRIGHT HOLDERS", prose(chance, 15))
+    texts = [f"{prose(chance, n)} {LONGEST['BSD-3-Clause']} {reworded} {LONGEST['ISC']}" for n in range(0, 220, 10)]
+    found = find_licenses(documents(spark, texts))
+    assert listed(found, "licenses.license") == [(("BSD-3-Clause", "ISC", "MIT"),)] * len(texts)
+
+
+def test_a_template_that_runs_on_into_other_legal_text_is_found_without_its_relatives(spark):
+    texts = [re.sub(r"\W+", " ", f"{LONGEST['MIT']} {template.text} {LONGEST['MIT']}") for template in TEMPLATES]
+    found = dict(listed(find_licenses(documents(spark, texts))))
+    assert [dict(found[n]) for n in range(len(texts))] == [{"MIT": 1, template.license: 1} for template in TEMPLATES]
+
+
 def test_headers_of_the_gnu_licences_are_told_apart(spark):
     header = (
         "# Widget is free software; you can redistribute it and/or modify it under the terms of the\n"
