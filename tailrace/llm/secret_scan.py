@@ -44,11 +44,23 @@ SHAPES = (
 CLASSES = (
     CharacterClass(string.hexdigits, 20, 3.0),
     CharacterClass(string.ascii_uppercase + string.digits, 20, 3.5),
+    CharacterClass(string.ascii_lowercase + string.digits, 20, 3.5),
+    CharacterClass(string.ascii_letters + string.digits + "+/_-", 20, 3.7),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", 24, 4.0),
 )
+_NAME = (
+    # Capitals and digits alone are what many keys are made of, so a name needs a separator or a lower-case word.
+    r"^(?=[0-9]++\z|.*(?:[a-z]{3}|[+/_-]))"
+    # Nor does a name keep changing between digits and letters without a separator.
+    r"(?!.*[0-9][A-Za-z]++[0-9]++[A-Za-z]++[0-9])"
+    r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[+/_-])++\z"
+)
+# A name in one case, with a long word and a separator after each part, may have lone letters: VERIFY_X509_CHAIN.
+_SEPARATED_NAMES = [rf"^(?=.*[{case}]{{6}})(?:[{case}]*+[0-9]*+[/_-])++[{case}]*+[0-9]*+\z" for case in ("a-z", "A-Z")]
 # Candidates that only look random: names and paths of words and numbers, UUIDs, placeholders, alphabets, checksums.
 ALLOW_LIST = (
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[+/_-])++\z",
+    _NAME,
+    *_SEPARATED_NAMES,
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z",
     r"(?i)example|placeholder|changeme|dummy|x{6}",
     r"(?i)abcdefgh|0123456789",
