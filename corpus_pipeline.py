@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.llm.exact_dedup import drop_copies
-from tailrace.llm.frames import is_held_out, scratch_space
+from tailrace.llm.frames import scratch_space
 from tailrace.llm.jaccard_join import drop_near_duplicates
 from tailrace.llm.language_id import keep_identified, train_language_model
 from tailrace.llm.queries import packing_report
@@ -20,11 +20,11 @@ from tailrace.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts that are null, have no letter or fit no language.
+    """Learn from all rows that have a ``lang``, and drop texts that are null, have no letter or fit no language.
 
     A null ``lang`` only keeps a row out of training. With no labelled text at all, no row stays.
     """
-    return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
+    return keep_identified(docs, train_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

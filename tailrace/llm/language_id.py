@@ -34,6 +34,8 @@ _MOST_ITERATIONS = 30
 _SETTLED = 2e-3
 # What a further language must gain in log-likelihood, beyond the Bayesian information criterion.
 _LANGUAGE_COST = 4.0
+# The share of noise allowed for in any text. It makes an unknown n-gram costly, but not fatal.
+_NOISE = 0.02
 _LETTERS = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 _SHARES = pa.list_(pa.struct({"lang": pa.string(), "share": pa.float64()}))
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "mixture": _SHARES})
@@ -79,9 +81,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.3) -> DataFrame:
-    """The rows, with all their columns, that are not ``und`` and whose language has at least this score."""
-    score = _language_of(docs.sparkSession, model)["score"]
-    return docs.where(score >= max(least_score, np.finfo(float).tiny.item()))
+    """The rows, with all their columns, that fit the model and whose language has at least this score.
+
+    The score only ranks the learned languages against each other. To fit, a text must also be likelier
+    under its mixture of them than as noise, with its unknown n-grams counted. No ``und`` text fits.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf("boolean")
+    def is_identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        languages, probabilities = shared.value
+        # Runs of digits, punctuation and spaces all give one n-gram, which says nothing about a language.
+        blank = next(_grams(pa.chunked_array([["a" + " " * _GRAM]])))[-1]
+
+        def accepted(grams: np.ndarray) -> bool:
+            _, score, mixture = _verdict(grams, languages, probabilities)
+            is_clear = score > 0 and score >= least_score
+            return is_clear and _fits(grams[grams != blank], mixture, languages, probabilities)
+
+        for texts in batches:
+            slices = text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
+            yield pa.array([accepted(grams) for rows in slices for grams in _grams(rows["text"])], pa.bool_())
+
+    return docs.where(is_identified(whole_text()))
 
 
 def _language_of(spark: SparkSession, model: LanguageModel) -> Column:
@@ -134,6 +156,12 @@ def _verdict(grams: np.ndarray, languages: list[str], probabilities: np.ndarray)
     return languages[chosen[0]], min(float(score), 1.0), [(languages[n], share) for n, share in zip(chosen, shares)]
 
 
+def _fits(grams: np.ndarray, mixture: list[tuple], languages: list[str], probabilities: np.ndarray) -> bool:
+    """Whether the n-grams are likelier under a mixture than if all hashed n-grams were equally common."""
+    likelihoods = sum(share * probabilities[grams, languages.index(language)] for language, share in mixture)
+    return bool(np.log((1 - _NOISE) * len(probabilities) * likelihoods + _NOISE).sum() > 0)
+
+
 def _select_languages(likelihoods: np.ndarray, weights: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The languages with the best penalised likelihood and their shares, largest first."""
     penalty = _LANGUAGE_COST + 0.5 * np.log1p(weights.sum())

@@ -1,11 +1,13 @@
 """The texts and the password below are made up for the tests."""
 
 import random
+import string
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tailrace.llm.frames import is_held_out
 from tailrace.storage.folders import saved
 from tests.llm.support import documents, prose
 from tests.support import bag, listed, values
@@ -41,6 +43,26 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(packed.where("piece = 0"), "doc_id") == bag(cleaned[-1], "doc_id")
 
 
+def test_texts_that_fit_no_language_are_dropped_but_a_few_foreign_words_do_no_harm(spark, tmp_path):
+    chance = random.Random(19)
+
+    def gibberish(letters, words):
+        return " ".join("".join(chance.choices(letters, k=6)) for _ in range(words))
+
+    scripts = (string.ascii_lowercase, "абвгдежзиклмнопрстуфхцчшэюя", "日本語中文字山川田人口木火水金土")
+    clean = [f"{prose(chance, 200, WORDS)} {gibberish(letters, 10)}" for letters in scripts]
+    foreign = [f"{gibberish(letters, 200)} ban {tail}" for letters in scripts for tail in ("", "1234 " * 2_000)]
+    rows = [(0, f"{prose(chance, 5_000, WORDS)} {'1234 ' * 100}"), *((None, text) for text in clean + foreign)]
+    kept = corpus_pipeline.keep_known_languages(spark, labelled(documents(spark, rows)), str(tmp_path))
+    assert sorted(values(kept.where("doc_id is null"), "text")) == sorted(clean)
+
+
+def test_languages_are_learned_from_all_labelled_rows(spark, tmp_path):
+    chance = random.Random(20)
+    docs = labelled(documents(spark, [prose(chance, 50, WORDS) for _ in range(20)])).where(is_held_out())
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == docs.count() > 0
+
+
 def test_an_empty_table_passes_all_stages(spark, tmp_path):
     assert all(stage.isEmpty() for stage in outputs(spark, labelled(documents(spark, [])), tmp_path).values())
 
