stream_flow_feedback: store a day's rows by who reads them

Symptom: Each feed of a daily stream scanned the messages of all tables twice, and each flow and the quarantine scanned all decoded rows of the day.
Evidence: With 28,387 messages, four feeds read the journal's 19,051 rows eight times, 152,408 rows in all. On sf0.01 the query read 60,534 rows in 283 scans.
Fix: The journal keeps a folder per source table, and decoded rows get one per protocol and one for rejects, in the writes that already sorted by day. Readers list only their own folders. Older journals stay readable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2179 -> 2247 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 2.73 GB, longest task 72 -> 159 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5175 -> 4498 s, shuffle 7.03 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 31.87 -> 15.96 GB, longest task 111 -> 69 s, peak JVM execution memory of a task 487 -> 503 MB; with hot keys, at 1 GB of input CPU 1480 -> 1484 s, shuffle 0.95 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 2.59 GB, longest task 53 -> 85 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tailrace.session import work_folder
 
 EXACT_PREFIX = "_exact_"
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHING = threading.Lock()
 
 
@@ -106,6 +107,12 @@ def is_verbatim(label: Column) -> Column:
     return label.isNotNull() & (label != "all") & ~label.startswith("~")
 
 
+def may_hold(folder: str, value: str) -> bool:
+    """False if a ``name=label`` folder is sure to hold another value. Null counts as unknown."""
+    label = folder.rpartition("=")[2]
+    return label in (value, "all", _NULL_LABEL) or label.startswith("~")
+
+
 def with_exact_values(rows: DataFrame) -> DataFrame:
     """Replace partition columns that were read from folder names by the values inside the files."""
     exact = {name: name.removeprefix(EXACT_PREFIX) for name in rows.columns if name.startswith(EXACT_PREFIX)}

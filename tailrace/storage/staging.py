@@ -13,19 +13,26 @@ _PART = "_part"
 class Parts:
     """Staged rows in numbered parts, each of which can be read without touching the others."""
 
-    def __init__(self, spark: SparkSession, schema: T.StructType, path: str) -> None:
-        self._spark, self._schema, self._path = spark, schema, path
-        names = Folder(spark, path).names()
-        self.numbers = sorted(int(name.removeprefix(f"{_PART}=")) for name in names if name.startswith(f"{_PART}="))
+    def __init__(self, spark: SparkSession, schema: T.StructType, path: str, level: int = 0) -> None:
+        self._spark, self._schema, self._path, self._level = spark, schema, path, level
+        names, prefix = Folder(spark, path).names(), f"{_PART}{level}="
+        self.numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
     def whole(self) -> DataFrame:
         return read_files(self._spark, self._schema, self._path)
 
-    def part(self, number: int) -> DataFrame:
-        """The rows of one part; none if there is no such part."""
-        paths = [f"{self._path}/{_PART}={number}"] if number in self.numbers else []
+    def part(self, *numbers: int) -> DataFrame:
+        """The rows of one or more parts; none if there is no such part."""
+        paths = [self._path_of(number) for number in self.numbers if number in numbers]
         return read_files(self._spark, self._schema, *paths)
 
+    def within(self, number: int) -> "Parts":
+        """The parts that one part is split into."""
+        return Parts(self._spark, self._schema, self._path_of(number), self._level + 1)
+
+    def _path_of(self, number: int) -> str:
+        return f"{self._path}/{_PART}{self._level}={number}"
+
 
 class Staging:
     """Writes scratch tables under a job's home and removes them when the ``with`` block ends.
@@ -51,9 +58,10 @@ class Staging:
         """Compute rows now, once."""
         return read_files(rows.sparkSession, rows.schema, self._write(rows))
 
-    def split(self, rows: DataFrame, part: Column) -> Parts:
-        """Compute rows now, sorting them into parts by a whole number that is never null."""
-        return Parts(rows.sparkSession, rows.schema, self._write(rows.withColumn(_PART, part), _PART))
+    def split(self, rows: DataFrame, *numbers: Column) -> Parts:
+        """Compute rows now, sorting them into parts by a whole number that is never null, and those by the next."""
+        levels = {f"{_PART}{level}": number for level, number in enumerate(numbers)}
+        return Parts(rows.sparkSession, rows.schema, self._write(rows.withColumns(levels), *levels))
 
     def _write(self, rows: DataFrame, *folders: str) -> str:
         path = self.new_path()

@@ -17,11 +17,14 @@ from tailrace.functions.times import utc_day
 from tailrace.model import ARRIVAL
 from tailrace.operators.projection import union_sources
 from tailrace.storage.commits import WRITE_LEVEL, Batch, Commit, CommitLog, Part, schema_of
-from tailrace.storage.folders import is_verbatim, read_files, with_exact_values
+from tailrace.storage.folders import is_verbatim, may_hold, read_files, with_exact_values
 
 # So many appended folders of about one size are merged into one, which keeps their number logarithmic.
 MERGE_WIDTH = 16
 
+# The column by which a journal keeps a day's rows apart, if they have it.
+JOURNAL_SOURCE = "_journal_source"
+
 _DAY_LEVEL = "_day"
 
 
@@ -187,12 +190,21 @@ class Journal(GrowingTable):
         slots = {part.slot for part in self._log.latest().parts if first and part.slot >= first}
         return sorted(map(date.fromisoformat, slots))
 
-    def read_days(self, *days: date) -> DataFrame:
+    def read_days(self, *days: date, source: str | None = None) -> DataFrame:
+        """The rows of some days. Given a source, the folders of other sources are left unread."""
         commit, slots = self._log.latest(), {day.isoformat() for day in days}
-        return self._read([part for part in commit.parts if part.slot in slots], schema_of(commit))
+        parts = [part for part in commit.parts if part.slot in slots]
+        if source is not None:
+            parts = [replace(part, folder=folder) for part in parts for folder in self._folders_of(source, part)]
+        return self._read(parts, schema_of(commit)).drop(JOURNAL_SOURCE)
+
+    def _folders_of(self, source: str, part: Part) -> list[str]:
+        below = [f"{part.folder}/{name}" for name in self._log.data.names(part.folder) if "=" in name]
+        return [folder for folder in below if may_hold(folder, source)] if below else [part.folder]
 
     def _write(self, rows: DataFrame) -> list[Part]:
-        return self._log.write(rows, {_DAY_LEVEL: utc_day(ARRIVAL)}, slotted=True)
+        by_source = {JOURNAL_SOURCE: F.col(JOURNAL_SOURCE)} if JOURNAL_SOURCE in rows.columns else {}
+        return self._log.write(rows, {_DAY_LEVEL: utc_day(ARRIVAL), **by_source}, slotted=True)
 
 
 class StateTable(Table):

@@ -18,12 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tailrace.operators.projection import union_sources
 from tailrace.plans.flow import Flow
 from tailrace.session import concurrently
-from tailrace.sources.feeds import Feed, rejected
+from tailrace.sources.feeds import Feed
 from tailrace.storage.commits import Batch
 from tailrace.storage.staging import Staging
 from tailrace.storage.tables import AppendTable, Journal
 from tailrace.streaming.feedback import Feedback, Outcome, PartitionRead, flow_reports, now_millis, partitions_read
-from tailrace.streaming.inputs import DayReader, Input, input_of, read_input, share_out, wanted_records
+from tailrace.streaming.inputs import Input, input_of, read_input, share_out, source_of, wanted_records
 from tailrace.streaming.runner import Stream, run_stream
 from tailrace.streaming.running_flow import RunningFlow
 
@@ -103,18 +103,24 @@ class FlowHost:
         reopen = partial(self._journal.reopen, wanted_records(records, self._feeds), batch)
         reads, days = concurrently(self._spark, [partial(partitions_read, records), reopen])
         with Staging(self._spark, self._home) as staging:
-            inputs = self._decode(self._journal.read_days(*days), staging, self._journal.read_days)
+            readers = [partial(self._decode_days, feed, days, staging) for feed in self._feeds]
+            inputs = concurrently(self._spark, readers)
             for day in days:
                 part = batch.part(day.toordinal(), day)
                 if not self._feedback.is_done(part):
                     self._run_batch([some.of_day(day) for some in inputs], [], part, now_millis(), staging)
         self._feedback.finish(after_all_days, reads)
 
-    def _decode(self, records: DataFrame, staging: Staging, of_day: DayReader | None = None) -> list[Input]:
-        shares = zip(self._feeds, share_out(records, self._feeds, staging, stored=of_day is not None))
-        readers = [partial(read_input, feed, share, self._protocols(feed), staging, of_day) for feed, share in shares]
+    def _decode(self, records: DataFrame, staging: Staging) -> list[Input]:
+        shares = zip(self._feeds, share_out(records, self._feeds, staging))
+        readers = [partial(read_input, feed, share, self._protocols(feed), staging, None) for feed, share in shares]
         return concurrently(self._spark, readers)
 
+    def _decode_days(self, feed: Feed, days: Sequence[date], staging: Staging) -> Input:
+        records_of = partial(self._journal.read_days, source=source_of(feed))
+        (share,) = share_out(records_of(*days), [feed], staging)
+        return read_input(feed, share, self._protocols(feed), staging, records_of)
+
     def _protocols(self, feed: Feed) -> list[str]:
         return sorted({protocol for used, wanted in self._uses if used == feed for protocol in wanted})
 
@@ -135,7 +141,7 @@ class FlowHost:
         self._feedback.finish(batch, reads, reports)
 
     def _set_aside(self, inputs: Sequence[Input], batch: Batch) -> None:
-        if rejects := [rejected(some.rows) for some in inputs if some.has_rejects()]:
+        if rejects := [some.rejected() for some in inputs if some.has_rejects()]:
             self._quarantine.append(union_sources(rejects), batch)
 
     def _reports(self, inputs: Sequence[Input], outcomes: Sequence[Outcome]) -> list[DataFrame]:

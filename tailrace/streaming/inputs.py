@@ -1,7 +1,7 @@
 """A feed's share of a batch, decoded once for all the flows that use it."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -12,13 +12,16 @@ from tailrace.functions.namespaces import table_of
 from tailrace.functions.times import EPOCH, day_number, from_micros
 from tailrace.model import ARRIVAL, EVENT_TIME, INCREMENT, REJECT, SOURCE
 from tailrace.operators.messages import select_protocols, select_table, tag_messages, with_event_span
-from tailrace.sources.feeds import Feed, accepted
+from tailrace.sources.feeds import Feed, accepted, rejected
 from tailrace.storage.staging import Staging
+from tailrace.storage.tables import JOURNAL_SOURCE
 from tailrace.streaming.feedback import is_misconfiguration
 
-_FEW_TABLES = 8
+# The kind of a decoded row is its protocol if it is usable, and otherwise this.
+_REJECTED = "rejected"
 
 DayReader = Callable[[date], DataFrame]
+KindReader = Callable[[date, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -28,27 +31,36 @@ class Input:
     Attributes:
         totals: Count and event-time range by day, protocol, namespace, and whether rows are rejected.
         summary: The totals without namespaces, which leaves a few rows per day.
-        rows_of_day: Reads the rows of one day of arrival, if the stream makes each day a batch.
+        rows_of_day: Reads a day's rows of at least the given kinds, if the stream makes each day a batch.
         error: Why the feed could not be decoded. Its flows then fail, and the others run.
+        day: The day of arrival that the input is narrowed to, if any.
     """
 
     feed: Feed
     rows: DataFrame
     totals: DataFrame
     summary: Sequence[Row]
-    rows_of_day: DayReader | None = None
+    rows_of_day: KindReader | None = None
     error: Exception | None = None
+    day: date | None = None
 
     def of_day(self, day: date) -> "Input":
         number = _number_of(day)
         summary = [entry for entry in self.summary if entry.day == number]
-        return Input(self.feed, self.rows_of_day(day), self.totals.where(f"day = {number}"), summary, error=self.error)
+        return replace(self, totals=self.totals.where(f"day = {number}"), summary=summary, day=day)
 
     def accepted(self, protocols: Sequence[str]) -> DataFrame:
         """The usable rows of some protocols."""
         if self.error:
             raise self.error
-        return accepted(self.rows, protocols)
+        return accepted(self._rows_with(protocols), protocols)
+
+    def rejected(self) -> DataFrame:
+        """What the quarantine keeps of the unusable rows."""
+        return rejected(self._rows_with([_REJECTED]))
+
+    def _rows_with(self, kinds: Sequence[str]) -> DataFrame:
+        return self.rows_of_day(self.day, kinds) if self.day else self.rows
 
     def _usable(self, protocols: Sequence[str]) -> list[Row]:
         return [entry for entry in self.summary if entry.protocol in protocols and not entry.rejected]
@@ -73,21 +85,27 @@ def _tables(feeds: Sequence[Feed]) -> list[str]:
     return sorted({table_of(feed.namespace) for feed in feeds if feed.reads_messages})
 
 
+def source_of(feed: Feed) -> str | None:
+    """The source that :func:`wanted_records` gives a feed's records; None if any record may be one of them."""
+    return table_of(feed.namespace) if feed.reads_messages else None
+
+
 def wanted_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The records without the messages of tables that no feed reads."""
+    """The records for the journal, with their source, and without the messages of tables that no feed reads."""
     if not feeds or not all(feed.reads_messages for feed in feeds):
         return records
-    return tag_messages(records).where(F.col("logical_table").isin(_tables(feeds))).select(*records.columns)
+    table = F.col("logical_table")
+    return tag_messages(records).where(table.isin(_tables(feeds))).select(*records.columns, table.alias(JOURNAL_SOURCE))
 
 
-def share_out(records: DataFrame, feeds: Sequence[Feed], staging: Staging, stored: bool) -> list[DataFrame]:
+def share_out(records: DataFrame, feeds: Sequence[Feed], staging: Staging) -> list[DataFrame]:
     """The records that each feed needs to look at.
 
     Messages for several tables are sorted out in one pass, so the cost of a batch does not grow with
-    the number of tables that have flows. Records that are ``stored`` already may be read by a few.
+    the number of tables that have flows.
     """
     tables = _tables(feeds)
-    if len(tables) > (_FEW_TABLES if stored else 1):
+    if len(tables) > 1:
         wanted = tag_messages(records).where(F.col("logical_table").isin(tables))
         by_table = staging.split(wanted, F.array_position(F.lit(tables), F.col("logical_table")))
         shares = {table: by_table.part(number) for number, table in enumerate(tables, 1)}
@@ -110,7 +128,7 @@ def read_input(
         if not is_misconfiguration(error):
             raise
         stock = _take_stock(_undecoded(feed, share, protocols), staging, records_of_day is not None)
-        return Input(feed, share, *stock, lambda day: share, error)
+        return Input(feed, share, *stock, lambda day, kinds: share, error)
     times = [F.col(EVENT_TIME).alias(name) for name in ("min_ts", "max_ts")]
     facts = rows.select(f"{SOURCE}.*", F.isnotnull(f"{REJECT}.reason").alias("rejected"), *times)
     return Input(feed, rows, *_take_stock(facts, staging, records_of_day is not None), rows_of_day)
@@ -145,15 +163,18 @@ def _take_stock(facts: DataFrame, staging: Staging, daily: bool) -> tuple[DataFr
 
 def _decode(
     feed: Feed, share: DataFrame, protocols: Sequence[str], staging: Staging, records_of_day: DayReader | None
-) -> tuple[DataFrame, DayReader | None]:
-    """Messages are staged once they are decoded. Typed rows are read where they are."""
+) -> tuple[DataFrame, KindReader | None]:
+    """Messages are staged once they are decoded, those of days by day and kind. Typed rows are read where they are."""
     if not feed.reads_messages:
         typed = feed.decode(feed.select(share), protocols)
-        return typed, records_of_day and (lambda day: feed.decode(feed.select(records_of_day(day)), protocols))
+        return typed, records_of_day and (lambda day, _: feed.decode(feed.select(records_of_day(day)), protocols))
     if records_of_day is None:
         return staging.keep(feed.decode(share, protocols)), None
-    days = staging.split(feed.decode(share, protocols), F.col(f"{SOURCE}.day"))
-    return days.whole(), lambda day: days.part(_number_of(day))
+    kinds = [_REJECTED, *protocols]
+    kind = F.when(F.isnull(f"{REJECT}.reason"), F.col(f"{SOURCE}.protocol")).otherwise(_REJECTED)
+    kind_number = F.array_position(F.lit(kinds), kind) - 1
+    days = staging.split(feed.decode(share, protocols), F.col(f"{SOURCE}.day"), kind_number)
+    return days.whole(), lambda day, wanted: days.within(_number_of(day)).part(*map(kinds.index, wanted))
 
 
 def _number_of(day: date) -> int:
