@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import cached_property
 from itertools import islice, takewhile
 from typing import Any
 
@@ -16,6 +17,7 @@ from tailrace.functions.schemas import as_struct, conform, merge_fields
 from tailrace.functions.times import utc_day
 from tailrace.model import ARRIVAL
 from tailrace.operators.projection import union_sources
+from tailrace.session import copy_session, in_session
 from tailrace.storage.commits import WRITE_LEVEL, Batch, Commit, CommitLog, Part, schema_of
 from tailrace.storage.folders import is_verbatim, may_hold, read_files, with_exact_values
 
@@ -26,6 +28,8 @@ MERGE_WIDTH = 16
 JOURNAL_SOURCE = "_journal_source"
 
 _DAY_LEVEL = "_day"
+# A task keeps a file open for each folder. Together they buffer no more than one file of the usual 128 MiB row groups.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4", "parquet.block.size": str(32 * 1024 * 1024)}
 
 
 class Table:
@@ -240,3 +244,30 @@ class StateTable(Table):
 
     def _current(self, commit: Commit) -> Sequence[Part]:
         return commit.parts[-1:]
+
+
+class SplitBatch(Table):
+    """The rows of a stream's last batch, in a folder for each of the few values of a column."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
+        super().__init__(spark, path)
+        self._column = column
+
+    def replace(self, rows: DataFrame, batch: Batch) -> None:
+        if self.has(batch):
+            return
+        levels = {self._column: F.col(self._column)}
+        parts = self._log.write(in_session(rows, self._write_session), levels, slotted=True)
+        schema = rows.schema.toNullable().json()
+        self._log.commit(batch, lambda base: replace(base, parts=parts, schema=schema))
+
+    def rows_with(self, value: str) -> DataFrame:
+        """The rows that have a value in the column, without that column. The other folders are left unread."""
+        commit = self._log.latest()
+        parts = [part for part in commit.parts if part.slot is None or may_hold(part.folder, value)]
+        return self._read(parts, schema_of(commit)).where(F.col(self._column) == value).drop(self._column)
+
+    @cached_property
+    def _write_session(self) -> SparkSession:
+        """Sorting by folder would hold each task's rows in memory, on top of what its joins hold."""
+        return copy_session(self.spark, _UNSORTED_WRITE)

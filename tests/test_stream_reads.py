@@ -11,16 +11,20 @@ import pytest
 from pyarrow import parquet
 
 from tailrace.functions.columns import literal_rows
+from tailrace.functions.times import utc
 from tailrace.model import INCREMENT, INITIAL
+from tailrace.operators.validity import ALERT, Validity
 from tailrace.plans.flow import Flow
+from tailrace.plans.steps import Lookup
 from tailrace.sinks.tables import TableAppend
-from tailrace.sources.feeds import EnvelopeFeed
-from tailrace.storage import tables
+from tailrace.sources.feeds import EnvelopeFeed, RowFeed
+from tailrace.storage import commits, tables
 from tailrace.storage.commits import Batch
-from tailrace.storage.tables import AppendTable, Journal
+from tailrace.storage.tables import AppendTable, Journal, SplitBatch, StateTable
 from tailrace.streaming.flows import run_flows
 from tailrace.streaming.runner import Stream
-from tests.support import NAMESPACE, NOON, TABLE, Inbox, bag, item_changes, values
+from tailrace.streaming.running_flow import FlowState
+from tests.support import CHANGE_SCHEMA, NAMESPACE, NOON, TABLE, Inbox, bag, item_changes, values
 
 ITEMS = EnvelopeFeed(TABLE, "k int, v string")
 
@@ -47,6 +51,12 @@ def rows_scanned(rows) -> int:
     return sum(parquet.read_metadata(path).num_rows for path in rows.inputFiles())
 
 
+def typed_rows(spark, *rows):
+    """Rows of ``(uid, k, v, day)`` that happen and arrive at noon of a day in March 2025."""
+    noons = [utc(f"2025-03-{day:02d} 12:00") for *_, day in rows]
+    return literal_rows(spark, CHANGE_SCHEMA, [(1, noon, "u", *row[:3], noon) for row, noon in zip(rows, noons)])
+
+
 def test_a_daily_feed_decodes_only_the_files_of_its_own_table(spark, stream, home):
     prices, idle = "mysql.test.shop.price", "mysql.test.shop.idle"
     inbox, body = Inbox(spark, f"{home}/inbox"), item_changes((1, "i", 1, "A"))
@@ -93,3 +103,40 @@ def test_a_journal_skips_only_rows_that_surely_have_another_source(spark, home,
     assert Counter(values(own, "v")) == Counter(["own", "odd/name", "null", "none"] * 3)
     assert values(journal.read_days(*days, source="odd/name"), "v").count("odd/name") == 3
     assert journal.read_days(*days).count() == 15
+
+
+def test_sent_and_alerted_rows_are_each_read_back_once(spark, stream, home, appends):
+    inbox = Inbox(spark, f"{home}/inbox", CHANGE_SCHEMA)
+    twice = [("a", 1, "valid", 1), ("b", 2, "empty", 1)] * 2
+    inbox.deliver(typed_rows(spark, *twice, ("c", 3, None, 1), (None, None, "no key", 1), ("e", 9, "young", 2)))
+    names = literal_rows(spark, "k int, name string", [(1, "found"), (2, ""), (3, None), (None, "nobody")])
+    steps, validity = [Lookup("names", ["k"], unique=True)], Validity(["name"], "all", 60, ALERT)
+    flow = Flow(1, RowFeed(TABLE), TableAppend(f"{home}/sent"), steps, validity=validity)
+    run_flows(inbox.stream(), [flow], stream, {"names": names}, daily=True)
+
+    state = FlowState(spark, flow, stream)
+    assert bag(flow.sink.read(spark), "v", "name") == Counter([("valid", "found")] * 2)
+    assert Counter(values(state.alerts.read(spark), "v")) == Counter(["empty", "empty", None, "no key"])
+    assert values(state.held.read(), "v") == ["young"]
+    assert (appends["sent"], appends["alerts"]) == (2, 4)
+
+
+def test_a_split_batch_is_written_once_and_without_a_sort_or_a_change_to_the_session(spark, home):
+    plain, open_files = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    plain.conf.set(open_files, "0")
+    table = SplitBatch(plain, home, "kind")
+    rows = plain.range(6, numPartitions=1).selectExpr("id", "string(id % 3) AS kind")
+    with patch.object(commits, "write_files", wraps=commits.write_files) as write:
+        table.replace(rows, Batch("writer", (0,)))
+        table.replace(rows.limit(1), Batch("writer", (0,)))
+    assert int(write.call_args.args[0].sparkSession.conf.get(open_files)) > 3
+    assert plain.conf.get(open_files) == "0"
+    assert (values(table.rows_with("1"), "id"), rows_scanned(table.rows_with("1"))) == ([1, 4], 2)
+
+    table.replace(rows.limit(0), Batch("writer", (1,)))
+    assert values(table.rows_with("1"), "id") == []
+
+
+def test_a_batch_that_was_stored_whole_can_be_read_by_kind(spark, home):
+    StateTable(spark, home).replace(spark.range(4).selectExpr("id", "string(id % 2) AS kind"), Batch("writer", (0,)))
+    assert sorted(values(SplitBatch(spark, home, "kind").rows_with("1"), "id")) == [1, 3]
