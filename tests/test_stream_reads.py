@@ -13,11 +13,12 @@ from pyarrow import parquet
 from tailrace.functions.columns import literal_rows
 from tailrace.functions.times import utc
 from tailrace.model import INCREMENT, INITIAL
-from tailrace.operators.validity import ALERT, Validity
-from tailrace.plans.flow import Flow
+from tailrace.operators.validity import ALERT, SEND, Validity
+from tailrace.plans.flow import Flow, SideStream
 from tailrace.plans.steps import Lookup
 from tailrace.sinks.tables import TableAppend
 from tailrace.sources.feeds import EnvelopeFeed, RowFeed
+from tailrace.sources.tables import merge_streams
 from tailrace.storage import commits, tables
 from tailrace.storage.commits import Batch
 from tailrace.storage.tables import AppendTable, Journal, SplitBatch, StateTable
@@ -92,7 +93,7 @@ def test_a_daily_flow_reads_only_its_protocols_and_the_quarantine_only_rejects(s
 def test_a_journal_skips_only_rows_that_surely_have_another_source(spark, home, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_WIDTH", 2)
     journal, columns = Journal(spark, home), "arrived_at timestamp, v string"
-    sourced = [(NOON, source or "null", source) for source in ("own", "other", "odd/name", None)]
+    sourced = [(NOON, source or "null", source) for source in ("own", "other", "ödd/name", None)]
     unsourced = literal_rows(spark, columns, [(NOON, "none")])
     deliveries = [unsourced, literal_rows(spark, f"{columns}, {tables.JOURNAL_SOURCE} string", sourced)] * 3
     for number, rows in enumerate(deliveries):
@@ -100,8 +101,8 @@ def test_a_journal_skips_only_rows_that_surely_have_another_source(spark, home,
 
     own = journal.read_days(*days, source="own")
     assert own.columns == unsourced.columns
-    assert Counter(values(own, "v")) == Counter(["own", "odd/name", "null", "none"] * 3)
-    assert values(journal.read_days(*days, source="odd/name"), "v").count("odd/name") == 3
+    assert Counter(values(own, "v")) == Counter(["own", "null", "none"] * 3)
+    assert values(journal.read_days(*days, source="ödd/name"), "v").count("ödd/name") == 3
     assert journal.read_days(*days).count() == 15
 
 
@@ -140,3 +141,47 @@ def test_a_split_batch_is_written_once_and_without_a_sort_or_a_change_to_the_ses
 def test_a_batch_that_was_stored_whole_can_be_read_by_kind(spark, home):
     StateTable(spark, home).replace(spark.range(4).selectExpr("id", "string(id % 2) AS kind"), Batch("writer", (0,)))
     assert sorted(values(SplitBatch(spark, home, "kind").rows_with("1"), "id")) == [1, 3]
+
+
+def test_each_of_two_merged_streams_is_read_without_the_other(spark, stream, home):
+    main, side = Inbox(spark, f"{home}/main", CHANGE_SCHEMA), Inbox(spark, f"{home}/side", CHANGE_SCHEMA)
+    repeated = [("a", 1, "waits", 1)] * 2
+    main.deliver(typed_rows(spark, *repeated, ("b", None, None, 1), ("a", 9, "young", 3)))
+    side.deliver(typed_rows(spark, ("x", None, "nobody", 1), *[("y", 1, "late", 2)] * 2))
+    flow = Flow(
+        1,
+        RowFeed(TABLE, stream="main"),
+        TableAppend(f"{home}/out"),
+        [Lookup("side", ["k"], ["v AS partner"])],
+        sides={"side": SideStream(RowFeed(TABLE, stream="Side"), 60)},
+        validity=Validity(["partner"], "all", 60, SEND),
+    )
+    most, select = Counter(), RowFeed.select
+
+    def counting(feed, records):
+        most[feed.stream] = max(most[feed.stream], rows_scanned(records))
+        return select(feed, records)
+
+    with patch.object(RowFeed, "select", counting):
+        run_flows(merge_streams({"main": main.stream(), "side": side.stream()}), [flow], stream, daily=True)
+    assert bag(flow.sink.read(spark), "v", "partner") == Counter([*[("waits", "late")] * 4, (None, None)])
+    assert values(FlowState(spark, flow, stream).held.read(), "v") == ["young"]
+    assert most == {"main": 4, "Side": 3}
+
+
+def test_a_flow_added_later_finds_its_streams_rows_of_the_open_day(spark, stream, home):
+    inboxes = {name: Inbox(spark, f"{home}/{name}", CHANGE_SCHEMA) for name in ("first", "second")}
+    flows = [Flow(n, RowFeed(TABLE, stream=name), TableAppend(f"{home}/out{n}")) for n, name in enumerate(inboxes)]
+    for uid, running in (("early", flows[:1]), ("late", flows)):
+        for name, inbox in inboxes.items():
+            inbox.deliver(typed_rows(spark, (uid, 1, name, 1)))
+        run_flows(merge_streams({name: inbox.stream() for name, inbox in inboxes.items()}), running, stream, daily=True)
+    assert [values(flow.sink.read(spark), "v") for flow in flows] == [["first"] * 2, ["second"] * 2]
+
+
+def test_a_row_that_is_in_two_streams_reaches_both(spark, stream, home):
+    inbox = Inbox(spark, f"{home}/inbox", CHANGE_SCHEMA)
+    inbox.deliver(typed_rows(spark, ("a", 1, "shared", 1)))
+    flows = [Flow(n, RowFeed(TABLE, stream=name), TableAppend(f"{home}/{name}")) for n, name in enumerate("ab")]
+    run_flows(inbox.stream().selectExpr("arrived_at", "struct(*) AS a", "struct(*) AS b"), flows, stream, daily=True)
+    assert [values(flow.sink.read(spark), "v") for flow in flows] == [["shared"]] * 2
